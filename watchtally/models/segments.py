@@ -30,11 +30,11 @@ def viewer_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         .groupBy("user_id")
         .agg(*(F.expr(f"count_if({test}) / count(*) AS {name}") for name, test in SHARES.items()))
     )
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*SHARES)).alias("features")
     # Many users have the very same shares; they are learned from once, weighted by their number.
     with cached(profiles.groupBy(*SHARES).count().select(features, "count")) as points:
+        if points.count() < 2:
+            return profiles.withColumn("segment", F.lit(0))
         kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-3)
         fits = [kmeans.setSeed(seed).fit(points) for seed in SEEDS]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)

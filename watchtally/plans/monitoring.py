@@ -15,7 +15,7 @@ from watchtally.operators.alerts import STANDARD_RULES, AlertRule, alert_episode
 from watchtally.operators.digests import DigestPolicy, alert_digests
 from watchtally.operators.grid import DEFAULT_STEP, Grid
 from watchtally.operators.objectives import STANDARD_INDICATORS, Indicator, indicator_results
-from watchtally.operators.requests import scraped_samples
+from watchtally.operators.requests import load_gate, scraped_samples
 from watchtally.operators.series_reports import DOWNSAMPLE_SECONDS, downsample
 from watchtally.session import checkpoint
 from watchtally.sources.files import Folder
@@ -28,6 +28,11 @@ def scrape_requests(log: DataFrame, output: str, step: int = DEFAULT_STEP) -> Da
     return _written(scraped_samples(log, step), output)
 
 
+def check_load(log: DataFrame, output: str) -> DataFrame:
+    """Store whether the intake's traffic stayed within the load thresholds."""
+    return _written(load_gate(log), output)
+
+
 def build_service_dashboard(
     samples: DataFrame, grid: Grid, output: str, jobs: Sequence[str] = panels.SERVICES
 ) -> DataFrame:

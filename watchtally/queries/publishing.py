@@ -134,7 +134,7 @@ def export_requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all aggregates and export the requested days; returns each file and its key figures."""
     files = _exported(spark, data_dir).read_files()
     return files.withColumn("parsed", F.from_json("document", DOCUMENT_SCHEMA)).selectExpr(
-        "parsed.date AS target_date",
+        "date(parsed.date) AS target_date",
         "object_key",
         "parsed.metrics.value_numeric AS metric_values",
         "parsed.top_movies.movie_id AS movie_ids",

@@ -44,6 +44,12 @@ class PartitionedTable:
     def path(self) -> str:
         return self._folder.path
 
+    def existing(self) -> "PartitionedTable":
+        """This table, raising if it was never created: a mistyped path is not an empty table."""
+        if not self._folder.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
     def partitions(self) -> set[Partition]:
         """The partition values that have a folder. A cleared partition keeps its folder."""
         parse = date.fromisoformat if self._by_date else int
