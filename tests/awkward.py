@@ -214,7 +214,8 @@ def samples(chance):
         ),
     ]
     rows = []
-    for job, instance in [(SERVICES[0], "a"), (SERVICES[0], ""), (SERVICES[1], "a"), ("infra", "i")]:
+    targets = [(SERVICES[0], "a"), (SERVICES[0], ""), (SERVICES[1], "a"), ("infra", "i")]
+    for job, instance in targets:
         target = job, instance, list(_scrape_times(chance))
         for description in service if job in SERVICES else exporter:
             rows += _series(chance, target, *description)

@@ -3,8 +3,9 @@ import os
 import pytest
 
 from tests import awkward
-from watchtally.session import SHARED_FOLDER_SETTING, build_session
+from watchtally.session import build_session
 from watchtally.sources.registry import record_fields
+from watchtally.sources.scratch import SHARED_FOLDER_SETTING
 
 
 @pytest.fixture(scope="session")

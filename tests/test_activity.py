@@ -75,7 +75,9 @@ def test_the_latest_version_wins_but_another_time_is_another_event(spark):
     ]
 
 
-@pytest.mark.parametrize(("returned", "size", "percent"), [(1, 16, 6.2), (3, 16, 18.8), (7, 2000, 0.4)])
+@pytest.mark.parametrize(
+    ("returned", "size", "percent"), [(1, 16, 6.2), (3, 16, 18.8), (7, 2000, 0.4)]
+)
 def test_the_heatmap_takes_halves_to_the_even_digit(spark, returned, size, percent):
     schema = "cohort_date DATE, day_number INT, users_returned BIGINT, cohort_size BIGINT"
     today = day("2024-01-01")
@@ -86,7 +88,8 @@ def test_the_heatmap_takes_halves_to_the_even_digit(spark, returned, size, perce
 def test_the_leaderboard_shows_the_latest_run(spark):
     today = day("2024-01-01")
     runs = [(today, 1, "old", 9, at("2024-01-01")), (today, 1, "new", 7, at("2024-01-02"))]
-    assert tuples(reports.leaderboard(frame(spark, runs, TOP_MOVIES.schema), today)) == [(1, "new", 7)]
+    shown = reports.leaderboard(frame(spark, runs, TOP_MOVIES.schema), today)
+    assert tuples(shown) == [(1, "new", 7)]
 
 
 def test_a_late_first_start_restates_both_cohorts(spark):

@@ -29,6 +29,7 @@ EXPECTED = {
     raw_events.late_data_dates: raw_events_sql.DAYS_TO_RESTATE,
     raw_events.ingest_quality_report: raw_events_sql.INGEST_QUALITY,
     raw_events.stale_metrics_audit: raw_events_sql.CLOSING_AGAINST_SETTLED,
+    raw_events.time_to_queryable: raw_events_sql.TIME_TO_QUERYABLE,
     product.daily_metrics: product_sql.DAILY_METRICS,
     product.daily_overview: product_sql.DAILY_OVERVIEW,
     product.active_user_days: product_sql.ACTIVE_USER_DAYS,
@@ -40,6 +41,9 @@ EXPECTED = {
     product.metrics_by_device: product_sql.METRICS_BY_DEVICE,
     product.rolling_active_users: product_sql.ROLLING_ACTIVE_USERS,
     product.user_lifecycle: product_sql.USER_LIFECYCLE,
+    product.dau: product_sql.DAU,
+    product.cohort_activity: product_sql.COHORT_ACTIVITY,
+    product.returning_users: product_sql.RETURNING_USERS,
     publishing.recompute_days: publishing_sql.RECOMPUTE_SUMMARY,
     publishing.publish_serving: publishing_sql.SERVED_ROWS,
     publishing.upsert_metrics: publishing_sql.UPSERTED_METRICS,
@@ -52,6 +56,8 @@ EXPECTED = {
     publishing.read_exports: publishing_sql.EXPORTED_ROWS,
     publishing.stream_refresh: publishing_sql.AGGREGATE_ROWS,
     publishing.stream_export: publishing_sql.DOCUMENT_HEADLINES,
+    publishing.lookup_metric: publishing_sql.TODAYS_CONVERSION,
+    publishing.serving_drift_audit: publishing_sql.SERVING_DRIFT,
     viewing.playback_sessions: viewing_sql.PLAYBACK_SUMMARIES,
     viewing.playback_funnel: viewing_sql.PLAYBACK_FUNNEL,
     viewing.pause_durations: viewing_sql.PAUSE_DURATIONS,
@@ -81,6 +87,15 @@ EXPECTED = {
     telemetry.instance_health_report: telemetry_sql.INSTANCE_HEALTH,
     telemetry.downsample_series: telemetry_sql.DOWNSAMPLED_SERIES,
     telemetry.label_cardinality: telemetry_sql.LABEL_CARDINALITY,
+    telemetry.throughput: telemetry_sql.THROUGHPUT,
+    telemetry.error_rate: telemetry_sql.ERROR_RATE,
+    telemetry.availability: telemetry_sql.AVAILABILITY,
+    telemetry.brokers_online: telemetry_sql.BROKERS_ONLINE,
+    telemetry.consumer_lag: telemetry_sql.CONSUMER_LAG,
+    telemetry.connections_by_state: telemetry_sql.CONNECTIONS_BY_STATE,
+    telemetry.transaction_rate: telemetry_sql.TRANSACTION_RATE,
+    telemetry.cache_hit_ratio: telemetry_sql.CACHE_HIT_RATIO,
+    telemetry.current_status: telemetry_sql.CURRENT_STATUS,
     alerting.alert_service_down: alerting_sql.SERVICE_DOWN_STATES,
     alerting.alert_high_error_rate: alerting_sql.HIGH_ERROR_RATE_STATES,
     alerting.alert_high_latency: alerting_sql.HIGH_LATENCY_STATES,

@@ -13,9 +13,10 @@ from watchtally.operators.grid import Grid
 from watchtally.operators.objectives import Indicator, indicator_results
 from watchtally.plans.monitoring import GATE_REPORT, run_gate
 from watchtally.queries import alerting, alerting_sql
-from watchtally.queries.telemetry import samples_on_grid
+from watchtally.queries.loading import samples_on_grid
 from watchtally.schemas import DURATION_BUCKETS, SAMPLE
 
+POINT = "t TIMESTAMP, value DOUBLE"
 EPISODE = (
     "alertname STRING, job STRING, instance_name STRING, firing_since TIMESTAMP, "
     "resolved_at TIMESTAMP"
@@ -28,7 +29,7 @@ def as_given(points, _):
 
 def test_an_alert_fires_after_its_hold_and_a_break_resets_it(spark):
     times = [*range(3580, 3620, 5), 3625]
-    points = frame(spark, [("j", second(t), 1.0) for t in times], "job STRING, t TIMESTAMP, value DOUBLE")
+    points = frame(spark, [("j", second(t), 1.0) for t in times], f"job STRING, {POINT}")
     rules, grid = [AlertRule("Own", as_given, 28, "info", "{job} is odd")], Grid(3500, 3625)
 
     states = [state for _, state in tuples(alert_states(points, grid, rules), "t", "state")]
@@ -57,7 +58,8 @@ def test_digests_of_flapping_alerts(spark, policy):
             time = grid.first + chance.randrange(0, 60, 5)
             while time <= grid.last:
                 end = time + chance.choice([5, 5, 10, 35, 400])
-                rows.append(("A", job, instance, second(time), second(end) if end <= grid.last else None))
+                resolved_at = second(end) if end <= grid.last else None
+                rows.append(("A", job, instance, second(time), resolved_at))
                 time = end + chance.choice([5, 10, 25, 30, 35, 300])
     episodes = frame(spark, rows, EPISODE)
     expected = list(brute_force.digests(records(episodes), grid, policy))
@@ -71,8 +73,9 @@ def test_checks_must_fall_on_the_grid(spark):
 
 
 def test_missing_the_objective_is_not_failing_the_gate(spark):
-    measured = frame(spark, [(second(0), 0.97), (second(5), 0.9499999999)], "t TIMESTAMP, value DOUBLE")
-    results = indicator_results(measured, Grid(0, 10), [Indicator("own", as_given, 0.99, 0.95, ">=")])
+    measured = frame(spark, [(second(0), 0.97), (second(5), 0.9499999999)], POINT)
+    indicator = Indicator("own", as_given, 0.99, 0.95, ">=")
+    results = indicator_results(measured, Grid(0, 10), [indicator])
     assert [row[1:] for row in tuples(results, "t", "passed", "met_slo")] == [
         (True, False),
         (True, False),

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, at, frame, tuples
-from watchtally.functions.arrays import counts_up_to, running_sums
+from watchtally.functions.arrays import count_index, count_up_to, running_sums
 from watchtally.functions.times import iso_time, utc_day
 from watchtally.operators import hot_keys
 from watchtally.operators.quantiles import exact_quantiles
@@ -96,13 +96,15 @@ def test_quantiles_are_exact_at_any_scale(spark, interpolate):
 
 
 def test_array_scans(spark):
-    arrays = spark.sql("SELECT array(1, 1, 3) AS positions, sequence(1, 9) AS numbers")
-    assert tuples(arrays.selectExpr(counts_up_to("positions", "5"), running_sums("numbers"))) == [
+    arrays = spark.sql("SELECT array(1, 1, 3) AS items, sequence(1, 9) AS numbers")
+    counts = f"transform(sequence(0, 4), at -> {count_up_to('items', count_index('items'), 'at')})"
+    assert tuples(arrays.selectExpr(counts, running_sums("numbers"))) == [
         ([0, 2, 2, 3, 3], [1, 3, 6, 10, 15, 21, 28, 36, 45])
     ]
 
 
 def test_days_and_iso_times_are_utc(spark):
-    times = [at("1969-12-31T23:59:59.999"), at("2024-01-01T12:00"), at("2025-03-09T02:30:00.000001")]
+    times = [at("1969-12-31T23:59:59.999"), at("2024-01-01T12"), at("2025-03-09T02:30:00.000001")]
     rows = frame(spark, [(time,) for time in times], "t TIMESTAMP")
-    assert tuples(rows.select(utc_day("t"), iso_time("t"))) == [(t.date(), t.isoformat()) for t in times]
+    expected = [(time.date(), time.isoformat()) for time in times]
+    assert tuples(rows.select(utc_day("t"), iso_time("t"))) == expected

@@ -9,7 +9,7 @@ from tests.helpers import at, day, event, second, tuples, write_rows
 from watchtally import commands
 from watchtally.cli import build_parser, main
 from watchtally.plans.monitoring import GATE_REPORT
-from watchtally.schemas import ERASURE_REQUEST, POST, REQUESTS, SAMPLE
+from watchtally.schemas import ERASURE_REQUEST, POST, REQUESTS, SAMPLE, TOP_MOVIES
 from watchtally.sources.jdbc import JdbcServingStore
 from watchtally.sources.topics import KafkaTopic
 
@@ -46,6 +46,7 @@ def test_from_posts_to_a_document_and_back_out(spark, run, tmp_path):
     assert exported_views() == 3
 
     run("erase --raw @raw --erasures @erasures")
+    run("compact --raw @raw --days 2024-01-01")
     run(f"recompute {stores} --days 2024-01-01")
     assert exported_views() == 2
     left = spark.read.parquet(f"{tmp_path}/raw").selectExpr("user_id", "partition_no IS NOT NULL")
@@ -80,6 +81,18 @@ def test_a_command_writes_its_output(spark, run, tmp_path, line):
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
 
 
+def test_files_are_loaded_as_they_appear(spark, run, tmp_path):
+    (tmp_path / "files").mkdir()
+    for user in "ab":
+        (tmp_path / "files" / user).write_text(body_with(user_id=f'"{user}"'))
+        run("stream-files --files @files --raw @raw --rejects @lines --progress @p --interval once")
+    assert tuples(spark.read.parquet(f"{tmp_path}/raw"), "user_id") == [("a",), ("b",)]
+
+    run("stream-refresh --events @raw --root @live --serving @served --progress @q --interval once")
+    served = commands.open_serving(spark, f"{tmp_path}/served").read()
+    assert sum(views for (views,) in tuples(served[TOP_MOVIES], "views")) == 2
+
+
 def test_the_gate_ends_with_a_failure_that_names_the_indicators(run, tmp_path):
     for status in ("200", "500"):
         labels = json.dumps({"status": status})
@@ -101,8 +114,19 @@ def test_a_mistyped_raw_table_does_not_zero_the_aggregates(run):
         run("recompute --raw @typo --aggregates @a --serving @s --days 2024-01-01")
 
 
+def test_a_mistyped_serving_store_does_not_blank_the_documents(run):
+    with pytest.raises(FileNotFoundError):
+        run("export --serving @typo --exports @out --days 2024-01-01")
+
+
+def test_the_wrong_table_does_not_pass_for_a_quiet_one(run):
+    with pytest.raises(ValueError, match="lacks the columns labels, metric, sample_value"):
+        run("alerts --samples %request_log.parquet --output @result")
+
+
 def test_addresses_choose_the_connector(spark):
-    assert commands.open_topic(spark, "kafka://a:1,b:2/views") == KafkaTopic(spark, "a:1,b:2", "views")
+    topic = commands.open_topic(spark, "kafka://a:1,b:2/views")
+    assert topic == KafkaTopic(spark, "a:1,b:2", "views")
     assert isinstance(commands.open_serving(spark, "jdbc:postgresql:views"), JdbcServingStore)
 
 

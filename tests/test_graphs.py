@@ -19,7 +19,7 @@ def test_a_long_chain_and_a_crowded_session_are_one_group_each(spark):
     sessions = [(user, f"link-{n + side}") for n, user in enumerate(chain) for side in (0, 1)]
     sessions += [(f"crowd-{n:03d}", "kiosk") for n in range(200)]
     sessions += [("guest", "kiosk"), ("guest", "link-0"), ("alone", ""), ("crowd-000", "")]
-    rows = frame(spark, [event("2024-01-01", user, session_id=session) for user, session in sessions])
+    rows = frame(spark, [event("2024-01-01", user, session_id=name) for user, name in sessions])
     groups = linked_accounts(rows).groupBy("group_id", "group_size").count()
     assert tuples(groups) == [("alone", 1, 1), ("chain-000", 300, 300), ("crowd-000", 200, 200)]
 

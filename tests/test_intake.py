@@ -55,7 +55,7 @@ def test_accepted_posts_are_normalized(spark, any_dir):
 
 
 def test_published_messages_carry_their_events(spark, any_dir):
-    schemas = {row["schema_ref"]: row["schema_json"] for row in read_rows(any_dir, "writer_schemas")}
+    schemas = dict(tuples(read_rows(any_dir, "writer_schemas"), "schema_ref", "schema_json"))
     events = {row["post_id"]: row for row in records(ingestion.normalize_posts(spark, any_dir))}
     messages = records(ingestion.publish_intake(spark, any_dir))
     assert sorted(message["post_id"] for message in messages) == sorted(events)

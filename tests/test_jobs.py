@@ -23,9 +23,10 @@ from tests.helpers import (
 from tests.test_activity import HISTORY
 from watchtally.operators.reports import stacked_sections
 from watchtally.operators.versions import with_event_date
-from watchtally.plans.aggregation import recompute
+from watchtally.plans.aggregation import read_days, recompute
 from watchtally.plans.end_to_end import posts_to_exports
-from watchtally.plans.maintenance import erase_user_days, merge_events, purge_days
+from watchtally.plans.incremental import LiveAggregates
+from watchtally.plans.maintenance import compact_days, erase_user_days, merge_events, purge_days
 from watchtally.queries import publishing, publishing_sql
 from watchtally.schemas import COHORTS, METRICS, POST
 from watchtally.sources.serving import FolderServingStore
@@ -51,15 +52,18 @@ def raw(spark, tmp_path):
 def test_recomputing_clears_a_cohort_that_moved_from_both_stores(spark, stores):
     tables, serving = stores
     summary = recompute(frame(spark, HISTORY), [FIRST, SECOND, day("2024-01-03")], NOW, *stores)
-    assert tuples(summary) == [(FIRST, 4, 5, 3, 3), (SECOND, 3, 5, 2, 1), (day("2024-01-03"), 0, 5, 0, 0)]
+    assert tuples(summary) == [
+        (FIRST, 4, 5, 3, 3),
+        (SECOND, 3, 5, 2, 1),
+        (day("2024-01-03"), 0, 5, 0, 0),
+    ]
     untouched = data_files(f"{tables[METRICS].path}/metric_date={FIRST}")
 
     with_late_start = frame(spark, [*HISTORY, event("2023-12-20", "d")])
     for _ in range(2):
         assert tuples(recompute(with_late_start, SECOND, NOW, *stores)) == [(SECOND, 3, 5, 2, 0)]
     assert tuples(serving.read()[COHORTS].select("cohort_date").distinct()) == [(FIRST,)]
-    stored = stacked_sections({section: table.read() for section, table in tables.items()})
-    assert_same(stored.fillna(""), stacked_sections(serving.read()).fillna(""))
+    assert_same(stacked_sections(read_days(tables)), stacked_sections(serving.read()))
     assert data_files(f"{tables[METRICS].path}/metric_date={FIRST}") == untouched
 
 
@@ -89,6 +93,27 @@ def test_erasure_reaches_the_files_and_spares_other_days(spark, raw):
     assert erase_user_days(raw, requests).where("rows_deleted > 0").isEmpty()
 
 
+def test_live_aggregates_follow_an_erasure(spark, tmp_path):
+    live = LiveAggregates(spark, f"{tmp_path}/live")
+    live.refresh(frame(spark, HISTORY), NOW)
+    erase_user_days(live.raw, frame(spark, [("a", FIRST)], "user_id STRING, event_date DATE"))
+    live.restate([FIRST], NOW)
+
+    left = [e for e in HISTORY if (e["user_id"], e["event_time"].date()) != ("a", FIRST)]
+    write_rows(f"{tmp_path}/view_events.parquet", left)
+    expected = sql_records(tmp_path, publishing_sql.AGGREGATE_ROWS)
+    assert_same(stacked_sections(read_days(live.tables)).drop("computed_at"), expected)
+    assert live.refresh(frame(spark, []), NOW) == set()
+
+
+def test_compaction_keeps_only_current_events(spark, raw):
+    corrected = HISTORY[1] | {"movie_id": "movie-9", "ingested_at": NOW}
+    raw.append(with_event_date(frame(spark, [*HISTORY, corrected])))
+    compact_days(raw, [FIRST])
+    assert_same(raw.read([FIRST]).drop("event_date"), [corrected, *HISTORY[2:5]])
+    assert raw.read([SECOND]).count() == 6
+
+
 def test_merging_rewrites_only_days_with_a_correction(spark, raw):
     before = set(data_files(raw.path))
     corrected = HISTORY[1] | {"movie_id": "movie-9", "ingested_at": NOW}
@@ -104,7 +129,8 @@ def test_merging_rewrites_only_days_with_a_correction(spark, raw):
 def test_a_start_and_a_finish_reach_the_document_once(spark, registry, tmp_path):
     time = '"2040-01-01T12:00:00Z"'
     finish = body_with(timestamp=time, event_type='"VIEW_FINISHED"', progress_seconds="1200")
-    posts = frame(spark, [(1, NOW, body_with(timestamp=time)), (2, NOW, finish), (3, NOW, "")], POST)
+    bodies = [body_with(timestamp=time), finish, ""]
+    posts = frame(spark, [(number, NOW, body) for number, body in enumerate(bodies)], POST)
     key = "daily/2040-01-01/aggregates.json"
     for _ in range(2):
         assert tuples(posts_to_exports(posts, registry, str(tmp_path), NOW)) == [
@@ -146,4 +172,5 @@ def test_every_requested_day_is_exported(spark, any_dir):
         rows = [row for row in expected if row["export_date"] == file["target_date"]]
         for column, (section, field) in lists.items():
             assert file[column] == [item[field] for item in json.loads(file["document"])[section]]
-            assert file[column] == pytest.approx([r[field] for r in rows if r["section"] == section])
+            due = [row[field] for row in rows if row["section"] == section]
+            assert file[column] == pytest.approx(due)

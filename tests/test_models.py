@@ -1,6 +1,5 @@
 """The models do well on held-out data, and can't have seen it."""
 
-import json
 import math
 from collections import Counter, defaultdict
 
@@ -32,8 +31,10 @@ def assert_predicts(predictions, outcome, least_area):
 
 def test_recommendations_beat_the_most_watched_movies(spark, large_data_dir):
     known, later = defaultdict(set), defaultdict(set)
-    for row in sql_records(large_data_dir, f"FROM {ACCOUNT_EVENTS} WHERE event_type = 'VIEW_STARTED'"):
-        (known if row["event_time"] < TRAINING_CUTOFF else later)[row["user_id"]].add(row["movie_id"])
+    starts = f"FROM {ACCOUNT_EVENTS} WHERE event_type = 'VIEW_STARTED'"
+    for row in sql_records(large_data_dir, starts):
+        period = known if row["event_time"] < TRAINING_CUTOFF else later
+        period[row["user_id"]].add(row["movie_id"])
     viewers = Counter(movie for movies in known.values() for movie in movies)
     chart = sorted(viewers, key=lambda movie: (-viewers[movie], movie))
     lists = defaultdict(list)
@@ -80,7 +81,8 @@ def test_finishes_are_predicted(spark, large_data_dir):
 
 def test_finish_predictions_do_not_depend_on_later_finishes(spark, data_dir):
     events = current_events(VIEW_EVENTS.read(spark, data_dir))
-    blind = events.where((events.event_time < TRAINING_CUTOFF) | (events.event_type == "VIEW_STARTED"))
+    is_start = events.event_type == "VIEW_STARTED"
+    blind = events.where(is_start | (events.event_time < TRAINING_CUTOFF))
     sighted, unsighted = (
         finishing.predict_finishes(rows, TRAINING_CUTOFF).select(*PLAYBACK_KEY, "probability")
         for rows in (events, blind)
@@ -94,7 +96,8 @@ def test_returns_are_predicted(spark, large_data_dir):
     expected = sql_records(
         large_data_dir,
         f"""{product_sql.with_cohorts()}
-            SELECT user_id, cohort_date, bool_or(event_date - cohort_date BETWEEN 1 AND 7) AS returned
+            SELECT user_id, cohort_date,
+                bool_or(event_date - cohort_date BETWEEN 1 AND 7) AS returned
             FROM cohorts JOIN active USING (user_id)
             WHERE user_id NOT IN ('guest', '') AND cohort_date BETWEEN '2025-03-25' AND '2025-04-07'
             GROUP BY ALL""",

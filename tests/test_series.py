@@ -51,9 +51,9 @@ def test_a_narrower_or_coarser_grid_gives_the_same_points(spark, awkward_dir, st
     samples = METRIC_SAMPLES.read(spark, awkward_dir)
     counters = series.select_series(samples, REQUESTS)
     grid = Grid.covering(samples, at("2025-04-14T18:03:01"), at("2025-04-14T18:50"), step)
-    on_grid = f"unix_seconds(t) BETWEEN {grid.first} AND {grid.last} AND unix_seconds(t) % {step} = 0"
     everywhere = series.counter_rate(counters, Grid.covering(samples), 120)
-    assert_same(series.counter_rate(counters, grid, 120), everywhere.where(on_grid))
+    on_grid = everywhere.join(grid.times(spark), "t").select(*everywhere.columns)
+    assert_same(series.counter_rate(counters, grid, 120), on_grid)
 
 
 def test_quantiles_of_histograms(spark):
@@ -65,7 +65,7 @@ def test_quantiles_of_histograms(spark):
         "no top": {"1": 5, "2": 9},
         "no bounds": {"": 5},
     }
-    rows = [(job, second(0), le, n) for job, counts in histograms.items() for le, n in counts.items()]
+    rows = [(job, second(0), *le) for job, counts in histograms.items() for le in counts.items()]
     buckets = frame(spark, rows, "job STRING, t TIMESTAMP, le STRING, value DOUBLE")
     quantiles = series.histogram_quantiles(buckets, panels.PERCENTILES, ["job"])
     assert {job: values for job, _, *values in tuples(quantiles)} == {

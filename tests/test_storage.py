@@ -11,11 +11,11 @@ from tests.helpers import arrow_table, at, data_files, day, frame, records, tupl
 from watchtally.operators.documents import document_rows
 from watchtally.plans.export import export_days
 from watchtally.schemas import COHORTS, METRICS, TOP_MOVIES
-from watchtally.session import SHARED_FOLDER_SETTING, run_folder, shared_folder
 from watchtally.sources.exports import ExportFolder
 from watchtally.sources.files import Folder
 from watchtally.sources.jdbc import JdbcServingStore
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.scratch import SHARED_FOLDER_SETTING, run_folder, shared_folder
 from watchtally.sources.serving import FolderServingStore, read_day
 
 FIRST, SECOND, THIRD = day("2024-01-01"), day("2024-01-02"), day("2024-01-03")

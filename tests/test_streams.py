@@ -11,6 +11,8 @@ from tests.test_activity import HISTORY
 from watchtally.operators.documents import document_headlines
 from watchtally.operators.reports import stacked_sections
 from watchtally.operators.wire import decode_messages
+from watchtally.plans.aggregation import read_days
+from watchtally.plans.incremental import LiveAggregates
 from watchtally.queries import (
     alerting_sql,
     publishing_sql,
@@ -67,6 +69,10 @@ def feed(spark, tmp_path, monkeypatch):
     return run
 
 
+def into(table, start):
+    return lambda rows, progress: start(rows, table, progress)
+
+
 def in_parts(data_dir, source):
     """A table's rows in random order, as two large batches and a small one."""
     rows = read_rows(data_dir, source.name)
@@ -77,12 +83,37 @@ def in_parts(data_dir, source):
 @pytest.mark.parametrize(
     ("source", "start", "table_at", "sql"),
     [
-        (VIEW_EVENTS, ingestion.stream_current_events, tables.raw_table, raw_events_sql.CURRENT_EVENTS),
-        (VIEW_EVENTS, engagement.stream_trending, engagement.trending_table, viewing_sql.TRENDING_MOVIES),
+        (
+            VIEW_EVENTS,
+            ingestion.stream_current_events,
+            tables.raw_table,
+            raw_events_sql.CURRENT_EVENTS,
+        ),
+        (
+            VIEW_EVENTS,
+            engagement.stream_trending,
+            engagement.trending_table,
+            viewing_sql.TRENDING_MOVIES,
+        ),
         (VIEW_EVENTS, engagement.stream_visits, engagement.visits_table, viewing_sql.USER_VISITS),
-        (VIEW_EVENTS, engagement.stream_finish_matches, engagement.matches_table, viewing_sql.FINISH_MATCHES),
-        (REQUEST_LOG, monitoring.stream_request_health, monitoring.health_table, requests_sql.MINUTE_HEALTH),
-        (METRIC_SAMPLES, monitoring.stream_alerts, monitoring.alert_changes_table, alerting_sql.ALERT_CHANGES),
+        (
+            VIEW_EVENTS,
+            engagement.stream_finish_matches,
+            engagement.matches_table,
+            viewing_sql.FINISH_MATCHES,
+        ),
+        (
+            REQUEST_LOG,
+            monitoring.stream_request_health,
+            monitoring.health_table,
+            requests_sql.MINUTE_HEALTH,
+        ),
+        (
+            METRIC_SAMPLES,
+            monitoring.stream_alerts,
+            monitoring.alert_changes_table,
+            alerting_sql.ALERT_CHANGES,
+        ),
     ],
     ids=["current events", "trending", "visits", "matches", "request health", "alerts"],
 )
@@ -90,7 +121,7 @@ def test_a_streamed_table_equals_the_batch_answer(
     spark, awkward_dir, tmp_path, feed, source, start, table_at, sql
 ):
     table = table_at(spark, f"{tmp_path}/table")
-    feed(source, in_parts(awkward_dir, source), lambda rows, progress: start(rows, table, progress))
+    feed(source, in_parts(awkward_dir, source), into(table, start))
     expected = sql_records(awkward_dir, sql)
     assert_same(table.read().select(*expected[0]), expected)
 
@@ -101,8 +132,8 @@ def test_alerts_carry_on_across_batches_of_time(spark, awkward_dir, tmp_path, fe
     rows = read_rows(awkward_dir, METRIC_SAMPLES.name)
     batches = [[r for r in rows if sum(r["ts"] >= cut for cut in cuts) == n] for n in order]
     table = monitoring.alert_changes_table(spark, f"{tmp_path}/table")
-    feed(METRIC_SAMPLES, batches, lambda rows, progress: monitoring.stream_alerts(rows, table, progress))
-    assert_same(table.read().drop("hour"), sql_records(awkward_dir, alerting_sql.ALERT_CHANGES))
+    feed(METRIC_SAMPLES, batches, into(table, monitoring.stream_alerts))
+    assert_same(table.read().drop("period"), sql_records(awkward_dir, alerting_sql.ALERT_CHANGES))
 
 
 def test_an_alert_resolves_in_a_silence_that_only_a_later_batch_reveals(spark, tmp_path, feed):
@@ -111,7 +142,7 @@ def test_an_alert_resolves_in_a_silence_that_only_a_later_batch_reveals(spark, t
 
     table = monitoring.alert_changes_table(spark, f"{tmp_path}/table")
     batches = [scrape("00:59:50", 0.0), scrape("07:00:00", 1.0)]
-    feed(METRIC_SAMPLES, batches, lambda rows, progress: monitoring.stream_alerts(rows, table, progress))
+    feed(METRIC_SAMPLES, batches, into(table, monitoring.stream_alerts))
     assert tuples(table.read(), "t", "state") == [
         (at("2025-01-01T00:59:50"), "pending"),
         (at("2025-01-01T01:00:20"), "firing"),
@@ -123,7 +154,7 @@ def test_a_late_event_bridges_two_visits_across_midnight(spark, tmp_path, feed):
     table = engagement.visits_table(spark, f"{tmp_path}/table")
     times = ["2024-01-01T23:30", "2024-01-02T00:30", "2024-01-02T00:00"]
     batches = [[event(time, "a")] for time in times]
-    feed(VIEW_EVENTS, batches, lambda rows, progress: engagement.stream_visits(rows, table, progress))
+    feed(VIEW_EVENTS, batches, into(table, engagement.stream_visits))
     assert tuples(table.read().drop("end_date")) == [("a", at(times[0]), at(times[1]), 3)]
 
 
@@ -138,7 +169,7 @@ def test_aggregates_and_documents_are_restated(spark, awkward_dir, tmp_path, fee
     batches = late_batches() if scenario == "late" else in_parts(awkward_dir, VIEW_EVENTS)
     write_rows(f"{tmp_path}/all/view_events.parquet", sum(batches, []))
     serving = FolderServingStore(spark, f"{tmp_path}/serving")
-    live = refresh.LiveAggregates(spark, f"{tmp_path}/live", serving)
+    live = LiveAggregates(spark, f"{tmp_path}/live", serving)
     exports = ExportFolder(spark, f"{tmp_path}/exports")
 
     def start(rows, progress):
@@ -146,13 +177,13 @@ def test_aggregates_and_documents_are_restated(spark, awkward_dir, tmp_path, fee
 
     feed(VIEW_EVENTS, batches, start)
     expected = sql_records(f"{tmp_path}/all", publishing_sql.AGGREGATE_ROWS)
-    for store in ({s: table.read() for s, table in live.tables.items()}, serving.read()):
+    for store in (read_days(live.tables), serving.read()):
         assert_same(stacked_sections(store).drop("computed_at"), expected)
     expected = sql_records(f"{tmp_path}/all", publishing_sql.DOCUMENT_HEADLINES)
     assert_same(document_headlines(exports.read()), expected)
 
 
-def test_each_post_is_answered_once_and_published_once(spark, awkward_dir, registry, tmp_path, feed):
+def test_each_post_is_answered_and_published_once(spark, awkward_dir, registry, tmp_path, feed):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     rejects = tables.rejects_table(spark, f"{tmp_path}/rejects")
     answers = ingestion.acknowledgements_table(spark, f"{tmp_path}/answers")

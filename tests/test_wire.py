@@ -11,6 +11,7 @@ from tests.helpers import assert_same, at, event, frame, read_rows, sql_records,
 from watchtally.functions.avro import AvroField, decode_records, encode_records
 from watchtally.functions.times import MAX_MILLIS
 from watchtally.operators import wire
+from watchtally.operators.delivery import topic_health
 from watchtally.queries import ingestion
 from watchtally.queries.raw_events_sql import CURRENT_EVENTS
 from watchtally.schemas import EVENT, EVENT_KEY, MESSAGE, fields_of
@@ -54,7 +55,8 @@ def test_encoding_matches_a_plain_encoder(spark, any_dir):
 
 def test_decoding_matches_a_plain_decoder(spark, any_dir):
     schemas = writer_schemas(any_dir)
-    messages = {(m["partition_no"], m["msg_offset"]): m for m in read_rows(any_dir, "topic_messages")}
+    delivered = read_rows(any_dir, "topic_messages")
+    messages = {(row["partition_no"], row["msg_offset"]): row for row in delivered}
     expected = [
         {"partition_no": partition, "msg_offset": offset}
         | brute_force.decode_message(message["msg_value"], schemas)
@@ -135,6 +137,22 @@ def test_nested_schemas_are_refused():
         record_fields('{"fields": [{"name": "tags", "type": {"type": "array", "items": "int"}}]}')
 
 
+def test_topic_health(spark, registry):
+    user = b"user-1"
+    sent = [(0, 0, user), (0, 0, user), (0, 4, user), (1, 9, user), (1, 10, None)]
+    rows = [(offset, part, at("2025-03-01"), key, KNOWN_MESSAGE) for part, offset, key in sent]
+    rows.append((5, 0, at("2025-03-01"), None, b"junk"))
+    assert tuples(topic_health(frame(spark, rows, MESSAGE), registry)) == [
+        (0, 3, 1, 1, 0, 0, 3),
+        (1, 2, 0, 0, 1, 1, 0),
+    ]
+
+
+def test_topic_health_accounts_for_every_delivery(spark, any_dir):
+    report = tuples(ingestion.topic_health_report(spark, any_dir), "messages", "redeliveries")
+    assert sum(map(sum, report)) == len(read_rows(any_dir, "topic_messages"))
+
+
 def test_kafka_rows_become_messages(spark):
     source = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
     messages = from_kafka(frame(spark, [(b"k", b"v", 2, 7, at("2025-03-01"))], source))

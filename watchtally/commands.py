@@ -15,10 +15,11 @@ from watchtally.operators.grid import DEFAULT_STEP, Grid
 from watchtally.plans import aggregation, ingestion, maintenance, monitoring
 from watchtally.plans.end_to_end import posts_to_exports
 from watchtally.plans.export import export_days
+from watchtally.plans.incremental import LiveAggregates
 from watchtally.schemas import ERASURE_REQUEST, POST, REQUEST, SAMPLE, VIEW_EVENT, WRITER_SCHEMA
 from watchtally.sources import tables
 from watchtally.sources.exports import DEFAULT_PREFIX, ExportFolder
-from watchtally.sources.inputs import read_parquet, stream_parquet
+from watchtally.sources.inputs import read_checked, stream_parquet
 from watchtally.sources.jdbc import JdbcServingStore
 from watchtally.sources.registry import Registry, load_registry
 from watchtally.sources.serving import FolderServingStore, ServingStore
@@ -50,13 +51,13 @@ def open_serving(spark: SparkSession, address: str) -> ServingStore:
 
 
 def _registry(spark: SparkSession, path: str) -> Registry:
-    return load_registry(read_parquet(spark, path, WRITER_SCHEMA))
+    return load_registry(read_checked(spark, path, WRITER_SCHEMA))
 
 
 def _on_grid(
     spark: SparkSession, path: str, start: datetime | None, end: datetime | None, step: int
 ) -> tuple[DataFrame, Grid]:
-    samples = read_parquet(spark, path, SAMPLE)
+    samples = read_checked(spark, path, SAMPLE)
     return samples, Grid.covering(samples, start, end, step)
 
 
@@ -71,7 +72,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 def publish(spark: SparkSession, posts: str, schemas: str, topic: str, rejects: str) -> None:
     """Publish valid posts to the topic, and quarantine the others."""
     ingestion.publish_posts(
-        read_parquet(spark, posts, POST),
+        read_checked(spark, posts, POST),
         _registry(spark, schemas),
         open_topic(spark, topic),
         tables.rejects_table(spark, rejects),
@@ -137,15 +138,21 @@ def end_to_end(
     spark: SparkSession, posts: str, schemas: str, root: str, now: datetime | None = None
 ) -> DataFrame:
     """Take posts through topic, raw table, aggregates and serving tables to daily documents."""
-    rows = read_parquet(spark, posts, POST)
+    rows = read_checked(spark, posts, POST)
     report = posts_to_exports(rows, _registry(spark, schemas), root, now or utc_now())
     return report.orderBy("event_date")
 
 
+@_command
+def compact(spark: SparkSession, raw: str, days: Sequence[date]) -> None:
+    """Drop repeats and superseded versions from days of the raw table."""
+    maintenance.compact_days(tables.landed_table(spark, raw).existing(), days)
+
+
 @_command
 def erase(spark: SparkSession, raw: str, erasures: str) -> DataFrame:
     """Take the requested users' days out of the raw table."""
-    requests = read_parquet(spark, erasures, ERASURE_REQUEST)
+    requests = read_checked(spark, erasures, ERASURE_REQUEST)
     table = tables.landed_table(spark, raw).existing()
     return maintenance.erase_user_days(table, requests).orderBy("event_date")
 
@@ -160,13 +167,13 @@ def purge(spark: SparkSession, aggregates: str, days: Sequence[date]) -> DataFra
 @_command
 def scrape(spark: SparkSession, requests: str, output: str, step: int = DEFAULT_STEP) -> None:
     """Turn a request log into counter and histogram samples."""
-    monitoring.scrape_requests(read_parquet(spark, requests, REQUEST), output, step)
+    monitoring.scrape_requests(read_checked(spark, requests, REQUEST), output, step)
 
 
 @_command
 def downsample(spark: SparkSession, samples: str, output: str) -> None:
     """Roll every series up to five-minute blocks."""
-    monitoring.downsample_samples(read_parquet(spark, samples, SAMPLE), output)
+    monitoring.downsample_samples(read_checked(spark, samples, SAMPLE), output)
 
 
 @_command
@@ -232,7 +239,7 @@ def digests(
 @_command
 def sli_gate(spark: SparkSession, samples: str, output: str, end: datetime | None = None) -> None:
     """Write the service-level report, and fail if an indicator is past its failure threshold."""
-    report = monitoring.run_gate(read_parquet(spark, samples, SAMPLE), output, end)
+    report = monitoring.run_gate(read_checked(spark, samples, SAMPLE), output, end)
     if failed := sorted(row.name for row in report.where("NOT passed").collect()):
         raise SystemExit(f"the gate failed on {', '.join(failed)}")
 
@@ -240,7 +247,7 @@ def sli_gate(spark: SparkSession, samples: str, output: str, end: datetime | Non
 @_command
 def load_gate(spark: SparkSession, requests: str, output: str) -> None:
     """Write the load report, and fail if the intake's traffic as a whole is past a threshold."""
-    report = monitoring.check_load(read_parquet(spark, requests, REQUEST), output)
+    report = monitoring.check_load(read_checked(spark, requests, REQUEST), output)
     if overall := report.where("scope = 'all' AND NOT passed").first():
         figures = f"{overall.failure_rate:.2%} failures, 95th percentile {overall.p95_ms:.0f} ms"
         raise SystemExit(f"the load gate failed: {figures}")
@@ -290,6 +297,20 @@ def stream_ingest(
     )
 
 
+@_command
+def stream_files(
+    spark: SparkSession,
+    files: str,
+    raw: str,
+    rejects: str,
+    progress: str,
+    interval: str | None = STREAM_INTERVAL,
+) -> StreamingQuery:
+    """Load JSON-lines event files into the raw table as they appear."""
+    targets = tables.raw_table(spark, raw), tables.rejected_lines_table(spark, rejects)
+    return live_ingestion.stream_json_lines(files, *targets, progress, interval)
+
+
 @_command
 def stream_refresh(
     spark: SparkSession,
@@ -300,7 +321,7 @@ def stream_refresh(
     interval: str | None = refresh.REFRESH_INTERVAL,
 ) -> StreamingQuery:
     """Keep the daily aggregates current, restating the days that late events change."""
-    live = refresh.LiveAggregates(spark, root, open_serving(spark, serving) if serving else None)
+    live = LiveAggregates(spark, root, open_serving(spark, serving) if serving else None)
     stream = stream_parquet(spark, events, VIEW_EVENT)
     return refresh.stream_refresh(stream, live, progress, interval)
 
@@ -317,7 +338,7 @@ def stream_export(
 ) -> StreamingQuery:
     """Keep the daily aggregates and their documents current."""
     stream = stream_parquet(spark, events, VIEW_EVENT)
-    live, folder = refresh.LiveAggregates(spark, root), ExportFolder(spark, exports, prefix)
+    live, folder = LiveAggregates(spark, root), ExportFolder(spark, exports, prefix)
     return refresh.stream_export(stream, live, folder, progress, interval)
 
 

@@ -1 +1,9 @@
 """Column expressions and small vectorized kernels shared by the operators."""
+
+from pyspark import cloudpickle
+
+from watchtally.functions import avro, tiles
+
+# The kernels travel with each task, so executors need no copy of this package.
+for kernels in (avro, tiles):
+    cloudpickle.register_pickle_by_value(kernels)

@@ -1,13 +1,20 @@
-"""SQL for the two array scans that Spark has no function for. Arguments are column names."""
+"""SQL for the two array scans that Spark has no function for. Arrays are given by column name."""
 
 
-def counts_up_to(positions: str, length: str) -> str:
-    """For each index below ``length``, how many of the ``positions`` are at or before it.
+def count_index(items: str, position: str = "{}") -> str:
+    """A table from which ``count_up_to`` answers in constant time, instead of searching.
 
-    ``positions`` is sorted and lies within 0 to ``length``: [1, 1, 3] and 5 give [0, 2, 2, 3, 3].
+    ``position`` is a template that places an item at an index from 0, never before the previous
+    item's. Items at [1, 1, 3] give [0, 2, 2].
     """
-    gaps = f"zip_with(array(0) || {positions}, {positions} || array({length}), (a, b) -> b - a)"
-    return f"flatten(transform({gaps}, (gap, so_far) -> array_repeat(so_far, gap)))"
+    here, before = position.format("item"), position.format(f"get({items}, i - 1)")
+    repeated = f"array_repeat(i, int({here} - nvl({before}, 0)))"
+    return f"flatten(transform({items}, (item, i) -> {repeated}))"
+
+
+def count_up_to(items: str, index: str, position: str) -> str:
+    """How many ``items`` lie at or before a position, given their ``count_index``."""
+    return f"nvl(get({index}, {position}), size({items}))"
 
 
 def running_sums(values: str) -> str:

@@ -1,7 +1,7 @@
 """Avro's binary encoding of flat records, applied to a whole Arrow batch at a time.
 
 Spark's Avro functions are an optional module, and ``from_avro`` accepts records with bytes left
-over or with text that is not UTF-8. These kernels loop over fields, never over rows.
+over or with text that is not UTF-8. These kernels loop over fields rather than rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -125,5 +125,6 @@ class _Reader:
         try:
             return pieces.cast(pa.string())
         except pa.ArrowInvalid:
-            self.valid &= [raw.decode(errors="ignore").encode() == raw for raw in pieces.to_pylist()]
+            texts = pieces.to_pylist()
+            self.valid &= [text.decode(errors="ignore").encode() == text for text in texts]
             return pc.if_else(self.valid, pieces, None).cast(pa.string())

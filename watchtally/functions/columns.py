@@ -1,13 +1,22 @@
 """Control over where in a plan an expression is evaluated."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def computed_once(*columns: Column | str) -> Column:
-    """Select ``columns`` so that a later filter reads them instead of computing them again.
+    """Select ``columns`` so that later steps read them instead of computing them again.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    repeats costly work such as parsing. A filter cannot pass the one-row generator used here.
+    Spark copies projected expressions into the filters and lambdas that use them, which repeats
+    costly work such as parsing. It cannot copy them out of the one-row generator used here.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """``rows`` for use in several branches of one plan, with their shuffles done only once.
+
+    Spark reuses a shuffle only while the branches are identical below it, so this keeps each
+    branch's own filters and column pruning from being pushed down.
+    """
+    return rows.select(computed_once(*rows.columns))

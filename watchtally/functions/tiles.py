@@ -15,7 +15,9 @@ BAND_ROWS = 64
 # How many cell increments are laid out in memory at once.
 INCREMENTS_PER_PIECE = 1 << 22
 
-BAND_SCHEMA = "block BIGINT, other_block BIGINT, top BIGINT, cells ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+BAND_SCHEMA = (
+    "block BIGINT, other_block BIGINT, top BIGINT, cells ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+)
 BEST_SCHEMA = "place BIGINT, other_place BIGINT, together BIGINT"
 
 

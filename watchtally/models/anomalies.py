@@ -38,7 +38,8 @@ def signal_scores(samples: DataFrame, grid: Grid) -> DataFrame:
     )
     history = Window.partitionBy(*_SIGNAL_KEY)
     spread = (
-        f"greatest(deviation * {DEVIATIONS_PER_SIGMA}, normal * {MIN_RELATIVE_SPREAD}, least_spread)"
+        f"greatest(least_spread, deviation * {DEVIATIONS_PER_SIGMA}, "
+        f"normal * {MIN_RELATIVE_SPREAD})"
     )
     return (
         reduce(DataFrame.unionByName, signals)

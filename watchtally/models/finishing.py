@@ -10,7 +10,7 @@ from watchtally.models.logistic import fit_probability
 from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.playbacks import playback_events
 from watchtally.schemas import DEVICE_TYPES, PLAYBACK_KEY
-from watchtally.session import materialize
+from watchtally.sources.scratch import materialize
 
 # A user's or movie's record begins with this many playbacks at the overall finish rate.
 PRIOR_PLAYBACKS = 10
@@ -25,11 +25,12 @@ def predict_finishes(events: DataFrame, cutoff: datetime) -> DataFrame:
     is_start = F.col("event_type") == "VIEW_STARTED"
     is_finish = F.col("event_type") == "VIEW_FINISHED"
     is_known = F.col("event_time") < instant(cutoff)
+    start = F.struct("event_time", "event_id", "device_type")
     playbacks = materialize(
         playback_events(events)
         .groupBy(*PLAYBACK_KEY)
         .agg(
-            F.min(F.when(is_start, F.struct("event_time", "event_id", "device_type"))).alias("start"),
+            F.min(F.when(is_start, start)).alias("start"),
             F.bool_or(is_finish).alias("finished"),
             F.bool_or(is_start & is_known).alias("is_example"),
             F.bool_or(is_finish & is_known).alias("known_finished"),

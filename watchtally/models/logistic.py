@@ -24,5 +24,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
         F.col(outcome).cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(training)
-    weighted = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    weighted = (value * weight for value, weight in zip(values, weights))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchtally.operators.coviewing import related_movies, viewings
 from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.ranking import LEADERBOARD_SIZE, ranked, top_per_group
-from watchtally.session import materialize
+from watchtally.sources.scratch import materialize
 
 # The model keeps this many neighbours per movie.
 NEIGHBOURS = 20

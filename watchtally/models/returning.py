@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchtally.models.logistic import fit_probability
 from watchtally.operators.activity import RETENTION_HORIZON, user_days, with_cohort
 from watchtally.operators.versions import of_accounts
-from watchtally.session import materialize
+from watchtally.sources.scratch import materialize
 
 _FIRST_DAY_COUNTS = ("events", "starts", "finishes")
 _FEATURES = (

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.versions import of_accounts
 from watchtally.schemas import DEVICE_TYPES
-from watchtally.session import cached, materialize
+from watchtally.session import cached
+from watchtally.sources.scratch import materialize
 
 SEGMENTS = 6
 # K-means can settle badly, so it starts once from each of these seeds and the best fit wins.

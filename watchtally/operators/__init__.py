@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. Nothing here writes a table."""
+"""Transformations from DataFrames to DataFrames.
+
+They only build plans, except that those which make several passes keep intermediate results in the
+shared folder.
+"""

@@ -51,6 +51,17 @@ def with_cohort(activity: DataFrame) -> DataFrame:
     return placed.withColumn("day_number", F.datediff("active_date", "cohort_date"))
 
 
+def cohort_activity(activity: DataFrame, horizon: int = RETENTION_HORIZON) -> DataFrame:
+    """Each viewer's cohort, once for every day from 0 to ``horizon`` on which they were active."""
+    placed = with_cohort(activity).where(F.col("day_number").between(0, horizon))
+    return placed.select("user_id", "cohort_date", "day_number")
+
+
+def returning_users(activity: DataFrame, days: int) -> DataFrame:
+    """The viewers with an event of any type exactly ``days`` days after their first start."""
+    return cohort_activity(activity, days).where(F.col("day_number") == days).drop("day_number")
+
+
 def user_cohorts(activity: DataFrame) -> DataFrame:
     """Per viewer: cohort, whether they were back exactly 1 and 7 days later, and cohort size."""
     viewers = (

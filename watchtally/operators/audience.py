@@ -11,6 +11,12 @@ from watchtally.operators.versions import with_event_date
 ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
 
 
+def daily_active_users(raw: DataFrame) -> DataFrame:
+    """Each day's distinct users. Versions share user and day, so ``raw`` need not be collapsed."""
+    days = with_event_date(raw).groupBy(F.col("event_date").alias("metric_date"))
+    return days.agg(F.count_distinct("user_id").alias("dau"))
+
+
 def metrics_by_device(events: DataFrame) -> DataFrame:
     """Events, users, conversion and finish progress per day and device, with ``all`` subtotals."""
     return (
@@ -33,7 +39,6 @@ def rolling_active_users(raw: DataFrame) -> DataFrame:
 
     An active day vouches for its user until the user's next one, so at any time a user is counted
     by exactly one day. Only counts per day and gap are fanned out over the window, never users.
-    Versions of an event share user and day, so ``raw`` need not be collapsed.
     """
     longest = max(ACTIVE_WINDOWS.values())
     next_day = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.functions.columns import shared
 from watchtally.functions.numbers import ratio_or_zero
 from watchtally.functions.times import instant, utc_day
 from watchtally.operators.activity import RETENTION_HORIZON
 from watchtally.operators.hot_keys import look_up, possibly_among
 from watchtally.operators.quantiles import exact_quantiles
-from watchtally.operators.versions import current_events, types_then_and_now, with_event_date
+from watchtally.operators.versions import current_events, types_then_and_now
 from watchtally.schemas import EVENT_KEY
+from watchtally.sources.scratch import materialize
 
 
 def trace_receipts(raw: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -87,7 +89,10 @@ def closing_against_settled(raw: DataFrame) -> DataFrame:
         .select(
             "metric_date",
             *(f"{view}_{figure}" for figure in ("events", "dau") for view in views),
-            *(ratio_or_zero(f"{v}_finishes", f"{v}_starts").alias(f"{v}_conversion") for v in views),
+            *(
+                ratio_or_zero(f"{view}_finishes", f"{view}_starts").alias(f"{view}_conversion")
+                for view in views
+            ),
             F.expr(" OR ".join(differences)).alias("stale"),
         )
     )
@@ -96,37 +101,25 @@ def closing_against_settled(raw: DataFrame) -> DataFrame:
 def ingest_quality(raw: DataFrame) -> DataFrame:
     """Per arrival day and device: repeats, later versions, late and early rows, and delays."""
     keys = ["ingest_date", "device_type"]
-    arrival = {
-        "ingest_date": utc_day("ingested_at"),
-        "delay": F.unix_millis("ingested_at") - F.unix_millis("event_time"),
-    }
-    stored = raw.withColumns(arrival).groupBy(*keys).agg(F.count("*").alias("stored_rows"))
-    rows = with_event_date(raw.distinct()).withColumns(arrival)
-    timing = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS distinct_rows"),
-        F.expr("count_if(event_date < ingest_date) AS late_rows"),
-        F.expr("count_if(delay < 0) AS future_rows"),
-    )
-    # Spark applies a limit on rank before the shuffle too, so a much-corrected event stays small.
-    first_versions = (
-        rows.withColumn("turn", F.rank().over(Window.partitionBy(*EVENT_KEY).orderBy("ingested_at")))
-        .where("turn = 1")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("first_versions"))
-    )
-    delays = exact_quantiles(rows, keys, "delay", {"median_delay_ms": 0.5, "p99_delay_ms": 0.99})
-    return (
-        stored.join(timing, keys)
-        .join(delays, keys)
-        .join(first_versions, keys, "left")
-        .selectExpr(
+    # Spark applies a limit on rank before the shuffle too, so a much-replayed event stays small.
+    turn = F.rank().over(Window.partitionBy(*reversed(EVENT_KEY)).orderBy("ingested_at"))
+    rows = shared(raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
+    rows = rows.withColumn("ingest_date", utc_day("ingested_at"))
+    firsts = rows.withColumn("turn", turn).where("turn = 1").groupBy(*keys)
+    arrivals = materialize(
+        rows.select(
             *keys,
-            "stored_rows",
-            "stored_rows - distinct_rows AS exact_repeats",
-            "distinct_rows - nvl(first_versions, 0) AS later_versions",
-            "late_rows",
-            "future_rows",
-            "median_delay_ms",
-            "p99_delay_ms",
-        )
+            "copies",
+            (utc_day("event_time") < F.col("ingest_date")).alias("is_late"),
+            F.expr("unix_millis(ingested_at) - unix_millis(event_time) AS delay"),
+        ).unionByName(firsts.agg(F.count("*").alias("first_versions")), allowMissingColumns=True)
+    )
+    counts = arrivals.groupBy(*keys).agg(
+        F.expr("sum(copies) AS stored_rows"),
+        F.expr("sum(copies - 1) AS exact_repeats"),
+        F.expr("count(copies) - nvl(sum(first_versions), 0) AS later_versions"),
+        F.expr("count_if(is_late) AS late_rows"),
+        F.expr("count_if(delay < 0) AS future_rows"),
     )
+    quantiles = {"median_delay_ms": 0.5, "p99_delay_ms": 0.99}
+    return counts.join(exact_quantiles(arrivals, keys, "delay", quantiles), keys)

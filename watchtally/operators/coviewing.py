@@ -10,7 +10,6 @@ and tile ever become rows. The result is exact, and no history is cut short.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +17,7 @@ from watchtally.functions import tiles
 from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.ranking import LEADERBOARD_SIZE, top_per_group
 from watchtally.operators.versions import of_accounts
-from watchtally.session import materialize
-
-# The kernels travel with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(tiles)
+from watchtally.sources.scratch import materialize
 
 MOVIES_PER_BLOCK = 1000
 
@@ -92,9 +88,10 @@ def _slotted_catalogue(seen: DataFrame, movies_per_block: int) -> DataFrame:
     )
     # A 64-bit count has at most 22 tiers.
     tiers = movies.groupBy("tier").agg(F.ceil(F.count("*") / movies_per_block).alias("blocks"))
+    in_block = Window.partitionBy("block").orderBy("movie_id")
     return (
         movies.join(F.broadcast(tiers), "tier")
         .withColumn("block", F.expr("pmod(xxhash64(movie_id), blocks) * 32 + tier"))
-        .withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1)
+        .withColumn("slot", F.row_number().over(in_block) - 1)
         .select("movie_id", "viewers", "block", "slot")
     )

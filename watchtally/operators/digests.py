@@ -46,6 +46,7 @@ def alert_digests(
         .agg(F.sort_array(F.collect_set("instance_name")).alias("members"))
     )
     in_order = Window.partitionBy(*_GROUP, "opened").orderBy("second")
+    last_change = F.expr("max(if(members <=> earlier, NULL, second))")
     reminder_gap = max(-(-policy.repeat // policy.interval), 1) * policy.interval
     reason = f"""
         CASE WHEN size(members) = 0 THEN if(earlier IS NULL, NULL, 'resolved')
@@ -55,7 +56,7 @@ def alert_digests(
     """
     return (
         checks.withColumn("earlier", F.lag("members").over(in_order))
-        .withColumn("announced", F.expr("max(if(members <=> earlier, NULL, second))").over(in_order))
+        .withColumn("announced", last_change.over(in_order))
         .selectExpr(
             *_GROUP,
             "timestamp_seconds(second) AS sent_at",

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.timeline import with_previous
 from watchtally.operators.versions import of_accounts
-from watchtally.session import cached, checkpoint, materialize
+from watchtally.session import cached
+from watchtally.sources.scratch import materialize
 
 FOLLOW_PROBABILITY = 0.85
 # The scores' summed distance from their limit at which the walk stops.
 TOLERANCE = 1e-9
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECK = 8
 
 
 def next_watches(events: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def flow_rank(
     if not 0 <= follow < 1:
         raise ValueError("the probability of following an edge must be at least 0 and below 1")
     edges = materialize(next_watches(events))
-    movies = checkpoint(
+    movies = materialize(
         edges.selectExpr(
             "stack(2, source, weight, 0L, movie_id, 0L, weight) AS (movie_id, leaving, entering)"
         )
@@ -66,23 +67,23 @@ def _settled_scores(
 ) -> DataFrame:
     """Walk until the scores settle. The moves stay in place; only scores are shuffled.
 
-    The share that jumps is held fixed between checkpoints, which spares a job per step. Any fixed
-    share leads to the same scores up to a factor, which each checkpoint divides out.
+    The share that jumps is held fixed between checks, which spares a job per step. Any fixed
+    share leads to the same scores up to a factor, which each check divides out.
     """
     count, following = movies.selectExpr("count(*)", "avg(int(out_weight > 0))").first()
     scores = movies.select("movie_id", F.try_divide(F.lit(1.0), F.lit(count)).alias("score"))
-    shrink = follow**STEPS_PER_CHECKPOINT
+    shrink = follow**STEPS_PER_CHECK
     settled = count == 0
     while not settled:
         jump = (1 - follow * following) / count
         walked = scores
-        for _ in range(STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECK):
             walked = (
                 moves.join(walked.toDF("source", "score").hint("shuffle_hash"), "source")
                 .groupBy("movie_id")
                 .agg(F.expr(f"sum(score * chance) + {jump!r}D AS score"))
             )
-        walked = checkpoint(walked)
+        walked = materialize(walked)
         total = walked.agg(F.sum("score")).first()[0]
         earlier = scores.toDF("movie_id", "earlier")
         scores = walked.withColumn("score", F.col("score") / total)

@@ -21,9 +21,7 @@ class Grid:
     @classmethod
     def within(cls, start_micros: int, end_micros: int, step: int = DEFAULT_STEP) -> "Grid":
         """The multiples of ``step`` between two times given in epoch microseconds."""
-        if step < 1:
-            raise ValueError("the step must be at least one second")
-        tick = step * MICROS
+        tick = step_micros(step)
         return cls(-(-start_micros // tick) * step, end_micros // tick * step, step)
 
     @classmethod
@@ -53,6 +51,12 @@ class Grid:
         return seconds.selectExpr("timestamp_seconds(id) AS t")
 
 
+def step_micros(step: int) -> int:
+    if step < 1:
+        raise ValueError("the step must be at least one second")
+    return step * MICROS
+
+
 def time_range(rows: DataFrame) -> tuple[int, int] | None:
     """The earliest and latest ``ts`` in epoch microseconds, or ``None`` without rows."""
     low, high = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()

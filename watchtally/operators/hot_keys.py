@@ -1,7 +1,8 @@
 """Joins and group totals that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ def with_group_totals(
         *(total(value).alias(name) for name, (total, value) in totals.items())
     )
     group = Window.partitionBy(key)
-    whole = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
+    whole = parts.withColumns(
+        {name: total(name).over(group) for name, (total, _) in totals.items()}
+    )
     return salted.join(whole, [key, "salt"]).select(*rows.columns, *totals)
 
 
@@ -59,20 +62,36 @@ def without_keys(
     return salted.join(copies, [*keys, "salt"], "left_anti").drop("salt")
 
 
+def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for a stream in which rows with equal ``keys`` are copies.
+
+    A stream would shuffle every copy to the one task that holds its key, so neighbouring copies
+    are dropped first, where they are read.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(keys))
+
+
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table may be broadcast. This runs a job, so pass one cheap to read."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop most ``rows`` whose ``key`` is not in ``wanted`` before any shuffle; keep all that are.
+def possibly_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Drop most ``rows`` whose keys are not in ``wanted`` before any shuffle; keep all that are.
 
     The wanted keys are hashed into a bitmap of fixed size, so the broadcast is bounded however
     many there are. More keys only let more unwanted rows through.
     """
-    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {BITMAP_WORDS})")
-    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})")
+    bit = f"shiftleft(1L, int({hashed} & 63))"
     bitmap = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
     is_set = (word == F.col("word")) & F.expr(f"(bits & {bit}) != 0")
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.hot_keys import look_up, with_group_totals
 from watchtally.operators.versions import of_accounts
-from watchtally.session import materialize
+from watchtally.sources.scratch import materialize
 
 
 def linked_accounts(raw: DataFrame) -> DataFrame:
@@ -29,7 +29,9 @@ def linked_accounts(raw: DataFrame) -> DataFrame:
         accounts.select("user_id")
         .distinct()
         .join(groups.withColumnRenamed("node", "user_id"), "user_id", "left")
-        .selectExpr("user_id", "nvl(group_id, user_id) AS group_id", "nvl(group_size, 1) AS group_size")
+        .selectExpr(
+            "user_id", "nvl(group_id, user_id) AS group_id", "nvl(group_size, 1) AS group_size"
+        )
     )
 
 

@@ -114,12 +114,13 @@ def _with_posted_fields(posts: DataFrame) -> DataFrame:
 def _posted_millis() -> Column:
     """The posted time in epoch milliseconds, finer digits dropped; null if it is not a time."""
     kind, text = "timestamp_kind", "timestamp_text"
+    number = f"bigint({text})"
     wall_clock = f"unix_millis(try_cast(left({text}, 19) || 'Z' AS TIMESTAMP))"
     fraction = rf"int(rpad(regexp_extract({text}, r'\.(\d+)'), 3, '0'))"
     offset = f"int(substr({text}, -6, 3)) * 60 + int(substr({text}, -6, 1) || right({text}, 2))"
     return F.expr(f"""
         CASE WHEN {kind} = 'BIGINT'
-                 THEN try_multiply(bigint({text}), if(bigint({text}) > {MAX_EPOCH_SECONDS}, 1, 1000))
+                 THEN try_multiply({number}, if({number} > {MAX_EPOCH_SECONDS}, 1, 1000))
              WHEN {kind} = 'STRING' AND {text} RLIKE r'{_ISO_TIME}'
                  THEN {wall_clock} + {fraction}
                      - if(substr({text}, -6, 1) IN ('+', '-'), ({offset}) * 60000, 0)

@@ -20,6 +20,7 @@ from watchtally.operators.series import (
     counter_rate,
     histogram_quantiles,
     instant_values,
+    latest_points,
     select_series,
     sum_by,
 )
@@ -166,7 +167,8 @@ def service_dashboard(samples: DataFrame, grid: Grid, jobs: Sequence[str] = SERV
     }
     points = grid.times(samples.sparkSession).withColumn("job", F.explode(F.lit(list(jobs))))
     for name, panel in panels.items():
-        points = points.unionByName(panel.withColumnRenamed("value", name), allowMissingColumns=True)
+        column = panel.withColumnRenamed("value", name)
+        points = points.unionByName(column, allowMissingColumns=True)
     return points.groupBy("job", "t").agg(*(F.max(name).alias(name) for name in panels))
 
 
@@ -174,18 +176,28 @@ def infra_dashboard(
     samples: DataFrame, grid: Grid, group: str = CONSUMER_GROUP, database: str = DATABASE
 ) -> DataFrame:
     """The broker and database panels in long form: ``panel``, ``legend``, ``t`` and ``value``."""
-    target = F.concat_ws(" ", *_TARGET)
-    panels = {
-        "brokers": (brokers_online(samples, grid), target),
-        "consumer_lag": (consumer_lag(samples, grid, group), F.col("topic")),
-        "connections": (connections_by_state(samples, grid, database), F.col("state")),
-        "transactions": (transaction_rate(samples, grid, database), target),
-        "cache_hit_ratio": (cache_hit_ratio(samples, grid, database), target),
-    }
-    return reduce(
-        DataFrame.unionByName,
-        (
-            points.select(F.lit(name).alias("panel"), legend.alias("legend"), "t", "value")
-            for name, (points, legend) in panels.items()
-        ),
+    return _long_form(
+        brokers=(brokers_online(samples, grid), _TARGET),
+        consumer_lag=(consumer_lag(samples, grid, group), ["topic"]),
+        connections=(connections_by_state(samples, grid, database), ["state"]),
+        transactions=(transaction_rate(samples, grid, database), _TARGET),
+        cache_hit_ratio=(cache_hit_ratio(samples, grid, database), _TARGET),
+    )
+
+
+def current_status(samples: DataFrame, grid: Grid) -> DataFrame:
+    """The single-number panels: the last known availability per job, and brokers online."""
+    points = _long_form(
+        availability=(availability(samples, grid), ["job"]),
+        brokers=(brokers_online(samples, grid), _TARGET),
+    )
+    return latest_points(points, ["panel", "legend"])
+
+
+def _long_form(**panels: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Stack panels, each given with the columns that make up its legend."""
+    stacked = (
+        points.select(F.lit(name), F.concat_ws(" ", *legend), "t", "value")
+        for name, (points, legend) in panels.items()
     )
+    return reduce(DataFrame.union, stacked).toDF("panel", "legend", "t", "value")

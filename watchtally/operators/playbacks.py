@@ -7,6 +7,7 @@ from watchtally.functions.times import HOUR, MINUTE, period_number, period_start
 from watchtally.operators.quantiles import exact_quantiles
 from watchtally.operators.timeline import as_of, with_previous
 from watchtally.schemas import PLAYBACK_KEY
+from watchtally.sources.scratch import materialize
 
 FINISH_WINDOW = 6 * HOUR
 FUNNEL_SLICE = 15 * MINUTE
@@ -41,6 +42,7 @@ def playback_funnel(events: DataFrame) -> DataFrame:
     A playback is first reduced to one row per slice of time, which holds the only two finishes
     that can matter: the slice's first, and its first after the slice's own first start.
     """
+    after_start = F.expr("filter(ends, e -> e >= start)")
     slices = (
         playback_events(events)
         .where("event_type IN ('VIEW_STARTED', 'VIEW_FINISHED', 'LIKED')")
@@ -50,7 +52,7 @@ def playback_funnel(events: DataFrame) -> DataFrame:
             F.expr("collect_set(event_time) FILTER (WHERE event_type = 'VIEW_FINISHED') AS ends"),
             F.expr("max(event_time) FILTER (WHERE event_type = 'LIKED') AS last_like"),
         )
-        .withColumn("ends", F.expr("array(array_min(ends), array_min(filter(ends, e -> e >= start)))"))
+        .withColumn("ends", F.array(F.array_min("ends"), F.array_min(after_start)))
     )
     playbacks = (
         slices.withColumn("started_at", F.min("start").over(Window.partitionBy(*PLAYBACK_KEY)))
@@ -68,12 +70,13 @@ def playback_funnel(events: DataFrame) -> DataFrame:
             F.expr("count(finished_at) AS finished"),
             F.expr("count_if(last_like >= finished_at) AS liked"),
         )
-        .selectExpr("*", "finished / started AS finish_rate", "try_divide(liked, finished) AS like_rate")
+        .withColumn("finish_rate", F.try_divide("finished", "started"))
+        .withColumn("like_rate", F.try_divide("liked", "finished"))
     )
 
 
 def pause_durations(events: DataFrame) -> DataFrame:
-    """Per movie and device: pauses, how many were resumed right after, and how long those lasted."""
+    """Per movie and device: pauses, how many a resume came right after, and their length."""
     keys = ["movie_id", "device_type"]
     controls = (
         playback_events(events)
@@ -83,11 +86,11 @@ def pause_durations(events: DataFrame) -> DataFrame:
         )
     )
     # With time running backwards, the previous event is the next one.
-    pauses = (
-        with_previous(controls, PLAYBACK_KEY, -F.col("at"), ["event_type", "at"], [F.desc("event_id")])
-        .where("event_type = 'VIEW_PAUSED'")
-        .selectExpr(*keys, "if(previous.event_type = 'VIEW_RESUMED', previous.at - at, NULL) AS length")
+    followed = with_previous(
+        controls, PLAYBACK_KEY, -F.col("at"), ["event_type", "at"], [F.desc("event_id")]
     )
+    length = "if(previous.event_type = 'VIEW_RESUMED', previous.at - at, NULL) AS length"
+    pauses = materialize(followed.where("event_type = 'VIEW_PAUSED'").selectExpr(*keys, length))
     totals = pauses.groupBy(*keys).agg(
         F.count("*").alias("pauses"),
         F.count("length").alias("resumed"),
@@ -139,9 +142,10 @@ def match_finishes(rows: DataFrame, window: int = FINISH_WINDOW) -> DataFrame:
         .distinct()
     )
     finish = F.expr("if(event_type = 'VIEW_FINISHED', event_time, NULL)")
+    elapsed = "unix_millis(mark) - unix_millis(event_time)"
     return as_of(marks, PLAYBACK_KEY, -F.unix_millis("event_time"), finish).selectExpr(
         *PLAYBACK_KEY,
         "event_time AS started_at",
-        f"if(unix_millis(mark) - unix_millis(event_time) <= {window * 1000}, mark, NULL) AS finished_at",
-        "unix_millis(finished_at) - unix_millis(event_time) AS elapsed_ms",
+        f"if({elapsed} <= {window * 1000}, mark, NULL) AS finished_at",
+        f"nvl2(finished_at, {elapsed}, NULL) AS elapsed_ms",
     )

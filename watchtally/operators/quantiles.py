@@ -6,6 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.functions.columns import shared
+from watchtally.operators.hot_keys import possibly_among
+
 # Histogram bins per doubling of the value: a bin spans about 0.07% of its values.
 BINS_PER_OCTAVE = 1024
 # Lifts the base-2 logarithm of even the smallest double above zero.
@@ -25,28 +28,27 @@ def exact_quantiles(
     ``interpolate``, the linear interpolation at zero-based position ``share * (n - 1)``.
 
     Spark's ``percentile`` holds all of a group's values in one task. Here a histogram tells which
-    narrow bin holds each wanted rank, and only those bins are sorted.
+    narrow bin holds each wanted rank, and a second pass shuffles and sorts only those bins.
     """
     shares = {name: Fraction(str(share)) for name, share in quantiles.items()}
     ranks = {name: _ranks(share, interpolate) for name, share in shares.items()}
-    counted = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bin", _bin(value))
-    )
+    binned = rows.where(F.col(value).isNotNull()).select(*keys, value, _bin(value).alias("bin"))
     group = Window.partitionBy(*keys)
     holds_rank = (f"({low} <= below + held AND {high} > below)" for low, high in ranks.values())
-    wanted_bins = (
-        counted.groupBy(*keys, "bin")
-        .agg(F.sum("copies").alias("held"))
+    wanted_bins = shared(
+        binned.groupBy(*keys, "bin")
+        .agg(F.count("*").alias("held"))
         .withColumn("n", F.sum("held").over(group))
         .withColumn("below", F.sum("held").over(group.orderBy("bin")) - F.col("held"))
         .where(" OR ".join(holds_rank))
     )
     in_bin = Window.partitionBy(*keys, "bin").orderBy(value)
-    placed = counted.join(wanted_bins, [*keys, "bin"]).withColumn(
-        "reached", F.col("below") + F.sum("copies").over(in_bin)
+    placed = (
+        possibly_among(binned, wanted_bins, *keys, "bin")
+        .groupBy(*keys, "bin", value)
+        .agg(F.count("*").alias("copies"))
+        .join(wanted_bins, [*keys, "bin"])
+        .withColumn("reached", F.col("below") + F.sum("copies").over(in_bin))
     )
 
     def quantile(name: str) -> Column:

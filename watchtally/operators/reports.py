@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from watchtally.functions.times import on_days
 from watchtally.operators.activity import METRIC_COLUMNS, OVERALL, RETENTION_HORIZON
 from watchtally.operators.versions import latest_aggregates
-from watchtally.schemas import METRICS, SERVING_NAMES, TOP_MOVIES, Section
+from watchtally.schemas import METRICS, SERVING_NAMES, TOP_MOVIES, Section, fields_of
 
 HEATMAP_DAYS = 30
 
@@ -33,12 +33,18 @@ def retention_heatmap(cohorts: DataFrame, today: date, days: int = HEATMAP_DAYS)
     )
 
 
+def lookup_metric(
+    metrics: DataFrame, day: date, name: str, dimension: tuple[str, str] = OVERALL
+) -> DataFrame:
+    """The latest row of an analytical or serving metrics table under one full key, if any."""
+    named = metrics.where(on_days("metric_date", [day]) & (F.col("metric_name") == name))
+    return _latest_metrics(named, dimension)
+
+
 def lookup_metrics(metrics: DataFrame, dimension: tuple[str, str] = OVERALL) -> DataFrame:
-    """Per day of an analytical or serving table, the latest value of each metric as a column."""
-    key, value = dimension
-    rows = metrics.where((F.col("dimension_key") == key) & (F.col("dimension_value") == value))
+    """``lookup_metric`` for every day and name at once, with a column per metric."""
     return (
-        latest_aggregates(rows.withColumnsRenamed(SERVING_NAMES), METRICS)
+        _latest_metrics(metrics, dimension)
         .groupBy("metric_date")
         .agg(
             *(
@@ -50,11 +56,18 @@ def lookup_metrics(metrics: DataFrame, dimension: tuple[str, str] = OVERALL) ->
     )
 
 
+def _latest_metrics(metrics: DataFrame, dimension: tuple[str, str]) -> DataFrame:
+    key, value = dimension
+    rows = metrics.where((F.col("dimension_key") == key) & (F.col("dimension_value") == value))
+    return latest_aggregates(rows.withColumnsRenamed(SERVING_NAMES), METRICS)
+
+
 def dau_conversion_series(metrics: DataFrame) -> DataFrame:
     """Each day's latest active users and conversion in percent, in date order."""
     return (
         lookup_metrics(metrics.where("metric_name IN ('DAU', 'VIEW_CONVERSION')"))
-        .selectExpr("metric_date", "dau", "view_conversion * 100 AS conversion_percent", "computed_at")
+        .withColumn("conversion_percent", F.col("view_conversion") * 100)
+        .select("metric_date", "dau", "conversion_percent", "computed_at")
         .orderBy("metric_date")
     )
 
@@ -80,3 +93,34 @@ def stacked_sections(tables: Mapping[Section, DataFrame]) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(rows_of, tables))
+
+
+def drift(served: Mapping[Section, DataFrame], due: Mapping[Section, DataFrame]) -> DataFrame:
+    """The sections and days on which ``served`` rows differ from those that are ``due``.
+
+    A row is ``missing`` if only due, ``orphaned`` if only served, and else may be ``outdated``.
+    """
+
+    def compared(section: Section) -> DataFrame:
+        names = fields_of(section.serving_schema).keys() - {*section.keys, "computed_at"}
+        have, want = (
+            tables[section]
+            .withColumnsRenamed(SERVING_NAMES)
+            .select(*section.keys, F.struct(*sorted(names)).alias(side))
+            for tables, side in ((served, "served"), (due, "due"))
+        )
+        return have.join(want, list(section.keys), "full").selectExpr(
+            f"'{section.name}' AS section",
+            f"{section.day} AS row_date",
+            "served IS NULL AS missing",
+            "served != due AS outdated",
+            "due IS NULL AS orphaned",
+        )
+
+    faults = ("missing", "outdated", "orphaned")
+    return (
+        reduce(DataFrame.unionByName, map(compared, served))
+        .where(" OR ".join(faults))
+        .groupBy("section", "row_date")
+        .agg(*(F.count_if(fault).alias(fault) for fault in faults))
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import MICROS, MINUTE, period_start
-from watchtally.operators.grid import DEFAULT_STEP, time_range
+from watchtally.functions.times import MINUTE, period_start
+from watchtally.operators.grid import DEFAULT_STEP, step_micros, time_range
 from watchtally.operators.quantiles import exact_quantiles
 from watchtally.schemas import (
     DURATION_BUCKETS,
@@ -13,6 +13,7 @@ from watchtally.schemas import (
     REQUEST_ERRORS,
     REQUESTS,
 )
+from watchtally.sources.scratch import materialize
 
 ENDPOINT_KEY = ("job", "http_method", "endpoint")
 # Upper bounds of the request-duration histogram in seconds, spelled as their `le` labels.
@@ -88,7 +89,7 @@ def scraped_samples(log: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
     The result has the columns of a sample table, so the panels and alerts can read it. It also has
     each series' labels as plain columns; ``detail`` is its status, error type or bucket bound.
     """
-    tick = step * MICROS
+    tick = step_micros(step)
     _, latest = time_range(log) or (0, 0)
     series = ("metric", *ENDPOINT_KEY, "detail_name", "detail")
     in_order = Window.partitionBy(*series).orderBy("tick")
@@ -96,10 +97,13 @@ def scraped_samples(log: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
         named_struct('key', 'endpoint', 'value', endpoint),
         named_struct('key', 'method', 'value', http_method),
         named_struct('key', detail_name, 'value', detail)), entry -> entry.key != ''))))"""
+    # Quiet series grow manyfold when their gaps are filled, so their tasks must not be coalesced.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         _counter_growth(log, tick)
         .groupBy(*series, "tick")
         .agg(F.sum("growth").alias("growth"))
+        .repartition(tasks, *series)
         .select(
             "*",
             F.expr(labels).alias("labels"),
@@ -148,7 +152,7 @@ def _counter_growth(log: DataFrame, tick: int) -> DataFrame:
 
 
 def minute_health(requests: DataFrame) -> DataFrame:
-    """Traffic, errors, availability and slowness per instance and minute, from distinct requests."""
+    """Distinct requests as traffic, errors, availability and slowness per instance and minute."""
     return (
         with_outcome(requests)
         .groupBy("job", "instance_name", period_start("ts", MINUTE).alias("minute_start"))
@@ -172,7 +176,9 @@ def error_budget_burn(log: DataFrame, budget: float = ERROR_BUDGET) -> DataFrame
     minutes = (
         distinct_requests(log.select("*", minute), "job", "minute_start", "status")
         .groupBy("job", "minute_start")
-        .agg(F.count("*").alias("requests"), F.expr("count_if(status BETWEEN 500 AND 599) AS failed"))
+        .agg(
+            F.expr("count(*) AS requests"), F.expr("count_if(status BETWEEN 500 AND 599) AS failed")
+        )
     )
     by_clock = Window.partitionBy("job").orderBy(F.unix_seconds("minute_start"))
 
@@ -192,19 +198,15 @@ def error_budget_burn(log: DataFrame, budget: float = ERROR_BUDGET) -> DataFrame
 def load_gate(
     log: DataFrame, job: str = "producer", method: str = "POST", endpoint: str = "/events"
 ) -> DataFrame:
-    """Whether one endpoint's traffic stayed within the load thresholds, per instance and overall."""
+    """Whether an endpoint's traffic kept within the load thresholds, per instance and overall."""
     keys = ["scope", "instance_name"]
     traffic = with_outcome(log).where(
         (F.col("job") == job) & (F.col("http_method") == method) & (F.col("endpoint") == endpoint)
     )
-    scoped = (
-        traffic.select("request_id", "instance_name", "status", "duration_seconds")
-        .distinct()
-        .selectExpr(
-            "stack(2, 'instance', instance_name, 'all', '') AS (scope, instance_name)",
-            "status",
-            "duration_seconds",
-        )
+    measured = ("instance_name", "status", "duration_seconds")
+    scoped = materialize(traffic.select("request_id", *measured).distinct().select(*measured))
+    scoped = scoped.selectExpr(
+        "stack(2, 'instance', instance_name, 'all', '') AS (scope, instance_name)", *measured[1:]
     )
     counts = scoped.groupBy(*keys).agg(
         F.count("*").alias("requests"), F.expr("count_if(status NOT BETWEEN 200 AND 399) AS failed")

@@ -30,11 +30,12 @@ def top_searches(events: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
 
 def search_to_view(events: DataFrame, window: int = ATTRIBUTION_WINDOW) -> DataFrame:
     """Per phrase and movie, the starts that followed the user's latest search within ``window``."""
+    search = "struct(at, event_id, session_id, search_query)"
     steps = events.where("event_type IN ('SEARCHED', 'VIEW_STARTED')").selectExpr(
         "user_id",
         "movie_id",
         "unix_millis(event_time) AS at",
-        "if(event_type = 'SEARCHED', struct(at, event_id, session_id, search_query), NULL) AS search",
+        f"if(event_type = 'SEARCHED', {search}, NULL) AS search",
     )
     return (
         as_of(steps, ["user_id"], F.col("at"), F.col("search"))

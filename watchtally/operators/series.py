@@ -1,7 +1,7 @@
 """Labelled time series: selection, instant values, counter rates and histogram quantiles.
 
 Looking back from every grid time is done in blocks. One series' samples for half an hour, and for
-the look-back before it, are gathered into a sorted array. That one shuffle also drops repeats and
+the look-back before it, are gathered into one array. That single shuffle also drops repeats and
 carries the series' labels once per block instead of once per sample. Within a block, each grid
 time finds its window by index, so the cost does not grow with the length of the window. A block
 spans a fixed time, so it stays small however long or busy its series is.
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.functions.arrays import counts_up_to, running_sums
+from watchtally.functions.arrays import count_index, count_up_to, running_sums
 from watchtally.functions.columns import computed_once
 from watchtally.functions.times import MICROS, MINUTE
 from watchtally.operators.grid import Grid
@@ -73,19 +73,23 @@ def instant_values(
     There is no row if that sample is older than ``lookback`` seconds or is a stale marker.
     ``labels`` are returned as columns of their own.
     """
-    keys = (*SERIES_KEY, *labels)
-    blocks = _with_passed(_sample_blocks(series, grid, lookback, labels), grid, "arrived", 0)
-    latest = blocks.selectExpr(
-        *keys, "origin", "posexplode(transform(arrived, n -> get(points, n - 1))) AS (tick, point)"
+    keys, step = (*SERIES_KEY, *labels), grid.step * MICROS
+    followed = "arrays_zip(times, readings, slice(times, 2, size(times)))"
+    lasting = (
+        _sample_blocks(series, grid, lookback, labels)
+        .selectExpr(*keys, "origin", "ticks", f"inline({followed}) AS (at, value, next_at)")
+        .selectExpr(
+            "*",
+            f"(greatest(at, 0) + {step - 1}) div {step} * {step} AS first",
+            f"least(at + {lookback * MICROS}, next_at - 1, (ticks - 1) * {step}) AS last",
+        )
+        .where("value IS NOT NULL AND first <= last")
     )
-    at = f"tick * {grid.step * MICROS}L"
-    return latest.where(
-        f"point.value IS NOT NULL AND {at} - point.at <= {lookback * MICROS}"
-    ).selectExpr(
+    return lasting.selectExpr("*", f"explode(sequence(first, last, {step})) AS seen").selectExpr(
         *keys,
-        f"timestamp_micros(origin + {at}) AS t",
-        "point.value AS value",
-        "timestamp_micros(origin + point.at) AS sample_ts",
+        "timestamp_micros(origin + seen) AS t",
+        "value",
+        "timestamp_micros(origin + at) AS sample_ts",
     )
 
 
@@ -95,30 +99,33 @@ def counter_increase(
     """Per counter and grid time ``t``, its growth as ``value`` over the last ``window`` seconds.
 
     A drop is a restart from zero. The growth between the window's first and last sample is
-    stretched to the window's edges, but only half a sample gap towards an edge that is too far to
-    have been scraped, and never back past the counter's zero. It takes two samples to give a row.
+    stretched to the window's edges, but never back past the counter's zero, and by only half a
+    sample gap towards an edge that is 1.1 gaps or more away. It takes two samples to give a row.
     """
-    keys = (*SERIES_KEY, *labels)
+    keys, step, reach = (*SERIES_KEY, *labels), grid.step * MICROS, window * MICROS
     blocks = _sample_blocks(series.where("sample_value IS NOT NULL"), grid, window, labels)
-    blocks = _with_passed(blocks, grid, "arrived", 0)
-    blocks = _with_passed(blocks, grid, "expired", window * MICROS + 1)
-    windows = _with_restarts(blocks).selectExpr(
-        *keys,
-        "origin",
-        """posexplode(zip_with(expired, arrived, (i, j) -> if(j - i < 2, NULL, struct(
-            j - i - 1 AS gaps, points[i] AS first, points[j - 1] AS last,
-            lost[restarts[j - 1]] - lost[restarts[i]] AS lost)))) AS (tick, w)""",
+    windows = (
+        _with_restarts(blocks)
+        .withColumns({"arrived": _aged_index(0, step), "expired": _aged_index(reach + 1, step)})
+        .selectExpr("*", "explode(sequence(0, int(ticks) - 1)) AS tick")
+        .selectExpr(
+            "*",
+            f"{count_up_to('times', 'expired', 'tick')} AS first",
+            f"{count_up_to('times', 'arrived', 'tick')} - 1 AS last",
+        )
+        .where("first < last")
     )
-    edges = windows.where("w.last.at > w.first.at").selectExpr(
+    lost = " - ".join(f"lost[{count_up_to('drops', 'restarts', at)}]" for at in ("last", "first"))
+    edges = windows.selectExpr(
         *keys,
         "origin",
-        "w.gaps",
-        "w.first.value AS base",
-        f"tick * {grid.step * MICROS}L AS at",
-        "w.last.value - w.first.value + w.lost AS delta",
-        "w.last.at - w.first.at AS span",
-        f"w.first.at - at + {window * MICROS} AS head",
-        "at - w.last.at AS tail",
+        f"bigint(tick) * {step} AS at",
+        "last - first AS gaps",
+        "readings[first] AS base",
+        f"readings[last] - base + ({lost}) AS delta",
+        "nullif(times[last] - times[first], 0) AS span",
+        f"times[first] - (at - {reach}) AS head",
+        "at - times[last] AS tail",
     )
     head, tail = (
         f"if(10 * {edge} * gaps >= 11 * span, span / gaps / 2, {edge})" for edge in ("head", "tail")
@@ -144,6 +151,12 @@ def sum_by(points: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     return points.groupBy(*labels, "t").agg(F.sum("value").alias("value"))
 
 
+def latest_points(points: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per ``labels``, the last ``t`` that has a ``value``, and that value."""
+    known = points.where("value IS NOT NULL").groupBy(*labels)
+    return known.agg(F.max("t").alias("t"), F.max_by("value", "t").alias("value"))
+
+
 def combine_series(
     left: DataFrame,
     right: DataFrame,
@@ -197,10 +210,10 @@ def histogram_quantiles(
 
 
 def _sample_blocks(series: DataFrame, grid: Grid, reach: int, labels: Sequence[str]) -> DataFrame:
-    """Per series and stretch of the grid, the sorted distinct ``points`` within ``reach`` of it.
+    """Per series and stretch of the grid, its distinct samples within ``reach`` seconds.
 
-    A stretch has ``ticks`` grid times and begins at ``origin``. A point's ``at`` counts
-    microseconds from there.
+    A stretch has ``ticks`` grid times and begins at ``origin``. The samples are two arrays: sorted
+    ``times`` in microseconds from there, and their ``readings``.
     """
     ticks = -(-max(BLOCK_SECONDS, 2 * reach) // grid.step)
     span = ticks * grid.step * MICROS
@@ -216,33 +229,26 @@ def _sample_blocks(series: DataFrame, grid: Grid, reach: int, labels: Sequence[s
         .groupBy(*SERIES_KEY, "origin")
         .agg(F.expr(f"sort_array(collect_set({point})) AS points"))
         .select(
-            "*",
-            F.expr(f"int(least(({last} - origin) div {grid.step * MICROS} + 1, {ticks})) AS ticks"),
+            *SERIES_KEY,
+            "origin",
+            computed_once(F.expr("points.at AS times"), F.expr("points.value AS readings")),
+            F.expr(f"least(({last} - origin) div {grid.step * MICROS} + 1, {ticks}) AS ticks"),
             *(label(name).alias(name) for name in labels),
         )
     )
 
 
-def _with_passed(blocks: DataFrame, grid: Grid, name: str, age_micros: int) -> DataFrame:
-    """Add an array that says, for each tick, how many points are at least that old by then."""
-    step = grid.step * MICROS
-    due = f"int(least(greatest(p.at + {age_micros + step - 1}, 0) div {step}, ticks))"
-    return (
-        blocks.selectExpr("*", f"transform(points, p -> {due}) AS due")
-        .selectExpr("*", f"{counts_up_to('due', 'ticks')} AS {name}")
-        .drop("due")
-    )
+def _aged_index(age: int, step: int) -> Column:
+    """The ``count_index`` of samples by the first tick at which they are ``age`` old."""
+    first_tick = f"least(greatest({{}} + {age + step - 1}, 0) div {step}, ticks)"
+    return F.expr(count_index("times", first_tick))
 
 
 def _with_restarts(blocks: DataFrame) -> DataFrame:
-    """Add each point's number of ``restarts`` so far, and the count ``lost`` to that many."""
-    drops = "filter(sequence(0, size(points) - 1), i -> points[i].value < get(points, i - 1).value)"
+    """Add the places of ``drops``, their index ``restarts``, and the count ``lost`` to n drops."""
+    drops = "filter(sequence(1, size(readings) - 1), i -> readings[i] < readings[i - 1])"
     return (
-        blocks.selectExpr("*", f"{drops} AS drops")
-        .selectExpr("*", "array(0D) || transform(drops, i -> points[i - 1].value) AS dropped")
-        .selectExpr(
-            "*",
-            f"{counts_up_to('drops', 'size(points)')} AS restarts",
-            f"{running_sums('dropped')} AS lost",
-        )
+        blocks.selectExpr("*", f"if(readings = sort_array(readings), array(), {drops}) AS drops")
+        .selectExpr("*", "array(0D) || transform(drops, i -> readings[i - 1]) AS peaks")
+        .selectExpr("*", f"{count_index('drops')} AS restarts", f"{running_sums('peaks')} AS lost")
     )

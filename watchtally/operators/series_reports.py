@@ -27,9 +27,10 @@ def series_extents(series: DataFrame) -> DataFrame:
 
 def last_values(series: DataFrame, start_micros: int, end_micros: int) -> DataFrame:
     """Each series' last value in a time range, and whether a stale marker has ``ended`` it."""
+    start, end = (F.timestamp_micros(F.lit(micros)) for micros in (start_micros, end_micros))
     sampled = "FILTER (WHERE sample_value IS NOT NULL)"
     return (
-        series.where(f"ts BETWEEN timestamp_micros({start_micros}) AND timestamp_micros({end_micros})")
+        series.where(F.col("ts").between(start, end))
         .groupBy(*SERIES_KEY)
         .agg(
             F.expr(f"max(ts) {sampled} AS last_ts"),
@@ -47,6 +48,7 @@ def downsample(series: DataFrame, seconds: int = DOWNSAMPLE_SECONDS) -> DataFram
     the blocks' growth adds up to the counter's, restarts included.
     """
     is_counter = " OR ".join(f"startswith(metric, '{prefix}')" for prefix in COUNTER_PREFIXES)
+    entering = _growth("value_before", "first.value")
     return _block_summaries(series, seconds).selectExpr(
         *SERIES_KEY,
         "block_start",
@@ -55,7 +57,7 @@ def downsample(series: DataFrame, seconds: int = DOWNSAMPLE_SECONDS) -> DataFram
         "max_value",
         "avg_value",
         "last_value",
-        f"if({is_counter}, {_growth('value_before', 'first.value')} + inner_growth, NULL) AS growth",
+        f"if({is_counter}, {entering} + inner_growth, NULL) AS growth",
     )
 
 

@@ -28,12 +28,16 @@ def _user() -> Column:
     return F.xxhash64("user_id")
 
 
+def _distinct_users() -> Column:
+    return F.hll_sketch_agg(_user(), DISTINCT_PRECISION).alias("users")
+
+
 def daily_user_sketches(raw: DataFrame) -> DataFrame:
     """One small summary of the active ``users`` per day. Repeats and versions don't affect it."""
     return (
         with_event_date(raw)
         .groupBy(F.col("event_date").alias("metric_date"))
-        .agg(F.hll_sketch_agg(_user(), DISTINCT_PRECISION).alias("users"))
+        .agg(_distinct_users())
     )
 
 
@@ -59,7 +63,7 @@ def movie_reach(events: DataFrame) -> DataFrame:
     return (
         events.where("event_type = 'VIEW_STARTED'")
         .groupBy("movie_id", "device_type")
-        .agg(F.count("*").alias("views"), F.hll_sketch_agg(_user(), DISTINCT_PRECISION).alias("users"))
+        .agg(F.count("*").alias("views"), _distinct_users())
         .selectExpr("*", "explode(array(device_type, 'all')) AS device")
         .groupBy("movie_id", "device")
         .agg(
@@ -78,7 +82,8 @@ def day_overlap(raw: DataFrame, horizon: int = RETENTION_HORIZON) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {horizon})) AS day_number")
         .withColumn("base_date", F.date_sub("event_date", "day_number"))
     )
-    base_users = F.expr("max(if(day_number = 0, users, NULL))").over(Window.partitionBy("base_date"))
+    same_base = Window.partitionBy("base_date")
+    base_users = F.expr("max(if(day_number = 0, users, NULL))").over(same_base)
     overlap = F.theta_sketch_estimate(F.theta_intersection("base_users", "users"))
     return (
         audiences.withColumn("base_users", base_users)

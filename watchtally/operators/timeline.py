@@ -25,7 +25,7 @@ def with_previous(
     ``millis`` and ``ties`` together must order a key's rows completely.
     """
     carried = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("millis", *ties)
+    in_slice = Window.partitionBy("slice", *keys).orderBy("millis", *ties)
     in_key = Window.partitionBy(*keys).orderBy("millis", *ties)
     linked = _sliced(rows, millis).withColumns(
         {
@@ -54,13 +54,13 @@ def as_of(rows: DataFrame, keys: Sequence[str], millis: Column, mark: Column) ->
     )
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        timeline.groupBy(*keys, "slice")
+        timeline.groupBy("slice", *keys)
         .agg(F.max("found").alias("last"), F.expr("bool_or(found IS NULL) AS looks"))
         .withColumn("found", F.max("last").over(earlier))
         .where("looks AND found IS NOT NULL")
         .select(*keys, "slice", "found.millis", "found")
     )
-    so_far = Window.partitionBy(*keys, "slice").orderBy("millis")
+    so_far = Window.partitionBy("slice", *keys).orderBy("millis")
     return (
         timeline.unionByName(carried_in, allowMissingColumns=True)
         .withColumn("latest", F.max("found").over(so_far))

@@ -24,7 +24,9 @@ def visit_pieces(events: DataFrame, silence: int = MAX_SILENCE) -> DataFrame:
 
 def merge_visits(pieces: DataFrame, silence: int = MAX_SILENCE, *totals: Column) -> DataFrame:
     """Join pieces or visits that lie at most ``silence`` seconds apart, plus any ``totals``."""
-    spans = pieces.selectExpr("*", "unix_millis(visit_start) AS first", "unix_millis(visit_end) AS last")
+    spans = pieces.withColumns(
+        {"first": F.unix_millis("visit_start"), "last": F.unix_millis("visit_end")}
+    )
     return (
         with_run_start(spans, ["user_id"], silence * 1000)
         .groupBy("user_id", "run_start")

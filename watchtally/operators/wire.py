@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,6 @@ from watchtally.functions.times import MAX_MILLIS, MIN_MILLIS
 from watchtally.schemas import EVENT, fields_of
 from watchtally.sources.registry import Registry
 
-# The kernels travel with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(avro)
-
 HEADER_BYTES = 5
 DEFAULT_SCHEMA_ID = 1
 
@@ -68,11 +64,12 @@ def decode_messages(messages: DataFrame, registry: Registry) -> DataFrame:
     """)
     event = {name: f"record.{name}" for name in fields_of(EVENT)}
     event["event_time"] = "timestamp_millis(record.timestamp)"
+    fields = (f"if(error IS NULL, {value}, NULL) AS {name}" for name, value in event.items())
     return (
         messages.withColumn("schema_id", schema_id)
         .select("*", computed_once(record.alias("record")))
         .withColumn("error", error)
-        .selectExpr("*", *(f"if(error IS NULL, {sql}, NULL) AS {name}" for name, sql in event.items()))
+        .selectExpr("*", *fields)
         .drop("record")
     )
 
@@ -85,7 +82,8 @@ def _record_reader(registry: Registry):
 
     def read(bodies: pa.Array, schema_id: int) -> pa.Array:
         written, valid = avro.decode_records(bodies, registry[schema_id])
-        columns = {name: pa.repeat(value, len(bodies)) for name, value in defaults.items()} | written
+        columns = {name: pa.repeat(value, len(bodies)) for name, value in defaults.items()}
+        columns.update(written)
         arrays = [columns[name].cast(kind) for name, kind in types.items()]
         return pa.StructArray.from_arrays([*arrays, pa.array(valid)], fields=list(record_type))
 
@@ -93,8 +91,8 @@ def _record_reader(registry: Registry):
     def avro_event(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         ids = schema_ids.fill_null(-1).to_numpy()
         by_schema = [
-            read(bodies.filter(ids == ref), ref) if ref in registry else pa.nulls(count, record_type)
-            for ref, count in zip(*np.unique(ids, return_counts=True))
+            read(bodies.filter(ids == ref), ref) if ref in registry else pa.nulls(n, record_type)
+            for ref, n in zip(*np.unique(ids, return_counts=True))
         ]
         return pa.concat_arrays(by_schema).take(np.argsort(np.argsort(ids, kind="stable")))
 

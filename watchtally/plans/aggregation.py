@@ -1,7 +1,6 @@
 """Computing the three daily aggregates and putting them into their stores."""
 
-from collections.abc import Collection, Mapping
-from contextlib import ExitStack
+from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -12,8 +11,9 @@ from watchtally.functions.times import add_days, instant, on_days
 from watchtally.operators import activity
 from watchtally.operators.ranking import top_movies
 from watchtally.operators.versions import current_events, with_event_date
-from watchtally.schemas import COHORTS, METRICS, TOP_MOVIES, Section
-from watchtally.session import cached, checkpoint, concurrently
+from watchtally.schemas import COHORTS, METRICS, SERVING_NAMES, TOP_MOVIES, Section
+from watchtally.session import concurrently
+from watchtally.sources.scratch import materialize
 from watchtally.sources.serving import ServingStore
 from watchtally.sources.tables import AggregateTables
 
@@ -23,7 +23,8 @@ def totals_for(raw: DataFrame, days: Collection[date] | None = None) -> DataFram
     if days is not None:
         last_return = add_days(max(days, default=date.min), activity.RETENTION_HORIZON)
         raw = with_event_date(raw).where(f"event_date <= DATE '{last_return}'")
-    return activity.day_totals(activity.user_days(current_events(raw, "progress_seconds")))
+    events = current_events(raw, "event_type", "progress_seconds")
+    return activity.day_totals(activity.user_days(events))
 
 
 def compute_aggregates(
@@ -48,24 +49,20 @@ def compute_aggregates(
     return {section: rows.withColumn("computed_at", stamp) for section, rows in aggregates.items()}
 
 
-def store_aggregates(
-    fresh: Mapping[Section, DataFrame],
-    days: Collection[date],
-    tables: AggregateTables,
-    serving: ServingStore | None = None,
-) -> None:
-    """Make ``fresh`` the content of ``days`` in the analytical tables, then in the serving store.
+def read_days(
+    tables: AggregateTables, days: Collection[date] | None = None
+) -> dict[Section, DataFrame]:
+    """Some days of the analytical tables, or all, under the column names that are served."""
+    return {s: table.read(days).withColumnsRenamed(SERVING_NAMES) for s, table in tables.items()}
+
+
+def serve_days(tables: AggregateTables, serving: ServingStore, days: Collection[date]) -> None:
+    """Upsert days of the analytical tables into the serving store, in one commit.
 
-    Serving rows of those days that have no fresh counterpart go in the same commit, so that a
+    Served rows of those days that have no counterpart any more go in the same commit, so that a
     ranking that got shorter or a cohort that vanished looks the same in both stores.
     """
-    with ExitStack() as caches:
-        for rows in fresh.values() if serving else ():
-            caches.enter_context(cached(rows))
-        writes = [partial(tables[section].replace, rows, days) for section, rows in fresh.items()]
-        concurrently(tables[METRICS].spark, writes)
-        if serving:
-            serving.publish(fresh, replacing=days)
+    serving.publish(read_days(tables, days), replacing=days)
 
 
 def recompute(
@@ -80,8 +77,10 @@ def recompute(
     Other days are left alone. After a stop at any point, running it again puts everything right.
     """
     days = [days] if isinstance(days, date) else sorted(set(days))
-    totals = checkpoint(totals_for(raw, days))
-    store_aggregates(compute_aggregates(raw, computed_at, days, totals), days, tables, serving)
+    totals = materialize(totals_for(raw, days))
+    fresh = compute_aggregates(raw, computed_at, days, totals)
+    concurrently(raw.sparkSession, [partial(tables[s].replace, fresh[s], days) for s in fresh])
+    serve_days(tables, serving, days)
 
     names = {METRICS: "metrics_rows", TOP_MOVIES: "top_movies_rows", COHORTS: "cohort_rows"}
     stored = stored_row_counts(tables, days).groupBy("row_date").agg(

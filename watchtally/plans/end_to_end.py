@@ -47,6 +47,11 @@ def posts_to_exports(posts: DataFrame, registry: Registry, root: str, now: datet
         .join(served, "event_date")
         .join(exported, "event_date")
         .select(
-            "event_date", "processed_rows", "object_key", *METRIC_COLUMNS.values(), "movie_ids", "users_returned"
+            "event_date",
+            "processed_rows",
+            "object_key",
+            *METRIC_COLUMNS.values(),
+            "movie_ids",
+            "users_returned",
         )
     )

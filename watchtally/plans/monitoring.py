@@ -5,7 +5,7 @@ A job never replaces what is already at its output path; give each run a path of
 
 import json
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,27 +17,27 @@ from watchtally.operators.grid import DEFAULT_STEP, Grid
 from watchtally.operators.objectives import STANDARD_INDICATORS, Indicator, indicator_results
 from watchtally.operators.requests import load_gate, scraped_samples
 from watchtally.operators.series_reports import DOWNSAMPLE_SECONDS, downsample
-from watchtally.session import checkpoint
 from watchtally.sources.files import Folder
+from watchtally.sources.scratch import materialize
 
 GATE_REPORT = "sli-report.json"
 
 
 def scrape_requests(log: DataFrame, output: str, step: int = DEFAULT_STEP) -> DataFrame:
     """Turn a request log into a table of samples."""
-    return _written(scraped_samples(log, step), output)
+    return materialize(scraped_samples(log, step), output)
 
 
 def check_load(log: DataFrame, output: str) -> DataFrame:
     """Store whether the intake's traffic stayed within the load thresholds."""
-    return _written(load_gate(log), output)
+    return materialize(load_gate(log), output)
 
 
 def build_service_dashboard(
     samples: DataFrame, grid: Grid, output: str, jobs: Sequence[str] = panels.SERVICES
 ) -> DataFrame:
     """Store each job's throughput, error rate, availability, latency and health over time."""
-    return _written(panels.service_dashboard(samples, grid, jobs), output)
+    return materialize(panels.service_dashboard(samples, grid, jobs), output)
 
 
 def build_infra_dashboard(
@@ -48,14 +48,14 @@ def build_infra_dashboard(
     database: str = panels.DATABASE,
 ) -> DataFrame:
     """Store the broker panels of a consumer group and the panels of a database over time."""
-    return _written(panels.infra_dashboard(samples, grid, group, database), output)
+    return materialize(panels.infra_dashboard(samples, grid, group, database), output)
 
 
 def evaluate_alerts(
     samples: DataFrame, grid: Grid, output: str, rules: Sequence[AlertRule] = STANDARD_RULES
 ) -> DataFrame:
     """Store every episode of the rules' alerts."""
-    return _written(alert_episodes(samples, grid, rules), output)
+    return materialize(alert_episodes(samples, grid, rules), output)
 
 
 def digest_alerts(
@@ -66,15 +66,15 @@ def digest_alerts(
     rules: Sequence[AlertRule] = STANDARD_RULES,
 ) -> DataFrame:
     """Store the notifications that the rules' alerts call for. Nothing is sent."""
-    episodes = checkpoint(alert_episodes(samples, grid, rules))
-    return _written(alert_digests(episodes, grid, policy), output)
+    episodes = materialize(alert_episodes(samples, grid, rules))
+    return materialize(alert_digests(episodes, grid, policy), output)
 
 
 def downsample_samples(
     samples: DataFrame, output: str, seconds: int = DOWNSAMPLE_SECONDS
 ) -> DataFrame:
     """Store every series rolled up to blocks of time, for long-term keeping."""
-    return _written(downsample(samples, seconds), output)
+    return materialize(downsample(samples, seconds), output)
 
 
 def run_gate(
@@ -89,14 +89,10 @@ def run_gate(
     whether or not the gate passed.
     """
     grid = Grid.covering(samples, at, at).only_last()
-    results = checkpoint(indicator_results(samples, grid, indicators).drop("t", "met_slo"))
-    records = {row["name"]: row.asDict() for row in results.collect()}
+    results = materialize(indicator_results(samples, grid, indicators).drop("t", "met_slo"))
+    records = {row["name"]: row.asDict() for row in sorted(results.collect())}
     passed = all(record["passed"] for record in records.values())
-    report = {"evaluated_at": grid.last, "gate_passed": passed, "indicators": records}
+    evaluated_at = datetime.fromtimestamp(grid.last, timezone.utc).isoformat()
+    report = {"evaluated_at": evaluated_at, "gate_passed": passed, "indicators": records}
     Folder(samples.sparkSession, output).write_text(GATE_REPORT, json.dumps(report, indent=2))
     return results.withColumn("gate_passed", F.lit(passed))
-
-
-def _written(rows: DataFrame, output: str) -> DataFrame:
-    rows.write.parquet(output)
-    return rows.sparkSession.read.schema(rows.schema).parquet(output)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchtally.operators import alerts
 from watchtally.operators.objectives import indicator_results
 from watchtally.plans import monitoring
-from watchtally.queries.telemetry import samples_on_grid
-from watchtally.session import run_folder
+from watchtally.queries.loading import samples_on_grid
 from watchtally.sources.inputs import METRIC_SAMPLES
+from watchtally.sources.scratch import run_folder
 from watchtally.streaming import monitoring as streams
 
 _STATE = ("active_since", "state", "severity")

@@ -74,7 +74,8 @@ ALERT_EPISODES = f"""
 
 ALERT_CHANGES = f"""
     SELECT * FROM (
-        SELECT alertname, job, instance_name, unnest([active_since, firing_since, resolved_at]) AS t,
+        SELECT alertname, job, instance_name,
+            unnest([active_since, firing_since, resolved_at]) AS t,
             unnest(['pending', 'firing', 'inactive']) AS state, severity
         FROM ({ALERT_EPISODES}))
     WHERE t IS NOT NULL"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.operators import sketches
-from watchtally.operators.versions import current_events
-from watchtally.session import run_folder
+from watchtally.queries.loading import events_in
 from watchtally.sources.inputs import REQUEST_LOG, VIEW_EVENTS
+from watchtally.sources.scratch import run_folder
 from watchtally.sources.tables import user_sketches_table
 
 
@@ -18,8 +18,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_movie_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's estimated distinct viewers, overall and per device."""
-    raw = VIEW_EVENTS.read(spark, data_dir)
-    return sketches.movie_reach(current_events(raw, "movie_id", "event_type", "device_type"))
+    return sketches.movie_reach(events_in(spark, data_dir, "device_type"))
 
 
 def approx_day_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +33,4 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that make up a notable share of all searches, with estimated counts."""
-    return sketches.heavy_searches(current_events(VIEW_EVENTS.read(spark, data_dir)))
+    return sketches.heavy_searches(events_in(spark, data_dir, "search_query"))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.text import lower_hex
-from watchtally.operators import wire
+from watchtally.operators import delivery, wire
 from watchtally.operators.intake import accepted, check_posts, refused
 from watchtally.operators.versions import current_events
 from watchtally.plans.ingestion import publish_checked, triage
+from watchtally.queries.loading import registry_in
 from watchtally.schemas import EVENT, EVENT_KEY, RAW_EVENT, fields_of
-from watchtally.session import materialize, run_folder
 from watchtally.sources import tables
-from watchtally.sources.inputs import EVENT_POSTS, TOPIC_MESSAGES, VIEW_EVENTS, WRITER_SCHEMAS
-from watchtally.sources.registry import Registry, load_registry
+from watchtally.sources.inputs import EVENT_POSTS, TOPIC_MESSAGES, VIEW_EVENTS
+from watchtally.sources.scratch import materialize, run_folder
 from watchtally.sources.topics import FolderTopic
 from watchtally.streaming import ingestion as streams
 
@@ -20,10 +20,6 @@ from watchtally.streaming import ingestion as streams
 _BYTES_UP_TO_EVENT_ID = wire.HEADER_BYTES + 1 + 36
 
 
-def _registry(spark: SparkSession, data_dir: str) -> Registry:
-    return load_registry(WRITER_SCHEMAS.read(spark, data_dir))
-
-
 def check_post_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each posted body fits the event schema, and which fields don't."""
     return check_posts(EVENT_POSTS.read(spark, data_dir)).select("post_id", "verdict", "bad_fields")
@@ -44,19 +40,24 @@ def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current events as keyed, framed Avro messages in hex, to replay history onto a topic."""
     events = current_events(VIEW_EVENTS.read(spark, data_dir))
-    return wire.encode_events(events, _registry(spark, data_dir)).select(
+    return wire.encode_events(events, registry_in(spark, data_dir)).select(
         *EVENT_KEY, lower_hex("msg_key").alias("key_hex"), lower_hex("msg_value").alias("value_hex")
     )
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic message once, as an event or with the reason why it can't be decoded."""
-    messages = TOPIC_MESSAGES.read(spark, data_dir).select("partition_no", "msg_offset", "msg_value")
-    return wire.decode_messages(messages.distinct(), _registry(spark, data_dir)).select(
+    messages = TOPIC_MESSAGES.read(spark, data_dir).drop("appended_at", "msg_key")
+    return wire.decode_messages(messages.distinct(), registry_in(spark, data_dir)).select(
         "partition_no", "msg_offset", "schema_id", "error", *fields_of(EVENT)
     )
 
 
+def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: redeliveries, skipped offsets, and undecodable or stray messages."""
+    return delivery.topic_health(TOPIC_MESSAGES.read(spark, data_dir), registry_in(spark, data_dir))
+
+
 def publish_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid posts to a topic and quarantine the rest; returns the topic's messages.
 
@@ -66,7 +67,7 @@ def publish_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{root}/topic")
     rejects = tables.rejects_table(spark, f"{root}/rejects")
     checked = materialize(triage(EVENT_POSTS.read(spark, data_dir)))
-    publish_checked(checked, _registry(spark, data_dir), topic, rejects)
+    publish_checked(checked, registry_in(spark, data_dir), topic, rejects)
     return (
         topic.read()
         .withColumnRenamed("msg_offset", "post_id")
@@ -88,7 +89,7 @@ def stream_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     acknowledgements = streams.acknowledgements_table(spark, f"{root}/acknowledgements")
     streams.stream_intake(
         EVENT_POSTS.stream(spark, data_dir),
-        _registry(spark, data_dir),
+        registry_in(spark, data_dir),
         FolderTopic(spark, f"{root}/topic"),
         tables.rejects_table(spark, f"{root}/rejects"),
         acknowledgements,
@@ -103,7 +104,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.landed_table(spark, f"{root}/raw")
     streams.stream_ingest(
         TOPIC_MESSAGES.stream(spark, data_dir),
-        _registry(spark, data_dir),
+        registry_in(spark, data_dir),
         raw,
         tables.dead_letters_table(spark, f"{root}/dead_letters"),
         f"{root}/progress",
@@ -117,7 +118,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters = tables.dead_letters_table(spark, f"{root}/dead_letters")
     streams.stream_dead_letters(
         TOPIC_MESSAGES.stream(spark, data_dir),
-        _registry(spark, data_dir),
+        registry_in(spark, data_dir),
         dead_letters,
         f"{root}/progress",
     ).awaitTermination()

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 from watchtally.functions.times import MINUTE, instant
 from watchtally.models import anomalies, finishing, recommending, returning, segments
 from watchtally.operators.grid import Grid
-from watchtally.operators.versions import current_events
 from watchtally.queries.clock import TRAINING_CUTOFF
-from watchtally.sources.inputs import METRIC_SAMPLES, VIEW_EVENTS
-
-
-def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_events(VIEW_EVENTS.read(spark, data_dir), "movie_id", "event_type", *columns)
+from watchtally.queries.loading import events_in
+from watchtally.sources.inputs import METRIC_SAMPLES
 
 
 def movie_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Ten unseen movies for every viewer, learned from the history before ``cutoff``."""
-    history = _events(spark, data_dir).where(F.col("event_time") < instant(cutoff))
+    history = events_in(spark, data_dir).where(F.col("event_time") < instant(cutoff))
     return recommending.recommend_movies(history)
 
 
@@ -30,7 +26,7 @@ def finish_prediction(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance that each playback started from ``cutoff`` on is finished, and whether it was."""
-    return finishing.predict_finishes(_events(spark, data_dir, "device_type"), cutoff)
+    return finishing.predict_finishes(events_in(spark, data_dir, "device_type"), cutoff)
 
 
 def return_prediction(
@@ -40,13 +36,13 @@ def return_prediction(
     last_cohort: date = date(2025, 4, 7),
 ) -> DataFrame:
     """The chance that each new viewer of these cohorts is back within a week, and if they were."""
-    events = _events(spark, data_dir, "progress_seconds")
+    events = events_in(spark, data_dir, "progress_seconds")
     return returning.predict_returns(events, first_cohort, last_cohort)
 
 
 def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewer's shares of devices and actions, and which of six segments they fall in."""
-    return segments.viewer_segments(_events(spark, data_dir, "device_type"))
+    return segments.viewer_segments(events_in(spark, data_dir, "device_type"))
 
 
 def telemetry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.operators import activity, audience, ranking, reports
-from watchtally.operators.versions import current_events
 from watchtally.plans.aggregation import totals_for
 from watchtally.queries.clock import TODAY
+from watchtally.queries.loading import events_in
 from watchtally.sources.inputs import VIEW_EVENTS
 
 
-def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_events(VIEW_EVENTS.read(spark, data_dir), *columns)
+def _user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_days(events_in(spark, data_dir, "progress_seconds"))
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +25,29 @@ def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_figures(totals_for(VIEW_EVENTS.read(spark, data_dir)))
 
 
+def dau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's distinct users alone, at a fraction of the cost of all five metrics."""
+    return audience.daily_active_users(VIEW_EVENTS.read(spark, data_dir))
+
+
 def active_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and active day, placed relative to the user's first start."""
-    user_days = activity.user_days(_events(spark, data_dir, "event_type", "progress_seconds"))
-    return activity.with_cohort(user_days).drop("cohort_date")
+    return activity.with_cohort(_user_days(spark, data_dir)).drop("cohort_date")
+
+
+def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The viewers behind each cell of the retention matrix."""
+    return activity.cohort_activity(_user_days(spark, data_dir))
+
+
+def returning_users(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
+    """The viewers who were back exactly ``days`` days after their first start."""
+    return activity.returning_users(_user_days(spark, data_dir), days)
 
 
 def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's first-view cohort, and whether they were back one and seven days later."""
-    events = _events(spark, data_dir, "event_type", "progress_seconds")
-    return activity.user_cohorts(activity.user_days(events))
+    return activity.user_cohorts(_user_days(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +62,17 @@ def retention_heatmap(spark: SparkSession, data_dir: str, today: date = TODAY) -
 
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most started movies."""
-    return ranking.top_movies(_events(spark, data_dir, "movie_id", "event_type"))
+    return ranking.top_movies(events_in(spark, data_dir))
 
 
 def movie_view_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's views and rank per day, with its rank on the day before."""
-    return ranking.movie_ranks(_events(spark, data_dir, "movie_id", "event_type"))
+    return ranking.movie_ranks(events_in(spark, data_dir))
 
 
 def metrics_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, conversion and finish progress by day and device, with subtotals and a grand total."""
-    events = _events(spark, data_dir, "event_type", "device_type", "progress_seconds")
-    return audience.metrics_by_device(events)
+    return audience.metrics_by_device(events_in(spark, data_dir, "device_type", "progress_seconds"))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

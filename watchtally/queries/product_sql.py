@@ -101,6 +101,14 @@ ACTIVE_USER_DAYS = f"""{with_cohorts()}
         (event_date - cohort_date)::INT AS day_number
     FROM ev LEFT JOIN cohorts USING (user_id) GROUP BY user_id, event_date, cohort_date"""
 
+DAU = f"SELECT metric_date, dau FROM ({DAILY_OVERVIEW})"
+
+COHORT_ACTIVITY = f"""
+    SELECT user_id, active_date - day_number AS cohort_date, day_number
+    FROM ({ACTIVE_USER_DAYS}) WHERE day_number BETWEEN 0 AND 7"""
+
+RETURNING_USERS = f"{with_cohorts()} SELECT user_id, cohort_date FROM cohorts WHERE {returned(1)}"
+
 USER_COHORTS = f"""{with_cohorts()}
     SELECT user_id, cohort_date, {returned(1)} AS returned_d1, {returned(7)} AS returned_d7,
         count(*) OVER (PARTITION BY cohort_date) AS cohort_size

@@ -15,16 +15,18 @@ from watchtally.functions.times import instant
 from watchtally.operators import reports
 from watchtally.operators.documents import DOCUMENT_SCHEMA, document_headlines, document_rows
 from watchtally.operators.versions import upsert
-from watchtally.plans.aggregation import compute_aggregates, recompute, totals_for
+from watchtally.plans.aggregation import compute_aggregates, read_days, recompute, totals_for
 from watchtally.plans.end_to_end import posts_to_exports
 from watchtally.plans.export import export_days
+from watchtally.plans.incremental import LiveAggregates
 from watchtally.plans.maintenance import purge_days
 from watchtally.queries.clock import EARLIER_RUN, EXPORTED_AT, NOW, TODAY
+from watchtally.queries.loading import registry_in
 from watchtally.schemas import COHORTS, METRICS, SERVING_NAMES, TOP_MOVIES, Section
-from watchtally.session import checkpoint, concurrently, run_folder
+from watchtally.session import concurrently
 from watchtally.sources.exports import ExportFolder
-from watchtally.sources.inputs import EVENT_POSTS, VIEW_EVENTS, WRITER_SCHEMAS, requested_days
-from watchtally.sources.registry import load_registry
+from watchtally.sources.inputs import EVENT_POSTS, VIEW_EVENTS, requested_days
+from watchtally.sources.scratch import materialize, run_folder
 from watchtally.sources.serving import FolderServingStore
 from watchtally.sources.tables import aggregate_table, aggregate_tables
 from watchtally.streaming import refresh
@@ -42,7 +44,7 @@ def _later_run(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
 
 def _full_run(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
     raw = VIEW_EVENTS.read(spark, data_dir)
-    return compute_aggregates(raw, NOW, totals=checkpoint(totals_for(raw)))
+    return compute_aggregates(raw, NOW, totals=materialize(totals_for(raw)))
 
 
 def recompute_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +59,37 @@ def recompute_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert both runs into the serving tables, one commit each; returns every served row."""
+def _served_runs(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
     serving = FolderServingStore(spark, run_folder(spark, "serving"))
     serving.publish(_earlier_run(spark, data_dir))
     serving.publish(_later_run(spark, data_dir))
-    return reports.stacked_sections(serving.read())
+    return serving.read()
+
+
+def publish_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert both runs into the serving tables, one commit each; returns every served row."""
+    return reports.stacked_sections(_served_runs(spark, data_dir))
+
+
+def serving_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the rows served after both runs differ from what all events now give."""
+    return reports.drift(_served_runs(spark, data_dir), _full_run(spark, data_dir))
+
+
+def lookup_metric(
+    spark: SparkSession, data_dir: str, day: date = TODAY, name: str = "VIEW_CONVERSION"
+) -> DataFrame:
+    """Serve every day's metrics, and look one up by its full key."""
+    serving = FolderServingStore(spark, run_folder(spark, "serving"))
+    serving.publish({METRICS: _full_run(spark, data_dir)[METRICS]})
+    return reports.lookup_metric(serving.read()[METRICS], day, name)
 
 
 def _upserted(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
     serving = FolderServingStore(spark, run_folder(spark, "serving"))
     serving.publish({section: _earlier_run(spark, data_dir)[section]})
     before = serving.read()[section]
-    fresh = checkpoint(_later_run(spark, data_dir)[section].withColumnsRenamed(SERVING_NAMES))
+    fresh = materialize(_later_run(spark, data_dir)[section].withColumnsRenamed(SERVING_NAMES))
     serving.publish({section: fresh})
     changes = upsert(before, fresh, section.keys).select(*section.keys, "change")
     return serving.read()[section].join(changes, list(section.keys))
@@ -94,7 +114,8 @@ def replace_cohort_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort table after the second run has replaced whole days, vanished cells included."""
     table = aggregate_table(spark, run_folder(spark, "aggregates"), COHORTS)
     table.append(_earlier_run(spark, data_dir)[COHORTS])
-    table.replace(_later_run(spark, data_dir)[COHORTS], requested_days(spark, data_dir, "recompute"))
+    days = requested_days(spark, data_dir, "recompute")
+    table.replace(_later_run(spark, data_dir)[COHORTS], days)
     return table.read()
 
 
@@ -151,7 +172,7 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the posts all the way to exported documents; returns each day's figures."""
-    registry = load_registry(WRITER_SCHEMAS.read(spark, data_dir))
+    registry = registry_in(spark, data_dir)
     posts = EVENT_POSTS.read(spark, data_dir)
     return posts_to_exports(posts, registry, run_folder(spark, "posts-to-exports"), NOW)
 
@@ -159,11 +180,10 @@ def posts_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the events into the three aggregate tables; returns every stored row."""
     root = run_folder(spark, "stream-refresh")
-    live = refresh.LiveAggregates(spark, root)
+    live = LiveAggregates(spark, root)
     events = VIEW_EVENTS.stream(spark, data_dir)
     refresh.stream_refresh(events, live, f"{root}/progress", interval=None).awaitTermination()
-    stored = {section: table.read() for section, table in live.tables.items()}
-    return reports.stacked_sections(stored).drop("computed_at")
+    return reports.stacked_sections(read_days(live.tables)).drop("computed_at")
 
 
 def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +192,7 @@ def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = ExportFolder(spark, f"{root}/exports")
     refresh.stream_export(
         VIEW_EVENTS.stream(spark, data_dir),
-        refresh.LiveAggregates(spark, root),
+        LiveAggregates(spark, root),
         exports,
         f"{root}/progress",
         interval=None,

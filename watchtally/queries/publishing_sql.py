@@ -54,9 +54,33 @@ UPSERTED_METRICS = _upserted(_METRIC_RUNS, "metric_date, metric_name")
 UPSERTED_TOP_MOVIES = _upserted(_MOVIE_RUNS, "metric_date, rank")
 UPSERTED_COHORTS = _upserted(_COHORT_RUNS, "cohort_date, day_number")
 SERVED_ROWS = _stacked(UPSERTED_METRICS, UPSERTED_TOP_MOVIES, UPSERTED_COHORTS, ", computed_at")
-AGGREGATE_ROWS = _stacked(
-    _served(product.DAILY_METRICS), product.TOP_MOVIES, product.RETENTION_COHORTS
-)
+
+_DUE_METRICS = _served(product.DAILY_METRICS)
+_DUE_COHORTS = product.RETENTION_COHORTS
+AGGREGATE_ROWS = _stacked(_DUE_METRICS, product.TOP_MOVIES, _DUE_COHORTS)
+
+TODAYS_CONVERSION = f"""
+    SELECT *, {_NOW} AS computed_at FROM ({_DUE_METRICS})
+    WHERE metric_date = '2025-04-14' AND metric_name = 'VIEW_CONVERSION'"""
+
+
+def _drift(section: str, day: str, item: str, served: str, due: str) -> str:
+    return f"""(
+        WITH served AS (SELECT * EXCLUDE (computed_at, change) FROM ({served})), due AS ({due})
+        SELECT '{section}' AS section, {day} AS row_date,
+            count(*) FILTER (s.{item} IS NULL) AS missing,
+            count(*) FILTER (s.{item} = d.{item}) AS outdated,
+            count(*) FILTER (d.{item} IS NULL) AS orphaned
+        FROM (FROM served EXCEPT FROM due) s FULL JOIN (FROM due EXCEPT FROM served) d
+            USING ({day}, {item})
+        GROUP BY row_date)"""
+
+
+SERVING_DRIFT = f"""
+    {_drift("metrics", "metric_date", "metric_name", UPSERTED_METRICS, _DUE_METRICS)}
+    UNION ALL {_drift("top_movies", "metric_date", "rank", UPSERTED_TOP_MOVIES, product.TOP_MOVIES)}
+    UNION ALL
+    {_drift("retention_cohort", "cohort_date", "day_number", UPSERTED_COHORTS, _DUE_COHORTS)}"""
 
 REPLACED_COHORTS = f"""
     SELECT * FROM {_COHORT_RUNS} WHERE computed_at = {_NOW} OR cohort_date NOT IN ({_RECOMPUTED})"""

@@ -5,14 +5,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchtally.operators import audits
+from watchtally.operators import audits, delivery
 from watchtally.operators.versions import compacted_events, with_event_date
 from watchtally.plans import maintenance
 from watchtally.queries.clock import START_OF_TODAY
 from watchtally.schemas import EVENT_KEY, RAW_EVENT
-from watchtally.session import run_folder
 from watchtally.sources.inputs import ERASURE_REQUESTS, EVENT_RECEIPTS, VIEW_EVENTS
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.scratch import run_folder
 from watchtally.sources.tables import raw_table
 from watchtally.streaming.ingestion import stream_current_events
 
@@ -64,6 +64,12 @@ def lookup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.trace_receipts(raw, EVENT_RECEIPTS.read(spark, data_dir))
 
 
+def time_to_queryable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how soon acknowledged events could be queried, and how many within a minute."""
+    raw = VIEW_EVENTS.read(spark, data_dir)
+    return delivery.time_to_queryable(raw, EVENT_RECEIPTS.read(spark, data_dir))
+
+
 def late_data_dates(
     spark: SparkSession, data_dir: str, since: datetime = START_OF_TODAY
 ) -> DataFrame:

@@ -36,6 +36,16 @@ TRACED_RECEIPTS = f"""
     QUALIFY row_number() OVER (
         PARTITION BY receipt_id ORDER BY event_time, user_id, session_id) = 1"""
 
+TIME_TO_QUERYABLE = f"""
+    SELECT {utc_day("acked_at")} AS ack_date, count(*) AS receipts,
+        count(*) FILTER (wait <= 60000) AS on_time, count(*) - count(wait) AS lost,
+        list(wait ORDER BY wait NULLS LAST)[(count(wait) + 1) // 2] AS median_wait_ms,
+        list(wait ORDER BY wait NULLS LAST)[(count(wait) * 95 + 99) // 100] AS p95_wait_ms
+    FROM (
+        SELECT acked_at, epoch_ms(min(ingested_at)) - epoch_ms(acked_at) AS wait
+        FROM event_receipts LEFT JOIN view_events USING (event_id) GROUP BY receipt_id, acked_at)
+    GROUP BY ack_date"""
+
 _IN_BATCH = "ingested_at >= TIMESTAMPTZ '2025-04-14 00:00:00+00'"
 DAYS_TO_RESTATE = f"""
     WITH batch AS (SELECT * FROM {_DATED} WHERE {_IN_BATCH}),

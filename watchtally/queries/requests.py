@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.operators import requests
 from watchtally.plans import monitoring
-from watchtally.session import run_folder
 from watchtally.sources.inputs import REQUEST_LOG
+from watchtally.sources.scratch import run_folder
 from watchtally.streaming import monitoring as streams
 
 

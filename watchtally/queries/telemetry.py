@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.functions.times import MICROS, MINUTE
 from watchtally.operators import panels, series, series_reports
-from watchtally.operators.grid import Grid, time_range
+from watchtally.operators.grid import time_range
 from watchtally.operators.series import Matcher
 from watchtally.plans import monitoring
+from watchtally.queries.loading import samples_on_grid
 from watchtally.schemas import REQUESTS
-from watchtally.session import run_folder
 from watchtally.sources.inputs import METRIC_SAMPLES
+from watchtally.sources.scratch import run_folder
 
 SUCCESSFUL_POSTS = (
     Matcher("job", "=~", "|".join(panels.SERVICES)),
@@ -21,12 +22,6 @@ SUCCESSFUL_POSTS = (
 )
 
 
-def samples_on_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
-    """The samples, and the grid that covers them."""
-    samples = METRIC_SAMPLES.read(spark, data_dir)
-    return samples, Grid.covering(samples)
-
-
 def select_series(
     spark: SparkSession,
     data_dir: str,
@@ -49,7 +44,8 @@ def select_series(
 def counter_increase(spark: SparkSession, data_dir: str, window: int = MINUTE) -> DataFrame:
     """Each request counter's increase and rate over a sliding window, across restarts."""
     samples, grid = samples_on_grid(spark, data_dir)
-    return series.counter_increase(series.select_series(samples, REQUESTS), grid, window).selectExpr(
+    counters = series.select_series(samples, REQUESTS)
+    return series.counter_increase(counters, grid, window).selectExpr(
         "job", "instance_name", "labels", "t", "value AS increase", f"value / {window} AS rate"
     )
 
@@ -76,6 +72,51 @@ def requests_by_endpoint_status(spark: SparkSession, data_dir: str) -> DataFrame
     return panels.requests_by_endpoint_status(*samples_on_grid(spark, data_dir))
 
 
+def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's requests per second over the last minute, over time."""
+    return panels.throughput(*samples_on_grid(spark, data_dir))
+
+
+def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's errors per request over the last minute, over time."""
+    return panels.error_rate(*samples_on_grid(spark, data_dir))
+
+
+def availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's share of requests without a 5xx over the last five minutes, over time."""
+    return panels.availability(*samples_on_grid(spark, data_dir))
+
+
+def brokers_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of brokers that each exporter sees, over time."""
+    return panels.brokers_online(*samples_on_grid(spark, data_dir))
+
+
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the raw table's consumer has yet to read, per topic and over time."""
+    return panels.consumer_lag(*samples_on_grid(spark, data_dir))
+
+
+def connections_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving database's open connections per state, over time."""
+    return panels.connections_by_state(*samples_on_grid(spark, data_dir))
+
+
+def transaction_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving database's commits plus rollbacks per second, over time."""
+    return panels.transaction_rate(*samples_on_grid(spark, data_dir))
+
+
+def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the serving database's block reads that its cache answered, over time."""
+    return panels.cache_hit_ratio(*samples_on_grid(spark, data_dir))
+
+
+def current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboards' single numbers: each service's last availability, and brokers online."""
+    return panels.current_status(*samples_on_grid(spark, data_dir))
+
+
 def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each service's throughput, error rate, availability, latency and health over time."""
     output = run_folder(spark, "service-dashboard")

@@ -136,25 +136,45 @@ SERVICE_DASHBOARD = f"""
     LEFT JOIN (SELECT job, t_ms, sum(value) AS targets_up FROM {instants("up")} GROUP BY ALL)
         USING (job, t_ms)"""
 
+THROUGHPUT, ERROR_RATE, AVAILABILITY = (
+    f"""SELECT job, {T} AS t, {name} AS value FROM {request_ratios(seconds, "job, t_ms")}
+        WHERE value IS NOT NULL"""
+    for name, seconds in (("throughput", 60), ("error_rate", 60), ("availability", 300))
+)
+
+BROKERS_ONLINE = f"SELECT {_TARGET}, {T} AS t, value FROM {instants('kafka_brokers')}"
+
+CONSUMER_LAG = f"""
+    SELECT {label("topic")} AS topic, {T} AS t, sum(value) AS value FROM {LAGS} GROUP BY ALL"""
+
 _IN_DATABASE = f"{label('datname')} = 'postgres'"
+
+CONNECTIONS_BY_STATE = f"""
+    SELECT {label("state")} AS state, {T} AS t, sum(value) AS value
+    FROM {instants("pg_stat_activity_count", _IN_DATABASE)} GROUP BY ALL"""
+
+TRANSACTION_RATE = f"""
+    SELECT {_TARGET}, {T} AS t, a.rate + b.rate AS value
+    FROM {rates("pg_stat_database_xact_commit", 60, _IN_DATABASE)} a
+    JOIN {rates("pg_stat_database_xact_rollback", 60, _IN_DATABASE)} b USING ({_TARGET}, t_ms)"""
+
+CACHE_HIT_RATIO = f"""
+    SELECT {_TARGET}, {T} AS t, a.value / greatest(a.value + b.value, 1) AS value
+    FROM {instants("pg_stat_database_blks_hit", _IN_DATABASE)} a
+    JOIN {instants("pg_stat_database_blks_read", _IN_DATABASE)} b USING ({_TARGET}, t_ms)"""
+
 _LEGEND = f"concat_ws(' ', {_TARGET})"
-INFRA_DASHBOARD = f"""
-    WITH points(panel, legend, t_ms, value) AS (
-        SELECT 'brokers', {_LEGEND}, t_ms, value FROM {instants("kafka_brokers")}
-        UNION ALL
-        SELECT 'consumer_lag', {label("topic")}, t_ms, sum(value) FROM {LAGS} GROUP BY ALL
-        UNION ALL
-        SELECT 'connections', {label("state")}, t_ms, sum(value)
-        FROM {instants("pg_stat_activity_count", _IN_DATABASE)} GROUP BY ALL
-        UNION ALL
-        SELECT 'transactions', {_LEGEND}, t_ms, a.rate + b.rate
-        FROM {rates("pg_stat_database_xact_commit", 60, _IN_DATABASE)} a
-        JOIN {rates("pg_stat_database_xact_rollback", 60, _IN_DATABASE)} b USING ({_TARGET}, t_ms)
-        UNION ALL
-        SELECT 'cache_hit_ratio', {_LEGEND}, t_ms, a.value / greatest(a.value + b.value, 1)
-        FROM {instants("pg_stat_database_blks_hit", _IN_DATABASE)} a
-        JOIN {instants("pg_stat_database_blks_read", _IN_DATABASE)} b USING ({_TARGET}, t_ms))
-    SELECT panel, legend, {T} AS t, value FROM points"""
+_BROKER_PANEL = f"SELECT 'brokers' AS panel, {_LEGEND} AS legend, t, value FROM ({BROKERS_ONLINE})"
+
+INFRA_DASHBOARD = f"""{_BROKER_PANEL}
+    UNION ALL SELECT 'consumer_lag', topic, t, value FROM ({CONSUMER_LAG})
+    UNION ALL SELECT 'connections', state, t, value FROM ({CONNECTIONS_BY_STATE})
+    UNION ALL SELECT 'transactions', {_LEGEND}, t, value FROM ({TRANSACTION_RATE})
+    UNION ALL SELECT 'cache_hit_ratio', {_LEGEND}, t, value FROM ({CACHE_HIT_RATIO})"""
+
+CURRENT_STATUS = f"""
+    FROM ({_BROKER_PANEL} UNION ALL SELECT 'availability', job, t, value FROM ({AVAILABILITY}))
+    QUALIFY t = max(t) OVER (PARTITION BY panel, legend)"""
 
 _LINKED = f"""(
     SELECT *, lag(sample_value) OVER (PARTITION BY {_SERIES} ORDER BY ms) AS earlier

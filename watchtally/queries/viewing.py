@@ -6,50 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.operators import coviewing, flow, households, playbacks, searches
-from watchtally.operators.versions import current_events
-from watchtally.session import materialize, run_folder
+from watchtally.queries.loading import events_in
 from watchtally.sources.inputs import VIEW_EVENTS
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.scratch import materialize, run_folder
 from watchtally.streaming import engagement
 
 
-def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_events(VIEW_EVENTS.read(spark, data_dir), "movie_id", "event_type", *columns)
-
-
 def playback_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every playback with its times, device, pauses, furthest position and outcome."""
-    return playbacks.playback_summaries(_events(spark, data_dir, "device_type", "progress_seconds"))
+    events = events_in(spark, data_dir, "device_type", "progress_seconds")
+    return playbacks.playback_summaries(events)
 
 
 def playback_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, how many playbacks were started, then finished, then liked."""
-    return playbacks.playback_funnel(_events(spark, data_dir))
+    return playbacks.playback_funnel(events_in(spark, data_dir))
 
 
 def pause_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie and device, how often viewers come back from a pause and after how long."""
-    return playbacks.pause_durations(_events(spark, data_dir, "device_type"))
+    return playbacks.pause_durations(events_in(spark, data_dir, "device_type"))
 
 
 def peak_concurrent_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's greatest number of simultaneous playbacks, for capacity planning."""
-    return playbacks.peak_concurrency(_events(spark, data_dir))
+    return playbacks.peak_concurrency(events_in(spark, data_dir))
 
 
 def top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most searched phrases."""
-    return searches.top_searches(_events(spark, data_dir, "search_query"))
+    return searches.top_searches(events_in(spark, data_dir, "search_query"))
 
 
 def search_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which phrases lead to which movies, by each start's latest search in the last half hour."""
-    return searches.search_to_view(_events(spark, data_dir, "search_query"))
+    return searches.search_to_view(events_in(spark, data_dir, "search_query"))
 
 
 def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten that share most signed-in viewers with it."""
-    seen = materialize(coviewing.viewings(_events(spark, data_dir)))
+    seen = materialize(coviewing.viewings(events_in(spark, data_dir)))
     return coviewing.related_movies(seen).drop("viewers", "related_viewers")
 
 
@@ -60,7 +57,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies scored by where viewers' paths from one start to the next lead in the long run."""
-    return flow.flow_rank(_events(spark, data_dir))
+    return flow.flow_rank(events_in(spark, data_dir))
 
 
 def _streamed(

@@ -6,8 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-STAGING = "_staging"
-
 
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
@@ -71,7 +69,7 @@ class Folder:
 
         After a failure it stays, since recovery may need it.
         """
-        name = f"{STAGING}/{uuid.uuid4().hex}"
+        name = f"_staging-{uuid.uuid4().hex}"
         self._system.mkdirs(self._locate(name))
         yield name
         self._system.delete(self._locate(name), True)

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from watchtally import schemas
 
@@ -13,6 +14,13 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``read_parquet`` that refuses a table without the columns, instead of reading nulls."""
+    if missing := schemas.fields_of(schema).keys() - spark.read.parquet(path).columns:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return read_parquet(spark, path, schema)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -25,6 +33,17 @@ def stream_parquet(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
+def json_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, received_at: Column
+) -> DataFrame:
+    """Each line of the files below a folder, unparsed, as a ``body`` with its ``source_file``."""
+    return reader.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        received_at.alias("received_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     fields = schemas.fields_of(schema).items()

@@ -83,7 +83,7 @@ class PartitionedTable:
         record = self._last_rewrite()
         if record.get("staged"):
             self._finish_rewrite(record)
-            log.warning("finished a rewrite; %s/%s is no longer needed", self.path, record["staged"])
+            log.warning("finished a rewrite; its copy %s/%s remains", self.path, record["staged"])
 
     def append(self, rows: DataFrame) -> None:
         self.prepare()
@@ -133,8 +133,9 @@ class PartitionedTable:
             raise RuntimeError(f"{self.path} was read during an unfinished rewrite; prepare it")
         if not partitions:
             return
-        with self._folder.staging() as staged:
-            rows.select(*self.columns).write.mode("append").parquet(f"{self.path}/{staged}")
+        with self._folder.staging() as staging:
+            staged = f"{staging}/rows"
+            rows.select(*self.columns).write.parquet(f"{self.path}/{staged}")
             record = {"tag": tag, "staged": staged, "partitions": sorted(map(str, partitions))}
             self._folder.write_text(LAST_REWRITE, json.dumps(record))
             self._finish_rewrite(record)

@@ -51,3 +51,10 @@ def dead_letters_table(spark: SparkSession, path: str) -> PartitionedTable:
 def user_sketches_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Sketches of each day's active users. They merge, so late rows only need another appended."""
     return PartitionedTable(spark, path, "metric_date DATE, users BINARY", "metric_date")
+
+
+def user_days_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """One row of counts per user and active day."""
+    counts = "events BIGINT, starts BIGINT, finishes BIGINT, finish_progress BIGINT"
+    schema = f"user_id STRING, active_date DATE, {counts}"
+    return PartitionedTable(spark, path, schema, "active_date")

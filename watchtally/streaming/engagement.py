@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.functions.times import add_days, utc_day
+from watchtally.operators.hot_keys import without_repeats
 from watchtally.operators.playbacks import FINISH_WINDOW, match_finishes
 from watchtally.operators.ranking import top_per_group
 from watchtally.operators.versions import with_event_date
 from watchtally.operators.visits import MAX_SILENCE, merge_visits, visit_pieces
 from watchtally.schemas import EVENT_KEY, PLAYBACK_KEY
-from watchtally.session import cached, checkpoint
+from watchtally.session import cached
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.scratch import materialized
 from watchtally.streaming.runner import start_batches
 
 TREND_WINDOW = "1 hour"
@@ -47,10 +49,9 @@ def stream_trending(
     window's new top ten is among its stored top ten and the changed counts.
     """
     start_key = [*EVENT_KEY, "movie_id"]
+    starts = events.where("event_type = 'VIEW_STARTED'").select(*start_key)
     counts = (
-        events.where("event_type = 'VIEW_STARTED'")
-        .select(*start_key)
-        .dropDuplicates()
+        without_repeats(starts, start_key)
         .groupBy(F.window("event_time", TREND_WINDOW, TREND_SLIDE), "movie_id")
         .agg(F.count("*").alias("views"))
         .selectExpr("window.start AS window_start", "movie_id", "views")
@@ -79,14 +80,17 @@ def stream_visits(
     """
 
     def handle(unseen: DataFrame, batch_id: int) -> None:
-        pieces = checkpoint(visit_pieces(unseen).withColumn("end_date", utc_day("visit_end")))
         table.prepare()
         tag = f"{progress}#{batch_id}"
-        if table.last_tag() != tag and (days := table.partitions_of(pieces)):
-            reachable = {day for day in table.partitions() if day >= add_days(min(days), -1)}
-            _merge_into_visits(pieces, table, table.read(reachable), tag)
-
-    return start_batches(events.select(*EVENT_KEY).dropDuplicates(), handle, progress, interval)
+        pieces = visit_pieces(unseen).withColumn("end_date", utc_day("visit_end"))
+        # Even a batch that the table has applied must be computed, or its state is not saved.
+        with materialized(pieces) as pieces:
+            if table.last_tag() != tag and (days := table.partitions_of(pieces)):
+                reachable = {day for day in table.partitions() if day >= add_days(min(days), -1)}
+                _merge_into_visits(pieces, table, table.read(reachable), tag)
+
+    distinct = without_repeats(events.select(*EVENT_KEY), EVENT_KEY)
+    return start_batches(distinct, handle, progress, interval)
 
 
 def _merge_into_visits(

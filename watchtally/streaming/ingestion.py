@@ -1,16 +1,24 @@
 """Continuous intake, landing and de-duplication.
 
 These streams keep no state of their own. What has been written is known from the tables, so
-memory does not grow with history and a repeated batch adds nothing.
+memory does not grow with history and a repeated batch counts once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.operators.wire import decode_messages
-from watchtally.plans.ingestion import keep_dead_letters, land_messages, publish_checked, triage
+from watchtally.plans.ingestion import (
+    keep_dead_letters,
+    land_messages,
+    load_lines,
+    publish_checked,
+    triage,
+)
 from watchtally.plans.maintenance import merge_events
 from watchtally.session import cached
+from watchtally.sources.inputs import json_lines
 from watchtally.sources.partitioned import PartitionedTable
 from watchtally.sources.registry import Registry
 from watchtally.sources.topics import Topic
@@ -71,6 +79,21 @@ def stream_ingest(
     return start_batches(messages, handle, progress, interval)
 
 
+def stream_json_lines(
+    folder: str,
+    raw: PartitionedTable,
+    rejects: PartitionedTable,
+    progress: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Load JSON-lines files as they appear, each as of the time it was last modified.
+
+    After a stop, a file's lines may be stored again. They are exact repeats, and count once.
+    """
+    lines = json_lines(raw.spark.readStream, folder, F.col("_metadata.file_modification_time"))
+    return start_batches(lines, lambda rows, _: load_lines(rows, raw, rejects), progress, interval)
+
+
 def stream_dead_letters(
     messages: DataFrame,
     registry: Registry,

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.functions.times import HOUR, MICROS, period_number
+from watchtally.functions.times import MICROS, MINUTE, period_number
 from watchtally.operators.alerts import STANDARD_RULES, AlertRule, alert_episodes, state_changes
 from watchtally.operators.grid import DEFAULT_STEP, Grid
+from watchtally.operators.hot_keys import without_repeats
 from watchtally.operators.requests import minute_health
 from watchtally.operators.versions import latest_by
 from watchtally.schemas import SAMPLE
@@ -18,39 +19,42 @@ from watchtally.sources.files import Folder
 from watchtally.sources.partitioned import PartitionedTable
 from watchtally.streaming.runner import start_batches
 
+# These tables are partitioned into periods of this many seconds, numbered from the epoch.
+PERIOD = 10 * MINUTE
+
 _SEEN_RANGE = "seen_range.json"
-_HOUR_MICROS = HOUR * MICROS
+_PERIOD_MICROS = PERIOD * MICROS
 
 
 def health_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Request health per instance and minute, by hours since the epoch."""
+    """Request health per instance and minute, by period."""
     schema = (
         "job STRING, instance_name STRING, minute_start TIMESTAMP, requests BIGINT, errors BIGINT, "
-        "availability DOUBLE, slow_requests BIGINT, mean_seconds DOUBLE, hour BIGINT"
+        "availability DOUBLE, slow_requests BIGINT, mean_seconds DOUBLE, period BIGINT"
     )
-    return PartitionedTable(spark, path, schema, "hour", ["job", "instance_name", "minute_start"])
+    return PartitionedTable(spark, path, schema, "period", ["job", "instance_name", "minute_start"])
 
 
 def alert_changes_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The times at which alerts changed state, by hours since the epoch."""
+    """The times at which alerts changed state, by period."""
     schema = (
         "alertname STRING, job STRING, instance_name STRING, t TIMESTAMP, state STRING, "
-        "severity STRING, hour BIGINT"
+        "severity STRING, period BIGINT"
     )
-    return PartitionedTable(spark, path, schema, "hour", ["t"])
+    return PartitionedTable(spark, path, schema, "period", ["t"])
 
 
 def stream_request_health(
     log: DataFrame, table: PartitionedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each instance's traffic, errors, availability and slowness per minute."""
-    minutes = minute_health(log.dropDuplicates(["request_id"]))
+    minutes = minute_health(without_repeats(log, ["request_id"]))
     keys = (table.partition, *table.order)
     # A minute's request count only grows, so it tells the newer of two versions.
     figures = ["requests", *(name for name in table.columns if name not in (*keys, "requests"))]
 
     def handle(changed: DataFrame, _: int) -> None:
-        rows = changed.withColumn("hour", period_number("minute_start", HOUR))
+        rows = changed.withColumn("period", period_number("minute_start", PERIOD))
         table.merge(rows, lambda versions: latest_by(versions, keys, figures))
 
     return start_batches(minutes, handle, progress, interval, "update")
@@ -67,20 +71,20 @@ def stream_alerts(
     """Log when alerts become pending, firing and inactive, as samples arrive in any order.
 
     A change at some time depends only on the samples of one look-back and one hold before it.
-    Those are the state: samples are kept by hour under ``progress``, and each batch evaluates just
-    the hours within its reach again. A late sample thus corrects the log instead of being dropped.
+    Those are the state: samples are kept by period under ``progress``, and each batch evaluates
+    just the periods within its reach again. A late sample thus corrects the log.
     """
     history = PartitionedTable(
-        table.spark, f"{progress}/samples", f"{SAMPLE}, hour BIGINT", "hour", ["metric"]
+        table.spark, f"{progress}/samples", f"{SAMPLE}, period BIGINT", "period", ["metric"]
     )
     notes = Folder(table.spark, progress)
     run_up = (max(rule.hold for rule in rules) + 2 * step) * MICROS
     reach = run_up + max(rule.lookback for rule in rules) * MICROS
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows = batch.withColumn("hour", period_number("ts", HOUR))
+        rows = batch.withColumn("period", period_number("ts", PERIOD))
         bounds = F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))
-        arrived = [(low, high) for _, low, high in rows.groupBy("hour").agg(*bounds).collect()]
+        arrived = [(low, high) for _, low, high in rows.groupBy("period").agg(*bounds).collect()]
         if not arrived:
             return
         history.append(rows)
@@ -90,23 +94,23 @@ def stream_alerts(
         first, last = min(times), max(times)
         if seen and last > seen[1]:
             arrived.append((seen[1], seen[1]))
-        hours = {h for low, high in arrived for h in _hours(low, min(high + reach, last))}
-        for stretch in _stretches(hours):
-            start, end = stretch[0] * _HOUR_MICROS, (stretch[-1] + 1) * _HOUR_MICROS - 1
+        periods = {h for low, high in arrived for h in _periods(low, min(high + reach, last))}
+        for stretch in _stretches(periods):
+            start, end = stretch[0] * _PERIOD_MICROS, (stretch[-1] + 1) * _PERIOD_MICROS - 1
             grid = Grid.within(max(start - run_up, first), min(end, last), step)
-            episodes = alert_episodes(history.read(_hours(start - reach, end)), grid, rules)
-            changes = state_changes(episodes).withColumn("hour", period_number("t", HOUR))
+            episodes = alert_episodes(history.read(_periods(start - reach, end)), grid, rules)
+            changes = state_changes(episodes).withColumn("period", period_number("t", PERIOD))
             table.replace(changes, stretch)
         notes.write_text(_SEEN_RANGE, json.dumps([first, last]))
 
     return start_batches(samples, handle, progress, interval)
 
 
-def _hours(start_micros: int, end_micros: int) -> range:
-    return range(start_micros // _HOUR_MICROS, end_micros // _HOUR_MICROS + 1)
+def _periods(start_micros: int, end_micros: int) -> range:
+    return range(start_micros // _PERIOD_MICROS, end_micros // _PERIOD_MICROS + 1)
 
 
-def _stretches(hours: Iterable[int]) -> Iterator[list[int]]:
-    """The hours in order, grouped into unbroken stretches."""
-    for _, stretch in groupby(enumerate(sorted(hours)), key=lambda pair: pair[1] - pair[0]):
-        yield [hour for _, hour in stretch]
+def _stretches(periods: Iterable[int]) -> Iterator[list[int]]:
+    """The periods in order, grouped into unbroken stretches."""
+    for _, stretch in groupby(enumerate(sorted(periods)), key=lambda pair: pair[1] - pair[0]):
+        yield [period for _, period in stretch]

@@ -1,94 +1,24 @@
 """Keeping the daily aggregates and their documents current as events stream in.
 
-A refresh reads raw events only for the days that its batch falls on. Whatever else cohorts need to
-know about the past comes from a stored table with one row per user and active day.
+There is no watermark: one event from a fast clock would make all real ones late.
 """
 
-from collections.abc import Callable, Collection
-from datetime import date, datetime
+from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.functions.times import add_days, utc_now
-from watchtally.operators.activity import RETENTION_HORIZON, day_totals, user_days
+from watchtally.functions.times import utc_now
 from watchtally.operators.documents import daily_documents
-from watchtally.operators.versions import current_events, with_event_date
-from watchtally.plans.aggregation import compute_aggregates, store_aggregates
-from watchtally.schemas import SERVING_NAMES
-from watchtally.session import cached, checkpoint
+from watchtally.plans.aggregation import read_days
+from watchtally.plans.incremental import LiveAggregates
 from watchtally.sources.exports import ExportFolder
-from watchtally.sources.partitioned import PartitionedTable
-from watchtally.sources.serving import ServingStore
-from watchtally.sources.tables import aggregate_tables, raw_table
 from watchtally.streaming.runner import start_batches
 
 REFRESH_INTERVAL = "2 minutes"
 EXPORT_INTERVAL = "5 minutes"
 
-_USER_DAY = (
-    "user_id STRING, active_date DATE, events BIGINT, starts BIGINT, finishes BIGINT, "
-    "finish_progress BIGINT"
-)
-
-
-class LiveAggregates:
-    """The three aggregate tables under ``root``, with the history that they derive from.
-
-    Raw rows are only ever appended, and all else is derived from them again, so a batch that is
-    handled twice counts once.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, serving: ServingStore | None = None):
-        self.raw = raw_table(spark, f"{root}/raw")
-        self.activity = PartitionedTable(spark, f"{root}/user_days", _USER_DAY, "active_date")
-        self.tables = aggregate_tables(spark, f"{root}/aggregates")
-        self.serving = serving
-
-    def refresh(self, batch: DataFrame, now: datetime) -> set[date]:
-        """Take in a batch of event versions; returns the days that were restated."""
-        with cached(with_event_date(batch)) as rows:
-            touched = self.raw.partitions_of(rows)
-            if not touched:
-                return set()
-            self.raw.append(rows)
-            days = touched | self._other_cohorts(rows, touched)
-        raw = self.raw.read(days)
-        events = current_events(raw.where(self.raw.within(touched)), "progress_seconds")
-        self.activity.replace(user_days(events), touched)
-        totals = checkpoint(day_totals(self._activity_behind(days)))
-        store_aggregates(compute_aggregates(raw, now, days, totals), days, self.tables, self.serving)
-        return days
-
-    def _other_cohorts(self, rows: DataFrame, touched: Collection[date]) -> set[date]:
-        """The cohort days outside ``touched`` that the rows may change.
-
-        A user's cohort, before or after the batch, is either a touched day or their first start
-        on any other day. That one matters if the user has a row before it or in the week after.
-        The batch alters neither, so a replay finds the same days.
-        """
-        first_starts = self._first_starts(self.activity.partitions() - set(touched))
-        earliest = rows.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
-        near = f"datediff(event_date, active_date) <= {RETENTION_HORIZON}"
-        return self.activity.partitions_of(first_starts.join(earliest, "user_id").where(near))
-
-    def _activity_behind(self, days: Collection[date]) -> DataFrame:
-        """The user days of ``days`` and the week after each, plus everyone's first other start."""
-        needed = {add_days(day, age) for day in days for age in range(RETENTION_HORIZON + 1)}
-        earlier = {day for day in self.activity.partitions() - needed if day < max(days)}
-        first_starts = self._first_starts(earlier)
-        return self.activity.read(needed).unionByName(first_starts, allowMissingColumns=True)
-
-    def _first_starts(self, days: Collection[date]) -> DataFrame:
-        """Per user, the first of ``days`` on which they started a movie."""
-        return (
-            self.activity.read(days)
-            .where("starts > 0")
-            .groupBy("user_id")
-            .agg(F.min("active_date").alias("active_date"), F.lit(1).alias("starts"))
-        )
-
 
 def stream_refresh(
     events: DataFrame,
@@ -113,7 +43,6 @@ def stream_export(
 
     def handle(batch: DataFrame, _: int) -> None:
         days = live.refresh(batch, clock())
-        stored = {s: t.read(days).withColumnsRenamed(SERVING_NAMES) for s, t in live.tables.items()}
-        exports.write(daily_documents(stored, days, clock()))
+        exports.write(daily_documents(read_days(live.tables, days), days, clock()))
 
     return start_batches(events, handle, progress, interval)
