@@ -44,10 +44,9 @@ def recommend_movies(events: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFra
 def _popular_choices(seen: DataFrame, size: int) -> DataFrame:
     """Per user, enough of the most watched movies that ``size`` of them are sure to be unseen."""
     viewers = seen.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    chart = materialize(ranked(viewers, [], "viewers", "movie_id").select("rank", "movie_id"))
-    wanted = (
-        seen.groupBy("user_id")
-        .count()
-        .selectExpr("user_id", f"explode(sequence(1, int(count) + {size})) AS rank")
-    )
+    depths = seen.groupBy("user_id").agg(F.expr(f"int(count(*)) + {size} AS depth"))
+    deepest = depths.agg(F.max("depth")).first()[0] or 0
+    needed = viewers.orderBy(F.desc("viewers"), "movie_id").limit(deepest)
+    chart = materialize(ranked(needed, [], "viewers", "movie_id").select("rank", "movie_id"))
+    wanted = depths.selectExpr("user_id", "explode(sequence(1, depth)) AS rank")
     return look_up(wanted, chart, "rank", "user_id", is_small(chart)).where("movie_id IS NOT NULL")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.versions import of_accounts
 from watchtally.schemas import DEVICE_TYPES
-from watchtally.session import cached
 from watchtally.sources.scratch import materialize
 
 SEGMENTS = 6
@@ -33,10 +32,10 @@ def viewer_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     )
     features = array_to_vector(F.array(*SHARES)).alias("features")
     # Many users have the very same shares; they are learned from once, weighted by their number.
-    with cached(profiles.groupBy(*SHARES).count().select(features, "count")) as points:
-        if points.count() < 2:
-            return profiles.withColumn("segment", F.lit(0))
-        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-3)
-        fits = [kmeans.setSeed(seed).fit(points) for seed in SEEDS]
+    points = materialize(profiles.groupBy(*SHARES).count()).select(features, "count")
+    if points.count() < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-3)
+    fits = [kmeans.setSeed(seed).fit(points) for seed in SEEDS]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(profiles.select("*", features)).drop("features")

@@ -8,9 +8,10 @@ rows per day and answers every daily metric and the whole retention matrix, with
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.functions.columns import shared
 from watchtally.functions.numbers import ratio_or_zero
 from watchtally.functions.times import day_rows, on_days
 from watchtally.operators.hot_keys import with_group_totals
@@ -28,17 +29,32 @@ METRIC_COLUMNS = {
 # The dimension key and value of a metric over the whole service.
 OVERALL = ("scope", "all")
 
-COUNTS = ("events", "starts", "finishes", "finish_progress")
+# The additive counts that all daily figures derive from.
+COUNTS = {
+    "events": "count(*)",
+    "starts": "count_if(event_type = 'VIEW_STARTED')",
+    "finishes": "count_if(event_type = 'VIEW_FINISHED')",
+    "finish_progress": "sum(if(event_type = 'VIEW_FINISHED', progress_seconds, 0))",
+}
 
 
 def user_days(events: DataFrame, *dimensions: str) -> DataFrame:
     """Per user and active day: events, starts, finishes and the finishes' summed progress."""
-    return events.groupBy("user_id", F.col("event_date").alias("active_date"), *dimensions).agg(
-        F.expr("count(*) AS events"),
-        F.expr("count_if(event_type = 'VIEW_STARTED') AS starts"),
-        F.expr("count_if(event_type = 'VIEW_FINISHED') AS finishes"),
-        F.expr("sum(if(event_type = 'VIEW_FINISHED', progress_seconds, 0)) AS finish_progress"),
-    )
+    day = F.col("event_date").alias("active_date")
+    return events.groupBy("user_id", day, *dimensions).agg(*_counted())
+
+
+def user_days_and_movie_views(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``user_days`` and ``ranking.movie_views``, sharing one pass when used in the same plan."""
+    by_user, by_movie = ("event_date", "user_id"), ("event_date", "movie_id")
+    counts = shared(events.groupingSets([by_user, by_movie], *by_user, "movie_id").agg(*_counted()))
+    users = counts.where("user_id IS NOT NULL").withColumnRenamed("event_date", "active_date")
+    movies = counts.where("movie_id != ''").withColumnRenamed("event_date", "metric_date")
+    return users.drop("movie_id"), movies.selectExpr("metric_date", "movie_id", "starts AS views")
+
+
+def _counted() -> list[Column]:
+    return [F.expr(count).alias(name) for name, count in COUNTS.items()]
 
 
 def with_cohort(activity: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.timeline import with_previous
 from watchtally.operators.versions import of_accounts
-from watchtally.session import cached
+from watchtally.session import cached, shuffle_tasks
 from watchtally.sources.scratch import materialize
 
 FOLLOW_PROBABILITY = 0.85
@@ -56,7 +56,7 @@ def flow_rank(
         .join(movies.selectExpr("movie_id AS source", "out_weight"), "source")
         .selectExpr("source", "movie_id", f"{follow}D * weight / out_weight AS chance")
         .unionByName(movies.selectExpr("movie_id AS source", "movie_id", "0D AS chance"))
-        .repartition("source")
+        .repartition(shuffle_tasks(events.sparkSession), "source")
     )
     with cached(moves):
         return movies.join(_settled_scores(movies, moves, follow, tolerance), "movie_id")

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.functions.columns import shared
 from watchtally.functions.numbers import salt
 
 # 64-bit words in the bitmap of `possibly_among`: the most rows that it can broadcast.
@@ -24,7 +25,7 @@ def with_group_totals(
     A total is an aggregate that can be applied to its own results (min, max or sum) and its input.
     ``spread_by`` is a column that varies within a group.
     """
-    salted = rows.withColumn("salt", salt(spread_by))
+    salted = shared(rows).withColumn("salt", salt(spread_by))
     parts = salted.groupBy(key, "salt").agg(
         *(total(value).alias(name) for name, (total, value) in totals.items())
     )
@@ -45,7 +46,7 @@ def look_up(
     """
     if small:
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("salt", salt(spread_by))
+    salted = shared(rows).withColumn("salt", salt(spread_by))
     copies = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
@@ -57,7 +58,7 @@ def without_keys(
     unwanted = unwanted.select(*keys).distinct()
     if is_small(unwanted):
         return rows.join(F.broadcast(unwanted), list(keys), "left_anti")
-    salted = rows.withColumn("salt", salt(*spread_by))
+    salted = shared(rows).withColumn("salt", salt(*spread_by))
     copies = salted.select(*keys, "salt").distinct().join(unwanted, list(keys))
     return salted.join(copies, [*keys, "salt"], "left_anti").drop("salt")
 

@@ -32,7 +32,12 @@ def movie_views(events: DataFrame) -> DataFrame:
 
 def top_movies(events: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Each day's most started movies."""
-    best = top_per_group(movie_views(events), ["metric_date"], "views", "movie_id", size)
+    return most_viewed(movie_views(events), size)
+
+
+def most_viewed(views: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """``top_movies`` from ``movie_views``."""
+    best = top_per_group(views, ["metric_date"], "views", "movie_id", size)
     return best.select("metric_date", "rank", "movie_id", "views")
 
 

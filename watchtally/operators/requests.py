@@ -13,6 +13,7 @@ from watchtally.schemas import (
     REQUEST_ERRORS,
     REQUESTS,
 )
+from watchtally.session import shuffle_tasks
 from watchtally.sources.scratch import materialize
 
 ENDPOINT_KEY = ("job", "http_method", "endpoint")
@@ -98,7 +99,7 @@ def scraped_samples(log: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
         named_struct('key', 'method', 'value', http_method),
         named_struct('key', detail_name, 'value', detail)), entry -> entry.key != ''))))"""
     # Quiet series grow manyfold when their gaps are filled, so their tasks must not be coalesced.
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(log.sparkSession)
     return (
         _counter_growth(log, tick)
         .groupBy(*series, "tick")

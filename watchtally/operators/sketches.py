@@ -9,6 +9,7 @@ from watchtally.operators.panels import PERCENTILES
 from watchtally.operators.requests import ENDPOINT_KEY, distinct_requests
 from watchtally.operators.searches import phrase_searches
 from watchtally.operators.versions import with_event_date
+from watchtally.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -113,7 +114,7 @@ def heavy_searches(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     if not 1 / TRACKED_PHRASES <= share <= 1:
         raise ValueError(f"the share must lie between 1/{TRACKED_PHRASES} and 1")
-    shards = (
+    shards = materialize(
         phrase_searches(events)
         .groupBy(F.pmod(F.xxhash64("phrase"), F.lit(PHRASE_SHARDS)))
         .agg(
@@ -121,9 +122,6 @@ def heavy_searches(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
             F.expr(f"approx_top_k(phrase, {int(1 / share)}, {TRACKED_PHRASES}) AS frequent"),
         )
     )
-    return (
-        shards.withColumn("total", F.sum("searches").over(Window.partitionBy()))
-        .selectExpr("total", "inline(frequent) AS (phrase, searches_estimate)")
-        .where(F.col("searches_estimate") >= F.col("total") * share)
-        .drop("total")
-    )
+    total = shards.agg(F.sum("searches")).first()[0] or 0
+    frequent = shards.selectExpr("inline(frequent) AS (phrase, searches_estimate)")
+    return frequent.where(F.col("searches_estimate") >= total * share)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.times import add_days, instant, on_days
 from watchtally.operators import activity
-from watchtally.operators.ranking import top_movies
+from watchtally.operators.ranking import most_viewed, top_movies
 from watchtally.operators.versions import current_events, with_event_date
 from watchtally.schemas import COHORTS, METRICS, SERVING_NAMES, TOP_MOVIES, Section
 from watchtally.session import concurrently
@@ -19,36 +19,63 @@ from watchtally.sources.tables import AggregateTables
 
 
 def totals_for(raw: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-    """The day totals behind ``days``: all history before them, and the week of returns after."""
-    if days is not None:
-        last_return = add_days(max(days, default=date.min), activity.RETENTION_HORIZON)
-        raw = with_event_date(raw).where(f"event_date <= DATE '{last_return}'")
-    events = current_events(raw, "event_type", "progress_seconds")
-    return activity.day_totals(activity.user_days(events))
+    """The day totals behind ``days``, or behind every day."""
+    return activity.day_totals(activity.user_days(_events_behind(raw, days)))
 
 
 def compute_aggregates(
-    raw: DataFrame,
-    computed_at: datetime,
-    days: Collection[date] | None = None,
-    totals: DataFrame | None = None,
+    raw: DataFrame, computed_at: datetime, days: Collection[date] | None = None
 ) -> dict[Section, DataFrame]:
     """Daily metrics, top movies and cohort retention for ``days``, or for every day with events.
 
-    Metrics and cohorts both derive from ``totals_for``; pass them as ``totals`` to share them.
+    Each is a plan of its own that reads no more than it needs. To use all three, prefer
+    ``compute_together``.
     """
-    if totals is None:
-        totals = totals_for(raw, days)
-    events = current_events(raw, "event_type").where(on_days("event_date", days))
+    events = current_events(raw, "movie_id", "event_type").where(on_days("event_date", days))
+    return stamped_aggregates(totals_for(raw, days), top_movies(events), computed_at, days)
+
+
+def compute_together(
+    raw: DataFrame, computed_at: datetime, days: Collection[date] | None = None
+) -> dict[Section, DataFrame]:
+    """The rows of ``compute_aggregates``, computed now and in a single pass over ``raw``."""
+    return stamped_aggregates(*_totals_and_top_movies(raw, days), computed_at, days)
+
+
+def stamped_aggregates(
+    totals: DataFrame, top: DataFrame, computed_at: datetime, days: Collection[date] | None
+) -> dict[Section, DataFrame]:
+    """The three aggregates as they are stored, from day totals and top movies."""
     aggregates = {
         METRICS: activity.daily_metrics(totals, days),
-        TOP_MOVIES: top_movies(events),
+        TOP_MOVIES: top,
         COHORTS: activity.retention_cohorts(totals, days),
     }
     stamp = instant(computed_at)
     return {section: rows.withColumn("computed_at", stamp) for section, rows in aggregates.items()}
 
 
+def _totals_and_top_movies(
+    raw: DataFrame, days: Collection[date] | None
+) -> tuple[DataFrame, DataFrame]:
+    user_days, views = activity.user_days_and_movie_views(_events_behind(raw, days))
+    totals = activity.day_totals(user_days)
+    top = most_viewed(views.where(on_days("metric_date", days)))
+    both = materialize(totals.unionByName(top, allowMissingColumns=True))
+    return (
+        both.where("rank IS NULL").select(*totals.columns),
+        both.where("rank IS NOT NULL").select(*top.columns),
+    )
+
+
+def _events_behind(raw: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """The current events that ``days`` depend on: all history before them and the week after."""
+    if days is not None:
+        last_return = add_days(max(days, default=date.min), activity.RETENTION_HORIZON)
+        raw = with_event_date(raw).where(f"event_date <= DATE '{last_return}'")
+    return current_events(raw, "movie_id", "event_type", "progress_seconds")
+
+
 def read_days(
     tables: AggregateTables, days: Collection[date] | None = None
 ) -> dict[Section, DataFrame]:
@@ -77,8 +104,8 @@ def recompute(
     Other days are left alone. After a stop at any point, running it again puts everything right.
     """
     days = [days] if isinstance(days, date) else sorted(set(days))
-    totals = materialize(totals_for(raw, days))
-    fresh = compute_aggregates(raw, computed_at, days, totals)
+    totals, top = _totals_and_top_movies(raw, days)
+    fresh = stamped_aggregates(totals, top, computed_at, days)
     concurrently(raw.sparkSession, [partial(tables[s].replace, fresh[s], days) for s in fresh])
     serve_days(tables, serving, days)
 

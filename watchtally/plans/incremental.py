@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.times import add_days
 from watchtally.operators.activity import RETENTION_HORIZON, day_totals, user_days
+from watchtally.operators.ranking import top_movies
 from watchtally.operators.versions import current_events, with_event_date
-from watchtally.plans.aggregation import compute_aggregates, serve_days
+from watchtally.plans.aggregation import serve_days, stamped_aggregates
 from watchtally.schemas import TOP_MOVIES
-from watchtally.session import cached, concurrently
+from watchtally.session import concurrently
 from watchtally.sources.scratch import materialized
 from watchtally.sources.serving import ServingStore
 from watchtally.sources.tables import aggregate_tables, raw_table, user_days_table
@@ -39,10 +40,10 @@ class LiveAggregates:
 
     def refresh(self, batch: DataFrame, now: datetime) -> set[date]:
         """Take in a batch of event versions; returns the days that were restated."""
-        with cached(with_event_date(batch)) as rows:
-            touched = self.raw.partitions_of(rows)
-            self.raw.append(rows)
-            days = touched | self._other_cohorts(rows, touched)
+        rows = with_event_date(batch)
+        touched = self.raw.partitions_of(rows)
+        self.raw.append(rows)
+        days = touched | self._other_cohorts(rows, touched)
         self._rebuild(touched, days, now)
         return days
 
@@ -60,11 +61,10 @@ class LiveAggregates:
         """Derive the ``touched`` days from raw again, and the metrics and cohorts of ``days``."""
         if not days:
             return
-        raw = self.raw.read(touched)
-        events = current_events(raw, "event_type", "progress_seconds")
+        events = current_events(self.raw.read(touched), "event_type", "progress_seconds")
         self.activity.replace(user_days(events), touched)
         with materialized(day_totals(self._activity_behind(days))) as totals:
-            fresh = compute_aggregates(raw, now, days, totals)
+            fresh = stamped_aggregates(totals, top_movies(events), now, days)
             scopes = dict.fromkeys(fresh, days) | {TOP_MOVIES: touched}
             writes = [partial(self.tables[s].replace, fresh[s], scopes[s]) for s in fresh]
             concurrently(self.spark, writes)

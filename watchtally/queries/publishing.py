@@ -5,6 +5,7 @@ The queries about restating replay two runs. The first saw only what had been in
 operators asked to recompute.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -15,7 +16,7 @@ from watchtally.functions.times import instant
 from watchtally.operators import reports
 from watchtally.operators.documents import DOCUMENT_SCHEMA, document_headlines, document_rows
 from watchtally.operators.versions import upsert
-from watchtally.plans.aggregation import compute_aggregates, read_days, recompute, totals_for
+from watchtally.plans.aggregation import compute_aggregates, compute_together, read_days, recompute
 from watchtally.plans.end_to_end import posts_to_exports
 from watchtally.plans.export import export_days
 from watchtally.plans.incremental import LiveAggregates
@@ -32,19 +33,16 @@ from watchtally.sources.tables import aggregate_table, aggregate_tables
 from watchtally.streaming import refresh
 
 
-def _earlier_run(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
-    known = VIEW_EVENTS.read(spark, data_dir).where(F.col("ingested_at") < instant(EARLIER_RUN))
-    return compute_aggregates(known, EARLIER_RUN)
-
-
-def _later_run(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
-    days = requested_days(spark, data_dir, "recompute")
-    return compute_aggregates(VIEW_EVENTS.read(spark, data_dir), NOW, days)
+def _both_runs(
+    spark: SparkSession, data_dir: str, compute: Callable = compute_aggregates
+) -> tuple[dict[Section, DataFrame], dict[Section, DataFrame]]:
+    raw = VIEW_EVENTS.read(spark, data_dir)
+    earlier = compute(raw.where(F.col("ingested_at") < instant(EARLIER_RUN)), EARLIER_RUN)
+    return earlier, compute(raw, NOW, requested_days(spark, data_dir, "recompute"))
 
 
 def _full_run(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
-    raw = VIEW_EVENTS.read(spark, data_dir)
-    return compute_aggregates(raw, NOW, totals=materialize(totals_for(raw)))
+    return compute_together(VIEW_EVENTS.read(spark, data_dir), NOW)
 
 
 def recompute_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +59,8 @@ def recompute_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _served_runs(spark: SparkSession, data_dir: str) -> dict[Section, DataFrame]:
     serving = FolderServingStore(spark, run_folder(spark, "serving"))
-    serving.publish(_earlier_run(spark, data_dir))
-    serving.publish(_later_run(spark, data_dir))
+    for run in _both_runs(spark, data_dir, compute_together):
+        serving.publish(run)
     return serving.read()
 
 
@@ -87,9 +85,10 @@ def lookup_metric(
 
 def _upserted(spark: SparkSession, data_dir: str, section: Section) -> DataFrame:
     serving = FolderServingStore(spark, run_folder(spark, "serving"))
-    serving.publish({section: _earlier_run(spark, data_dir)[section]})
+    earlier, later = _both_runs(spark, data_dir)
+    serving.publish({section: earlier[section]})
     before = serving.read()[section]
-    fresh = materialize(_later_run(spark, data_dir)[section].withColumnsRenamed(SERVING_NAMES))
+    fresh = materialize(later[section].withColumnsRenamed(SERVING_NAMES))
     serving.publish({section: fresh})
     changes = upsert(before, fresh, section.keys).select(*section.keys, "change")
     return serving.read()[section].join(changes, list(section.keys))
@@ -113,17 +112,17 @@ def upsert_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_cohort_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort table after the second run has replaced whole days, vanished cells included."""
     table = aggregate_table(spark, run_folder(spark, "aggregates"), COHORTS)
-    table.append(_earlier_run(spark, data_dir)[COHORTS])
-    days = requested_days(spark, data_dir, "recompute")
-    table.replace(_later_run(spark, data_dir)[COHORTS], days)
+    earlier, later = _both_runs(spark, data_dir)
+    table.append(earlier[COHORTS])
+    table.replace(later[COHORTS], requested_days(spark, data_dir, "recompute"))
     return table.read()
 
 
 def dau_conversion_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append both runs to one metrics table, and chart each day's latest users and conversion."""
     table = aggregate_table(spark, run_folder(spark, "aggregates"), METRICS)
-    table.append(_earlier_run(spark, data_dir)[METRICS])
-    table.append(_later_run(spark, data_dir)[METRICS])
+    for run in _both_runs(spark, data_dir):
+        table.append(run[METRICS])
     return reports.dau_conversion_series(table.read())
 
 

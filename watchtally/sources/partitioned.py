@@ -27,16 +27,27 @@ LAST_REWRITE = "_last_rewrite.json"
 
 
 class PartitionedTable:
-    """Rows of ``schema`` under ``path``, split by a date or integer column and sorted in files."""
+    """Rows of ``schema`` under ``path``, split by a date or integer column and sorted in files.
+
+    Writes ``rebalance`` their rows, which gives few files to a small partition and many tasks to a
+    large one. A table with only a handful of partitions can spare that shuffle.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str, order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        order: Sequence[str] = (),
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.schema = schema
         self.columns = list(fields_of(schema))
         self.partition = partition
         self.order = tuple(order)
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
         self._by_date = fields_of(schema)[partition] == "DATE"
 
@@ -183,9 +194,10 @@ class PartitionedTable:
         concurrently(self.spark, (partial(nothing.write.parquet, p, "overwrite") for p in paths))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives few files to a small partition and many tasks to a large one."""
-        balanced = rows.select(*self.columns).hint("rebalance", self.partition)
-        clustered = balanced.sortWithinPartitions(self.partition, *self.order)
+        rows = rows.select(*self.columns)
+        if self._rebalance:
+            rows = rows.hint("rebalance", self.partition)
+        clustered = rows.sortWithinPartitions(self.partition, *self.order)
         return clustered.write.partitionBy(self.partition)
 
     def _files_of(self, value: Partition) -> list[str]:

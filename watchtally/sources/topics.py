@@ -37,7 +37,9 @@ class FolderTopic:
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS):
         self.partitions = partitions
-        self._table = PartitionedTable(spark, path, MESSAGE, "partition_no", ["msg_offset"])
+        self._table = PartitionedTable(
+            spark, path, MESSAGE, "partition_no", ["msg_offset"], rebalance=False
+        )
 
     def publish(self, messages: DataFrame) -> None:
         partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions))

@@ -123,10 +123,10 @@ def stream_finish_matches(
     earliest_start = utc_day(f"timestamp_seconds(unix_seconds(event_time) - {reach})")
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(with_event_date(batch).select(*log.columns)) as rows:
-            log.append(rows)
-            start_days = F.explode(F.array("event_date", earliest_start))
-            days = table.partitions_of(rows.select(start_days.alias("start_date")))
+        rows = with_event_date(batch)
+        log.append(rows)
+        start_days = F.explode(F.array("event_date", earliest_start))
+        days = table.partitions_of(rows.select(start_days.alias("start_date")))
         matches = match_finishes(log.read(days | {add_days(day, 1) for day in days}))
         table.replace(matches.withColumn("start_date", utc_day("started_at")), days)
 
