@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -46,6 +47,19 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start a function for each selected test of the module, a few at a time.
+
+    On small tables a query mostly waits for planning, so running several side by side saves
+    minutes. The function gets a test's parameters; its future is found by the test's name.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {test.name: pool.submit(work, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def registry():
     return {ref: record_fields(text) for ref, text in awkward.WRITER_SCHEMAS.items()}

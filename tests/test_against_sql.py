@@ -107,8 +107,19 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_dir, query):
-    expected = sql_records(any_dir, EXPECTED[query])
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir):
+    return {"sample": data_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, run_ahead):
+    return run_ahead(lambda query, tables: query(spark, folders[tables]).toArrow())
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("query", EXPECTED)
+def test_query_matches_its_sql(request, folders, results, query, tables):
+    expected = sql_records(folders[tables], EXPECTED[query])
     assert expected
-    assert_same(query(spark, any_dir), expected)
+    assert_same(results[request.node.name].result().to_pylist(), expected)

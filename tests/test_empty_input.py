@@ -38,6 +38,11 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def counts(spark, empty_dir, run_ahead):
+    return run_ahead(lambda query: query(spark, empty_dir).count())
+
+
 @pytest.mark.parametrize("query", QUERIES)
-def test_no_rows_in_no_rows_out(spark, empty_dir, query):
-    assert query(spark, empty_dir).count() == (3 if query is alerting.sli_gate else 0)
+def test_no_rows_in_no_rows_out(request, counts, query):
+    assert counts[request.node.name].result() == (3 if query is alerting.sli_gate else 0)

@@ -46,8 +46,14 @@ def user_days(events: DataFrame, *dimensions: str) -> DataFrame:
 
 def user_days_and_movie_views(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``user_days`` and ``ranking.movie_views``, sharing one pass when used in the same plan."""
-    by_user, by_movie = ("event_date", "user_id"), ("event_date", "movie_id")
-    counts = shared(events.groupingSets([by_user, by_movie], *by_user, "movie_id").agg(*_counted()))
+    # Grouping sets would say the same, but Spark does not reuse the shuffle that follows them.
+    either = events.selectExpr(
+        "event_date",
+        "event_type",
+        "progress_seconds",
+        "stack(2, user_id, NULL, NULL, movie_id) AS (user_id, movie_id)",
+    )
+    counts = shared(either.groupBy("event_date", "user_id", "movie_id").agg(*_counted()))
     users = counts.where("user_id IS NOT NULL").withColumnRenamed("event_date", "active_date")
     movies = counts.where("movie_id != ''").withColumnRenamed("event_date", "metric_date")
     return users.drop("movie_id"), movies.selectExpr("metric_date", "movie_id", "starts AS views")
