@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import arrow_table, at, data_files, day, frame, records, tuples
+from tests.helpers import arrow_table, at, data_files, day, frame, records, tuples, write_rows
 from watchtally.operators.documents import document_rows
 from watchtally.plans.export import export_days
 from watchtally.schemas import COHORTS, METRICS, TOP_MOVIES
@@ -92,6 +92,23 @@ def test_a_rewrite_that_stops_halfway_is_finished_later(table, monkeypatch):
     assert table.last_tag() == "doubling"
 
 
+def test_finishing_a_rewrite_keeps_columns_that_the_finisher_does_not_know(
+    spark, table, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "_overwrite", lambda *_: 1 / 0)
+        table.rewrite(table.read([FIRST]), [FIRST])
+    PartitionedTable(spark, table.path, "other INT, day DATE", "day").prepare()
+    assert tuples(table.read([FIRST])) == [(1, FIRST)]
+
+
+def test_files_of_a_killed_append_do_not_join_the_next_one(spark, table):
+    left_behind = f"{table.path}/_temporary/0/task_202401010000_0000_m_000000/day={FIRST}"
+    write_rows(f"{left_behind}/part-0.parquet", [(10,)], "number INT")
+    table.append_missing(frame(spark, [(1, FIRST), (10, FIRST)], NUMBERS), ["number"])
+    assert tuples(table.read([FIRST])) == [(1, FIRST), (10, FIRST)]
+
+
 def test_a_finished_rewrite_leaves_no_copy_behind(table):
     table.rewrite(table.read([FIRST]), [FIRST])
     assert all(name.startswith("day=") for name in data_files(table.path))

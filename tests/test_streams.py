@@ -158,6 +158,18 @@ def test_a_late_event_bridges_two_visits_across_midnight(spark, tmp_path, feed):
     assert tuples(table.read().drop("end_date")) == [("a", at(times[0]), at(times[1]), 3)]
 
 
+def test_a_backlog_is_worked_off_in_several_batches_of_one_run(spark, awkward_dir, tmp_path):
+    for number, rows in enumerate(in_parts(awkward_dir, VIEW_EVENTS)):
+        write_rows(f"{tmp_path}/inbox/{number}.parquet", rows)
+    events = stream_parquet(spark, f"{tmp_path}/inbox", VIEW_EVENTS.schema, batch_bytes=1)
+    table = engagement.trending_table(spark, f"{tmp_path}/table")
+    stream = engagement.stream_trending(events, table, f"{tmp_path}/progress")
+    stream.awaitTermination()
+    assert stream.lastProgress["batchId"] == 2
+    expected = sql_records(awkward_dir, viewing_sql.TRENDING_MOVIES)
+    assert_same(table.read().drop("window_date"), expected)
+
+
 def late_batches():
     """A history, then a late return, a late first start, and a first start taken back."""
     withdrawn = HISTORY[1] | {"event_type": "LIKED", "ingested_at": at("2024-03-01")}

@@ -48,7 +48,7 @@ def predict_finishes(events: DataFrame, cutoff: datetime) -> DataFrame:
                 F.count_if("known_finished").alias(f"{key}_finishes"),
             )
         )
-        described = look_up(described, record, key, "session_id", is_small(record))
+        described = look_up(described, record, key, F.struct(*PLAYBACK_KEY), is_small(record))
         features.append(_finish_log_odds(key, overall))
 
     probability = fit_probability(described.where("is_example"), features, "known_finished")

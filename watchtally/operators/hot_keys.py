@@ -37,7 +37,7 @@ def with_group_totals(
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, small: bool = False
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, small: bool = False
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that has one row per ``key``.
 

@@ -104,15 +104,12 @@ def counter_increase(
     """
     keys, step, reach = (*SERIES_KEY, *labels), grid.step * MICROS, window * MICROS
     blocks = _sample_blocks(series.where("sample_value IS NOT NULL"), grid, window, labels)
+    # At each tick, the window holds the samples that have arrived but not yet expired.
     windows = (
         _with_restarts(blocks)
         .withColumns({"arrived": _aged_index(0, step), "expired": _aged_index(reach + 1, step)})
-        .selectExpr("*", "explode(sequence(0, int(ticks) - 1)) AS tick")
-        .selectExpr(
-            "*",
-            f"{count_up_to('times', 'expired', 'tick')} AS first",
-            f"{count_up_to('times', 'arrived', 'tick')} - 1 AS last",
-        )
+        .selectExpr("*", "posexplode_outer(expired) AS (tick, first)")
+        .selectExpr("*", f"{count_up_to('times', 'arrived', 'tick')} - 1 AS last")
         .where("first < last")
     )
     lost = " - ".join(f"lost[{count_up_to('drops', 'restarts', at)}]" for at in ("last", "first"))

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from watchtally import schemas
 
+# A stream works off a backlog in batches of about this size, saving its progress after each.
+BATCH_BYTES = 500 << 30
+
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
@@ -22,12 +25,11 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow a Parquet file, or a folder to which files are added."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # The file source takes a single file only when a glob pattern names it.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

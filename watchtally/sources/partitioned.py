@@ -1,4 +1,4 @@
-"""A Parquet table with one folder per day or hour, and the ways in which jobs change it.
+"""A Parquet table with one folder per day or period, and the ways in which jobs change it.
 
 Every change goes through Spark's own writer. A table has one writer at a time. Lists of partition
 values are the only thing collected, and the calendar bounds them.
@@ -6,6 +6,7 @@ values are the only thing collected, and the calendar bounds them.
 
 import json
 import logging
+import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -50,6 +51,7 @@ class PartitionedTable:
         self._rebalance = rebalance
         self._folder = Folder(spark, path)
         self._by_date = fields_of(schema)[partition] == "DATE"
+        self._parse = date.fromisoformat if self._by_date else int
 
     @property
     def path(self) -> str:
@@ -63,9 +65,8 @@ class PartitionedTable:
 
     def partitions(self) -> set[Partition]:
         """The partition values that have a folder. A cleared partition keeps its folder."""
-        parse = date.fromisoformat if self._by_date else int
         entries = (name.partition("=") for name in self._folder.names())
-        return {parse(value) for column, _, value in entries if column == self.partition}
+        return {self._parse(value) for column, _, value in entries if column == self.partition}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions to which ``rows`` belong."""
@@ -93,12 +94,15 @@ class PartitionedTable:
         self._folder.create()
         record = self._last_rewrite()
         if record.get("staged"):
-            self._finish_rewrite(record)
+            as_begun = PartitionedTable(self.spark, self.path, record["schema"], self.partition)
+            as_begun._finish_rewrite(record)
             log.warning("finished a rewrite; its copy %s/%s remains", self.path, record["staged"])
 
     def append(self, rows: DataFrame) -> None:
         self.prepare()
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under its usual attempt number 0, Hadoop would also commit what a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a replay adds nothing twice.
@@ -147,7 +151,12 @@ class PartitionedTable:
         with self._folder.staging() as staging:
             staged = f"{staging}/rows"
             rows.select(*self.columns).write.parquet(f"{self.path}/{staged}")
-            record = {"tag": tag, "staged": staged, "partitions": sorted(map(str, partitions))}
+            record = {
+                "tag": tag,
+                "staged": staged,
+                "schema": self.schema,
+                "partitions": sorted(map(str, partitions)),
+            }
             self._folder.write_text(LAST_REWRITE, json.dumps(record))
             self._finish_rewrite(record)
 
@@ -174,9 +183,8 @@ class PartitionedTable:
         return json.loads(self._folder.read_text(LAST_REWRITE) or "{}")
 
     def _finish_rewrite(self, record: dict) -> None:
-        parse = date.fromisoformat if self._by_date else int
         staged = read_parquet(self.spark, f"{self.path}/{record['staged']}", self.schema)
-        self._overwrite(staged, set(map(parse, record["partitions"])))
+        self._overwrite(staged, set(map(self._parse, record["partitions"])))
         self._folder.write_text(LAST_REWRITE, json.dumps({"tag": record["tag"]}))
 
     def _overwrite(self, rows: DataFrame, partitions: set[Partition]) -> None:
