@@ -24,16 +24,19 @@ def test_a_long_chain_and_a_crowded_session_are_one_group_each(spark):
     assert tuples(groups) == [("alone", 1, 1), ("chain-000", 300, 300), ("crowd-000", 200, 200)]
 
 
+@pytest.mark.parametrize("users_per_share", [20, coviewing.USERS_PER_SHARE])
 @pytest.mark.parametrize("movies_per_block", [9, coviewing.MOVIES_PER_BLOCK])
 def test_related_movies_are_exact_with_a_user_who_watched_everything(
-    spark, tmp_path, movies_per_block
+    spark, tmp_path, monkeypatch, movies_per_block, users_per_share
 ):
+    monkeypatch.setattr(coviewing, "MOVIES_PER_BLOCK", movies_per_block)
+    monkeypatch.setattr(coviewing, "USERS_PER_SHARE", users_per_share)
     chance = random.Random(4)
     seen = [("crawler", n) for n in range(200)]
     seen += [(f"u-{chance.randrange(150)}", int(200 * chance.random() ** 4)) for _ in range(900)]
     rows = [event("2024-01-01", user, movie=f"mv-{n}") for user, n in seen]
     write_rows(f"{tmp_path}/view_events.parquet", rows)
-    related = coviewing.related_movies(coviewing.viewings(frame(spark, rows)), 10, movies_per_block)
+    related = coviewing.related_movies(coviewing.viewings(frame(spark, rows)))
     expected = sql_records(tmp_path, viewing_sql.RELATED_MOVIES)
     assert_same(related.select(*expected[0]), expected)
 

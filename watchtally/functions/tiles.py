@@ -1,78 +1,59 @@
-"""Kernels that count how often items occur together, one square tile of the matrix at a time.
+"""A kernel that counts how often items occur together, one square tile of the matrix at a time.
 
 Items are dealt into blocks of at most ``side`` slots, and a tile is a pair of blocks. An item's
 ``place`` is its block times ``side`` plus its slot.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-# Rows of a tile that travel together, so that many tasks share the summing of a busy tile.
-BAND_ROWS = 64
 # How many cell increments are laid out in memory at once.
 INCREMENTS_PER_PIECE = 1 << 22
 
-BAND_SCHEMA = (
-    "block BIGINT, other_block BIGINT, top BIGINT, cells ARRAY<BIGINT>, counts ARRAY<BIGINT>"
-)
-BEST_SCHEMA = "place BIGINT, other_place BIGINT, together BIGINT"
+CELL_SCHEMA = "place BIGINT, other_place BIGINT, together BIGINT"
 
 
-def count_tiles(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
-    """Sum the outer products of ``slots`` and ``other_slots`` over rows that are sorted by tile.
+def count_tile(batches: Iterable[pa.RecordBatch], side: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Sum the outer products of ``slots`` and ``other_slots`` over the rows of one tile.
 
-    Yields the non-zero cells of each tile and of its mirror image, band by band.
+    Yields cells of the tile and of its mirror image: only each item's ``size`` greatest if these
+    are all the tile's rows, and else every partial count, to be added to the other ``shares``.
     """
-    for (block, other_block), pieces in groupby(_pieces(batches), key=_tile_of):
-        tile = np.zeros(side * side, np.int64)
-        for piece in pieces:
-            np.add.at(tile, _cells(piece["slots"], piece["other_slots"], side), 1)
-        tile = tile.reshape(side, side)
-        if block == other_block:
-            np.fill_diagonal(tile, 0)
-        else:
-            yield from _bands(tile.T, other_block, block)
-        yield from _bands(tile, block, other_block)
-
-
-def best_of_band(batches: Iterable[pa.RecordBatch], side: int, size: int) -> pa.RecordBatch:
-    """Add up one band's partial counts, and keep each row's ``size`` greatest, ties by slot."""
-    band = np.zeros(BAND_ROWS * side, np.int64)
+    tile = np.zeros(side * side, np.int64)
     for batch in batches:
-        np.add.at(band, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-    band = band.reshape(BAND_ROWS, side)
-    best = np.argsort(-band, axis=1, kind="stable")[:, :size]
-    rows, turns = np.nonzero(np.take_along_axis(band, best, axis=1))
-    slots = best[rows, turns]
-    block, other_block = _tile_of(batch)
-    return pa.record_batch(
-        {
-            "place": block * side + batch["top"][0].as_py() + rows,
-            "other_place": other_block * side + slots,
-            "together": band[rows, slots],
-        }
-    )
-
-
-def _tile_of(rows: pa.RecordBatch) -> tuple[int, int]:
-    return rows["block"][0].as_py(), rows["other_block"][0].as_py()
+        for piece in _pieces(batch):
+            np.add.at(tile, _cells(piece["slots"], piece["other_slots"], side), 1)
+    tile = tile.reshape(side, side)
+    block, other_block, shares = (batch[n][0].as_py() for n in ("block", "other_block", "shares"))
+    if block == other_block:
+        np.fill_diagonal(tile, 0)
+    for (own, other), counts in {(other_block, block): tile.T, (block, other_block): tile}.items():
+        rows, columns = _greatest(counts, size) if shares == 1 else np.nonzero(counts)
+        places = {"place": own * side + rows, "other_place": other * side + columns}
+        yield pa.record_batch(places | {"together": counts[rows, columns]})
+
+
+def _greatest(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each row's ``size`` greatest non-zero counts, ties going to lower slots."""
+    side = len(counts)
+    used = np.flatnonzero(counts.any(axis=1))
+    order = np.arange(side) - counts[used] * side
+    best = np.argpartition(order, min(size, side) - 1, axis=1)[:, :size]
+    rows, turns = np.nonzero(counts[used[:, None], best])
+    return used[rows], best[rows, turns]
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut wherever the tile changes or a piece has grown large enough."""
-    for batch in filter(len, batches):
-        increments = np.cumsum(_lengths(batch["slots"]) * _lengths(batch["other_slots"]))
-        marks = np.stack([batch["block"], batch["other_block"], increments // INCREMENTS_PER_PIECE])
-        cuts = np.flatnonzero(np.diff(marks).any(axis=0)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch[start:end]
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    increments = np.cumsum(_lengths(batch["slots"]) * _lengths(batch["other_slots"]))
+    cuts = np.flatnonzero(np.diff(increments // INCREMENTS_PER_PIECE)) + 1
+    return (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
 
 
 def _cells(slots: pa.Array, other_slots: pa.Array, side: int) -> np.ndarray:
@@ -83,14 +64,3 @@ def _cells(slots: pa.Array, other_slots: pa.Array, side: int) -> np.ndarray:
     partner = np.repeat(partners_end - np.cumsum(partners), partners) + np.arange(partners.sum())
     rows = np.repeat(slots.flatten().to_numpy().astype(np.int64), partners)
     return rows * side + other_slots.flatten().to_numpy()[partner]
-
-
-def _bands(tile: np.ndarray, block: int, other_block: int) -> Iterator[pa.RecordBatch]:
-    bands = []
-    for top in range(0, len(tile), BAND_ROWS):
-        band = tile[top : top + BAND_ROWS].ravel()
-        if len(cells := np.flatnonzero(band)):
-            where = {"block": block, "other_block": other_block, "top": top}
-            bands.append(where | {"cells": cells, "counts": band[cells]})
-    if bands:
-        yield pa.RecordBatch.from_pylist(bands)

@@ -2,9 +2,10 @@
 
 The shared viewers of all movies are the product of the user-by-movie matrix with itself. Joining
 viewings on the user would turn everyone's history into a row per pair of movies. Instead, the
-product is taken in tiles: a history is cut into one short list per block of movies, each task adds
-its users into dense tiles, and only summed tiles are shuffled. Just the best few partners per movie
-and tile ever become rows. The result is exact, and no history is cut short.
+product is taken in tiles: a history is cut into one short list per block of movies, and a task adds
+the lists of two blocks into a dense tile, from which it returns each movie's best few partners.
+A long history is thus spread over many tasks, and a tile of popular movies is split by user.
+The result is exact, and no history is cut short.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,14 @@ from watchtally.functions import tiles
 from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.ranking import LEADERBOARD_SIZE, top_per_group
 from watchtally.operators.versions import of_accounts
+from watchtally.session import shuffle_tasks
 from watchtally.sources.scratch import materialize
 
 MOVIES_PER_BLOCK = 1000
+# A tile is split into shares of about this many users at most.
+USERS_PER_SHARE = 5_000_000
+
+_TILE_SHARE = ("block", "other_block", "share")
 
 
 def viewings(events: DataFrame) -> DataFrame:
@@ -28,37 +34,35 @@ def viewings(events: DataFrame) -> DataFrame:
     return starts.select("user_id", "movie_id").distinct()
 
 
-def related_movies(
-    seen: DataFrame, size: int = LEADERBOARD_SIZE, movies_per_block: int = MOVIES_PER_BLOCK
-) -> DataFrame:
+def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """For each movie in the stored ``viewings``, the ``size`` movies sharing most viewers with it.
 
     Besides ``shared_viewers`` and their ``jaccard`` share, a row has each movie's own viewers.
     """
-    slotted = materialize(_slotted_catalogue(seen, movies_per_block))
+    slotted = materialize(_slotted_catalogue(seen))
     small = is_small(slotted)
     side = (slotted.agg(F.max("slot")).first()[0] or 0) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tiles.count_tiles(batches, side)
-
-    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield tiles.best_of_band(batches, side, size)
+        return tiles.count_tile(batches, side, size)
 
     lists = (
         look_up(seen, slotted, "movie_id", "user_id", small)
-        .groupBy("user_id", "block")
+        .groupBy("user_id", "block", "shares")
         .agg(F.collect_list("slot").alias("slots"))
     )
-    others = lists.selectExpr("user_id", "block AS other_block", "slots AS other_slots")
+    others = lists.toDF("user_id", "other_block", "other_shares", "other_slots")
     candidates = (
         lists.join(others, "user_id")
         .where("block <= other_block")
-        .drop("user_id")
-        .sortWithinPartitions("block", "other_block")
-        .mapInArrow(count, tiles.BAND_SCHEMA)
-        .groupBy("block", "other_block", "top")
-        .applyInArrow(keep_best, tiles.BEST_SCHEMA)
+        .withColumn("shares", F.least("shares", "other_shares"))
+        .withColumn("share", F.pmod(F.xxhash64("user_id"), "shares"))
+        .drop("user_id", "other_shares")
+        .repartition(shuffle_tasks(seen.sparkSession), *_TILE_SHARE)
+        .groupBy(*_TILE_SHARE)
+        .applyInArrow(count, tiles.CELL_SCHEMA)
+        .groupBy("place", "other_place")
+        .agg(F.sum("together").alias("together"))
     )
 
     movies = slotted.selectExpr(f"block * {side} + slot AS place", "movie_id", "viewers")
@@ -76,7 +80,7 @@ def related_movies(
     )
 
 
-def _slotted_catalogue(seen: DataFrame, movies_per_block: int) -> DataFrame:
+def _slotted_catalogue(seen: DataFrame) -> DataFrame:
     """Each movie's viewers, ``block`` and ``slot``; within a block, slots follow the movie id.
 
     Blocks hold movies of like popularity, so that most of a history falls into very few of them.
@@ -87,11 +91,12 @@ def _slotted_catalogue(seen: DataFrame, movies_per_block: int) -> DataFrame:
         .withColumn("tier", F.expr("floor(log(8, viewers))"))
     )
     # A 64-bit count has at most 22 tiers.
-    tiers = movies.groupBy("tier").agg(F.ceil(F.count("*") / movies_per_block).alias("blocks"))
-    in_block = Window.partitionBy("block").orderBy("movie_id")
+    tiers = movies.groupBy("tier").agg(F.ceil(F.count("*") / MOVIES_PER_BLOCK).alias("blocks"))
+    block = Window.partitionBy("block")
     return (
         movies.join(F.broadcast(tiers), "tier")
         .withColumn("block", F.expr("pmod(xxhash64(movie_id), blocks) * 32 + tier"))
-        .withColumn("slot", F.row_number().over(in_block) - 1)
-        .select("movie_id", "viewers", "block", "slot")
+        .withColumn("slot", F.row_number().over(block.orderBy("movie_id")) - 1)
+        .withColumn("shares", F.ceil(F.sum("viewers").over(block) / USERS_PER_SHARE))
+        .select("movie_id", "viewers", "block", "slot", "shares")
     )

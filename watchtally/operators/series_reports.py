@@ -94,7 +94,7 @@ def instance_health(samples: DataFrame) -> DataFrame:
     counters = samples.where(F.col("metric").isin(*RESTART_COUNTERS))
     drops = "if(first.value < value_before, array(first.ts), array()) || inner_drops"
     resets = (
-        _block_summaries(counters, HOUR)
+        _block_summaries(counters, DOWNSAMPLE_SECONDS)
         .selectExpr(*_INSTANCE, f"explode({drops}) AS ts")
         .groupBy(*_INSTANCE)
         .agg(F.count_distinct("ts").alias("resets"))
