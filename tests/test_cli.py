@@ -52,7 +52,8 @@ def test_from_posts_to_a_document_and_back_out(spark, run, tmp_path):
     left = spark.read.parquet(f"{tmp_path}/raw").selectExpr("user_id", "partition_no IS NOT NULL")
     assert tuples(left) == [("b", True), ("c", False)]
 
-    run("purge --aggregates @aggregates --days 2024-01-01")
+    run("purge --aggregates @aggregates --serving @serving --days 2024-01-01")
+    assert commands.open_serving(spark, f"{tmp_path}/serving").read()[TOP_MOVIES].isEmpty()
     assert spark.read.parquet(f"{tmp_path}/aggregates/metrics").isEmpty()
 
 
@@ -88,9 +89,27 @@ def test_files_are_loaded_as_they_appear(spark, run, tmp_path):
         run("stream-files --files @files --raw @raw --rejects @lines --progress @p --interval once")
     assert tuples(spark.read.parquet(f"{tmp_path}/raw"), "user_id") == [("a",), ("b",)]
 
+    def served_views():
+        served = commands.open_serving(spark, f"{tmp_path}/served").read()
+        return sum(views for (views,) in tuples(served[TOP_MOVIES], "views"))
+
     run("stream-refresh --events @raw --root @live --serving @served --progress @q --interval once")
-    served = commands.open_serving(spark, f"{tmp_path}/served").read()
-    assert sum(views for (views,) in tuples(served[TOP_MOVIES], "views")) == 2
+    assert served_views() == 2
+
+    user, today = tuples(spark.read.parquet(f"{tmp_path}/raw"), "user_id", "event_date")[0]
+    write_rows(f"{tmp_path}/erasures", [(1, user, today, second(0))], ERASURE_REQUEST)
+    run("erase --raw @live/raw --erasures @erasures")
+    run(f"rederive --root @live --serving @served --days {today}")
+    assert served_views() == 1
+
+
+def test_streamed_posts_reach_a_document(run, tmp_path):
+    write_rows(f"{tmp_path}/posts/first.parquet", [(1, at("2024-01-01"), body_with())], POST)
+    topic = "--schemas %writer_schemas.parquet --topic @topic --interval once"
+    run(f"stream-intake --posts @posts {topic} --rejects @r --acknowledgements @a --progress @p1")
+    run(f"stream-ingest {topic} --raw @raw --dead-letters @dead --progress @p2")
+    run("stream-export --events @raw --root @live --exports @out --progress @p3 --interval once")
+    assert "mv-1" in (tmp_path / "out/daily/2024-01-01/aggregates.json").read_text()
 
 
 def test_the_gate_ends_with_a_failure_that_names_the_indicators(run, tmp_path):

@@ -50,6 +50,10 @@ def open_serving(spark: SparkSession, address: str) -> ServingStore:
     return store(spark, address)
 
 
+def _live_aggregates(spark: SparkSession, root: str, serving: str | None) -> LiveAggregates:
+    return LiveAggregates(spark, root, open_serving(spark, serving) if serving else None)
+
+
 def _registry(spark: SparkSession, path: str) -> Registry:
     return load_registry(read_checked(spark, path, WRITER_SCHEMA))
 
@@ -158,10 +162,29 @@ def erase(spark: SparkSession, raw: str, erasures: str) -> DataFrame:
 
 
 @_command
-def purge(spark: SparkSession, aggregates: str, days: Sequence[date]) -> DataFrame:
-    """Take whole days out of the three analytical tables."""
+def purge(
+    spark: SparkSession, aggregates: str, days: Sequence[date], serving: str | None = None
+) -> DataFrame:
+    """Take whole days out of the three analytical tables and, if given, the serving tables."""
     stored = {s: t.existing() for s, t in tables.aggregate_tables(spark, aggregates).items()}
-    return maintenance.purge_days(stored, days).where("rows_after < rows_before")
+    report = maintenance.purge_days(stored, days)
+    if serving:
+        aggregation.serve_days(stored, open_serving(spark, serving), days)
+    return report.where("rows_after < rows_before")
+
+
+@_command
+def rederive(
+    spark: SparkSession,
+    root: str,
+    days: Sequence[date],
+    serving: str | None = None,
+    now: datetime | None = None,
+) -> None:
+    """Bring the tables of a stopped stream-refresh in line after days of its raw table changed."""
+    live = _live_aggregates(spark, root, serving)
+    live.raw.existing()
+    live.restate(days, now or utc_now())
 
 
 @_command
@@ -321,7 +344,7 @@ def stream_refresh(
     interval: str | None = refresh.REFRESH_INTERVAL,
 ) -> StreamingQuery:
     """Keep the daily aggregates current, restating the days that late events change."""
-    live = LiveAggregates(spark, root, open_serving(spark, serving) if serving else None)
+    live = _live_aggregates(spark, root, serving)
     stream = stream_parquet(spark, events, VIEW_EVENT)
     return refresh.stream_refresh(stream, live, progress, interval)
 

@@ -11,6 +11,8 @@ from watchtally.sources.inputs import stream_parquet
 from watchtally.sources.partitioned import PartitionedTable
 
 DEFAULT_PARTITIONS = 3
+# A stream works off a backlog in batches of at most this many messages.
+BATCH_SIZE = 500_000_000
 
 
 class Topic(Protocol):
@@ -75,7 +77,7 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self._subscription()).load())
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_SIZE)
         return from_kafka(reader.options(**self._subscription()).load())
 
     def _brokers(self) -> dict[str, str]:

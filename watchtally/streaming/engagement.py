@@ -76,12 +76,13 @@ def stream_visits(
 
     The stream's state lets only unseen events through. They are reduced to half-hour pieces and
     merged into their users' stored visits. ``session_window`` would need a watermark, and would
-    send all events of a shared account through one task.
+    send all events of a shared account through one task. Counts are added to the table, so it
+    belongs to one ``progress`` folder for good.
     """
 
     def handle(unseen: DataFrame, batch_id: int) -> None:
         table.prepare()
-        tag = f"{progress}#{batch_id}"
+        tag = f"batch {batch_id}"
         pieces = visit_pieces(unseen).withColumn("end_date", utc_day("visit_end"))
         # Even a batch that the table has applied must be computed, or its state is not saved.
         with materialized(pieces) as pieces:
