@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, at, frame, tuples
+from tests.helpers import assert_same, at, frame, records, tuples
 from watchtally.functions.arrays import count_index, count_up_to, running_sums
 from watchtally.functions.times import iso_time, utc_day
 from watchtally.operators import hot_keys
 from watchtally.operators.quantiles import exact_quantiles
 from watchtally.operators.timeline import SLICE_MILLIS, as_of, with_previous
+from watchtally.session import overriding
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,28 @@ def test_joins_agree_whether_salted_or_broadcast(spark, skewed, monkeypatch, lim
     assert_same(kept, skewed.join(table, "key", "left_anti"))
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_previous(rows, ["key"], F.col("time"), ["id"], ["id"]),
+        lambda rows: as_of(rows, ["key"], F.col("time"), F.col("value")),
+        lambda rows: hot_keys.with_group_totals(rows, "key", "id", n=(F.sum, "id")),
+        lambda rows: hot_keys.look_up(rows, rows.groupBy("key").count(), "key", "id"),
+    ],
+    ids=["with_previous", "as_of", "with_group_totals", "look_up"],
+)
+def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, operator):
+    as_if_large = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overriding(spark, as_if_large):
+        result = operator(skewed)
+        rows = records(result.withColumn("task", F.spark_partition_id()))
+    per_task = Counter(row["task"] for row in rows if row["key"] == "hot")
+    assert max(per_task.values()) < per_task.total() / 3
+
+
 def test_the_bitmap_keeps_every_wanted_row_and_few_others(spark):
     rows, wanted = spark.range(50_000), spark.range(0, 50_000, 100)
     kept = set(tuples(hot_keys.possibly_among(rows, wanted, "id")))

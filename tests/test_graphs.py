@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same, event, frame, sql_records, tuples, write_rows
-from watchtally.operators import coviewing, flow
+from watchtally.operators import coviewing, flow, hot_keys
 from watchtally.operators.households import linked_accounts
 from watchtally.operators.versions import current_events
 from watchtally.queries import viewing, viewing_sql
@@ -41,6 +41,12 @@ def test_related_movies_are_exact_with_a_user_who_watched_everything(
     assert_same(related.select(*expected[0]), expected)
 
 
+def test_related_movies_need_no_broadcast_of_the_catalogue(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_BYTES", 0)
+    expected = sql_records(awkward_dir, viewing_sql.RELATED_MOVIES)
+    assert_same(viewing.related_movies(spark, awkward_dir), expected)
+
+
 def test_flow_scores_are_the_limit_of_the_walk(spark, any_dir):
     starts = sql_records(
         any_dir,

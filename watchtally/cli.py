@@ -66,6 +66,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the commands."""
     parser = argparse.ArgumentParser(prog="watchtally", description="Viewing analytics on Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:

@@ -39,6 +39,7 @@ def _command(function: Callable) -> Callable:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://SERVERS/TOPIC``, or else in the folder of that name."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
         return KafkaTopic(spark, servers, name)
@@ -46,6 +47,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 
 def open_serving(spark: SparkSession, address: str) -> ServingStore:
+    """The serving store at a ``jdbc:`` URL, or else in the folder of that name."""
     store = JdbcServingStore if address.startswith("jdbc:") else FolderServingStore
     return store(spark, address)
 

@@ -52,6 +52,7 @@ class Grid:
 
 
 def step_micros(step: int) -> int:
+    """A step in seconds as microseconds, refusing one that would not advance."""
     if step < 1:
         raise ValueError("the step must be at least one second")
     return step * MICROS

@@ -39,6 +39,7 @@ _TARGET = ("job", "instance_name", "labels")
 
 
 def of_jobs(samples: DataFrame, jobs: Sequence[str] = SERVICES) -> DataFrame:
+    """The samples of some jobs."""
     return samples.where(F.col("job").isin(*jobs))
 
 
@@ -53,9 +54,7 @@ def error_rate(
     samples: DataFrame, grid: Grid, window: int = MINUTE, by: Sequence[str] = ("job",)
 ) -> DataFrame:
     """Errors per request. An unhandled exception counts twice, so this may exceed 1."""
-    counters = samples.where(F.col("metric").isin(REQUESTS, REQUEST_ERRORS))
-    is_error = F.col("metric") == REQUEST_ERRORS
-    return _share(counter_rate(counters, grid, window), is_error, ~is_error, by)
+    return _known(_traffic(samples, grid, window, by), "error_rate", by)
 
 
 def availability(
@@ -63,17 +62,30 @@ def availability(
 ) -> DataFrame:
     """The share of requests that did not end in a 5xx status; a 4xx counts as available."""
     rates = counter_rate(select_series(samples, REQUESTS), grid, window, ["status"])
-    return _share(rates, ~F.col("status").like("5__"), F.lit(True), by)
+    return _known(_share(rates, ~F.col("status").like("5__"), F.lit(True), by), "share", by)
+
+
+def _traffic(samples: DataFrame, grid: Grid, window: int, by: Sequence[str]) -> DataFrame:
+    """``throughput`` and ``error_rate`` as two columns, from one pass over the counters."""
+    counters = samples.where(F.col("metric").isin(REQUESTS, REQUEST_ERRORS))
+    rates = counter_rate(counters, grid, window)
+    is_error = F.col("metric") == REQUEST_ERRORS
+    names = {"whole": "throughput", "share": "error_rate"}
+    return _share(rates, is_error, ~is_error, by).withColumnsRenamed(names)
 
 
 def _share(rates: DataFrame, in_part: Column, in_whole: Column, by: Sequence[str]) -> DataFrame:
+    """The summed ``whole``, and the part's ``share`` of it, null if either has no series."""
     sums = rates.groupBy(*by, "t").agg(
         F.sum(F.when(in_part, F.col("value"))).alias("part"),
         F.sum(F.when(in_whole, F.col("value"))).alias("whole"),
     )
-    return sums.dropna(subset=["part", "whole"]).selectExpr(
-        *by, "t", f"part / greatest(whole, {MIN_REQUEST_RATE}D) AS value"
-    )
+    share = f"nvl2(whole, part / greatest(whole, {MIN_REQUEST_RATE}D), NULL) AS share"
+    return sums.selectExpr(*by, "t", "whole", share)
+
+
+def _known(points: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    return points.selectExpr(*by, "t", f"{column} AS value").where("value IS NOT NULL")
 
 
 def latency_percentiles(
@@ -158,18 +170,17 @@ def _of_database(samples: DataFrame, metric: str, database: str) -> DataFrame:
 def service_dashboard(samples: DataFrame, grid: Grid, jobs: Sequence[str] = SERVICES) -> DataFrame:
     """One row per job and ``t`` with a column per service panel, null where it has no value."""
     samples = of_jobs(samples, jobs)
-    panels = {
-        "throughput": throughput(samples, grid),
-        "error_rate": error_rate(samples, grid),
-        "availability": availability(samples, grid),
-        "p95_seconds": p95_latency(samples, grid),
-        "targets_up": sum_by(target_up(samples, grid), ["job"]),
-    }
+    panels = (
+        _traffic(samples, grid, MINUTE, ["job"]),
+        availability(samples, grid).withColumnRenamed("value", "availability"),
+        p95_latency(samples, grid).withColumnRenamed("value", "p95_seconds"),
+        sum_by(target_up(samples, grid), ["job"]).withColumnRenamed("value", "targets_up"),
+    )
     points = grid.times(samples.sparkSession).withColumn("job", F.explode(F.lit(list(jobs))))
-    for name, panel in panels.items():
-        column = panel.withColumnRenamed("value", name)
-        points = points.unionByName(column, allowMissingColumns=True)
-    return points.groupBy("job", "t").agg(*(F.max(name).alias(name) for name in panels))
+    for panel in panels:
+        points = points.unionByName(panel, allowMissingColumns=True)
+    figures = (F.max(name).alias(name) for name in points.drop("job", "t").columns)
+    return points.groupBy("job", "t").agg(*figures)
 
 
 def infra_dashboard(

@@ -6,6 +6,7 @@ def utc_day(time: str) -> str:
 
 
 def current_events(rows: str = "view_events") -> str:
+    """A subquery of the current version of each event among ``rows``."""
     return f"""(
         SELECT *, {utc_day("event_time")} AS event_date FROM {rows}
         QUALIFY row_number() OVER (
@@ -37,6 +38,7 @@ def returned(days: int) -> str:
 
 
 def daily_overview(rows: str = "view_events", days: str = "SELECT event_date FROM ev") -> str:
+    """The figures that ``rows`` give for the dates that the query ``days`` returns."""
     return f"""{with_cohorts(rows)},
         days(metric_date) AS (SELECT DISTINCT * FROM ({days})),
         usage AS (

@@ -31,6 +31,7 @@ def _seen_within(where: str, seconds: int) -> str:
 
 
 def instants(metric: str, where: str = "true") -> str:
+    """A subquery of each series' latest value at each evaluation time."""
     return f"""(
         SELECT * FROM (
             SELECT {_TARGET}, t_ms, sample_value AS value, ts AS sample_ts
@@ -40,6 +41,7 @@ def instants(metric: str, where: str = "true") -> str:
 
 
 def rates(metric: str, seconds: int, where: str = "true") -> str:
+    """A subquery of each counter's increase and rate over ``seconds`` at each evaluation time."""
     chosen = f"metric = '{metric}' AND sample_value IS NOT NULL AND {where}"
     return f"""(
         SELECT {_TARGET}, t_ms, delta * (span + capped + tail) / span AS increase,
@@ -63,6 +65,7 @@ def _quantile(share: float) -> str:
 
 
 def percentiles(seconds: int, where: str = "true") -> str:
+    """A subquery of each job's latency percentiles over ``seconds`` at each evaluation time."""
     return f"""(
         WITH summed AS (
             SELECT job, t_ms, TRY_CAST({label("le")} AS DOUBLE) AS le, sum(rate) AS rate

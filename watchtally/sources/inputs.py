@@ -14,6 +14,7 @@ BATCH_BYTES = 500 << 30
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or folder under a declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 

@@ -93,8 +93,9 @@ def stream_alerts(
         times = [*seen, *(time for span in arrived for time in span)]
         first, last = min(times), max(times)
         if seen and last > seen[1]:
+            # Time has moved on, so alerts that were active at its former end may have changed.
             arrived.append((seen[1], seen[1]))
-        periods = {h for low, high in arrived for h in _periods(low, min(high + reach, last))}
+        periods = {p for low, high in arrived for p in _periods(low, min(high + reach, last))}
         for stretch in _stretches(periods):
             start, end = stretch[0] * _PERIOD_MICROS, (stretch[-1] + 1) * _PERIOD_MICROS - 1
             grid = Grid.within(max(start - run_up, first), min(end, last), step)
