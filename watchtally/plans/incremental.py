@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.functions.times import add_days
-from watchtally.operators.activity import RETENTION_HORIZON, day_totals, user_days
-from watchtally.operators.ranking import top_movies
+from watchtally.operators.activity import RETENTION_HORIZON, day_totals, user_days_and_movie_views
+from watchtally.operators.ranking import most_viewed
 from watchtally.operators.versions import current_events, with_event_date
 from watchtally.plans.aggregation import serve_days, stamped_aggregates
 from watchtally.schemas import TOP_MOVIES
@@ -61,13 +61,17 @@ class LiveAggregates:
         """Derive the ``touched`` days from raw again, and the metrics and cohorts of ``days``."""
         if not days:
             return
-        events = current_events(self.raw.read(touched), "event_type", "progress_seconds")
-        self.activity.replace(user_days(events), touched)
-        with materialized(day_totals(self._activity_behind(days))) as totals:
-            fresh = stamped_aggregates(totals, top_movies(events), now, days)
-            scopes = dict.fromkeys(fresh, days) | {TOP_MOVIES: touched}
-            writes = [partial(self.tables[s].replace, fresh[s], scopes[s]) for s in fresh]
-            concurrently(self.spark, writes)
+        raw = self.raw.read(touched)
+        events = current_events(raw, "movie_id", "event_type", "progress_seconds")
+        user_days, views = user_days_and_movie_views(events)
+        top = most_viewed(views)
+        with materialized(user_days.unionByName(top, allowMissingColumns=True)) as both:
+            self.activity.replace(both.where("rank IS NULL"), touched)
+            with materialized(day_totals(self._activity_behind(days))) as totals:
+                fresh = stamped_aggregates(totals, both.where("rank IS NOT NULL"), now, days)
+                scopes = dict.fromkeys(fresh, days) | {TOP_MOVIES: touched}
+                writes = [partial(self.tables[s].replace, fresh[s], scopes[s]) for s in fresh]
+                concurrently(self.spark, writes)
         if self.serving:
             serve_days(self.tables, self.serving, days)
 
