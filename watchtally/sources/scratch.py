@@ -32,19 +32,20 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` now as a new Parquet table, by default in the shared folder, and read it.
 
-    This cuts their lineage in a way that survives the loss of any executor.
+    This cuts their lineage in a way that survives the loss of any executor. ``options`` are those
+    of Spark's Parquet writer.
     """
     path = path or run_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a long-running stream leaves no trail."""
     folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
     with folder.staging() as staged:
-        yield materialize(rows, f"{folder.path}/{staged}/rows")
+        yield materialize(rows, f"{folder.path}/{staged}/rows", **options)
