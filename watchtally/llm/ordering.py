@@ -1,0 +1,36 @@
+"""Running totals along an order that is too long for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from watchtally.sources.scratch import materialize
+
+
+def with_total_before(
+    rows: DataFrame, value: str, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over the earlier rows of the same ``within`` group.
+
+    The rows are sorted into ranges, which also splits a large group. The ranges are stored, because
+    Spark would draw other bounds for a second use.
+    """
+    ranged = rows.repartitionByRange(*within, *order).withColumn("part", F.spark_partition_id())
+    return total_across_parts(materialize(ranged), value, order, within).drop("part")
+
+
+def total_across_parts(
+    rows: DataFrame, value: str, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """``with_total_before`` for rows whose ``part`` column already names their range."""
+    across = Window.partitionBy(*within).orderBy("part")
+    totals = rows.groupBy("part", *within).agg(F.sum(value).alias("total"))
+    carried = (F.sum("total").over(across) - F.col("total")).alias("carried")
+    # Only a part's first group can continue from earlier parts, so this is one row per part.
+    carries = totals.select("part", *within, carried).where("carried != 0")
+    inside = Window.partitionBy("part", *within).orderBy(*order)
+    so_far = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.coalesce("carried", F.lit(0)) + so_far - F.col(value)
+    joined = rows.join(F.broadcast(carries), ["part", *within], "left")
+    return joined.select(*rows.columns, before.alias("before"))
