@@ -5,8 +5,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.llm import embedding_dedup, language_id, mixing, simhash, token_files
+from watchtally.llm import (
+    decontamination,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    personal_data,
+    secret_scan,
+    simhash,
+    token_files,
+)
 from watchtally.llm.corpus import in_fold, read_table
+from watchtally.llm.personal_candidates import CERTAIN_KINDS
+from watchtally.llm.personal_examples import planted_examples
+from watchtally.llm.spans import span_digest
 from watchtally.sources.scratch import run_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -17,12 +31,30 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.embedding_components(read_table(spark, data_dir, "embeddings"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier one."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its credentials and their verdicts. Each source counts as an owner."""
+    found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+    digest = span_digest([rule.kind for rule in secret_scan.BASE_RULES])
+    return found.select("doc_id", *digest, F.array_join("spans.verdict", ",").alias("verdicts"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words taken by a corpus-sized mix whose sources weigh 5, 2, 1, 5, ..."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).drop("row_key")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items that it holds with at most one edit in ten characters."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, benchmark)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out from learning."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
@@ -35,6 +67,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_index(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability. A tenth of them is held out from learning."""
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), in_fold(0, 10))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash in hexadecimal and the least id within steps of two bits."""
     groups = simhash.simhash_components(read_table(spark, data_dir, "documents"))
@@ -42,6 +79,13 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits, "component_id")
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its well-formed personal data and what the redactor finds beyond that."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.redact(docs, personal_data.fit_redactor(planted_examples(docs)))
+    return found.select("doc_id", *span_digest(CERTAIN_KINDS))
+
+
 def encode_and_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The index of new token files in the shared folder."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
