@@ -76,7 +76,7 @@ class Network:
         packed = np.full(lanes * depth, END, tokens.dtype)
         packed[cells] = tokens
         logs, state = [], np.zeros((self.layout.hidden, lanes), self.weights.dtype)
-        for before, wanted in _windows(packed.reshape(lanes, depth)):
+        for before, wanted in _windows(packed.reshape(lanes, depth), WINDOW * MAX_LANES // lanes):
             states = self._run(before, state)[0]
             state = states[:-1, -1]
             logs.append(self._predict(states, wanted)[0].reshape(wanted.shape))
@@ -144,37 +144,44 @@ class Network:
         states, wanted = states.reshape(len(states), -1).take(order, axis=1), wanted.ravel()[order]
         bounds = np.searchsorted(class_of[wanted], np.arange(len(starts))).tolist()
 
-        logs, d_states = np.zeros(len(order), states.dtype), np.zeros_like(states)
-        for number, (first, last) in enumerate(pairwise(bounds)):
-            own, members = states[:, first:last], slice(starts[number], starts[number + 1])
-            layers = (classes, slice(None), number), (tokens, members, wanted[first:last])
-            for layer, (weights, rows, chosen) in enumerate(layers):
-                place = chosen - (rows.start or 0), np.arange(last - first)
-                scores = weights[rows] @ own
-                scores -= scores.max(axis=0)
-                logs[first:last] += scores[place]
-                totals = np.exp(scores, out=scores).sum(axis=0)
-                logs[first:last] -= np.log(totals)
-                if slopes:
-                    scores /= totals
-                    scores[place] -= 1
-                    slopes[layer][rows] += scores @ own.T
-                    d_states[:, first:last] += weights[rows].T @ scores
+        logs, d_states = _softmax(classes, states, class_of[wanted], slopes and slopes[0])
+        for (first, last), (low, high) in zip(pairwise(bounds), pairwise(starts.tolist())):
+            own, slope = slice(first, last), slopes and slopes[1][low:high]
+            within, d_own = _softmax(tokens[low:high], states[:, own], wanted[own] - low, slope)
+            logs[own] += within
+            if slopes:
+                d_states[:, own] += d_own
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return logs[back], d_states[:-1].take(back, axis=1) if slopes else None
 
 
+def _softmax(
+    weights: np.ndarray, states: np.ndarray, chosen: np.ndarray, slope: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probabilities of the ``chosen`` rows. Given a ``slope`` to fill, also that of the states."""
+    scores, place = weights @ states, (chosen, np.arange(len(chosen)))
+    scores -= scores.max(axis=0)
+    logs = scores[place]
+    totals = np.exp(scores, out=scores).sum(axis=0)
+    if slope is None:
+        return logs - np.log(totals), None
+    scores /= totals
+    scores[place] -= 1
+    slope[:] = scores @ states.T
+    return logs - np.log(totals), weights.T @ scores
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-values))
 
 
-def _windows(lanes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _windows(lanes: np.ndarray, length: int = WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per window, by step and lane: the tokens that were just read, and those that follow."""
     steps = np.vstack([np.full(len(lanes), END, lanes.dtype), lanes.T]).copy(order="C")
-    for first in range(0, len(steps) - 1, WINDOW):
-        window = steps[first : first + WINDOW + 1]
+    for first in range(0, len(steps) - 1, length):
+        window = steps[first : first + length + 1]
         yield window[:-1], window[1:]
 
 
