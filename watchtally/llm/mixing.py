@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.llm.corpus import pick_rows, row_key, whole_text
-from watchtally.llm.ordering import with_total_before
 from watchtally.operators.hot_keys import is_small, look_up
+from watchtally.operators.ordering import with_total_before
 from watchtally.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from watchtally.llm import stream_vbyte
 from watchtally.llm.batches import flat_items, list_array, offsets_of, slices
 from watchtally.llm.corpus import whole_text
-from watchtally.llm.ordering import total_across_parts
 from watchtally.llm.tokenizing import token_ids
+from watchtally.operators.ordering import total_across_parts
 from watchtally.sources.scratch import materialized
 
 TOKENS = "doc_id LONG, n_tokens LONG, control BINARY, data BINARY"
