@@ -82,6 +82,8 @@ class Encoder:
         """The words of all texts, each with the space before it, and each text's first word."""
         data, offsets = flat_bytes(texts)
         starts = self._word_starts(data)
+        # What follows a text's last byte belongs to another text.
+        starts[offsets - 1] = False
         starts[offsets] = True
         cuts = np.flatnonzero(starts)
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
