@@ -31,7 +31,8 @@ def simhash_components(
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Returns a row per row of ``docs``: ``doc_id``, the ``fingerprint`` as a signed 64-bit number,
-    the least id in its group as ``component_id``, and its ``row_key``. No link is missed.
+    its group's least id as ``component_id`` and least fingerprint as ``root``, and its ``row_key``.
+    No link is missed.
 
     Texts count whole, however long. Null, empty and blank ones have fingerprint zero, which links
     like any other. Repeated rows fall into one group; rows that merely share an id are judged
@@ -43,19 +44,17 @@ def simhash_components(
     nodes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     named = name_components(nodes, _links(nodes.select("node"), max_distance, tile_rows))
     return look_up(prints, named, "node", "row_key").select(
-        "doc_id", F.col("node").alias("fingerprint"), "component_id", "row_key"
+        "doc_id", F.col("node").alias("fingerprint"), "component_id", "root", "row_key"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of each of the ``simhash_components``, with its columns unchanged.
 
-    It is the row with the least id; among several with that id, the one with the least key. A group
-    without any id keeps one row per fingerprint.
+    It is the row with the least id; among several with that id, the one with the least key.
     """
     firsts = simhash_components(docs, **options).where("doc_id <=> component_id")
-    group = F.coalesce("component_id", "fingerprint"), F.isnull("component_id")
-    return pick_rows(docs, firsts.groupBy(*group).agg(F.min("row_key").alias("row_key")))
+    return pick_rows(docs, firsts.groupBy("root").agg(F.min("row_key").alias("row_key")))
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
