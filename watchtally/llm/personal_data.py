@@ -62,9 +62,9 @@ def fit_redactor(
 ) -> Redactor:
     """Learn from at most ``max_candidates`` in texts whose personal ``spans`` are known.
 
-    A candidate is right if it has a span's ``start`` and ``end``. A quarter of the texts is kept
-    from the trees, to calibrate them and to give each kind the lowest threshold, from one half up,
-    at which it reaches ``precision``. A kind that never does adds no spans.
+    A candidate is right if it has a span's ``kind``, ``start`` and ``end``. A quarter of the texts
+    is kept from the trees, to calibrate them and to give each kind the lowest threshold, from one
+    half up, at which it reaches ``precision``. A kind that never does adds no spans.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def fit_redactor(
                 {
                     "fold": row["fold"],
                     "features": bytes(features_of(row["text"], span)),
-                    "right": any((s["start"], s["end"]) == span[1:] for s in row["spans"] or ()),
+                    "right": _as_label(span) in (row["spans"] or ()),
                 }
                 for row in batch.to_pylist()
                 for line in telltale_lines(row["text"])
@@ -123,6 +123,10 @@ def redact(docs: DataFrame, redactor: Redactor) -> DataFrame:
     return found.select("doc_id", "spans", text.alias("text"))
 
 
+def _as_label(span: Span) -> dict:
+    return span._replace(kind=span.kind.removeprefix("likely_"))._asdict()
+
+
 def _threshold(chances: np.ndarray, right: np.ndarray, precision: float) -> float:
     for threshold in 1 - np.geomspace(0.5, 1e-4, 40):
         if (taken := right[chances >= threshold]).size and taken.mean() >= precision:

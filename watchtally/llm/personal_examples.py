@@ -29,13 +29,13 @@ HARMLESS = (
     *("20##-0#-1#", "1#.0#.20##", "1#/0#/19##", "19##-20##", "1#:3#:0#", "20##-0#-2# 1#:4#"),
     *("1#.##.####", "## ### ###", "#.###.###", "####.##", "0.########", "17########"),
     *("16###########", "978-#-###-#####-#", "#" * 6, "#" * 8, "#" * 22, "%" * 32, "%" * 40),
-    *("## ## ###", "19## 19## 20##", "*@#.#.#", "*@2x.png", "XK##" + "#" * 10),
+    *("## ## ###", "19## 19## 20##", "* @ #.##", "XK##" + "#" * 10),
 )
 # Bare numbers, which are personal or not by the word before them.
 AMBIGUOUS = {"card": "#" * 16, "phone": "#" * 10, "national_id": "#" * 9}
 FILLER = "the of and to in it was for".split()
 CONTEXT_TEXTS = 500
-LABELLED = "text STRING, spans ARRAY<STRUCT<start: LONG, end: LONG>>"
+LABELLED = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>"
 
 
 def planted_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataFrame:
@@ -44,7 +44,7 @@ def planted_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataF
     drawn = drawn.where(F.col("draw") * docs.count() < 4 * CONTEXT_TEXTS)
     slot = F.pmod(F.xxhash64("draw"), F.lit(CONTEXT_TEXTS)).alias("id")
     contexts = drawn.groupBy(slot).agg(F.min_by("text", "draw").alias("text"))
-    spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+    spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for context in (row for batch in batches for row in batch.to_pylist()):
@@ -58,7 +58,7 @@ def planted_examples(docs: DataFrame, count: int = 8000, seed: int = 0) -> DataF
     return slots.join(contexts, "id", "left").coalesce(cores).mapInArrow(plant, LABELLED)
 
 
-def _example(words: list[str], rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
+def _example(words: list[str], rng: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     personal, cued = rng.random() < 0.5, rng.random() < 0.4
     if rng.random() < 0.2:
         kind, cued = rng.choice(list(AMBIGUOUS)), True
@@ -80,5 +80,5 @@ def _example(words: list[str], rng: random.Random) -> tuple[str, list[tuple[int,
         lead += [cue + rng.choice(("", ":")), *rng.choices(words, k=rng.randrange(3))]
     before = "".join(f"{word} " for word in lead)
     after = rng.choice(("", "", "", ".", ",", "!!", ")", "**")), *rng.choices(words, k=rng.randrange(7))
-    spans = [(len(before), len(before) + len(value))] if personal else []
+    spans = [(kind, len(before), len(before) + len(value))] if personal else []
     return before + value + " ".join(after), spans
