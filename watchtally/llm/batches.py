@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
+# A batch is held several times over, in the JVM and in Python. These are an eighth of the usual.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def slices(values: pa.Array, weight: int, row_weight: int = 1) -> Iterator[slice]:
@@ -43,6 +45,13 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def places_among(distinct: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Where each of some distinct values is in a longer list, or -1. Only the former are hashed."""
+    places = np.full(len(distinct) + 1, -1)
+    places[pc.index_in(listed, distinct).fill_null(-1).to_numpy()] = np.arange(len(listed))
+    return places[:-1]
+
+
 def list_array(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
