@@ -1,4 +1,4 @@
-"""Gradient-boosted decision trees (Friedman, 2001) for yes-or-no questions on small whole numbers."""
+"""Gradient-boosted decision trees (Friedman, 2001) over small whole-number features."""
 
 from dataclasses import dataclass
 
@@ -13,7 +13,7 @@ RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete binary tree. Per level, each node sends rows right if a feature exceeds a limit."""
+    """A complete binary tree, by level. A node sends rows right if a feature exceeds a limit."""
 
     levels: list[tuple[np.ndarray, np.ndarray]]
     leaves: np.ndarray

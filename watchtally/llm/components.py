@@ -39,7 +39,7 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def name_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``root``, and the least ``first_id`` under that as ``component_id``."""
+    """Give each ``node`` its ``root``, and its least ``first_id`` as ``component_id``."""
     rooted = with_roots(nodes, find_roots(links))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return materialize(rooted.join(names, "root").drop("first_id"))

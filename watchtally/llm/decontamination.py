@@ -21,11 +21,11 @@ SLICE_BYTES = 1 << 20
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Say which rows of ``docs`` hold an item of ``benchmark``, under ``find_leaks``'s options.
 
-    Returns a row per row of ``docs``: ``doc_id``, ``contaminated``, the sorted ``item_ids``, and the
-    least ``edit_distance``, null if clean. Only the text counts, and all of it: null and empty ones
-    are clean, repeated rows agree, and other columns may hold anything. Repeated items count once,
-    and one without an id contaminates without being listed. An empty benchmark flags nothing, and
-    no rows give no rows.
+    Returns a row per row of ``docs``: ``doc_id``, ``contaminated``, the sorted ``item_ids``, and
+    the least ``edit_distance``, null if clean. Only the text counts, and all of it: null and empty
+    ones are clean, repeated rows agree, and other columns may hold anything. Repeated items count
+    once, and one without an id contaminates without being listed. An empty benchmark flags nothing,
+    and no rows give no rows.
     """
     return _with_leaks(docs, find_leaks(docs, benchmark, **options)).select(
         "row.doc_id",
@@ -57,8 +57,8 @@ def find_leaks(
     are always found, edited ones with ``target_recall``, and each find is verified exactly. An item
     under ``min_item_chars`` would match by chance, so it is no evidence.
 
-    The corpus is never shuffled. It is scanned once for every ``block_chars`` of the benchmark, which
-    bounds the index that the tasks receive.
+    The corpus is never shuffled. It is scanned once for every ``block_chars`` of the benchmark,
+    which bounds the index that the tasks receive.
     """
     table = folding_table(np.strings.isalnum)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()

@@ -53,7 +53,8 @@ class KeyTable:
     """The keys that one walk gives some windows, and where it found each."""
 
     def __init__(self, walk: Walk, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        found = [np.c_[keys, at.view(np.uint64)][at <= ends] for keys, at in walk.keys(symbols, starts)]
+        stretches = walk.keys(symbols, starts)
+        found = [np.c_[keys, at.view(np.uint64)][at <= ends] for keys, at in stretches]
         self._walk = walk
         self._keys, places = np.unique(np.concatenate(found), axis=0).T.copy()
         self._places = places.astype(np.int32)
@@ -117,7 +118,8 @@ class EditIndex:
         pairs = [np.empty((0, 2), np.int64)]
         for (_, stride), tables in self._tables.items():
             starts = texts.windows(stride)
-            pairs += [found for table in tables for found in table.collisions(texts.symbols, starts)]
+            for table in tables:
+                pairs += table.collisions(texts.symbols, starts)
         at, places = np.concatenate(pairs).T
         text, item = texts.holding(at), self._items.holding(places)
         start = at - texts.offsets[text] - (places - self._items.offsets[item])

@@ -32,8 +32,8 @@ def embedding_components(
 
     Exact copies collapse first. Each distinct vector lives in the cell of its nearest pivot and
     visits the cells whose boundary it is close to; cells are then joined independently, large ones
-    in tiles. There is a pivot per ``cell_rows`` vectors, up to ``max_pivots``. These settings change
-    only the cost. Tasks return counts and spanning forests, never the pairs.
+    in tiles. There is a pivot per ``cell_rows`` vectors, up to ``max_pivots``. These settings
+    change only the cost. Tasks return counts and spanning forests, never the pairs.
 
     Returns a row per row of ``embeddings``: ``vec_id``, ``n_links`` to other rows, the least id
     that links lead to as ``component_id``, and whether it is ``kept`` for having that id. A null,
@@ -44,7 +44,8 @@ def embedding_components(
     """
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
-    rows = embeddings.select("vec_id", vector, F.when(_has_direction(vector), digest).alias("digest"))
+    digest = F.when(_has_direction(vector), digest).alias("digest")
+    rows = embeddings.select("vec_id", vector, digest)
     distinct = materialize(
         rows.where("digest IS NOT NULL")
         .groupBy("digest", "embedding")
@@ -54,8 +55,8 @@ def embedding_components(
     pivots = _sample_pivots(distinct, cell_rows, max_pivots)
     members = _cell_members(distinct, pivots, radius=math.sqrt(2 - 2 * threshold))
     compare = partial(_link_tile, threshold=threshold, n_pivots=len(pivots))
-    schema = "node LONG, other LONG, linked LONG"
-    found = materialize(compare_in_tiles(members, F.expr("pivot = home"), compare, schema, tile_rows))
+    schema, resides = "node LONG, other LONG, linked LONG", F.expr("pivot = home")
+    found = materialize(compare_in_tiles(members, resides, compare, schema, tile_rows))
 
     nodes = distinct.select("node", "digest", "first_id", "copies").join(
         found.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left"

@@ -159,7 +159,7 @@ class Network:
 def _softmax(
     weights: np.ndarray, states: np.ndarray, chosen: np.ndarray, slope: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probabilities of the ``chosen`` rows. Given a ``slope`` to fill, also that of the states."""
+    """Log probabilities of the ``chosen`` rows. Given a ``slope`` to fill, also the states'."""
     scores, place = weights @ states, (chosen, np.arange(len(chosen)))
     scores -= scores.max(axis=0)
     logs = scores[place]

@@ -74,7 +74,8 @@ class LanguageIdentifier:
 
         def of_texts(texts: pa.Array) -> pa.Array:
             parts = slices(texts, SLICE_BYTES, row_weight=FEATURES // 16)
-            return pa.concat_arrays([self._predict(_profiles(texts[p], self.letters)) for p in parts])
+            profiles = (_profiles(texts[part], self.letters) for part in parts)
+            return pa.concat_arrays(list(map(self._predict, profiles)))
 
         return F.arrow_udf(of_texts, "lang_pred STRING, score DOUBLE, family STRING")(text)
 

@@ -70,7 +70,7 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mix`` takes it, with their columns unchanged."""
+    """The rows of ``docs``, each as often as ``plan_mix`` takes it, with columns unchanged."""
     plan = plan_mix(docs, weights, **options)
     return pick_rows(docs, plan.select("row_key", F.explode("positions")))
 

@@ -83,7 +83,8 @@ def fit_redactor(
                 yield pa.RecordBatch.from_pylist(rows)
 
     texts = labelled.select(uniform_draw("text").alias("fold"), whole_text().alias("text"), "spans")
-    described = materialize(texts.mapInArrow(describe, "fold DOUBLE, features BINARY, right BOOLEAN"))
+    schema = "fold DOUBLE, features BINARY, right BOOLEAN"
+    described = materialize(texts.mapInArrow(describe, schema))
     draw = uniform_draw("fold", "features")
     drawn = described.where(draw * described.count() < 2 * max_candidates)
     if not (rows := drawn.orderBy(draw, "right").limit(max_candidates).collect()):

@@ -33,6 +33,7 @@ HARMLESS = (
 )
 # Bare numbers, which are personal or not by the word before them.
 AMBIGUOUS = {"card": "#" * 16, "phone": "#" * 10, "national_id": "#" * 9}
+CLOSING_MARKS = ("", "", "", ".", ",", "!!", ")", "**")
 FILLER = "the of and to in it was for".split()
 CONTEXT_TEXTS = 500
 LABELLED = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG>>"
@@ -79,6 +80,6 @@ def _example(words: list[str], rng: random.Random) -> tuple[str, list[tuple[str,
         cue = rng.choice(CUES[kind if personal else "impersonal"].split())
         lead += [cue + rng.choice(("", ":")), *rng.choices(words, k=rng.randrange(3))]
     before = "".join(f"{word} " for word in lead)
-    after = rng.choice(("", "", "", ".", ",", "!!", ")", "**")), *rng.choices(words, k=rng.randrange(7))
+    after = rng.choice(CLOSING_MARKS), *rng.choices(words, k=rng.randrange(7))
     spans = [(kind, len(before), len(before) + len(value))] if personal else []
     return before + value + " ".join(after), spans

@@ -58,7 +58,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out from learning."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
-    guesses = language_id.identify_languages(docs, language_id.fit_identifier(docs.where(~held_out)))
+    identifier = language_id.fit_identifier(docs.where(~held_out))
+    guesses = language_id.identify_languages(docs, identifier)
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 

@@ -82,7 +82,7 @@ def scan_secrets(
     spread = per_owner.groupBy("value_hash").agg(
         F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories")
     )
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rule").orderBy("turn"))
+    end = F.expr("sum(gap + length)").over(Window.partitionBy("row", "rule").orderBy("turn"))
     located = look_up(matches.withColumn("end", end), spread, "value_hash", "row")
 
     owners, repositories = F.col("n_owners"), F.col("n_repositories")
@@ -98,17 +98,16 @@ def scan_secrets(
 
 
 def _candidates(docs: DataFrame, owner: Column | str, repository: Column | str) -> DataFrame:
-    """A row per match, with the ``gap`` since the rule's last one, or one for a text without any."""
+    """A row per match, with the ``gap`` since its rule's last, or one for a text without any."""
     origin = [
         F.monotonically_increasing_id().alias("row"),
         F.xxhash64(owner).alias("owner"),
         F.xxhash64(repository).alias("repository"),
     ]
-    found = [
-        F.regexp_extract_all(whole_text(), F.lit(rule.pattern), 0).alias(rule.kind) for rule in RULES
-    ]
+    text = whole_text()
+    found = [F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias(rule.kind) for rule in RULES]
     searched = docs.select("doc_id", *origin, "text").select(
-        "doc_id", "row", "owner", "repository", computed_once(whole_text().alias("text"), *found)
+        "doc_id", "row", "owner", "repository", computed_once(text.alias("text"), *found)
     )
     every = F.concat(*(_matches(number, rule) for number, rule in enumerate(RULES)))
     matches = searched.select("doc_id", "row", "owner", "repository", F.inline_outer(every))
@@ -148,4 +147,5 @@ def _collect_spans(judged: DataFrame) -> DataFrame:
     span = F.struct(kind, start, "end", "value_hash", "n_owners", "n_repositories", "verdict")
     reported = F.expr(f"valid AND (rule < {len(BASE_RULES)} OR verdict IN ('live', 'shared'))")
     ranked = F.collect_list(F.when(reported, F.struct(start, "rule", span.alias("span"))))
-    return judged.groupBy("row", "doc_id").agg(F.sort_array(ranked)["span"].alias("spans")).drop("row")
+    spans = F.sort_array(ranked)["span"].alias("spans")
+    return judged.groupBy("row", "doc_id").agg(spans).drop("row")
