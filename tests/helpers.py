@@ -111,6 +111,25 @@ def data_files(folder):
     return sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet"))
 
 
+def spoil(folder):
+    """Overwrite the Parquet files below a folder with made-up bytes, so that reading one fails."""
+    assert data_files(folder)
+    for name in data_files(folder):
+        Path(folder, name).write_bytes(b"not Parquet")
+
+
+def records_read(spark, action):
+    """How many records the tasks of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+    to_java = spark._jvm.scala.jdk.javaapi.CollectionConverters
+    earlier = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    status, jobs = context.statusStore(), range(earlier, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in to_java.asJava(status.job(job).stageIds())}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _close(got, wanted):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

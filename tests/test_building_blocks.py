@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same, at, frame, records, tuples
+from tests.helpers import assert_same, at, frame, records, second, tuples
 from watchtally.functions.arrays import count_index, count_up_to, running_sums
 from watchtally.functions.times import iso_time, utc_day
 from watchtally.operators import hot_keys
+from watchtally.operators.ordering import with_total_before
 from watchtally.operators.quantiles import exact_quantiles
+from watchtally.operators.time_ranges import TimeRanges
 from watchtally.operators.timeline import SLICE_MILLIS, as_of, with_previous
 from watchtally.session import overriding
 
@@ -132,3 +134,22 @@ def test_days_and_iso_times_are_utc(spark):
     rows = frame(spark, [(time,) for time in times], "t TIMESTAMP")
     expected = [(time.date(), time.isoformat()) for time in times]
     assert tuples(rows.select(utc_day("t"), iso_time("t"))) == expected
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    rows = [("hot" if n % 3 else f"cold-{n % 7}", n, n % 5) for n in range(300)]
+    table = frame(spark, rows, "name STRING, turn INT, value BIGINT")
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = tuples(with_total_before(table, "value", ["turn"], within=["name"]))
+    earlier = [sum(r[2] for r in rows[:turn] if r[0] == name) for name, turn, _ in rows]
+    assert totals == sorted((*row, total) for row, total in zip(rows, earlier))
+
+
+def test_time_ranges_keep_every_time_however_scattered_and_skip_the_widest_gaps(spark):
+    times = frame(spark, [(second(n**3 * 50),) for n in range(-60, 60)], "ts TIMESTAMP")
+    ranges = TimeRanges.of(times, "ts")
+    assert times.where(ranges.may_hold("ts")).count() == 120
+    assert ranges.days() == {time.date() for (time,) in tuples(times)}
+    beside = frame(spark, [(second(59**3 * 50 - 3600),)], "ts TIMESTAMP")
+    assert beside.where(ranges.may_hold("ts")).isEmpty()
+    assert not beside.where(ranges.widened(3600, 0).may_hold("ts")).isEmpty()

@@ -1,6 +1,7 @@
 """The batch jobs that change stored tables."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -15,6 +16,8 @@ from tests.helpers import (
     frame,
     read_rows,
     records,
+    records_read,
+    spoil,
     sql_records,
     tuples,
     uuid_of,
@@ -23,12 +26,14 @@ from tests.helpers import (
 from tests.test_activity import HISTORY
 from watchtally.operators.reports import stacked_sections
 from watchtally.operators.versions import with_event_date
+from watchtally.plans import incremental
 from watchtally.plans.aggregation import read_days, recompute
 from watchtally.plans.end_to_end import posts_to_exports
 from watchtally.plans.incremental import LiveAggregates
 from watchtally.plans.maintenance import compact_days, erase_user_days, merge_events, purge_days
 from watchtally.queries import publishing, publishing_sql
-from watchtally.schemas import COHORTS, METRICS, POST
+from watchtally.schemas import COHORTS, METRICS, POST, TOP_MOVIES
+from watchtally.sources.partitioned import PartitionedTable
 from watchtally.sources.serving import FolderServingStore
 from watchtally.sources.tables import aggregate_tables, raw_table
 
@@ -61,12 +66,70 @@ def test_recomputing_clears_a_cohort_that_moved_from_both_stores(spark, stores):
 
     with_late_start = frame(spark, [*HISTORY, event("2023-12-20", "d")])
     for _ in range(2):
-        assert tuples(recompute(with_late_start, SECOND, NOW, *stores)) == [(SECOND, 3, 5, 2, 0)]
+        summary = recompute(with_late_start, SECOND, NOW, *stores, replace_served=True)
+        assert tuples(summary) == [(SECOND, 3, 5, 2, 0)]
     assert tuples(serving.read()[COHORTS].select("cohort_date").distinct()) == [(FIRST,)]
     assert_same(stacked_sections(read_days(tables)), stacked_sections(serving.read()))
     assert data_files(f"{tables[METRICS].path}/metric_date={FIRST}") == untouched
 
 
+def test_an_unmatched_rank_survives_in_the_serving_store_only(spark, stores, caplog):
+    tables, serving = stores
+    caplog.set_level("INFO", "watchtally")
+    for movies in ("xy", "z"):
+        events = [event(str(FIRST), "a", movie=movie) for movie in movies]
+        recompute(frame(spark, events), FIRST, NOW, *stores)
+    assert tuples(tables[TOP_MOVIES].read(), "rank", "movie_id") == [(1, "z")]
+    assert tuples(serving.read()[TOP_MOVIES], "rank", "movie_id") == [(1, "z"), (2, "y")]
+    assert f"days={FIRST} elapsed_ms=" in caplog.text
+
+
+def test_with_stored_first_starts_no_earlier_day_is_opened(spark, raw, stores, tmp_path):
+    live = LiveAggregates(spark, f"{tmp_path}/live")
+    live.refresh(frame(spark, HISTORY), NOW)
+    for earlier in (each for each in raw.partitions() if each < SECOND):
+        spoil(f"{raw.path}/event_date={earlier}")
+    summary = recompute(raw.read(), SECOND, NOW, *stores, live.first_starts())
+    assert tuples(summary) == [(SECOND, 3, 5, 2, 1)]
+    expected = stacked_sections(read_days(live.tables, [SECOND]))
+    assert_same(stacked_sections(read_days(stores[0])), expected)
+
+
+def test_a_refresh_reads_no_more_for_ten_times_the_history(spark, tmp_path):
+    def records_for_one_batch(days):
+        history = [
+            event(f"{FIRST - timedelta(back)}T12:00", f"user-{user}", movie=f"movie-{user % 7}")
+            for back in range(days)
+            for user in range(100)
+        ]
+        live = LiveAggregates(spark, f"{tmp_path}/{days}")
+        live.refresh(frame(spark, history), NOW)
+        corrected = history[100] | {"event_type": "LIKED", "ingested_at": NOW}
+        batch = [event("2024-01-02", "user-5"), event("2023-12-31", "late"), corrected]
+        return records_read(spark, lambda: live.refresh(frame(spark, batch), NOW))
+
+    assert 0 < records_for_one_batch(40) < 1.5 * records_for_one_batch(4)
+
+
+@pytest.mark.parametrize("table", ["totals", "raw"])
+def test_a_refresh_that_stops_halfway_counts_once(spark, tmp_path, monkeypatch, table):
+    def append_then_stop(target, rows):
+        append(target, rows)
+        if target.path.endswith(table):
+            raise RuntimeError("stopped")
+
+    live, append = LiveAggregates(spark, f"{tmp_path}/live"), PartitionedTable.append
+    monkeypatch.setattr(incremental, "BATCHES_PER_FOLD", 1)
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="stopped"):
+        stopping.setattr(PartitionedTable, "append", append_then_stop)
+        live.refresh(frame(spark, HISTORY), NOW)
+    live.refresh(frame(spark, HISTORY), NOW)
+
+    write_rows(f"{tmp_path}/view_events.parquet", HISTORY)
+    expected = sql_records(tmp_path, publishing_sql.AGGREGATE_ROWS)
+    assert_same(stacked_sections(read_days(live.tables)).drop("computed_at"), expected)
+
+
 def test_a_second_purge_finds_nothing(spark, stores):
     tables, _ = stores
     recompute(frame(spark, HISTORY), [FIRST, SECOND], NOW, *stores)

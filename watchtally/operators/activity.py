@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.columns import shared
 from watchtally.functions.numbers import ratio_or_zero
-from watchtally.functions.times import day_rows, on_days
+from watchtally.functions.times import add_days, day_rows, on_days
 from watchtally.operators.hot_keys import with_group_totals
 
 RETENTION_HORIZON = 7
@@ -63,6 +63,41 @@ def _counted() -> list[Column]:
     return [F.expr(count).alias(name) for name, count in COUNTS.items()]
 
 
+def signed_counts(events: DataFrame) -> DataFrame:
+    """By how much events that each have a ``sign`` change the counts of users' and movies' days.
+
+    A row has either a ``user_id`` or a ``movie_id``.
+    """
+    either = events.selectExpr(
+        "event_date AS active_date",
+        "stack(2, user_id, NULL, NULL, movie_id) AS (user_id, movie_id)",
+        "bigint(sign) AS events",
+        "if(event_type = 'VIEW_STARTED', sign, 0) AS starts",
+        "if(event_type = 'VIEW_FINISHED', sign, 0) AS finishes",
+        "if(event_type = 'VIEW_FINISHED', sign * progress_seconds, 0) AS finish_progress",
+    )
+    days = either.groupBy("active_date", "user_id", "movie_id")
+    return days.agg(*(F.sum(name).alias(name) for name in COUNTS))
+
+
+def first_starts(activity: DataFrame) -> DataFrame:
+    """Per user, the first of their days with a start, as ``cohort_date``."""
+    started = activity.where("starts > 0").groupBy("user_id")
+    return started.agg(F.min("active_date").alias("cohort_date"))
+
+
+def retention_days(cohort_days: Collection[date]) -> set[date]:
+    """These days, and those on which their cohorts' returns are counted."""
+    return {add_days(day, age) for day in cohort_days for age in range(RETENTION_HORIZON + 1)}
+
+
+def anchored(activity: DataFrame, cohorts: DataFrame, days: Collection[date]) -> DataFrame:
+    """The user days of ``days``, plus the ``first_starts`` that stand in for all other days."""
+    outside = cohorts.where(~on_days("cohort_date", days))
+    anchors = outside.selectExpr("user_id", "cohort_date AS active_date", "1L AS starts")
+    return activity.unionByName(anchors, allowMissingColumns=True)
+
+
 def with_cohort(activity: DataFrame) -> DataFrame:
     """User days with the day of the user's first start and their ``day_number`` relative to it.
 

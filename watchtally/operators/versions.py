@@ -64,6 +64,23 @@ def types_then_and_now(raw: DataFrame, known_then: Column) -> DataFrame:
     )
 
 
+def version_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The versions that ``arriving`` rows make current, with ``sign`` 1, and supersede, with -1."""
+    order = version_order("progress_seconds")
+    version, columns = F.struct(*order), (*_VERSIONS_OF, *order)
+    both = stored.select(*columns, F.lit(True).alias("is_stored")).union(
+        arriving.select(*columns, F.lit(False))
+    )
+    return (
+        both.groupBy(*_VERSIONS_OF)
+        .agg(F.max(F.when(F.col("is_stored"), version)).alias("old"), F.max(version).alias("new"))
+        .where("NOT old <=> new")
+        .selectExpr("event_date", "user_id", "stack(2, -1, old, 1, new) AS (sign, version)")
+        .where("version IS NOT NULL")
+        .select("event_date", "user_id", "sign", "version.*")
+    )
+
+
 def with_event_date(raw: DataFrame) -> DataFrame:
     """Events with the UTC day of their time, unless they carry it already."""
     if "event_date" in raw.columns:

@@ -1,5 +1,7 @@
 """Computing the three daily aggregates and putting them into their stores."""
 
+import logging
+import time
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial, reduce
@@ -17,6 +19,8 @@ from watchtally.sources.scratch import materialize
 from watchtally.sources.serving import ServingStore
 from watchtally.sources.tables import AggregateTables
 
+log = logging.getLogger(__name__)
+
 
 def totals_for(raw: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """The day totals behind ``days``, or behind every day."""
@@ -56,9 +60,18 @@ def stamped_aggregates(
 
 
 def _totals_and_top_movies(
-    raw: DataFrame, days: Collection[date] | None
+    raw: DataFrame, days: Collection[date] | None, first_starts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    user_days, views = activity.user_days_and_movie_views(_events_behind(raw, days))
+    """Count ``days`` and the week after each in full. Of other days, only first starts matter."""
+    raw, needed = with_event_date(raw), None if days is None else activity.retention_days(days)
+    events = current_events(raw.where(on_days("event_date", needed)), "progress_seconds")
+    user_days, views = activity.user_days_and_movie_views(events)
+    if needed:
+        if first_starts is None:
+            earlier = raw.where(~on_days("event_date", needed) & (F.col("event_date") < max(days)))
+            starts = current_events(earlier, "event_type").where("event_type = 'VIEW_STARTED'")
+            first_starts = starts.groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
+        user_days = activity.anchored(user_days, first_starts, needed)
     totals = activity.day_totals(user_days)
     top = most_viewed(views.where(on_days("metric_date", days)))
     both = materialize(totals.unionByName(top, allowMissingColumns=True))
@@ -98,16 +111,24 @@ def recompute(
     computed_at: datetime,
     tables: AggregateTables,
     serving: ServingStore,
+    first_starts: DataFrame | None = None,
+    replace_served: bool = False,
 ) -> DataFrame:
     """Rebuild one day or many in both stores, and report per day what was read and written.
 
-    Other days are left alone. After a stop at any point, running it again puts everything right.
+    The days are replaced in the analytical tables and upserted into the serving tables, where a row
+    that no longer exists survives unless ``replace_served``. Given stored ``first_starts``, no raw
+    day before ``days`` is read. Other days are left alone. After a stop at any point, running it
+    again puts everything right.
     """
+    began = time.monotonic()
     days = [days] if isinstance(days, date) else sorted(set(days))
-    totals, top = _totals_and_top_movies(raw, days)
+    totals, top = _totals_and_top_movies(raw, days, first_starts)
     fresh = stamped_aggregates(totals, top, computed_at, days)
     concurrently(raw.sparkSession, [partial(tables[s].replace, fresh[s], days) for s in fresh])
-    serve_days(tables, serving, days)
+    serving.publish(read_days(tables, days), replacing=days if replace_served else ())
+    elapsed_ms = round((time.monotonic() - began) * 1000)
+    log.info("recomputed days=%s elapsed_ms=%d", ",".join(map(str, days)), elapsed_ms)
 
     names = {METRICS: "metrics_rows", TOP_MOVIES: "top_movies_rows", COHORTS: "cohort_rows"}
     stored = stored_row_counts(tables, days).groupBy("row_date").agg(

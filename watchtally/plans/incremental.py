@@ -1,104 +1,179 @@
-"""Keeping the daily aggregates current without reading the raw history again.
+"""Keeping the daily aggregates current at a cost that follows the batch, not the history.
 
-Cohorts depend on everyone's first start, so a plain recompute scans all earlier events. Here raw
-events are read only for the days that changed. Whatever else is needed about the past comes from a
-stored table with one row per user and active day.
+A batch looks up the earlier versions of its own events only, in raw files that are sorted by time.
+What it adds and what it supersedes become signed changes to four tables of counts: per user and
+day, per movie and day, per day and cohort age, and each user's first start. Cohorts are worked out
+again only for the batch's users.
 """
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import add_days
-from watchtally.operators.activity import RETENTION_HORIZON, day_totals, user_days_and_movie_views
+from watchtally.functions.times import on_days
+from watchtally.operators import activity
+from watchtally.operators.activity import COUNTS, RETENTION_HORIZON
+from watchtally.operators.hot_keys import possibly_among
 from watchtally.operators.ranking import most_viewed
-from watchtally.operators.versions import current_events, with_event_date
+from watchtally.operators.time_ranges import TimeRanges
+from watchtally.operators.versions import current_events, version_changes, with_event_date
 from watchtally.plans.aggregation import serve_days, stamped_aggregates
-from watchtally.schemas import TOP_MOVIES
+from watchtally.schemas import EVENT_KEY, RAW_EVENT, TOP_MOVIES
 from watchtally.session import concurrently
+from watchtally.sources.ledger import Counts, Ledger
+from watchtally.sources.partitioned import PartitionedTable
 from watchtally.sources.scratch import materialized
 from watchtally.sources.serving import ServingStore
-from watchtally.sources.tables import aggregate_tables, raw_table, user_days_table
+from watchtally.sources.tables import aggregate_tables
+
+USER_BUCKETS = 32
+# After so many batches, the changes that they appended are folded into sums.
+BATCHES_PER_FOLD = 32
 
 
 class LiveAggregates:
     """The three aggregate tables under ``root``, with the history that they derive from.
 
-    Versions of an event collapse whenever ``raw`` is read, and all else is derived from it, so a
-    batch that is taken in twice counts once.
+    A version that ``raw`` already holds changes no count, so a batch that is taken in twice counts
+    once. After a stop, hand in the interrupted batch again, as a stream does.
     """
 
     def __init__(self, spark: SparkSession, root: str, serving: ServingStore | None = None):
         self.spark = spark
-        self.raw = raw_table(spark, f"{root}/raw")
-        self.activity = user_days_table(spark, f"{root}/user_days")
+        self.raw = PartitionedTable(spark, f"{root}/raw", RAW_EVENT, "event_date", ["event_time"])
         self.tables = aggregate_tables(spark, f"{root}/aggregates")
         self.serving = serving
+        self._ledger = Ledger(spark, f"{root}/counts")
+        counts = partial(Counts, self._ledger)
+        self._users = counts("users", "active_date DATE, user_id STRING", COUNTS)
+        self._movies = counts("movies", "active_date DATE, movie_id STRING", ["events", "starts"])
+        ages = "year INT, active_date DATE, day_number INT"
+        self._totals = counts("totals", ages, ["users", *COUNTS])
+        self._cohorts = counts("cohorts", "bucket INT, user_id STRING, cohort_date DATE", ["users"])
 
     def refresh(self, batch: DataFrame, now: datetime) -> set[date]:
         """Take in a batch of event versions; returns the days that were restated."""
-        rows = with_event_date(batch)
-        touched = self.raw.partitions_of(rows)
-        self.raw.append(rows)
-        days = touched | self._other_cohorts(rows, touched)
-        self._rebuild(touched, days, now)
-        return days
+        rows = with_event_date(batch).select(*self.raw.columns)
+        times = TimeRanges.of(rows, "event_time")
+        if not (touched := times.days()):
+            return set()
+        digest = str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()[0])
+        if self._ledger.notes().get("batch") != digest:
+            self.raw.prepare()
+            stored = self.raw.read(touched).where(times.may_hold("event_time"))
+            changes = version_changes(possibly_among(stored, rows, *EVENT_KEY), rows)
+            self._take_in(activity.signed_counts(changes), touched, digest)
+        if self._ledger.notes()["pending"]:
+            self.raw.append(rows)
+            self._ledger.commit({}, pending=False)
+        if self._ledger.notes()["batches"] >= BATCHES_PER_FOLD:
+            self._fold()
+        return self._publish(touched, now)
 
     def restate(self, touched: Collection[date], now: datetime) -> set[date]:
         """Follow a change made directly to days of ``raw``, such as an erasure.
 
-        A user who lost their first start may join any later cohort, so all of those are restated.
+        The counts are folded afterwards, so an erased user's day leaves no trace in them.
         """
-        earliest = add_days(min(touched), -RETENTION_HORIZON)
-        days = set(touched) | {day for day in self.activity.partitions() if day >= earliest}
-        self._rebuild(touched, days, now)
-        return days
-
-    def _rebuild(self, touched: Collection[date], days: Collection[date], now: datetime) -> None:
-        """Derive the ``touched`` days from raw again, and the metrics and cohorts of ``days``."""
-        if not days:
-            return
-        raw = self.raw.read(touched)
-        events = current_events(raw, "movie_id", "event_type", "progress_seconds")
-        user_days, views = user_days_and_movie_views(events)
-        top = most_viewed(views)
-        with materialized(user_days.unionByName(top, allowMissingColumns=True)) as both:
-            self.activity.replace(both.where("rank IS NULL"), touched)
-            with materialized(day_totals(self._activity_behind(days))) as totals:
-                fresh = stamped_aggregates(totals, both.where("rank IS NOT NULL"), now, days)
-                scopes = dict.fromkeys(fresh, days) | {TOP_MOVIES: touched}
-                writes = [partial(self.tables[s].replace, fresh[s], scopes[s]) for s in fresh]
-                concurrently(self.spark, writes)
+        events = current_events(self.raw.read(touched), "progress_seconds")
+        fresh = activity.signed_counts(events.withColumn("sign", F.lit(1)))
+        users = self._users.net(fresh.where("user_id IS NOT NULL"), self._users.read(touched))
+        movies = self._movies.net(fresh.where("movie_id != ''"), self._movies.read(touched))
+        self._take_in(users.unionByName(movies, allowMissingColumns=True), set(touched), None)
+        self._fold()
+        return self._publish(touched, now)
+
+    def first_starts(self) -> DataFrame:
+        """Each viewer's ``cohort_date``, which spares a recompute the scan of earlier days."""
+        self._cohorts.table.existing()
+        return self._cohorts.read().select("user_id", "cohort_date")
+
+    def _take_in(self, changes: DataFrame, touched: set[date], digest: str | None) -> None:
+        """Commit changes to users' and movies' days, with what follows from them for cohorts."""
+        notes = self._ledger.notes()
+        if notes.get("pending"):
+            raise RuntimeError("a batch was interrupted; take it in again before anything else")
+        with ExitStack() as scratch:
+            changes = scratch.enter_context(materialized(changes))
+            moved = _with_bucket(changes.where("user_id IS NOT NULL"))
+            cohorts = self._cohorts.read(self._cohorts.table.partitions_of(moved), among=moved)
+            days, needed = self._reach(moved.join(cohorts, "user_id", "left"), touched)
+            before = activity.anchored(self._users.read(needed, among=moved), cohorts, needed)
+            before = scratch.enter_context(materialized(before))
+            after = self._users.net(before.unionByName(moved.select(*before.columns)))
+            if digest is None:
+                # The run before this one may have stopped before it had published its days.
+                days |= _dates(notes.get("days", []))
+            self._ledger.commit(
+                {
+                    self._users: moved,
+                    self._movies: changes.where("movie_id != ''"),
+                    self._totals: self._totals.net(_day_totals(after), _day_totals(before)),
+                    self._cohorts: self._cohorts.net(_memberships(after), _memberships(before)),
+                },
+                batch=digest,
+                pending=digest is not None,
+                days=sorted(map(str, days)),
+                batches=notes.get("batches", 0) + 1,
+                unfolded=sorted({*notes.get("unfolded", []), *map(str, touched)}),
+            )
+
+    def _reach(self, moved: DataFrame, touched: set[date]) -> tuple[set[date], set[date]]:
+        """The days whose aggregates may change, and the days of activity that decide how.
+
+        A user changes cohort only by gaining a start before their first or by losing that one, and
+        then takes a week of activity along. Only after such a loss can they land on any later day.
+        """
+        shifts = "starts != 0 AND active_date <= nvl(cohort_date, active_date)"
+        near = f"datediff(active_date, cohort_date) BETWEEN 0 AND {RETENTION_HORIZON}"
+        joined, left, returned_to, first_loss = moved.selectExpr(
+            f"collect_set(active_date) FILTER (WHERE {shifts})",
+            f"collect_set(cohort_date) FILTER (WHERE {shifts})",
+            f"collect_set(cohort_date) FILTER (WHERE {near})",
+            f"min(cohort_date) FILTER (WHERE {shifts} AND starts < 0)",
+        ).first()
+        later = {day for day in self._users.table.partitions() if day >= (first_loss or date.max)}
+        days = touched | later | {*left, *returned_to}
+        return days, touched | later | activity.retention_days([*joined, *left])
+
+    def _fold(self) -> None:
+        days = _dates(self._ledger.notes()["unfolded"])
+        by_day = partial(self._users.fold, days), partial(self._movies.fold, days)
+        concurrently(self.spark, [*by_day, self._totals.fold, self._cohorts.fold])
+        self._ledger.commit({}, batches=0, unfolded=[])
+
+    def _publish(self, touched: Collection[date], now: datetime) -> set[date]:
+        """Write the aggregates of the days that the last commit reached, and return those days."""
+        days = _dates(self._ledger.notes()["days"])
+        behind = activity.retention_days(days)
+        totals = self._totals.read({day.year for day in behind})
+        views = self._movies.read(touched).toDF("metric_date", "movie_id", "events", "views")
+        fresh = stamped_aggregates(
+            totals.where(on_days("active_date", behind)), most_viewed(views), now, days
+        )
+        scopes = dict.fromkeys(fresh, days) | {TOP_MOVIES: touched}
+        writes = [partial(self.tables[s].replace, fresh[s], scopes[s]) for s in fresh]
+        concurrently(self.spark, writes)
         if self.serving:
             serve_days(self.tables, self.serving, days)
+        return days
 
-    def _other_cohorts(self, rows: DataFrame, touched: set[date]) -> set[date]:
-        """The cohort days outside ``touched`` that the rows may change.
 
-        A user's cohort, before or after the batch, is either a touched day or their first start
-        on any other day. That one matters if the user has a row before it or in the week after.
-        The batch alters neither, so a replay finds the same days.
-        """
-        first_starts = self._first_starts(self.activity.partitions() - touched)
-        earliest = rows.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
-        near = f"datediff(event_date, active_date) <= {RETENTION_HORIZON}"
-        return self.activity.partitions_of(first_starts.join(earliest, "user_id").where(near))
-
-    def _activity_behind(self, days: Collection[date]) -> DataFrame:
-        """The user days of ``days`` and the week after each, plus everyone's first other start."""
-        needed = {add_days(day, age) for day in days for age in range(RETENTION_HORIZON + 1)}
-        earlier = {day for day in self.activity.partitions() - needed if day < max(days)}
-        first_starts = self._first_starts(earlier)
-        return self.activity.read(needed).unionByName(first_starts, allowMissingColumns=True)
-
-    def _first_starts(self, days: Collection[date]) -> DataFrame:
-        """Per user, the first of ``days`` on which they started a movie."""
-        return (
-            self.activity.read(days)
-            .where("starts > 0")
-            .groupBy("user_id")
-            .agg(F.min("active_date").alias("active_date"), F.lit(1).alias("starts"))
-        )
+def _dates(texts: Collection[str]) -> set[date]:
+    return set(map(date.fromisoformat, texts))
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)))
+
+
+def _day_totals(user_days: DataFrame) -> DataFrame:
+    return activity.day_totals(user_days).withColumn("year", F.year("active_date"))
+
+
+def _memberships(user_days: DataFrame) -> DataFrame:
+    return _with_bucket(activity.first_starts(user_days)).withColumn("users", F.lit(1))
