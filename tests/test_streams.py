@@ -1,12 +1,23 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and failures."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.helpers import assert_same, at, event, read_rows, sql_records, tuples, write_rows
+from tests.helpers import (
+    assert_same,
+    at,
+    day,
+    event,
+    read_rows,
+    spoil,
+    sql_records,
+    tuples,
+    write_rows,
+)
 from tests.test_activity import HISTORY
 from watchtally.operators.documents import document_headlines
 from watchtally.operators.reports import stacked_sections
@@ -138,7 +149,8 @@ def test_alerts_carry_on_across_batches_of_time(spark, awkward_dir, tmp_path, fe
 
 def test_an_alert_resolves_in_a_silence_that_only_a_later_batch_reveals(spark, tmp_path, feed):
     def scrape(time, value):
-        return [("up", "producer", "a", "{}", at(f"2025-01-01T{time}"), value)]
+        moment = at(f"2025-01-01T{time}")
+        return [(metric, "producer", "a", "{}", moment, value) for metric in ("up", "unwatched")]
 
     table = monitoring.alert_changes_table(spark, f"{tmp_path}/table")
     batches = [scrape("00:59:50", 0.0), scrape("07:00:00", 1.0)]
@@ -148,6 +160,7 @@ def test_an_alert_resolves_in_a_silence_that_only_a_later_batch_reveals(spark, t
         (at("2025-01-01T01:00:20"), "firing"),
         (at("2025-01-01T01:04:55"), "inactive"),
     ]
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/progress/samples"), "metric")) == {("up",)}
 
 
 def test_a_late_event_bridges_two_visits_across_midnight(spark, tmp_path, feed):
@@ -158,6 +171,38 @@ def test_a_late_event_bridges_two_visits_across_midnight(spark, tmp_path, feed):
     assert tuples(table.read().drop("end_date")) == [("a", at(times[0]), at(times[1]), 3)]
 
 
+def test_a_late_event_joins_a_visit_that_ends_days_later(spark, tmp_path, feed):
+    table = engagement.visits_table(spark, f"{tmp_path}/table")
+    times = [at("2024-01-01") + timedelta(minutes=30 * n) for n in range(200)]
+    batches = [[event(str(time), "guest") for time in times], [event("2024-01-02T12:10", "guest")]]
+    feed(VIEW_EVENTS, batches, into(table, engagement.stream_visits))
+    assert tuples(table.read().drop("end_date")) == [("guest", times[0], times[-1], 201)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table_at"),
+    [
+        (ingestion.stream_current_events, tables.raw_table),
+        (engagement.stream_trending, engagement.trending_table),
+        (engagement.stream_visits, engagement.visits_table),
+        (engagement.stream_finish_matches, engagement.matches_table),
+    ],
+    ids=["current events", "trending", "visits", "matches"],
+)
+def test_a_stray_old_event_leaves_other_days_unread(spark, tmp_path, start, table_at):
+    def deliver(*times):
+        write_rows(f"{tmp_path}/inbox/{len(times)}.parquet", [event(time, "a") for time in times])
+        events = stream_parquet(spark, f"{tmp_path}/inbox", VIEW_EVENTS.schema)
+        start(events, table, f"{tmp_path}/progress").awaitTermination()
+
+    table = table_at(spark, f"{tmp_path}/table")
+    deliver("2024-01-05T12:00")
+    for folder in tmp_path.rglob("*=2024-01-05"):
+        spoil(folder)
+    deliver("2001-01-01T12:00", "2024-01-06T12:00")
+    assert not table.read([day("2001-01-01")]).isEmpty()
+
+
 def test_a_backlog_is_worked_off_in_several_batches_of_one_run(spark, awkward_dir, tmp_path):
     for number, rows in enumerate(in_parts(awkward_dir, VIEW_EVENTS)):
         write_rows(f"{tmp_path}/inbox/{number}.parquet", rows)

@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.times import MINUTE
 from watchtally.operators import panels
 from watchtally.operators.grid import Grid
 from watchtally.operators.runs import unbroken_spans, with_run_start
+from watchtally.schemas import DURATION_BUCKETS, REQUEST_ERRORS, REQUESTS
 
 ALERT_KEY = ("alertname", "job", "instance_name")
 RULE_WINDOW = 5 * MINUTE
@@ -30,7 +31,8 @@ class AlertRule:
 
     ``condition`` returns one row with ``t`` and ``value`` for each alert and time at which it
     holds, with ``job`` and ``instance_name`` if alerts differ by them. It may look ``lookback``
-    seconds into the past. ``summary`` may contain ``{job}``.
+    seconds into the past, at the ``metrics`` named or else at any. ``summary`` and ``description``
+    may contain ``{job}``.
     """
 
     name: str
@@ -39,6 +41,8 @@ class AlertRule:
     severity: str
     summary: str
     lookback: int = RULE_WINDOW
+    description: str = ""
+    metrics: tuple[str, ...] = ()
 
 
 def _unscrapable(samples: DataFrame, grid: Grid) -> DataFrame:
@@ -63,16 +67,60 @@ def _above(points: DataFrame, threshold: float) -> DataFrame:
     return points.where(F.round("value", COMPARED_DECIMALS) > threshold)
 
 
-# The standard rules: name, condition, hold in seconds, severity and summary.
-SERVICE_DOWN = AlertRule("ServiceDown", _unscrapable, 30, "critical", "{job} is unavailable")
-HIGH_ERROR_RATE = AlertRule("HighErrorRate", _failing, 60, "warning", "High API error rate")
-HIGH_LATENCY = AlertRule("HighLatency", _slow, 60, "warning", "{job} p95 latency is high")
+# The standard rules, with their holds in seconds and the texts that operators are shown.
+SERVICE_DOWN = AlertRule(
+    "ServiceDown",
+    _unscrapable,
+    hold=30,
+    severity="critical",
+    summary="{job} is unavailable",
+    description="No scrape of {job} has succeeded in the last 30 seconds.",
+    metrics=("up",),
+)
+HIGH_ERROR_RATE = AlertRule(
+    "HighErrorRate",
+    _failing,
+    hold=60,
+    severity="warning",
+    summary="High API error rate",
+    description="Over five minutes, the services had more than one error in twenty requests.",
+    metrics=(REQUESTS, REQUEST_ERRORS),
+)
+HIGH_LATENCY = AlertRule(
+    "HighLatency",
+    _slow,
+    hold=60,
+    severity="warning",
+    summary="{job} p95 latency is high",
+    description="More than one in twenty requests to {job} takes over a second.",
+    metrics=(DURATION_BUCKETS,),
+)
 CONSUMER_LAG = AlertRule(
-    "KafkaConsumerLag", _lagging, 60, "warning", "ClickHouse Kafka consumer is lagging"
+    "KafkaConsumerLag",
+    _lagging,
+    hold=60,
+    severity="warning",
+    summary="ClickHouse Kafka consumer is lagging",
+    description="The raw table's consumer is more than 100 messages behind the event topic.",
+    metrics=("kafka_consumergroup_lag",),
 )
 STANDARD_RULES = (SERVICE_DOWN, HIGH_ERROR_RATE, HIGH_LATENCY, CONSUMER_LAG)
 
 
+def watched_by(rules: Sequence[AlertRule]) -> Column:
+    """Whether one of the rules may look at a sample."""
+    if not all(rule.metrics for rule in rules):
+        return F.lit(True)
+    return F.col("metric").isin([metric for rule in rules for metric in rule.metrics])
+
+
+def with_description(alerts: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES) -> DataFrame:
+    """Add to each alert its rule's ``description``."""
+    texts = F.create_map(*(F.lit(text) for rule in rules for text in (rule.name, rule.description)))
+    text = F.replace(texts[F.col("alertname")], F.lit("{job}"), "job")
+    return alerts.withColumn("description", text)
+
+
 def alert_states(
     samples: DataFrame, grid: Grid, rules: Sequence[AlertRule] = STANDARD_RULES
 ) -> DataFrame:

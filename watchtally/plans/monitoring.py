@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.operators import panels
-from watchtally.operators.alerts import STANDARD_RULES, AlertRule, alert_episodes
+from watchtally.operators.alerts import STANDARD_RULES, AlertRule, alert_episodes, with_description
 from watchtally.operators.digests import DigestPolicy, alert_digests
 from watchtally.operators.grid import DEFAULT_STEP, Grid
 from watchtally.operators.objectives import STANDARD_INDICATORS, Indicator, indicator_results
 from watchtally.operators.requests import load_gate, scraped_samples
 from watchtally.operators.series_reports import DOWNSAMPLE_SECONDS, downsample
 from watchtally.sources.files import Folder
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import materialize, materialized
 
 GATE_REPORT = "sli-report.json"
 
@@ -54,8 +54,8 @@ def build_infra_dashboard(
 def evaluate_alerts(
     samples: DataFrame, grid: Grid, output: str, rules: Sequence[AlertRule] = STANDARD_RULES
 ) -> DataFrame:
-    """Store every episode of the rules' alerts."""
-    return materialize(alert_episodes(samples, grid, rules), output)
+    """Store every episode of the rules' alerts, with its description."""
+    return materialize(with_description(alert_episodes(samples, grid, rules), rules), output)
 
 
 def digest_alerts(
@@ -66,8 +66,8 @@ def digest_alerts(
     rules: Sequence[AlertRule] = STANDARD_RULES,
 ) -> DataFrame:
     """Store the notifications that the rules' alerts call for. Nothing is sent."""
-    episodes = materialize(alert_episodes(samples, grid, rules))
-    return materialize(alert_digests(episodes, grid, policy), output)
+    with materialized(alert_episodes(samples, grid, rules)) as episodes:
+        return materialize(alert_digests(episodes, grid, policy), output)
 
 
 def downsample_samples(

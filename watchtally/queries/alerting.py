@@ -42,7 +42,7 @@ def alert_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every episode of the four standard rules, from pending through firing to resolved."""
     output = run_folder(spark, "episodes")
-    return monitoring.evaluate_alerts(*samples_on_grid(spark, data_dir), output)
+    return monitoring.evaluate_alerts(*samples_on_grid(spark, data_dir), output).drop("description")
 
 
 def digest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

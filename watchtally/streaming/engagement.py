@@ -1,24 +1,32 @@
 """Live views of what people do: trending movies, visits, and starts matched to finishes."""
 
+import json
+from bisect import bisect_left
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.functions.times import add_days, utc_day
-from watchtally.operators.hot_keys import without_repeats
+from watchtally.functions.times import HOUR, MINUTE, period_start, utc_day
+from watchtally.operators.hot_keys import possibly_among
 from watchtally.operators.playbacks import FINISH_WINDOW, match_finishes
 from watchtally.operators.ranking import top_per_group
+from watchtally.operators.time_ranges import TimeRanges
 from watchtally.operators.versions import with_event_date
 from watchtally.operators.visits import MAX_SILENCE, merge_visits, visit_pieces
 from watchtally.schemas import EVENT_KEY, PLAYBACK_KEY
 from watchtally.session import cached
+from watchtally.sources.files import Folder
 from watchtally.sources.partitioned import PartitionedTable
-from watchtally.sources.scratch import materialized
+from watchtally.streaming.repeats import unseen_rows
 from watchtally.streaming.runner import start_batches
 
-TREND_WINDOW = "1 hour"
-TREND_SLIDE = "15 minutes"
+TREND_WINDOW = HOUR
+TREND_SLIDE = 15 * MINUTE
 
+# Per day of the visits table, the first day on which one of the visits that end on it began.
+_EARLIEST_STARTS = "_earliest_starts.json"
 _PLAYBACK = "user_id STRING, session_id STRING, movie_id STRING"
 
 
@@ -45,28 +53,33 @@ def stream_trending(
 ) -> StreamingQuery:
     """Keep the ten most started movies of every sliding hour.
 
-    The stream's state holds all counts and hands over those that changed. Counts only grow, so a
-    window's new top ten is among its stored top ten and the changed counts.
+    Each batch logs its unseen starts under ``progress`` as counts per quarter of an hour, and ranks
+    only the windows around them again. Counts only grow, so the greater of two is the newer.
     """
     start_key = [*EVENT_KEY, "movie_id"]
-    starts = events.where("event_type = 'VIEW_STARTED'").select(*start_key)
-    counts = (
-        without_repeats(starts, start_key)
-        .groupBy(F.window("event_time", TREND_WINDOW, TREND_SLIDE), "movie_id")
-        .agg(F.count("*").alias("views"))
-        .selectExpr("window.start AS window_start", "movie_id", "views")
-        .withColumn("window_date", utc_day("window_start"))
-    )
+    schema = "quarter TIMESTAMP, movie_id STRING, views BIGINT, batch_id INT, day DATE"
+    log = PartitionedTable(table.spark, f"{progress}/quarters", schema, "day", ["quarter"])
+    window = F.window("quarter", f"{TREND_WINDOW} seconds", f"{TREND_SLIDE} seconds")
 
     def best(rows: DataFrame) -> DataFrame:
         movies = rows.groupBy("window_date", "window_start", "movie_id")
         latest = movies.agg(F.max("views").alias("views"))
         return top_per_group(latest, ["window_start"], "views", "movie_id")
 
-    def handle(changed: DataFrame, _: int) -> None:
-        table.merge(changed, best)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with unseen_rows(batch, batch_id, start_key, "event_time", progress) as starts:
+            quarter = period_start("event_time", TREND_SLIDE).alias("quarter")
+            counts = starts.groupBy(quarter, "movie_id").agg(F.count("*").alias("views"))
+            log.append(counts.withColumns({"batch_id": F.lit(batch_id), "day": utc_day("quarter")}))
+            around = TimeRanges.of(starts, "event_time").widened(TREND_WINDOW, TREND_WINDOW)
+        # A batch that is handled again logs the same counts again.
+        logged = log.read(around.days()).where(around.may_hold("quarter")).distinct()
+        views = logged.groupBy(window, "movie_id").agg(F.sum("views").alias("views"))
+        views = views.selectExpr("window.start AS window_start", "movie_id", "views")
+        table.merge(views.withColumn("window_date", utc_day("window_start")), best)
 
-    return start_batches(counts, handle, progress, interval, "update")
+    starts = events.where("event_type = 'VIEW_STARTED'").select(*start_key)
+    return start_batches(starts, handle, progress, interval)
 
 
 def stream_visits(
@@ -74,40 +87,46 @@ def stream_visits(
 ) -> StreamingQuery:
     """Keep each user's visits; a late event may extend a visit or bridge two.
 
-    The stream's state lets only unseen events through. They are reduced to half-hour pieces and
-    merged into their users' stored visits. ``session_window`` would need a watermark, and would
-    send all events of a shared account through one task. Counts are added to the table, so it
-    belongs to one ``progress`` folder for good.
+    Unseen events are reduced to half-hour pieces and merged into their users' stored visits.
+    ``session_window`` would need a watermark, and would send all events of a shared account through
+    one task. Counts are added to the table, so it belongs to one ``progress`` folder for good.
     """
 
-    def handle(unseen: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         table.prepare()
-        tag = f"batch {batch_id}"
-        pieces = visit_pieces(unseen).withColumn("end_date", utc_day("visit_end"))
-        # Even a batch that the table has applied must be computed, or its state is not saved.
-        with materialized(pieces) as pieces:
-            if table.last_tag() != tag and (days := table.partitions_of(pieces)):
-                reachable = {day for day in table.partitions() if day >= add_days(min(days), -1)}
-                _merge_into_visits(pieces, table, table.read(reachable), tag)
-
-    distinct = without_repeats(events.select(*EVENT_KEY), EVENT_KEY)
-    return start_batches(distinct, handle, progress, interval)
-
-
-def _merge_into_visits(
-    pieces: DataFrame, table: PartitionedTable, stored: DataFrame, tag: str
-) -> None:
-    users = pieces.select("user_id").distinct()
-    parts = stored.join(users, "user_id", "left_semi").unionByName(
-        pieces.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+        if table.last_tag() != (tag := f"batch {batch_id}"):
+            with unseen_rows(batch, batch_id, EVENT_KEY, "event_time", progress) as unseen:
+                _merge_into_visits(unseen, table, tag)
+
+    return start_batches(events.select(*EVENT_KEY), handle, progress, interval)
+
+
+def _merge_into_visits(events: DataFrame, table: PartitionedTable, tag: str) -> None:
+    """Read only the days that hold a visit within reach of the events, and rewrite what changes."""
+    notes = Folder(table.spark, table.path)
+    earliest = json.loads(notes.read_text(_EARLIEST_STARTS) or "{}")
+    reach = TimeRanges.of(events, "event_time").widened(MAX_SILENCE, MAX_SILENCE)
+    near = sorted(map(str, reach.days()))
+    stored = table.read(
+        date.fromisoformat(last)
+        for last, first in earliest.items()
+        if last in near or bisect_left(near, first) < bisect_left(near, last)
     )
+
+    pieces = visit_pieces(events).withColumn("end_date", utc_day("visit_end"))
+    users = events.select("user_id").distinct()
+    theirs = possibly_among(stored, users, "user_id").join(users, "user_id", "left_semi")
+    parts = theirs.unionByName(pieces.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     origins = F.bool_or("is_new").alias("changed"), F.collect_set("end_date").alias("from_days")
     merged = merge_visits(parts, MAX_SILENCE, *origins).withColumn("end_date", utc_day("visit_end"))
     with cached(merged):
-        changed = merged.where("changed").selectExpr("explode(from_days) AS end_date")
-        days = table.partitions_of(changed)
+        changed = merged.where("changed").withColumn("end_date", F.explode("from_days"))
+        starts = dict(changed.groupBy("end_date").agg(F.min(utc_day("visit_start"))).collect())
+        for last, first in starts.items():
+            earliest[str(last)] = min(str(first), earliest.get(str(last), str(first)))
+        notes.write_text(_EARLIEST_STARTS, json.dumps(earliest))
         rows = stored.join(users, "user_id", "left_anti").unionByName(merged.select(*table.columns))
-        table.rewrite(rows.where(table.within(days)), days, tag)
+        table.rewrite(rows.where(table.within(starts)), starts, tag)
 
 
 def stream_finish_matches(
@@ -115,21 +134,24 @@ def stream_finish_matches(
 ) -> StreamingQuery:
     """Keep every start with its playback's first finish within six hours, whichever came first.
 
-    A stream-stream outer join would need a watermark. Instead, starts and finishes are logged
-    under ``progress``, and each batch matches the days whose starts it can affect again.
+    A stream-stream outer join would need a watermark. Instead, starts and finishes are logged under
+    ``progress``, and each batch matches its own playbacks again in the hours around it. A start's
+    finish can only get earlier, so of two matches the earlier one is kept.
     """
     schema = f"{_PLAYBACK}, event_type STRING, event_time TIMESTAMP, event_date DATE"
-    log = PartitionedTable(table.spark, f"{progress}/starts_and_finishes", schema, "event_date")
-    reach = f"if(event_type = 'VIEW_FINISHED', {FINISH_WINDOW}, 0)"
-    earliest_start = utc_day(f"timestamp_seconds(unix_seconds(event_time) - {reach})")
+    path = f"{progress}/starts_and_finishes"
+    log = PartitionedTable(table.spark, path, schema, "event_date", ["event_time"])
+
+    def earliest(matches: DataFrame) -> DataFrame:
+        starts = matches.groupBy(*PLAYBACK_KEY, "started_at", "start_date")
+        return starts.agg(*(F.min(name).alias(name) for name in ("finished_at", "elapsed_ms")))
 
     def handle(batch: DataFrame, _: int) -> None:
-        rows = with_event_date(batch)
-        log.append(rows)
-        start_days = F.explode(F.array("event_date", earliest_start))
-        days = table.partitions_of(rows.select(start_days.alias("start_date")))
-        matches = match_finishes(log.read(days | {add_days(day, 1) for day in days}))
-        table.replace(matches.withColumn("start_date", utc_day("started_at")), days)
+        log.append(with_event_date(batch))
+        around = TimeRanges.of(batch, "event_time").widened(FINISH_WINDOW, FINISH_WINDOW)
+        logged = log.read(around.days()).where(around.may_hold("event_time"))
+        matches = match_finishes(possibly_among(logged, batch, *PLAYBACK_KEY))
+        table.merge(matches.withColumn("start_date", utc_day("started_at")), earliest)
 
     marks = events.where("event_type IN ('VIEW_STARTED', 'VIEW_FINISHED')")
     return start_batches(marks, handle, progress, interval)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.functions.times import MICROS, MINUTE, period_number
-from watchtally.operators.alerts import STANDARD_RULES, AlertRule, alert_episodes, state_changes
+from watchtally.operators.alerts import (
+    STANDARD_RULES,
+    AlertRule,
+    alert_episodes,
+    state_changes,
+    watched_by,
+)
 from watchtally.operators.grid import DEFAULT_STEP, Grid
-from watchtally.operators.hot_keys import without_repeats
 from watchtally.operators.requests import minute_health
-from watchtally.operators.versions import latest_by
 from watchtally.schemas import SAMPLE
 from watchtally.sources.files import Folder
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.streaming.repeats import unseen_rows
 from watchtally.streaming.runner import start_batches
 
 # These tables are partitioned into periods of this many seconds, numbered from the epoch.
@@ -47,17 +52,27 @@ def alert_changes_table(spark: SparkSession, path: str) -> PartitionedTable:
 def stream_request_health(
     log: DataFrame, table: PartitionedTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each instance's traffic, errors, availability and slowness per minute."""
-    minutes = minute_health(without_repeats(log, ["request_id"]))
-    keys = (table.partition, *table.order)
-    # A minute's request count only grows, so it tells the newer of two versions.
-    figures = ["requests", *(name for name in table.columns if name not in (*keys, "requests"))]
+    """Keep each instance's traffic, errors, availability and slowness per minute.
 
-    def handle(changed: DataFrame, _: int) -> None:
-        rows = changed.withColumn("period", period_number("minute_start", PERIOD))
-        table.merge(rows, lambda versions: latest_by(versions, keys, figures))
+    Unseen requests are added to the table, so it belongs to one ``progress`` folder for good.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.prepare()
+        if table.last_tag() == (tag := f"batch {batch_id}"):
+            return
+        with unseen_rows(batch, batch_id, ["request_id", "ts"], "ts", progress) as new:
+            periods = table.partitions_of(new.withColumn("period", period_number("ts", PERIOD)))
+            added = minute_health(new).withColumn("period", period_number("minute_start", PERIOD))
+            minutes = table.read(periods).unionByName(added).groupBy(table.partition, *table.order)
+            pooled = minutes.agg(
+                *(F.sum(name).alias(name) for name in ("requests", "errors", "slow_requests")),
+                F.expr("sum(round(availability * requests)) / sum(requests) AS availability"),
+                F.expr("sum(mean_seconds * requests) / sum(requests) AS mean_seconds"),
+            )
+            table.rewrite(pooled, periods, tag)
 
-    return start_batches(minutes, handle, progress, interval, "update")
+    return start_batches(log, handle, progress, interval)
 
 
 def stream_alerts(
@@ -71,8 +86,8 @@ def stream_alerts(
     """Log when alerts become pending, firing and inactive, as samples arrive in any order.
 
     A change at some time depends only on the samples of one look-back and one hold before it.
-    Those are the state: samples are kept by period under ``progress``, and each batch evaluates
-    just the periods within its reach again. A late sample thus corrects the log.
+    Those are the state: the rules' metrics are kept by period under ``progress``, and each batch
+    evaluates just the periods within its reach again. A late sample thus corrects the log.
     """
     history = PartitionedTable(
         table.spark, f"{progress}/samples", f"{SAMPLE}, period BIGINT", "period", ["metric"]
@@ -87,7 +102,7 @@ def stream_alerts(
         arrived = [(low, high) for _, low, high in rows.groupBy("period").agg(*bounds).collect()]
         if not arrived:
             return
-        history.append(rows)
+        history.append(rows.where(watched_by(rules)))
 
         seen = json.loads(notes.read_text(_SEEN_RANGE) or "[]")
         times = [*seen, *(time for span in arrived for time in span)]

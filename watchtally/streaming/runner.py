@@ -5,37 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from watchtally.session import overriding
-
-# No row is ever too late, so no watermark trims the state; it is kept on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# A stateful stream turns this off for itself, but its batch code needs it to split hot partitions.
-_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
-
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    progress: str,
-    interval: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its id, keeping offsets and state under ``progress``.
+    """Call ``handle`` with each batch and its id, keeping the offsets under ``progress``.
 
     The stream runs every ``interval``, or with ``None`` works off what has arrived and ends. After
     a stop, the last batch may be handled again, so ``handle`` must be safe to repeat.
     """
-
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-        with overriding(batch.sparkSession, _ADAPTIVE):
-            handle(batch, batch_id)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_adaptively).outputMode(output_mode)
-    with overriding(stream.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
+    return writer.trigger(**trigger).start()
