@@ -1,20 +1,21 @@
 """Removal of repeated and nearly repeated lines across a corpus, in built-in functions only."""
 
 import random
-from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.columns import computed_once
 from watchtally.llm.components import SPLIT_HOT_KEYS, find_roots, with_roots
-from watchtally.operators.hot_keys import possibly_among
+from watchtally.operators.hot_keys import is_small, possibly_among
 from watchtally.session import overriding, shuffle_tasks
 from watchtally.sources.scratch import materialize
 
 # Each step ends in a stored table, so its shuffle files can go as soon as it is done.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-BYTES_PER_CHARACTER = 4
+# Shingles hashed per row. More rows cost more; wider ones outgrow what the JVM compiles.
+SHINGLES_PER_ROW = 32
 
 
 def dedup_lines(
@@ -29,8 +30,8 @@ def dedup_lines(
 
     Lines end at line feeds and are compared without the white space around them. Two are linked if
     they share a MinHash band and the Jaccard similarity of all their character shingles reaches
-    ``threshold``; links are followed to any depth. The default bands find 99.5% of the pairs at 0.8
-    and more above. Lines and shingles are told apart by 64-bit hashes.
+    ``threshold``; links are followed to any depth. The default bands find over 99% of the pairs at
+    0.8 and more above. Lines and shingles are told apart by 64-bit hashes.
 
     Returns a row per row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` before, and
     the zero-based ``removed_lines``. Blank lines always stay, a null text stays null with no lines,
@@ -39,14 +40,7 @@ def dedup_lines(
     text, and null ids come last. Other columns are ignored, and no rows give no rows.
     """
     with overriding(docs.sparkSession, FREE_SHUFFLES | SPLIT_HOT_KEYS):
-        signed = _with_buckets(_lines(docs), shingle_chars, bands, band_rows)
-        distinct = materialize(
-            signed.groupBy("node").agg(
-                F.count("*").alias("copies"),
-                F.min("place").alias("first"),
-                F.first("buckets").alias("buckets"),
-            )
-        )
+        distinct = materialize(_signed_lines(_lines(docs), shingle_chars, bands, band_rows))
         groups = materialize(_candidate_groups(distinct))
         contested = materialize(_contested_lines(docs, distinct, groups))
         compared = materialize(_compare_with_leaders(groups, contested, shingle_chars, threshold))
@@ -57,6 +51,12 @@ def dedup_lines(
     return _rewrite(docs, removals)
 
 
+def permutation_masks(count: int) -> list[int]:
+    """One random order of the shingle hashes per MinHash value, as a mask to XOR them with."""
+    chance = random.Random(0)
+    return [chance.getrandbits(64) - (1 << 63) for _ in range(count)]
+
+
 def _document() -> Column:
     content = F.xxhash64("text").alias("content")
     return F.struct(F.isnull("doc_id").alias("last"), "doc_id", content).alias("document")
@@ -70,41 +70,47 @@ def _lines(docs: DataFrame) -> DataFrame:
     return trimmed.where("line != ''").withColumn("node", F.xxhash64("line"))
 
 
-def _shingles(line: str, size: int, hashed: Callable[[Column], Column]) -> Column:
-    """The distinct hashes of a line's shingles.
+def _signed_lines(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+    """Per distinct line its ``copies``, a hash of one of its places, and a bucket for each band.
 
-    A fixed-width encoding, held in a lambda variable, makes each shingle a constant-time slice.
+    Spark interprets lambdas, so signatures are an aggregation over rows of unrolled hashes, which
+    it compiles. UTF-16 makes each shingle a constant-time slice.
     """
-    width = size * BYTES_PER_CHARACTER
+    width = 2 * shingle_chars
+    hashes = {
+        f"hash_{step}": f"xxhash64(substring(data, least(start + {2 * step}, last), {width}))"
+        for step in range(SHINGLES_PER_ROW)
+    }
+    hashed = (
+        lines.selectExpr("node", "xxhash64(place) AS witness", "encode(line, 'UTF-16LE') AS data")
+        .selectExpr("*", f"greatest(length(data) - {width - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS start")
+        .selectExpr("node", "witness", "start", *(f"{hashes[name]} AS {name}" for name in hashes))
+    )
+    minima = {
+        f"least_{number}": f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))"
+        for number, mask in enumerate(permutation_masks(bands * band_rows))
+    }
+    signed = hashed.groupBy("node").agg(
+        F.expr("count_if(start = 1) AS copies"),
+        F.expr("min(witness) AS witness"),
+        *(F.expr(sql).alias(name) for name, sql in minima.items()),
+    )
+    buckets = F.array(*(F.xxhash64(*band) for band in batched(minima, band_rows)))
+    return signed.select("node", "copies", "witness", buckets.alias("buckets"))
 
-    def of_bytes(data: Column) -> Column:
-        last = F.greatest(F.length(data) - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(BYTES_PER_CHARACTER))
-        return F.transform(starts, lambda start: hashed(F.substring(data, start, width)))
 
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), of_bytes)[0])
+def _shingles(line: Column, size: int) -> Column:
+    """The distinct hashes of a line's shingles, sliced from four bytes per character.
 
+    The bytes are bound to a lambda variable, because each use of a column would copy them.
+    """
 
-def _with_buckets(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
-    """Add a bucket per band: the hash of the line's least shingles in that band's order.
+    def of_bytes(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - 4 * size + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(data, start, 4 * size)))
 
-    Shingles are hashed once, onto a ring, and each band reads the ring from its own starting point.
-    Two lines agree on a band if the first ``band_rows`` shingles of their union are in both.
-    """
-    origin = random.Random(0).getrandbits(32) // bands
-    points = [F.lit(origin + (band << 32) // bands).cast("long") for band in range(bands)]
-    ring = F.sort_array(_shingles("line", shingle_chars, F.crc32)).alias("ring")
-    marked = F.sort_array(F.concat("ring", F.array(*points))).alias("marked")
-    closed = F.concat("ring", F.slice("ring", 1, band_rows)).alias("ring")
-    buckets = (
-        F.xxhash64(point, F.slice("ring", F.array_position("marked", point) - band, band_rows))
-        for band, point in enumerate(points)
-    )
-    return (
-        lines.select(computed_once("place", "node", ring))
-        .select(computed_once("place", "node", marked, closed))
-        .select("place", "node", F.array(*buckets).alias("buckets"))
-    )
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), of_bytes)[0])
 
 
 def _candidate_groups(distinct: DataFrame) -> DataFrame:
@@ -118,12 +124,13 @@ def _candidate_groups(distinct: DataFrame) -> DataFrame:
 
 
 def _contested_lines(docs: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every ``place`` of the lines with copies or candidates; a candidate's first has the ``line``."""
+    """Every ``place`` of the lines with copies or candidates; one has a candidate's ``line``."""
     candidates = groups.selectExpr("explode(array(leader, node)) AS node", "true AS candidate")
     marked = distinct.join(candidates.distinct(), "node", "left")
-    wanted = materialize(marked.where("copies > 1 OR candidate").select("node", "first", "candidate"))
+    wanted = materialize(marked.where("copies > 1 OR candidate").drop("copies", "buckets"))
     found = possibly_among(_lines(docs), wanted, "node").join(wanted, "node")
-    return found.selectExpr("node", "place", "if(candidate AND place = first, line, NULL) AS line")
+    line = "if(candidate AND xxhash64(place) = witness, line, NULL) AS line"
+    return found.selectExpr("node", "place", line)
 
 
 def _is_similar(differing: Column, sizes: Column, threshold: float) -> Column:
@@ -134,10 +141,10 @@ def _is_similar(differing: Column, sizes: Column, threshold: float) -> Column:
 def _compare_with_leaders(
     groups: DataFrame, contested: DataFrame, shingle_chars: int, threshold: float
 ) -> DataFrame:
-    """Per member its ``size``, its ``difference`` from its leader, and whether they are ``similar``."""
-    texts = contested.where("line IS NOT NULL").select("node", "line")
+    """Per member its ``size``, its ``difference`` from its leader, and if they are ``similar``."""
+    texts = contested.where("line IS NOT NULL").select("node", "line").dropDuplicates(["node"])
     pairs = groups.join(texts.toDF("leader", "leading"), "leader").join(texts, "node")
-    own, led = (_shingles(line, shingle_chars, F.xxhash64) for line in ("line", "leading"))
+    own, led = (_shingles(F.col(line), shingle_chars) for line in ("line", "leading"))
     sets = pairs.select(computed_once("leader", "node", own.alias("own"), led.alias("led")))
     difference = F.concat(F.array_except("own", "led"), F.array_except("led", "own"))
     similar = _is_similar(F.size("difference"), F.size("own") + F.size("led"), threshold)
@@ -152,7 +159,6 @@ def _links_between_components(members: DataFrame, threshold: float, block_lines:
     Only members outside the group's largest component need to look for one, and they do so block by
     block. Two lines differ exactly where their short differences from the leader do.
     """
-    members = materialize(members.drop("similar"))
     components = members.groupBy("leader", "root").count()
     divided = components.groupBy("leader").agg(
         F.max_by("root", F.struct("count", "root")).alias("largest"),
@@ -170,7 +176,11 @@ def _links_between_components(members: DataFrame, threshold: float, block_lines:
     )
     common = F.size(F.array_intersect("difference", "other_difference"))
     differing = F.size("difference") + F.size("other_difference") - 2 * common
-    similar = _is_similar(differing, F.col("size") + F.col("other_size"), threshold)
+    # The sizes alone rule out most pairs, by the triangle inequality.
+    gaps = "size - other_size", "size(difference) - size(other_difference)"
+    fewest = F.greatest(*(F.abs(F.expr(gap)) for gap in gaps))
+    sizes = F.col("size") + F.col("other_size")
+    similar = _is_similar(fewest, sizes, threshold) & _is_similar(differing, sizes, threshold)
     keys, tasks = ["leader", "block"], shuffle_tasks(members.sparkSession)
     met = targets.repartition(tasks, *keys).join(outsiders.repartition(tasks, *keys), keys)
     linked = met.where(F.expr("root = largest OR root < other") & similar)
@@ -186,7 +196,8 @@ def _removals(places: DataFrame) -> DataFrame:
 
 
 def _rewrite(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    joined = docs.select(_document(), "text").join(removals.hint("shuffle_hash"), "document", "left")
+    removals = removals.hint("broadcast" if is_small(removals) else "shuffle_hash")
+    joined = docs.select(_document(), "text").join(removals, "document", "left")
     removed = F.coalesce("removed_lines", F.array()).alias("removed_lines")
     split = joined.select(computed_once("document", F.split("text", "\n").alias("lines"), removed))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
