@@ -9,9 +9,11 @@ from tests import brute_force
 from tests.awkward import body_with
 from tests.helpers import assert_same, at, day, frame, read_rows, records, tuples
 from watchtally.operators.intake import accepted, check_posts
+from watchtally.operators.versions import current_events
 from watchtally.plans.ingestion import load_json_lines, load_report, publish_posts
 from watchtally.queries import ingestion
 from watchtally.schemas import POST
+from watchtally.session import overriding
 from watchtally.sources import tables
 from watchtally.sources.topics import FolderTopic
 
@@ -85,6 +87,29 @@ def test_the_first_broken_rule_is_the_reason(spark):
     assert dict(tuples(checked, "body", "reason")) == reasons
 
 
+def test_no_size_of_an_unknown_key_makes_a_post_malformed(spark):
+    deep, long = '[{"a":' * 6000 + "1" + "}]" * 6000, "7" * 6000
+    verdicts = {
+        body_with(extra=long): "ok",
+        body_with(extra=deep): "ok",
+        body_with(**{"n" * 60_000: '"]\\""'}): "ok",
+        body_with(extra=long, progress_seconds=f"5.{'0' * 1200}"): "ok",
+        body_with(progress_seconds="0e-400"): "ok",
+        body_with(progress_seconds="1e-400"): "invalid_schema",
+        body_with(progress_seconds=f"1e{long}"): "invalid_schema",
+        body_with(timestamp=long): "invalid_schema",
+        body_with(user_id=deep): "invalid_schema",
+        deep: "invalid_schema",
+        body_with(extra=deep.replace("1", "01")): "malformed_json",
+        body_with(extra=deep[:-1] + "}"): "malformed_json",
+        body_with(extra=f"[{long}, NaN]"): "malformed_json",
+        body_with(extra="[" * 100_000): "malformed_json",
+    }
+    checked = check_posts(posts_of(spark, *verdicts))
+    assert tuples(checked, "post_id", "verdict") == list(enumerate(verdicts.values()))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_times_become_utc_milliseconds(spark):
     times = ['"2024-01-02T01:00:00+03:00"', '"2024-01-01 12:00:00.9999"', "1704110400", None]
     events = accepted(check_posts(posts_of(spark, *(body_with(timestamp=t) for t in times))))
@@ -131,3 +156,17 @@ def test_every_line_of_the_files_is_loaded_or_refused(spark, tmp_path):
 
     load_json_lines(spark, f"{tmp_path}/files", raw, rejects, RECEIVED)
     assert (raw.read().count(), raw.read().distinct().count()) == (6, 3)
+
+
+def test_a_later_reload_in_other_splits_adds_no_event_and_no_reject(spark, tmp_path):
+    line = body_with(timestamp='"2024-01-01T12:00:00Z"')
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "b.jsonl").write_text(f"{line}\nnot json\n" * 2)
+    raw = tables.raw_table(spark, f"{tmp_path}/raw")
+    rejects = tables.rejected_lines_table(spark, f"{tmp_path}/rejects")
+    load_json_lines(spark, f"{tmp_path}/files", raw, rejects, RECEIVED)
+
+    (tmp_path / "files" / "a.jsonl").write_text(f"{line}\nnot json\n")
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        load_json_lines(spark, f"{tmp_path}/files", raw, rejects, at("2025-06-01"))
+    assert (current_events(raw.read()).count(), rejects.read().count()) == (3, 3)

@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from watchtally.functions import avro, tiles
+from watchtally.functions import avro, json_bodies, tiles
 
 # The kernels travel with each task, so executors need no copy of this package.
-for kernels in (avro, tiles):
+for kernels in (avro, json_bodies, tiles):
     cloudpickle.register_pickle_by_value(kernels)

@@ -1,13 +1,16 @@
 """Checking posted JSON bodies and turning the good ones into events.
 
-A body is parsed once into a VARIANT, which, unlike ``from_json``, tells an absent key from a null
-and a number from a string. All checks are row-wise Spark expressions, so nothing is shuffled.
+A body is parsed into a VARIANT, which, unlike ``from_json``, tells an absent key from a null and a
+number from a string. Only a body that this parser can't judge is read again, in Python. All checks
+are row-wise Spark expressions, so nothing is shuffled.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.functions.columns import computed_once
+from watchtally.functions.json_bodies import restated
 from watchtally.functions.text import canonical_uuid, name_based_uuid
 from watchtally.functions.times import MAX_MILLIS, MIN_MILLIS, utc_day
 from watchtally.schemas import DEVICE_TYPES, EVENT_TYPES, VIEW_TYPES
@@ -15,6 +18,7 @@ from watchtally.schemas import DEVICE_TYPES, EVENT_TYPES, VIEW_TYPES
 MAX_PROGRESS = 2**31 - 1
 # An epoch number above this is in milliseconds; up to it, in seconds.
 MAX_EPOCH_SECONDS = 20_000_000_000
+POST_IDENTITY = "post_id, unix_micros(received_at), body"
 
 _UUID = r"\A(\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{32})\z"
 _ISO_TIME = (
@@ -47,13 +51,13 @@ _BUSINESS_RULES = {
 }
 
 
-def check_posts(posts: DataFrame) -> DataFrame:
+def check_posts(posts: DataFrame, identity: str = POST_IDENTITY) -> DataFrame:
     """Check each post's ``body`` and read it as an event, keeping the post's own columns.
 
     Adds the schema ``verdict``, the ``bad_fields`` behind it, the ``reason`` for a refusal (null if
     the post is accepted), the posted id as ``given_id``, and the nine event fields in normal form.
-    An absent time becomes ``received_at``. An absent id is derived from the post's own columns, so
-    a retried task or a restarted stream gives the event the same id again.
+    An absent time becomes ``received_at``. An absent id is derived from the SQL expressions in
+    ``identity``, so a retried task or a restarted stream gives the event the same id again.
     """
     broken = (f"if({rule}, NULL, '{name}')" for name, rule in sorted(_FIELD_RULES.items()))
     refusals = " ".join(f"WHEN {rule} THEN '{reason}'" for reason, rule in _BUSINESS_RULES.items())
@@ -71,7 +75,7 @@ def check_posts(posts: DataFrame) -> DataFrame:
         "verdict",
         F.expr("if(broken = '', array(), split(broken, ' ')) AS bad_fields"),
         F.expr(f"CASE WHEN verdict != 'ok' THEN verdict {refusals} END AS reason"),
-        *_event_fields(),
+        *_event_fields(identity),
     )
     return checked.select(*posts.columns, outcome)
 
@@ -90,12 +94,15 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def _with_posted_fields(posts: DataFrame) -> DataFrame:
     """Add ``is_json``, ``is_object``, and the JSON kind and text of each known top-level key."""
-    # Of repeated keys the last one counts; the parser offers this only as a session setting.
-    posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows a complete value. Putting the body in an array before
     # its own hash exposes such leftovers: they break the array or displace the hash.
-    sealed = posts.selectExpr(
-        "*", "xxhash64(body) AS seal", "try_parse_json('[' || body || ',' || seal || ']') AS parsed"
+    parse = "try_parse_json('[' || {} || ',' || seal || ']')".format
+    rounded = "schema_of_variant(try_variant_get(parsed, '$[0].progress_seconds')) = 'DOUBLE'"
+    doubtful = F.expr(f"if(parsed IS NULL OR {rounded}, body, NULL)")
+    sealed = (
+        posts.selectExpr("*", "xxhash64(body) AS seal", f"{parse('body')} AS parsed")
+        .withColumn("restated", _second_reading(doubtful))
+        .withColumn("parsed", F.expr(f"coalesce({parse('restated')}, parsed)"))
     )
     fields = sealed.selectExpr(
         *posts.columns,
@@ -111,6 +118,16 @@ def _with_posted_fields(posts: DataFrame) -> DataFrame:
     )
 
 
+def _second_reading(body: Column) -> Column:
+    keys = list(_FIELD_RULES)
+
+    def restate(bodies: pa.Array) -> pa.Array:
+        plain = [restated(text, keys) if text else None for text in bodies.to_pylist()]
+        return pa.array(plain, pa.string())
+
+    return F.arrow_udf(restate, "string")(body)
+
+
 def _posted_millis() -> Column:
     """The posted time in epoch milliseconds, finer digits dropped; null if it is not a time."""
     kind, text = "timestamp_kind", "timestamp_text"
@@ -140,9 +157,9 @@ def _posted_progress() -> Column:
     return F.expr(f"if({is_whole}, double({text}), NULL)")
 
 
-def _event_fields() -> list[Column]:
+def _event_fields(identity: str) -> list[Column]:
     given_id = canonical_uuid("event_id_text")
-    new_id = name_based_uuid(F.expr("concat_ws(' ', post_id, unix_micros(received_at), body)"))
+    new_id = name_based_uuid(F.expr(f"concat_ws(' ', {identity})"))
     millis = "if(verdict = 'ok', nvl(posted_millis, unix_millis(received_at)), NULL)"
     return [
         given_id.alias("given_id"),

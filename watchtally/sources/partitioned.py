@@ -105,22 +105,25 @@ class PartitionedTable:
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that a replay adds nothing twice.
-
-        Equal keys must imply equal partitions. Only the stored keys in the rows' partitions and in
-        the range of their first key column are read, which Parquet statistics make cheap.
-        """
+        """Append the rows that are ``missing``, so that a replay adds nothing twice."""
         self.prepare()
         if not self.partitions():
             self.append(rows)
             return
         with cached(rows):
-            touched, low, high = rows.agg(
-                F.collect_set(self.partition), F.min(keys[0]), F.max(keys[0])
-            ).first()
-            if touched:
-                stored = self.read(touched).where(F.col(keys[0]).between(low, high))
-                self.append(rows.join(stored, list(keys), "left_anti"))
+            self.append(self.missing(rows, keys))
+
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored yet.
+
+        Equal keys must imply equal partitions. Only the stored keys in the rows' partitions and in
+        the range of their first key column are read, which Parquet statistics make cheap.
+        """
+        touched, low, high = rows.agg(
+            F.collect_set(self.partition), F.min(keys[0]), F.max(keys[0])
+        ).first()
+        stored = self.read(touched).where(F.col(keys[0]).between(low, high))
+        return rows.join(stored, list(keys), "left_anti")
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the whole content of ``partitions``, and leave all others untouched.

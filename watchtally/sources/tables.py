@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from watchtally import schemas
-from watchtally.schemas import EVENT_KEY, SECTIONS, Section
+from watchtally.schemas import EVENT_KEY, MESSAGE_KEY, SECTIONS, Section
 from watchtally.sources.partitioned import PartitionedTable
 
 AggregateTables = dict[Section, PartitionedTable]
@@ -19,6 +19,15 @@ def landed_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schemas.LANDED_EVENT, "event_date", EVENT_KEY)
 
 
+def retired_positions_table(raw: PartitionedTable) -> PartitionedTable:
+    """The topic positions that had landed on a day of ``raw`` before rows were taken out of it.
+
+    It lies in a subfolder that readers of the raw table skip.
+    """
+    schema = "partition_no INT, msg_offset BIGINT, event_date DATE"
+    return PartitionedTable(raw.spark, f"{raw.path}/_positions", schema, "event_date", MESSAGE_KEY)
+
+
 def aggregate_table(spark: SparkSession, root: str, section: Section) -> PartitionedTable:
     """The analytical table of one daily aggregate."""
     path = f"{root}/{section.name}"
@@ -45,16 +54,9 @@ def rejected_lines_table(spark: SparkSession, path: str) -> PartitionedTable:
 def dead_letters_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Undecodable messages with their bytes and the reason, by the day the broker took them."""
     schema = f"{schemas.MESSAGE}, reason STRING, appended_date DATE"
-    return PartitionedTable(spark, path, schema, "appended_date", schemas.MESSAGE_KEY)
+    return PartitionedTable(spark, path, schema, "appended_date", MESSAGE_KEY)
 
 
 def user_sketches_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Sketches of each day's active users. They merge, so late rows only need another appended."""
     return PartitionedTable(spark, path, "metric_date DATE, users BINARY", "metric_date")
-
-
-def user_days_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One row of counts per user and active day."""
-    counts = "events BIGINT, starts BIGINT, finishes BIGINT, finish_progress BIGINT"
-    schema = f"user_id STRING, active_date DATE, {counts}"
-    return PartitionedTable(spark, path, schema, "active_date")

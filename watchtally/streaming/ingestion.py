@@ -4,6 +4,8 @@ These streams keep no state of their own. What has been written is known from th
 memory does not grow with history and a repeated batch counts once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,16 +66,19 @@ def stream_intake(
 
 def stream_ingest(
     messages: DataFrame,
-    registry: Registry,
+    registry: Registry | Callable[[], Registry],
     raw: PartitionedTable,
     dead_letters: PartitionedTable,
     progress: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Move a topic into the raw table. An undecodable message is set aside and stops nothing."""
+    """Move a topic into the raw table. An undecodable message is set aside and stops nothing.
+
+    Given a function that loads the ``registry``, each batch knows the schemas registered so far.
+    """
 
     def handle(batch: DataFrame, _: int) -> None:
-        land_messages(batch, registry, raw, dead_letters)
+        land_messages(batch, registry() if callable(registry) else registry, raw, dead_letters)
 
     raw.prepare()
     return start_batches(messages, handle, progress, interval)
