@@ -7,7 +7,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import assert_same, at, day, event, frame, records, second, sql_records, tuples
+from tests.helpers import (
+    assert_same,
+    at,
+    day,
+    event,
+    frame,
+    records,
+    second,
+    sql_records,
+    tuples,
+    write_rows,
+)
 from watchtally.models import anomalies, finishing, recommending, returning, segments
 from watchtally.operators.grid import Grid
 from watchtally.operators.versions import current_events
@@ -159,6 +170,21 @@ def test_quiet_incidents_are_found_and_told_from_alerted_ones(spark):
     ]
 
 
+def test_a_burst_in_the_first_minute_is_reported_but_a_late_beginning_is_no_lull(spark, tmp_path):
+    rows = [
+        (metric, job, "a", "{}", second(began + time), total)
+        for job, began in (("producer", 30), ("export-service", 630))
+        for time in range(0, 1800 - began + 1, 5)
+        for metric, total in ((REQUESTS, 20.0 * time), (REQUEST_ERRORS, 8.0 * min(time, 25)))
+    ]
+    write_rows(f"{tmp_path}/metric_samples.parquet", rows, SAMPLE)
+    periods = learning.telemetry_anomalies(spark, str(tmp_path))
+    assert tuples(periods, "period_start", "job", "signal") == [
+        (second(60), "producer", "error_rate"),
+        (second(660), "export-service", "error_rate"),
+    ]
+
+
 def test_the_sample_telemetry_has_unusual_periods(spark, data_dir):
     periods = records(learning.telemetry_anomalies(spark, data_dir))
     assert periods and all(abs(row["peak_score"]) > anomalies.MAX_SCORE for row in periods)

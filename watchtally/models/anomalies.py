@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from watchtally.operators import alerts, panels
 from watchtally.operators.grid import Grid
 from watchtally.operators.runs import with_run_start
+from watchtally.operators.series import select_series
+from watchtally.schemas import REQUESTS
 
 # The modified z-score beyond which a value is an outlier (Iglewicz and Hoaglin, 1993).
 MAX_SCORE = 3.5
@@ -30,7 +32,9 @@ def signal_scores(samples: DataFrame, grid: Grid) -> DataFrame:
     """Per job, signal and ``t``: the ``value``, the ``normal`` one, and the ``score`` between them.
 
     Normal is the job's own median and the score counts robust standard deviations, so incidents
-    in the data don't teach the model that they are normal.
+    in the data don't teach the model that they are normal. A window that reaches back to before a
+    job's first sample understates its traffic, so it can show a surge but not a lull. Errors and
+    latency are ratios, which hold for any part of a window.
     """
     signals = (
         measure(samples, grid).selectExpr("*", f"'{name}' AS signal", f"{least}D AS least_spread")
@@ -41,12 +45,16 @@ def signal_scores(samples: DataFrame, grid: Grid) -> DataFrame:
         f"greatest(least_spread, deviation * {DEVIATIONS_PER_SIGMA}, "
         f"normal * {MIN_RELATIVE_SPREAD})"
     )
+    began = select_series(samples, REQUESTS).groupBy("job").agg(F.min("ts").alias("began"))
+    understated = "signal = 'throughput' AND value < normal AND t < began + INTERVAL 1 MINUTE"
+    score = f"if({understated}, 0, (value - normal) / {spread}) AS score"
     return (
         reduce(DataFrame.unionByName, signals)
         .where("value IS NOT NULL")
+        .join(began, "job", "left")
         .withColumn("normal", F.median("value").over(history))
         .withColumn("deviation", F.expr("median(abs(value - normal))").over(history))
-        .selectExpr(*_SIGNAL_KEY, "t", "value", "normal", f"(value - normal) / {spread} AS score")
+        .selectExpr(*_SIGNAL_KEY, "t", "value", "normal", score)
     )
 
 

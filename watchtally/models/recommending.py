@@ -1,52 +1,66 @@
 """Recommending unseen movies from what people with a like history have watched."""
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchtally.operators.coviewing import related_movies, viewings
+from watchtally.operators.coviewing import viewings
 from watchtally.operators.hot_keys import is_small, look_up
-from watchtally.operators.ranking import LEADERBOARD_SIZE, ranked, top_per_group
+from watchtally.operators.ordering import with_total_before
+from watchtally.operators.ranking import LEADERBOARD_SIZE, top_per_group
+from watchtally.session import shuffle_tasks
+from watchtally.sources.inputs import no_rows
 from watchtally.sources.scratch import materialize
 
-# The model keeps this many neighbours per movie.
-NEIGHBOURS = 20
-# Viewers added to every movie's count, so that a rarely seen one casts weak votes.
-SHRINKAGE = 20
+RECOMMENDATION = "user_id STRING, rank INT, movie_id STRING, score DOUBLE"
+VIEWINGS_PER_BLOCK = 5_000_000
+# So much of a movie's share of all viewings is added to its score, to decide where taste does not.
+POPULARITY_WEIGHT = 0.1
 
 
-def recommend_movies(events: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+def recommend_movies(
+    events: DataFrame,
+    size: int = LEADERBOARD_SIZE,
+    factors: int = 16,
+    confidence: float = 10.0,
+    regularization: float = 2.0,
+) -> DataFrame:
     """For every signed-in viewer, the ``size`` best movies that they have not started.
 
-    Each movie in a history votes for its neighbours: by the share of its viewers who also watched
-    them, discounted for their general popularity. Popular movies, scored below zero, fill up a
-    list that votes leave short.
+    Tastes are learned from all viewings by alternating least squares for implicit feedback (Hu,
+    Koren and Volinsky, 2008). Every known movie can be recommended to every viewer.
     """
     seen = materialize(viewings(events))
-    vote = f"shared_viewers / (viewers + {SHRINKAGE}) / sqrt(related_viewers)"
-    neighbours = materialize(
-        related_movies(seen, NEIGHBOURS)
-        .groupBy("movie_id")
-        .agg(F.expr(f"collect_list(struct(related_id AS movie_id, {vote} AS vote)) AS votes"))
-    )
-    votes = look_up(seen, neighbours, "movie_id", "user_id", is_small(neighbours))
-    scores = (
-        votes.select("user_id", F.inline("votes"))
-        .unionByName(_popular_choices(seen, size), allowMissingColumns=True)
-        .unionByName(seen.withColumn("started", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "movie_id")
-        .agg(F.expr("nvl(sum(vote), -min(rank)) AS score"), F.count("started").alias("starts"))
-        .where("starts = 0")
-    )
-    best = top_per_group(scores, ["user_id"], "score", "movie_id", size)
+    if not (total := seen.count()):
+        return no_rows(events.sparkSession, RECOMMENDATION)
+    users, movies = _numbered(seen, "user_id", "user"), _numbered(seen, "movie_id", "item")
+    appeal = F.col("viewings") / total * POPULARITY_WEIGHT
+    movies, small = movies.select("movie_id", "item", appeal.alias("appeal")), is_small(movies)
+    pairs = look_up(seen, movies, "movie_id", "user_id", small).join(users, "user_id")
+    pairs = materialize(pairs.selectExpr("user", "item", "1F AS rating"))
+
+    blocks = min(total // VIEWINGS_PER_BLOCK + 1, shuffle_tasks(events.sparkSession))
+    learner = ALS(rank=factors, alpha=confidence, regParam=regularization, implicitPrefs=True)
+    learner.setParams(maxIter=6, checkpointInterval=-1, seed=0)
+    model = learner.setNumBlocks(blocks).fit(pairs)
+
+    # A viewer's best movies may all be started already, so each gets a longer list than their
+    # history. Histories are rounded up to powers of eight, of which there are few.
+    users = users.withColumn("depth", F.expr("int(pow(8, floor(log(8, viewings)) + 1))"))
+    depths = [row.depth for row in users.select("depth").distinct().collect()]
+    lists = (model.recommendForUserSubset(users.where(users.depth == d), d + size) for d in depths)
+    scores = reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
+    unseen = scores.join(pairs, ["user", "item"], "left_anti")
+    named = look_up(unseen, movies, "item", "user", small)
+    scored = named.withColumn("score", F.col("rating") + F.col("appeal"))
+    best = top_per_group(scored, ["user"], "score", "movie_id", size).join(users, "user")
     return best.select("user_id", "rank", "movie_id", "score")
 
 
-def _popular_choices(seen: DataFrame, size: int) -> DataFrame:
-    """Per user, enough of the most watched movies that ``size`` of them are sure to be unseen."""
-    viewers = seen.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    depths = seen.groupBy("user_id").agg(F.expr(f"int(count(*)) + {size} AS depth"))
-    deepest = depths.agg(F.max("depth")).first()[0] or 0
-    needed = viewers.orderBy(F.desc("viewers"), "movie_id").limit(deepest)
-    chart = materialize(ranked(needed, [], "viewers", "movie_id").select("rank", "movie_id"))
-    wanted = depths.selectExpr("user_id", "explode(sequence(1, depth)) AS rank")
-    return look_up(wanted, chart, "rank", "user_id", is_small(chart)).where("movie_id IS NOT NULL")
+def _numbered(seen: DataFrame, key: str, number: str) -> DataFrame:
+    """Each ``key`` with its ``viewings`` and the ``number`` by which the model knows it."""
+    counts = seen.groupBy(key).agg(F.count("*").alias("viewings"), F.lit(1).alias("one"))
+    placed = with_total_before(counts, "one", [key])
+    return materialize(placed.selectExpr(key, "viewings", f"int(before) AS {number}"))

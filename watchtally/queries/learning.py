@@ -1,6 +1,5 @@
 """Recommendations, predictions, segments and anomalies."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +47,4 @@ def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a service's traffic, errors or latency were unusual for it."""
     samples = METRIC_SAMPLES.read(spark, data_dir)
-    minutes = Grid.covering(samples, step=MINUTE)
-    # The first minute looks back to before the samples begin, which would pass for a lull.
-    return anomalies.unusual_periods(samples, replace(minutes, first=minutes.first + MINUTE))
+    return anomalies.unusual_periods(samples, Grid.covering(samples, step=MINUTE))
