@@ -31,6 +31,7 @@ def test_related_movies_are_exact_with_a_user_who_watched_everything(
 ):
     monkeypatch.setattr(coviewing, "MOVIES_PER_BLOCK", movies_per_block)
     monkeypatch.setattr(coviewing, "USERS_PER_SHARE", users_per_share)
+    monkeypatch.setattr(coviewing, "BLOCKS_PER_STRIP", 3)
     chance = random.Random(4)
     seen = [("crawler", n) for n in range(200)]
     seen += [(f"u-{chance.randrange(150)}", int(200 * chance.random() ** 4)) for _ in range(900)]

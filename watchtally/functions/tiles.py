@@ -1,17 +1,20 @@
 """A kernel that counts how often items occur together, one square tile of the matrix at a time.
 
 Items are dealt into blocks of at most ``side`` slots, and a tile is a pair of blocks. An item's
-``place`` is its block times ``side`` plus its slot.
+``place`` is its block times ``side`` plus its slot. A tile is laid out in full only once it has had
+enough increments to be worth that, so a sparse one costs no more than its increments.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 # How many cell increments are laid out in memory at once.
 INCREMENTS_PER_PIECE = 1 << 22
+# Sorting an increment costs about as much as scanning this many cells.
+CELLS_PER_INCREMENT = 8
 
 CELL_SCHEMA = "place BIGINT, other_place BIGINT, together BIGINT"
 
@@ -22,28 +25,36 @@ def count_tile(batches: Iterable[pa.RecordBatch], side: int, size: int) -> Itera
     Yields cells of the tile and of its mirror image: only each item's ``size`` greatest if these
     are all the tile's rows, and else every partial count, to be added to the other ``shares``.
     """
-    tile = np.zeros(side * side, np.int64)
-    for batch in batches:
-        for piece in _pieces(batch):
-            np.add.at(tile, _cells(piece["slots"], piece["other_slots"], side), 1)
-    tile = tile.reshape(side, side)
-    block, other_block, shares = (batch[n][0].as_py() for n in ("block", "other_block", "shares"))
-    if block == other_block:
-        np.fill_diagonal(tile, 0)
-    for (own, other), counts in {(other_block, block): tile.T, (block, other_block): tile}.items():
-        rows, columns = _greatest(counts, size) if shares == 1 else np.nonzero(counts)
-        places = {"place": own * side + rows, "other_place": other * side + columns}
-        yield pa.record_batch(places | {"together": counts[rows, columns]})
-
-
-def _greatest(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's ``size`` greatest non-zero counts, ties going to lower slots."""
-    side = len(counts)
-    used = np.flatnonzero(counts.any(axis=1))
-    order = np.arange(side) - counts[used] * side
-    best = np.argpartition(order, min(size, side) - 1, axis=1)[:, :size]
-    rows, turns = np.nonzero(counts[used[:, None], best])
-    return used[rows], best[rows, turns]
+    first = next(batches := iter(batches))
+    block, other_block, shares = (first[n][0].as_py() for n in ("block", "other_block", "shares"))
+    pieces = (piece for batch in chain([first], batches) for piece in _pieces(batch))
+    cells, counts = _tally((_cells(p["slots"], p["other_slots"], side) for p in pieces), side**2)
+    own, other = block * side + cells // side, other_block * side + cells % side
+    if block != other_block:
+        own, other, counts = np.r_[own, other], np.r_[other, own], np.r_[counts, counts]
+    kept = np.flatnonzero(own != other)
+    if shares == 1:
+        kept = kept[_greatest(own[kept], counts[kept], size)]
+    yield pa.record_batch({"place": own, "other_place": other, "together": counts}).take(kept)
+
+
+def _tally(increments: Iterable[np.ndarray], area: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in ascending order, and how often each was hit."""
+    hits = np.empty(0, np.int64)
+    for cells in (increments := iter(increments)):
+        hits = np.r_[hits, cells]
+        if len(hits) * CELLS_PER_INCREMENT > area:
+            tile = np.bincount(hits, minlength=area)
+            for more in increments:
+                np.add.at(tile, more, 1)
+            return np.flatnonzero(tile), tile[tile > 0]
+    return np.unique(hits, return_counts=True)
+
+
+def _greatest(items: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The positions of each item's ``size`` greatest counts, ties going to the earlier ones."""
+    order = np.lexsort((-counts, items))
+    return order[np.arange(len(order)) - np.searchsorted(items[order], items[order]) < size]
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:

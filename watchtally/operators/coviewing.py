@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchtally.functions import tiles
+from watchtally.functions.columns import shared
 from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.ranking import LEADERBOARD_SIZE, top_per_group
 from watchtally.operators.versions import of_accounts
@@ -22,6 +23,7 @@ from watchtally.session import shuffle_tasks
 from watchtally.sources.scratch import materialize
 
 MOVIES_PER_BLOCK = 1000
+BLOCKS_PER_STRIP = 32
 # A tile is split into shares of about this many users at most.
 USERS_PER_SHARE = 5_000_000
 
@@ -51,10 +53,8 @@ def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
         .groupBy("user_id", "block", "shares")
         .agg(F.collect_list("slot").alias("slots"))
     )
-    others = lists.toDF("user_id", "other_block", "other_shares", "other_slots")
     candidates = (
-        lists.join(others, "user_id")
-        .where("block <= other_block")
+        _block_pairs(lists)
         .withColumn("shares", F.least("shares", "other_shares"))
         .withColumn("share", F.pmod(F.xxhash64("user_id"), "shares"))
         .drop("user_id", "other_shares")
@@ -80,6 +80,21 @@ def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     )
 
 
+def _block_pairs(lists: DataFrame) -> DataFrame:
+    """Each user's lists in pairs. A history over many blocks is paired in strips, in many tasks."""
+    strips = F.ceil(F.count("*").over(Window.partitionBy("user_id")) / BLOCKS_PER_STRIP)
+    lists = shared(lists.withColumn("strips", strips))
+    own = lists.withColumn("strip", F.pmod(F.xxhash64("block"), "strips")).drop("strips")
+    others = lists.selectExpr(
+        "user_id",
+        "explode(sequence(0, strips - 1)) AS strip",
+        *(f"{name} AS other_{name}" for name in ("block", "shares", "slots")),
+    )
+    keys, tasks = ["user_id", "strip"], shuffle_tasks(lists.sparkSession)
+    pairs = own.repartition(tasks, *keys).join(others.repartition(tasks, *keys), keys)
+    return pairs.where("block <= other_block").drop("strip")
+
+
 def _slotted_catalogue(seen: DataFrame) -> DataFrame:
     """Each movie's viewers, ``block`` and ``slot``; within a block, slots follow the movie id.
 

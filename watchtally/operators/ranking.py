@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.operators.ordering import with_total_before
+
 LEADERBOARD_SIZE = 10
 
 
@@ -42,8 +44,12 @@ def most_viewed(views: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
 
 
 def movie_ranks(events: DataFrame) -> DataFrame:
-    """Every movie's views and rank per day, with its rank on the calendar day before."""
+    """Every movie's views and rank per day, with its rank on the calendar day before.
+
+    A day's catalogue is ranked in ranges, so that it does not have to fit into one task.
+    """
+    views = movie_views(events).selectExpr("*", "-views AS fewer", "1 AS one")
+    placed = with_total_before(views, "one", ["fewer", "movie_id"], within=["metric_date"])
+    ranks = placed.selectExpr("metric_date", "movie_id", "views", "int(before + 1) AS rank")
     day_before = Window.partitionBy("movie_id").orderBy(F.unix_date("metric_date"))
-    return ranked(movie_views(events), ["metric_date"], "views", "movie_id").withColumn(
-        "previous_rank", F.max("rank").over(day_before.rangeBetween(-1, -1))
-    )
+    return ranks.withColumn("previous_rank", F.max("rank").over(day_before.rangeBetween(-1, -1)))
