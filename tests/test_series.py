@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from tests.helpers import assert_same, at, frame, second, tuples
+from tests.helpers import assert_same, at, frame, second, tuples, write_rows
 from watchtally.operators import panels, series
 from watchtally.operators.grid import Grid
 from watchtally.operators.requests import scraped_samples
 from watchtally.operators.series import Matcher
+from watchtally.queries.telemetry import current_status
 from watchtally.schemas import REQUEST, REQUESTS, SAMPLE
 from watchtally.sources.inputs import METRIC_SAMPLES
 
@@ -108,3 +109,13 @@ def test_panels_read_the_samples_made_from_a_request_log(spark):
     samples, grid = scraped_samples(frame(spark, log, REQUEST)), Grid(120, 120)
     (row,) = tuples(panels.service_dashboard(samples, grid, ["producer"]).drop("job", "t"))
     assert row == pytest.approx((0.6, 1.0, 2 / 3, 0.2425, None))
+
+
+def test_a_long_silent_exporter_has_no_current_status(spark, tmp_path):
+    scrapes = {"gone": 0, "recent": 14_000, "live": 14_400}
+    rows = [("kafka_brokers", "kafka", name, "{}", second(t), 2.0) for name, t in scrapes.items()]
+    write_rows(f"{tmp_path}/metric_samples.parquet", rows, SAMPLE)
+    assert tuples(current_status(spark, str(tmp_path))) == [
+        ("brokers", "kafka live {}", second(14_400), 2.0),
+        ("brokers", "kafka recent {}", second(14_300), 2.0),
+    ]

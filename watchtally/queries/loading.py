@@ -1,5 +1,7 @@
 """The inputs that several queries start from."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from watchtally.operators.grid import Grid
@@ -17,7 +19,9 @@ def registry_in(spark: SparkSession, data_dir: str) -> Registry:
     return load_registry(WRITER_SCHEMAS.read(spark, data_dir))
 
 
-def samples_on_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grid]:
-    """The samples, and the grid that covers them."""
+def samples_on_grid(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> tuple[DataFrame, Grid]:
+    """The samples, and the grid from ``start`` to ``end``, which by default covers them all."""
     samples = METRIC_SAMPLES.read(spark, data_dir)
-    return samples, Grid.covering(samples)
+    return samples, Grid.covering(samples, start, end)

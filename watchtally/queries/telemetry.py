@@ -1,6 +1,11 @@
-"""Series, rates and dashboards from scraped samples, every five seconds over their whole range."""
+"""Series, rates and dashboards from scraped samples, every five seconds.
+
+A panel covers the samples' whole range, unless it is given a ``start`` or an ``end``.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,76 +62,108 @@ def series_last_values(spark: SparkSession, data_dir: str, seconds: int = 15 * M
     return series_reports.last_values(samples, latest - seconds * MICROS, latest)
 
 
-def target_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_up(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Every scrape target's health over time, from its latest sample of the last five minutes."""
-    return panels.target_up(*samples_on_grid(spark, data_dir))
+    return panels.target_up(*samples_on_grid(spark, data_dir, start, end))
 
 
-def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_percentiles(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Each service's median, 95th and 99th percentile latency over the last minute, over time."""
-    return panels.latency_percentiles(*samples_on_grid(spark, data_dir))
+    return panels.latency_percentiles(*samples_on_grid(spark, data_dir, start, end))
 
 
-def requests_by_endpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_by_endpoint_status(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Each service's requests of the last ten minutes by endpoint and status, over time."""
-    return panels.requests_by_endpoint_status(*samples_on_grid(spark, data_dir))
+    return panels.requests_by_endpoint_status(*samples_on_grid(spark, data_dir, start, end))
 
 
-def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Each service's requests per second over the last minute, over time."""
-    return panels.throughput(*samples_on_grid(spark, data_dir))
+    return panels.throughput(*samples_on_grid(spark, data_dir, start, end))
 
 
-def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_rate(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Each service's errors per request over the last minute, over time."""
-    return panels.error_rate(*samples_on_grid(spark, data_dir))
+    return panels.error_rate(*samples_on_grid(spark, data_dir, start, end))
 
 
-def availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def availability(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Each service's share of requests without a 5xx over the last five minutes, over time."""
-    return panels.availability(*samples_on_grid(spark, data_dir))
+    return panels.availability(*samples_on_grid(spark, data_dir, start, end))
 
 
-def brokers_online(spark: SparkSession, data_dir: str) -> DataFrame:
+def brokers_online(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """The number of brokers that each exporter sees, over time."""
-    return panels.brokers_online(*samples_on_grid(spark, data_dir))
+    return panels.brokers_online(*samples_on_grid(spark, data_dir, start, end))
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """The messages that the raw table's consumer has yet to read, per topic and over time."""
-    return panels.consumer_lag(*samples_on_grid(spark, data_dir))
+    return panels.consumer_lag(*samples_on_grid(spark, data_dir, start, end))
 
 
-def connections_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def connections_by_state(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """The serving database's open connections per state, over time."""
-    return panels.connections_by_state(*samples_on_grid(spark, data_dir))
+    return panels.connections_by_state(*samples_on_grid(spark, data_dir, start, end))
 
 
-def transaction_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_rate(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """The serving database's commits plus rollbacks per second, over time."""
-    return panels.transaction_rate(*samples_on_grid(spark, data_dir))
+    return panels.transaction_rate(*samples_on_grid(spark, data_dir, start, end))
 
 
-def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def cache_hit_ratio(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """The share of the serving database's block reads that its cache answered, over time."""
-    return panels.cache_hit_ratio(*samples_on_grid(spark, data_dir))
+    return panels.cache_hit_ratio(*samples_on_grid(spark, data_dir, start, end))
 
 
-def current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboards' single numbers: each service's last availability, and brokers online."""
-    return panels.current_status(*samples_on_grid(spark, data_dir))
+def current_status(
+    spark: SparkSession, data_dir: str, end: datetime | None = None, seconds: int = 15 * MINUTE
+) -> DataFrame:
+    """The dashboards' single numbers: each service's last availability, and brokers online.
+
+    Only the ``seconds`` up to ``end`` count, so a source that has long been silent has no row.
+    """
+    samples, grid = samples_on_grid(spark, data_dir, end, end)
+    return panels.current_status(samples, replace(grid, first=grid.last - seconds))
 
 
-def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_dashboard(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Store each service's throughput, error rate, availability, latency and health over time."""
     output = run_folder(spark, "service-dashboard")
-    return monitoring.build_service_dashboard(*samples_on_grid(spark, data_dir), output)
+    return monitoring.build_service_dashboard(*samples_on_grid(spark, data_dir, start, end), output)
 
 
-def infra_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def infra_dashboard(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Store brokers, consumer lag, connections, transactions and cache hits over time."""
     output = run_folder(spark, "infra-dashboard")
-    return monitoring.build_infra_dashboard(*samples_on_grid(spark, data_dir), output)
+    return monitoring.build_infra_dashboard(*samples_on_grid(spark, data_dir, start, end), output)
 
 
 def instance_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,6 +177,7 @@ INFRA_DASHBOARD = f"""{_BROKER_PANEL}
 
 CURRENT_STATUS = f"""
     FROM ({_BROKER_PANEL} UNION ALL SELECT 'availability', job, t, value FROM ({AVAILABILITY}))
+    WHERE epoch_ms(t) >= {LAST_MS} - 900000
     QUALIFY t = max(t) OVER (PARTITION BY panel, legend)"""
 
 _LINKED = f"""(
