@@ -51,16 +51,18 @@ def time_to_queryable(
     """Per day of acknowledgement, how long events took to first appear in the raw table.
 
     ``on_time`` counts those that appeared within ``target`` seconds, ``lost`` those that never did.
+    An event that was there already, because it had been sent before, did not wait.
     """
     arrivals = (
         possibly_among(raw, receipts, "event_id")
         .groupBy("event_id")
         .agg(F.min("ingested_at").alias("arrived_at"))
     )
+    elapsed = "unix_millis(arrived_at) - unix_millis(acked_at)"
     waits = materialize(
         look_up(receipts, arrivals, "event_id", "receipt_id").select(
             utc_day("acked_at").alias("ack_date"),
-            F.expr("unix_millis(arrived_at) - unix_millis(acked_at) AS wait"),
+            F.expr(f"if(arrived_at < acked_at, 0, {elapsed}) AS wait"),
         )
     )
     counts = waits.groupBy("ack_date").agg(

@@ -42,7 +42,8 @@ TIME_TO_QUERYABLE = f"""
         list(wait ORDER BY wait NULLS LAST)[(count(wait) + 1) // 2] AS median_wait_ms,
         list(wait ORDER BY wait NULLS LAST)[(count(wait) * 95 + 99) // 100] AS p95_wait_ms
     FROM (
-        SELECT acked_at, epoch_ms(min(ingested_at)) - epoch_ms(acked_at) AS wait
+        SELECT acked_at, epoch_ms(min(ingested_at)) - epoch_ms(acked_at) AS elapsed,
+            if(elapsed < 0, 0, elapsed) AS wait
         FROM event_receipts LEFT JOIN view_events USING (event_id) GROUP BY receipt_id, acked_at)
     GROUP BY ack_date"""
 
