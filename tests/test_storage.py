@@ -114,11 +114,19 @@ def test_a_finished_rewrite_leaves_no_copy_behind(table):
     assert all(name.startswith("day=") for name in data_files(table.path))
 
 
-def test_renaming_over_a_file_where_plain_renames_refuse(spark, tmp_path):
+@pytest.mark.parametrize("raises", [False, True])
+def test_renaming_over_a_file_where_plain_renames_refuse(spark, tmp_path, raises):
+    def refuse(source, target):
+        return raises and system.create(target, False)
+
     (tmp_path / "draft").write_text("new")
     (tmp_path / "final").write_text("old")
     folder = Folder(spark, str(tmp_path))
-    folder._rename_over(folder._locate("draft"), folder._locate("final"))
+    system = folder._system
+    usual = {name: getattr(system, name) for name in ("exists", "isDirectory", "getUri")}
+    folder._system = SimpleNamespace(rename=refuse, **usual)
+    folder.put_in_place("draft", "final")
+    folder._system = system
     assert (folder.names(), folder.read_text("final")) == (["final"], "new")
 
 
@@ -159,6 +167,9 @@ class InProcessStore(JdbcServingStore):
         staged = rows.withColumnRenamed("value", "value_numeric")
         self.database.cursor().from_arrow(staged.union(staged).toArrow()).create(table)
 
+    def _query(self, statement):
+        return self.spark.createDataFrame(self.database.sql(statement).to_arrow_table())
+
     def _connect(self):
         cursor = self.database.cursor()
         return SimpleNamespace(
@@ -183,7 +194,10 @@ def test_relational_publishing_is_one_transaction(spark):
             store.publish(run(spark, ranking("never"), dau=None), replacing=[FIRST])
         assert served() == arrow_table(ranking("z", "b"), TOP_MOVIES.schema).to_pylist()
 
-        store.publish(run(spark, ranking("y")), replacing=[FIRST])
+        opened_earlier = store.read()
+        store.publish(run(spark, ranking("y"), dau=2.0), replacing=[FIRST])
+        assert tuples(opened_earlier[TOP_MOVIES]) == ranking("z", "b")
+        assert tuples(opened_earlier[METRICS], "value_numeric") == [(1.0,)]
         assert [row["movie_id"] for row in served()] == ["y"]
         assert len(database.sql("SHOW TABLES").fetchall()) == 3
 

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -60,7 +61,14 @@ class Folder:
             raise IsADirectoryError(f"{self.path}/{name}")
         if not self._system.exists(target.getParent()):
             self._system.mkdirs(target.getParent())
-        if not self._system.rename(source, target):
+        try:
+            renamed = self._system.rename(source, target)
+        except Py4JJavaError:
+            # Where HDFS answers false for an existing target, some object stores raise.
+            if not self._system.exists(target):
+                raise
+            renamed = False
+        if not renamed:
             self._rename_over(source, target)
 
     @contextmanager

@@ -6,6 +6,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchtally.schemas import (
     COHORTS,
@@ -17,6 +18,7 @@ from watchtally.schemas import (
     fields_of,
 )
 from watchtally.session import concurrently
+from watchtally.sources.scratch import materialize
 
 # The names under which applications know the serving tables.
 TABLE_NAMES = {
@@ -49,11 +51,19 @@ class JdbcServingStore:
             self._transact(f"DROP TABLE IF EXISTS {table}" for table in staged.values())
 
     def read(self) -> dict[Section, DataFrame]:
+        """The three tables as one statement saw them, so that no commit can fall in between."""
+        snapshot = materialize(self._query(snapshot_statement()))
         return {
-            section: self.spark.read.jdbc(self.url, table, properties=self.properties)
-            for section, table in TABLE_NAMES.items()
+            section: snapshot.where(F.col("section") == section.name).select(
+                *fields_of(section.serving_schema)
+            )
+            for section in SECTIONS
         }
 
+    def _query(self, statement: str) -> DataFrame:
+        table = f"({statement}) AS served"
+        return self.spark.read.jdbc(self.url, table, properties=self.properties)
+
     def _stage(self, rows: DataFrame, table: str) -> None:
         writer = rows.withColumnsRenamed(SERVING_NAMES).write
         writer.jdbc(self.url, table, properties=self.properties)
@@ -78,6 +88,21 @@ class JdbcServingStore:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 
+def snapshot_statement() -> str:
+    """The SQL for all serving rows, each with its ``section`` and nulls for the others' columns."""
+    own = {section: fields_of(section.serving_schema) for section in SECTIONS}
+    kinds = {name: _SQL_TYPES.get(kind, kind) for s in SECTIONS for name, kind in own[s].items()}
+
+    def rows_of(section: Section) -> str:
+        columns = ", ".join(
+            f'"{name}"' if name in own[section] else f'CAST(NULL AS {kind}) AS "{name}"'
+            for name, kind in kinds.items()
+        )
+        return f"SELECT '{section.name}' AS section, {columns} FROM {TABLE_NAMES[section]}"
+
+    return " UNION ALL ".join(map(rows_of, SECTIONS))
+
+
 def publishing_statements(
     staged: Mapping[Section, str], replacing: Collection[date] = ()
 ) -> Iterator[str]:
