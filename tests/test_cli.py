@@ -4,14 +4,24 @@ import json
 
 import pytest
 
-from tests.awkward import body_with
-from tests.helpers import at, day, event, second, tuples, write_rows
+from tests.awkward import WRITER_SCHEMAS, body_with
+from tests.brute_force import encode_message
+from tests.helpers import at, day, event, frame, second, tuples, write_rows
 from watchtally import commands
 from watchtally.cli import build_parser, main
 from watchtally.plans.monitoring import GATE_REPORT
-from watchtally.schemas import ERASURE_REQUEST, POST, REQUESTS, SAMPLE, TOP_MOVIES
+from watchtally.schemas import (
+    ERASURE_REQUEST,
+    MESSAGE,
+    POST,
+    REQUESTS,
+    SAMPLE,
+    TOP_MOVIES,
+    WRITER_SCHEMA,
+)
+from watchtally.session import overriding
 from watchtally.sources.jdbc import JdbcServingStore
-from watchtally.sources.topics import KafkaTopic
+from watchtally.sources.topics import PRODUCER_DEFAULTS, KafkaTopic
 
 
 @pytest.fixture
@@ -47,6 +57,7 @@ def test_from_posts_to_a_document_and_back_out(spark, run, tmp_path):
 
     run("erase --raw @raw --erasures @erasures")
     run("compact --raw @raw --days 2024-01-01")
+    run(f"stream-ingest {topic} --raw @raw --dead-letters @dead --progress @anew --interval once")
     run(f"recompute {stores} --days 2024-01-01")
     assert exported_views() == 2
     left = spark.read.parquet(f"{tmp_path}/raw").selectExpr("user_id", "partition_no IS NOT NULL")
@@ -112,6 +123,42 @@ def test_streamed_posts_reach_a_document(run, tmp_path):
     assert "mv-1" in (tmp_path / "out/daily/2024-01-01/aggregates.json").read_text()
 
 
+def test_a_schema_registered_meanwhile_decodes_and_its_dead_letters_land_once(spark, run, tmp_path):
+    def register(number):
+        row = (str(number), "events", WRITER_SCHEMAS[1])
+        write_rows(f"{tmp_path}/schemas/{number}.parquet", [row], WRITER_SCHEMA)
+
+    def deliver(offset):
+        value = encode_message(event("2024-01-01", "a"), 2, WRITER_SCHEMAS[1])
+        row = (offset, 0, at("2024-01-01"), b"a", value)
+        commands.open_topic(spark, paths[0]).publish(frame(spark, [row], MESSAGE))
+
+    paths = [f"{tmp_path}/{name}" for name in ("topic", "schemas", "raw", "dead", "progress")]
+    register(1)
+    deliver(1)
+    stream = commands.stream_ingest(spark, *paths, interval="1 second")
+    try:
+        stream.processAllAvailable()
+        register(2)
+        deliver(2)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(spark.read.parquet(paths[2]), "msg_offset") == [(2,)]
+    for _ in range(2):
+        run("replay --dead-letters @dead --schemas @schemas --raw @raw")
+    assert tuples(spark.read.parquet(paths[2]), "msg_offset") == [(1,), (2,)]
+    assert spark.read.parquet(paths[3]).isEmpty()
+
+
+def test_a_query_takes_the_day_that_it_is_about(spark, run, tmp_path):
+    write_rows(f"{tmp_path}/view_events.parquet", [event("2024-01-01", "a")])
+    run("query --name product.retention_heatmap --data @ --day 2024-01-05 --output @result")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+    with pytest.raises(SystemExit, match="takes no --day"):
+        run("query --name product.dau --data @ --day 2024-01-05")
+
+
 def test_the_gate_ends_with_a_failure_that_names_the_indicators(run, tmp_path):
     for status in ("200", "500"):
         labels = json.dumps({"status": status})
@@ -149,6 +196,15 @@ def test_addresses_choose_the_connector(spark):
     assert isinstance(commands.open_serving(spark, "jdbc:postgresql:views"), JdbcServingStore)
 
 
+def test_connector_settings_come_from_the_session(spark):
+    settings = {"spark.watchtally.kafka.retries": "3", "spark.watchtally.jdbc.user": "reader"}
+    with overriding(spark, settings):
+        options = commands.open_topic(spark, "kafka://a:1/views")._client_options(PRODUCER_DEFAULTS)
+        store = commands.open_serving(spark, "jdbc:postgresql:views")
+    assert store.properties == {"user": "reader"}
+    assert (options["kafka.retries"], options["kafka.acks"]) == ("3", "all")
+
+
 def test_help_lists_every_command():
     listed = build_parser().format_help()
     assert all(command.__name__.replace("_", "-") in listed for command in commands.COMMANDS)

@@ -47,6 +47,10 @@ OPTIONS = {
     "output": {"help": "where to write the result"},
     "name": {"help": "MODULE.FUNCTION in watchtally.queries, such as product.daily_metrics"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "UTC days, as YYYY-MM-DD"},
+    "day": {"type": date.fromisoformat, "help": "the UTC day that a query takes for today"},
+    "cutoff": {**_TIME, "help": "time up to which a model learns"},
+    "starts_from": {"help": "root of a stream-refresh whose first starts spare reading history"},
+    "replace_served": {"action": "store_true", "help": "drop served rows that no longer exist"},
     "now": {**_TIME, "help": "the job's clock, by default the present"},
     "since": {**_TIME, "help": "earliest ingestion time of the new rows"},
     "start": {**_TIME, "help": "first evaluation time, by default the earliest sample's"},

@@ -1,5 +1,6 @@
 """The jobs as commands: each opens the tables at the given paths and starts its job."""
 
+import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -42,14 +43,22 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://SERVERS/TOPIC``, or else in the folder of that name."""
     if address.startswith("kafka://"):
         servers, _, name = address.removeprefix("kafka://").partition("/")
-        return KafkaTopic(spark, servers, name)
+        return KafkaTopic(spark, servers, name, _connector_settings(spark, "kafka"))
     return FolderTopic(spark, address)
 
 
 def open_serving(spark: SparkSession, address: str) -> ServingStore:
     """The serving store at a ``jdbc:`` URL, or else in the folder of that name."""
-    store = JdbcServingStore if address.startswith("jdbc:") else FolderServingStore
-    return store(spark, address)
+    if address.startswith("jdbc:"):
+        return JdbcServingStore(spark, address, _connector_settings(spark, "jdbc"))
+    return FolderServingStore(spark, address)
+
+
+def _connector_settings(spark: SparkSession, connector: str) -> dict[str, str]:
+    """The session's ``spark.watchtally.CONNECTOR.*``, which keeps passwords off command lines."""
+    prefix = f"spark.watchtally.{connector}."
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
 
 
 def _live_aggregates(spark: SparkSession, root: str, serving: str | None) -> LiveAggregates:
@@ -68,9 +77,24 @@ def _on_grid(
 
 
 @_command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    day: date | None = None,
+    since: datetime | None = None,
+    cutoff: datetime | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame | None:
     """Run a ready-made query over a data folder, and show its result or write it as Parquet."""
-    result = pkgutil.resolve_name(f"watchtally.queries.{name}")(spark, data)
+    function = pkgutil.resolve_name(f"watchtally.queries.{name}")
+    times = {"day": day, "since": since, "cutoff": cutoff, "start": start, "end": end}
+    given = {option: value for option, value in times.items() if value}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{name} takes no --{' or --'.join(sorted(unknown))}")
+    result = function(spark, data, **given)
     return result.write.parquet(output) if output else result
 
 
@@ -94,6 +118,14 @@ def load_files(
     ingestion.load_json_lines(spark, files, *targets, now or utc_now())
 
 
+@_command
+def replay(spark: SparkSession, dead_letters: str, schemas: str, raw: str) -> None:
+    """Land the dead letters whose writer schema has been registered since they were set aside."""
+    letters = tables.dead_letters_table(spark, dead_letters).existing()
+    landed = tables.landed_table(spark, raw)
+    ingestion.replay_dead_letters(letters, _registry(spark, schemas), landed)
+
+
 @_command
 def recompute(
     spark: SparkSession,
@@ -102,11 +134,15 @@ def recompute(
     serving: str,
     days: Sequence[date],
     now: datetime | None = None,
+    starts_from: str | None = None,
+    replace_served: bool = False,
 ) -> DataFrame:
     """Rebuild the aggregates of some days in the analytical and the serving tables."""
     stores = tables.aggregate_tables(spark, aggregates), open_serving(spark, serving)
     rows = tables.raw_table(spark, raw).existing().read()
-    return aggregation.recompute(rows, days, now or utc_now(), *stores).orderBy("target_date")
+    starts = LiveAggregates(spark, starts_from).first_starts() if starts_from else None
+    report = aggregation.recompute(rows, days, now or utc_now(), *stores, starts, replace_served)
+    return report.orderBy("target_date")
 
 
 @_command
@@ -121,7 +157,7 @@ def restate(
     """Recompute every day that the rows ingested since some time may have changed."""
     changed = days_to_restate(tables.raw_table(spark, raw).existing().read(), since)
     days = [row.restate_date for row in changed.collect()]
-    return recompute(spark, raw, aggregates, serving, days, now)
+    return recompute(spark, raw, aggregates, serving, days, now, replace_served=True)
 
 
 @_command
@@ -314,7 +350,7 @@ def stream_ingest(
     """Move the topic into the raw table, setting undecodable messages aside."""
     return live_ingestion.stream_ingest(
         open_topic(spark, topic).stream(),
-        _registry(spark, schemas),
+        lambda: _registry(spark, schemas),
         tables.landed_table(spark, raw),
         tables.dead_letters_table(spark, dead_letters),
         progress,

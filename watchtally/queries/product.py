@@ -55,9 +55,9 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.retention_cohorts(totals_for(VIEW_EVENTS.read(spark, data_dir)))
 
 
-def retention_heatmap(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def retention_heatmap(spark: SparkSession, data_dir: str, day: date = TODAY) -> DataFrame:
     """The cohorts since 30 days ago, each with its retention in percent for the days 0 to 7."""
-    return reports.retention_heatmap(retention_cohorts(spark, data_dir), today)
+    return reports.retention_heatmap(retention_cohorts(spark, data_dir), day)
 
 
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:

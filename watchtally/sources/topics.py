@@ -1,6 +1,7 @@
 """The event topic, held by Kafka or by a folder of Parquet files."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,15 @@ from watchtally.sources.partitioned import PartitionedTable
 DEFAULT_PARTITIONS = 3
 # A stream works off a backlog in batches of at most this many messages.
 BATCH_SIZE = 500_000_000
+# Kafka producer settings: a message counts as sent once all replicas have it, and is retried.
+PRODUCER_DEFAULTS = {
+    "acks": "all",
+    "enable.idempotence": "true",
+    "retries": "10",
+    "retry.backoff.ms": "500",
+    "compression.type": "snappy",
+    "linger.ms": "5",
+}
 
 
 class Topic(Protocol):
@@ -61,17 +71,18 @@ class KafkaTopic:
     """A ``Topic`` on Kafka brokers; needs Spark's Kafka connector on the class path.
 
     Kafka may be sent a message twice after a failure. Both carry the same event, so they collapse
-    like any other versions.
+    like any other versions. ``settings`` go to Kafka's clients, and overrule the defaults.
     """
 
     spark: SparkSession
     servers: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", "topic": self.name}
-        records.write.format("kafka").options(**self._brokers(), **options).save()
+        options = self._client_options(PRODUCER_DEFAULTS)
+        records.write.format("kafka").options(**options, topic=self.name).save()
 
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self._subscription()).load())
@@ -80,11 +91,12 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", BATCH_SIZE)
         return from_kafka(reader.options(**self._subscription()).load())
 
-    def _brokers(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+    def _client_options(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        settings = {**defaults, **self.settings, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
     def _subscription(self) -> dict[str, str]:
-        return {**self._brokers(), "subscribe": self.name, "startingOffsets": "earliest"}
+        return {**self._client_options({}), "subscribe": self.name, "startingOffsets": "earliest"}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
