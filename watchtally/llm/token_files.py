@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchtally.llm import stream_vbyte
-from watchtally.llm.batches import flat_items, list_array, offsets_of, slices
+from watchtally.llm.batches import SMALL_BATCHES, flat_items, list_array, offsets_of, slices
 from watchtally.llm.corpus import whole_text
 from watchtally.llm.tokenizing import token_ids
 from watchtally.operators.ordering import total_across_parts
+from watchtally.session import overriding
 from watchtally.sources.scratch import materialized
 
 TOKENS = "doc_id LONG, n_tokens LONG, control BINARY, data BINARY"
@@ -39,7 +40,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ids = F.concat(token_ids(whole_text(), definition), F.lit([end_id])).alias("ids")
     row = F.monotonically_increasing_id().alias("row")
     tokenized = docs.select(F.col("doc_id").cast("long"), ids, row)
-    with materialized(tokenized, compression="zstd") as tokenized:
+    with (
+        overriding(docs.sparkSession, SMALL_BATCHES),
+        materialized(tokenized, compression="zstd") as tokenized,
+    ):
         vocabulary = _rank_by_frequency(tokenized)
         stored = docs.sparkSession.createDataFrame(vocabulary, VOCABULARY)
         stored.coalesce(1).write.parquet(f"{folder}/vocabulary")
@@ -85,7 +89,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document ``doc_id``, the ids before it as ``start``, ``n_tokens``, ``ids_crc32``."""
+    """Per document: ``doc_id``, the ids before it as ``start``, ``n_tokens``, ``ids_crc32``."""
     placed = total_across_parts(read_token_files(spark, folder).drop("ids"), "n_tokens", ["row"])
     return placed.select("doc_id", F.col("before").alias("start"), "n_tokens", "ids_crc32")
 

@@ -1,7 +1,9 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import string
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -16,58 +18,94 @@ from watchtally.llm.batches import (
     flat_bytes,
     list_array,
     offsets_of,
+    places_among,
     ranges,
     slices,
 )
 
 SLICE_BYTES = 1 << 20
 WORDS_PER_CALL = 64
+# Remembered words are forgotten once they take this much, and encoded again when they return.
+MEMORY_BYTES = 16 << 20
 # Bytes that begin no white space in UTF-8. The other kinds of it begin with C2, E1, E2 or E3.
-NEVER_BLANK = [byte for byte in range(SPACE + 1, 256) if byte not in b"\xc2\xe1\xe2\xe3"]
+NEVER_BLANK = set(range(SPACE + 1, 256)) - set(b"\xc2\xe1\xe2\xe3")
 
 
 def token_ids(text: Column, definition: str) -> Column:
     """A text's ids under the tokenizer that the JSON ``definition`` describes, adding none."""
+    encoder = Encoder(definition)
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Encoder(definition).encode, batches)
+        yield from chain.from_iterable(map(encoder.encode, batches))
 
     return F.arrow_udf(of_batches, "array<int>")(text)
 
 
 class Encoder:
-    """Gives the library's ids, but has it encode each distinct word of a batch only once.
+    """Gives the library's ids, but has it encode each distinct word of a task only once.
 
     A plain byte-level tokenizer always starts a new token at a space or line feed that is followed
-    by something visible, so texts can be cut there. Any other tokenizer gets the texts whole.
+    by something visible, and at punctuation after a letter, so texts can be cut there. Any other
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         settings = json.loads(definition)
         self._can_cut = _is_plain_byte_level(settings)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._begins_word = np.isin(np.arange(256), NEVER_BLANK)
-        for added in settings["added_tokens"]:
-            self._begins_word[added["content"].encode()[0]] = False
-
-    def encode(self, texts: pa.Array) -> pa.Array:
+        added = "".join(token["content"] for token in settings["added_tokens"]).encode()
+        self._begins_word, self._is_letter, self._is_stop = (
+            np.isin(np.arange(256), list(members))
+            for members in (
+                NEVER_BLANK - {token["content"].encode()[0] for token in settings["added_tokens"]},
+                string.ascii_letters.encode(),
+                set(b".,!?") - set(added),
+            )
+        )
+        self._forget()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """A list of ids per text, a slice of the texts at a time."""
+        parts = [texts[part] for part in slices(texts, SLICE_BYTES)]
         if not self._can_cut:
-            return pa.array((self._ids(text.as_py()) for text in texts), pa.list_(pa.int32()))
-        cut = [self._cut(texts[part]) for part in slices(texts, SLICE_BYTES)]
-        words = pa.chunked_array(words for words, _ in cut).dictionary_encode()
-        known, offsets = self._encode_words(words.combine_chunks().dictionary)
-        lengths, lists, done = np.diff(offsets), [], 0
-        for part, firsts in cut:
-            chosen = words[done : done + len(part)].combine_chunks().indices.to_numpy()
-            counts, done = lengths[chosen], done + len(part)
-            ids = known[ranges(offsets[chosen], counts)]
-            lists.append(list_array(ids, offsets_of(counts)[firsts]))
-        return pa.concat_arrays(lists)
+            for part in parts:
+                yield pa.array(map(self._ids, part.to_pylist()), pa.list_(pa.int32()))
+            return
+        words, firsts = zip(*map(self._cut, parts))
+        words = pa.chunked_array(words).dictionary_encode()
+        places = self._remember(words[:1].combine_chunks().dictionary)
+        starts, lengths = self._offsets[places], np.diff(self._offsets)[places]
+        for first in firsts:
+            chosen = words[: first[-1]].combine_chunks().indices.to_numpy()
+            counts, words = lengths[chosen], words[first[-1] :]
+            yield list_array(self._known[ranges(starts[chosen], counts)], offsets_of(counts)[first])
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._known, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the distinct ``words`` that are new; returns where each is remembered."""
+        if self._words.nbytes > MEMORY_BYTES:
+            self._forget()
+        places = places_among(words, self._words)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids, offsets = self._encode_words(new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._offsets = np.r_[self._offsets, offsets[1:] + len(self._known)]
+        self._known = np.r_[self._known, ids]
+        return places
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -84,6 +122,8 @@ class Encoder:
         starts = self._word_starts(data)
         # What follows a text's last byte belongs to another text.
         starts[offsets - 1] = False
+        lasts = np.flatnonzero(starts[2:]) + 1
+        starts[lasts[self._is_stop[data[lasts]] & self._is_letter[data[lasts - 1]]]] = True
         starts[offsets] = True
         cuts = np.flatnonzero(starts)
         return binary_array(data, cuts), np.searchsorted(cuts, offsets)
