@@ -1,6 +1,7 @@
 """Partitioned tables, serving stores and the export folder, also when a run fails halfway."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
@@ -15,7 +16,13 @@ from watchtally.sources.exports import ExportFolder
 from watchtally.sources.files import Folder
 from watchtally.sources.jdbc import JdbcServingStore
 from watchtally.sources.partitioned import PartitionedTable
-from watchtally.sources.scratch import SHARED_FOLDER_SETTING, run_folder, shared_folder
+from watchtally.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    keeps_only_its_result,
+    materialize,
+    run_folder,
+    shared_folder,
+)
 from watchtally.sources.serving import FolderServingStore, read_day
 
 FIRST, SECOND, THIRD = day("2024-01-01"), day("2024-01-02"), day("2024-01-03")
@@ -245,6 +252,19 @@ def test_runs_get_folders_of_their_own_in_the_shared_folder(spark):
     assert first != other and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_of_nested_steps_only_the_outer_result_stays_in_the_shared_folder(spark):
+    def files_exist(rows):
+        return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+    def outer(rows):
+        steps.append(keeps_only_its_result(materialize)(rows))
+        return steps[0].union(steps[0])
+
+    steps = []
+    result = keeps_only_its_result(outer)(spark.range(3))
+    assert result.count() == 6 and files_exist(result) and not files_exist(steps[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

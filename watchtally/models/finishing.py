@@ -10,12 +10,13 @@ from watchtally.models.logistic import fit_probability
 from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.playbacks import playback_events
 from watchtally.schemas import DEVICE_TYPES, PLAYBACK_KEY
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 # A user's or movie's record begins with this many playbacks at the overall finish rate.
 PRIOR_PLAYBACKS = 10
 
 
+@keeps_only_its_result
 def predict_finishes(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from events before ``cutoff``, and score every playback that started from then on.
 

@@ -12,7 +12,7 @@ from watchtally.operators.ordering import with_total_before
 from watchtally.operators.ranking import LEADERBOARD_SIZE, top_per_group
 from watchtally.session import shuffle_tasks
 from watchtally.sources.inputs import no_rows
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 RECOMMENDATION = "user_id STRING, rank INT, movie_id STRING, score DOUBLE"
 VIEWINGS_PER_BLOCK = 5_000_000
@@ -20,6 +20,7 @@ VIEWINGS_PER_BLOCK = 5_000_000
 POPULARITY_WEIGHT = 0.1
 
 
+@keeps_only_its_result
 def recommend_movies(
     events: DataFrame,
     size: int = LEADERBOARD_SIZE,

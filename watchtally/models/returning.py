@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchtally.models.logistic import fit_probability
 from watchtally.operators.activity import RETENTION_HORIZON, user_days, with_cohort
 from watchtally.operators.versions import of_accounts
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 _FIRST_DAY_COUNTS = ("events", "starts", "finishes")
 _FEATURES = (
@@ -18,6 +18,7 @@ _FEATURES = (
 )
 
 
+@keeps_only_its_result
 def predict_returns(events: DataFrame, first_cohort: date, last_cohort: date) -> DataFrame:
     """Score the signed-in viewers of the given cohorts, and show whether they ``returned``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.versions import of_accounts
 from watchtally.schemas import DEVICE_TYPES
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 SEGMENTS = 6
 # K-means can settle badly, so it starts once from each of these seeds and the best fit wins.
@@ -23,6 +23,7 @@ SHARES = {
 }
 
 
+@keeps_only_its_result
 def viewer_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Per signed-in user, their ``SHARES`` and the k-means ``segment`` that these put them in."""
     profiles = materialize(

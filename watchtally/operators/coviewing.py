@@ -3,7 +3,7 @@
 The shared viewers of all movies are the product of the user-by-movie matrix with itself. Joining
 viewings on the user would turn everyone's history into a row per pair of movies. Instead, the
 product is taken in tiles: a history is cut into one short list per block of movies, and a task adds
-the lists of two blocks into a dense tile, from which it returns each movie's best few partners.
+the lists of two blocks into a tile, from which it returns each movie's best few partners.
 A long history is thus spread over many tasks, and a tile of popular movies is split by user.
 The result is exact, and no history is cut short.
 """
@@ -20,7 +20,7 @@ from watchtally.operators.hot_keys import is_small, look_up
 from watchtally.operators.ranking import LEADERBOARD_SIZE, top_per_group
 from watchtally.operators.versions import of_accounts
 from watchtally.session import shuffle_tasks
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 MOVIES_PER_BLOCK = 1000
 BLOCKS_PER_STRIP = 32
@@ -36,11 +36,10 @@ def viewings(events: DataFrame) -> DataFrame:
     return starts.select("user_id", "movie_id").distinct()
 
 
+@keeps_only_its_result
 def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """For each movie in the stored ``viewings``, the ``size`` movies sharing most viewers with it.
-
-    Besides ``shared_viewers`` and their ``jaccard`` share, a row has each movie's own viewers.
-    """
+    """For each movie in ``viewings``, the ``size`` movies that share most viewers with it."""
+    seen = materialize(seen)
     slotted = materialize(_slotted_catalogue(seen))
     small = is_small(slotted)
     side = (slotted.agg(F.max("slot")).first()[0] or 0) + 1
@@ -75,8 +74,6 @@ def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
         "related_id",
         "together AS shared_viewers",
         "together / (viewers + related_viewers - together) AS jaccard",
-        "viewers",
-        "related_viewers",
     )
 
 

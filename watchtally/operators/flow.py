@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchtally.operators.timeline import with_previous
 from watchtally.operators.versions import of_accounts
 from watchtally.session import cached, shuffle_tasks
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 FOLLOW_PROBABILITY = 0.85
 # The scores' summed distance from their limit at which the walk stops.
@@ -32,6 +32,7 @@ def next_watches(events: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_its_result
 def flow_rank(
     events: DataFrame, follow: float = FOLLOW_PROBABILITY, tolerance: float = TOLERANCE
 ) -> DataFrame:

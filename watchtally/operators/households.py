@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from watchtally.operators.hot_keys import look_up, with_group_totals
 from watchtally.operators.versions import of_accounts
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def linked_accounts(raw: DataFrame) -> DataFrame:
     """Per signed-in user, the least user id of their group and the group's size."""
     accounts = of_accounts(raw)

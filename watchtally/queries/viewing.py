@@ -9,7 +9,7 @@ from watchtally.operators import coviewing, flow, households, playbacks, searche
 from watchtally.queries.loading import events_in
 from watchtally.sources.inputs import VIEW_EVENTS
 from watchtally.sources.partitioned import PartitionedTable
-from watchtally.sources.scratch import materialize, run_folder
+from watchtally.sources.scratch import run_folder
 from watchtally.streaming import engagement
 
 
@@ -46,8 +46,7 @@ def search_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten that share most signed-in viewers with it."""
-    seen = materialize(coviewing.viewings(events_in(spark, data_dir)))
-    return coviewing.related_movies(seen).drop("viewers", "related_viewers")
+    return coviewing.related_movies(coviewing.viewings(events_in(spark, data_dir)))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

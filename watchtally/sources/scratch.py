@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from watchtally.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORK_FOLDER: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -29,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = _WORK_FOLDER.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
@@ -49,3 +54,23 @@ def materialized(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
     with folder.staging() as staged:
         yield materialize(rows, f"{folder.path}/{staged}/rows", **options)
+
+
+def keeps_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function of a DataFrame store its result, and drop all else that it materialized.
+
+    Intermediate tables can be large, and can hold user ids that no erasure would reach.
+    """
+
+    @wraps(compute)
+    def tidily(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        folder, result = Folder(spark, shared_folder(spark)), run_folder(spark, "rows")
+        with folder.staging() as staged:
+            outer = _WORK_FOLDER.set(f"{folder.path}/{staged}")
+            try:
+                return materialize(compute(rows, *arguments, **options), result)
+            finally:
+                _WORK_FOLDER.reset(outer)
+
+    return tidily
