@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Without this, even a tiny cached batch keeps one task per shuffle partition.
