@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.session import overriding
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 LINKS_PER_TASK = 2_000_000
 # A large component makes its root a hot join key. This has Spark split it even before a shuffle.
@@ -38,11 +38,12 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+@keeps_only_its_result
 def name_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` its ``root``, and its least ``first_id`` as ``component_id``."""
     rooted = with_roots(nodes, find_roots(links))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return materialize(rooted.join(names, "root").drop("first_id"))
+    return rooted.join(names, "root").drop("first_id")
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from watchtally.functions.columns import computed_once
 from watchtally.llm.components import SPLIT_HOT_KEYS, find_roots, with_roots
 from watchtally.operators.hot_keys import is_small, possibly_among
 from watchtally.session import overriding, shuffle_tasks
-from watchtally.sources.scratch import materialize
+from watchtally.sources.scratch import keeps_only_its_result, materialize
 
 # Each step ends in a stored table, so its shuffle files can go as soon as it is done.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -39,16 +39,19 @@ def dedup_lines(
     id and text are one document and get the same result; other ties on the id go by a hash of the
     text, and null ids come last. Other columns are ignored, and no rows give no rows.
     """
-    with overriding(docs.sparkSession, FREE_SHUFFLES | SPLIT_HOT_KEYS):
+
+    @keeps_only_its_result
+    def find_removals(docs: DataFrame) -> DataFrame:
         distinct = materialize(_signed_lines(_lines(docs), shingle_chars, bands, band_rows))
         groups = materialize(_candidate_groups(distinct))
         contested = materialize(_contested_lines(docs, distinct, groups))
         compared = materialize(_compare_with_leaders(groups, contested, shingle_chars, threshold))
         roots = find_roots(compared.where("similar").selectExpr("node", "leader AS other"))
         further = _links_between_components(with_roots(compared, roots), threshold, block_lines)
-        roots = find_roots(further.union(roots))
-        removals = materialize(_removals(with_roots(contested.drop("line"), roots)))
-    return _rewrite(docs, removals)
+        return _removals(with_roots(contested.drop("line"), find_roots(further.union(roots))))
+
+    with overriding(docs.sparkSession, FREE_SHUFFLES | SPLIT_HOT_KEYS):
+        return _rewrite(docs, find_removals(docs))
 
 
 def permutation_masks(count: int) -> list[int]:
