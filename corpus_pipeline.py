@@ -36,9 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_documents(docs, mixing.cyclic_weights(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files, and return the files' index."""
-    return encode_and_index(docs)
+    return encode_and_index(docs, folder)
 
 
 STAGES = [
@@ -50,9 +52,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), run_folder(spark, "corpus")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the index of the token files.
+
+    Each stage's result is stored under its name in a new ``output`` folder, by default in the
+    shared one. The token files go to ``token_files`` there.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or run_folder(spark, "corpus")
+    *selecting, (last_name, last_stage) = STAGES
+    for name, stage in selecting:
+        docs = materialize(stage(spark, docs, sf_dir), f"{output}/{name}")
+    index = last_stage(spark, docs, sf_dir, f"{output}/token_files")
+    return materialize(index, f"{output}/{last_name}")

@@ -87,9 +87,11 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_digest(CERTAIN_KINDS))
 
 
-def encode_and_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The index of new token files in the shared folder."""
+def encode_and_index(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files into a new ``folder``, by default in the shared one, and index them."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    folder = run_folder(docs.sparkSession, "tokens")
+    folder = folder or run_folder(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, folder, tokenizer)
     return token_files.token_index(docs.sparkSession, folder)
