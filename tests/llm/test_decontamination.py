@@ -57,6 +57,12 @@ def test_recall_reaches_its_target_and_unedited_copies_are_never_missed():
         assert item == number % 50
 
 
+def test_a_very_long_item_is_found_even_without_its_beginning():
+    item = prose("very long", 3000)
+    index = EditIndex(texts([item]), 0.1, 0.95, seed=0)
+    assert index.search(texts([item[1500:], item[:9000]])) == {(0, 0): 1500}
+
+
 def test_leaks_are_found_in_any_case_spacing_and_block(spark):
     rows = [
         document(1, f"{prose(1)} {ITEMS[0].upper()}!! {prose(2)}"),

@@ -17,6 +17,8 @@ import numpy as np
 
 from watchtally.llm.batches import offsets_of, ranges
 
+# A longer item is covered by several windows, which keeps its index linear in its length.
+MAX_WIDTH = 512
 STRETCH_STEPS = 40
 SAMPLED_SHARE = 0.6
 KEY_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -53,11 +55,15 @@ class KeyTable:
     """The keys that one walk gives some windows, and where it found each."""
 
     def __init__(self, walk: Walk, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        stretches = walk.keys(symbols, starts)
-        found = [np.c_[keys, at.view(np.uint64)][at <= ends] for keys, at in stretches]
-        self._walk = walk
-        self._keys, places = np.unique(np.concatenate(found), axis=0).T.copy()
-        self._places = places.astype(np.int32)
+        found = []
+        for keys, at in walk.keys(symbols, starts):
+            # Walks from neighbouring starts soon merge, and from then on repeat each other.
+            differs = np.r_[True, (keys[1:] != keys[:-1]) | (at[1:] != at[:-1])]
+            kept = (differs | (ends != np.roll(ends, 1))) & (at <= ends)
+            found.append((keys[kept], at[kept].astype(np.int32)))
+        keys, places = map(np.concatenate, zip(*found))
+        order = np.argsort(keys)
+        self._walk, self._keys, self._places = walk, keys[order], places[order]
         # A sparse bitmap turns away nearly all keys before the binary search.
         bits = len(self._keys).bit_length() + 5
         self._shift, self._present = np.uint64(64 - bits), np.zeros(1 << bits, bool)
@@ -105,10 +111,9 @@ class EditIndex:
     """
 
     def __init__(self, items: Texts, max_edit_ratio: float, target_recall: float, seed: int):
-        self._items = items
-        self._limits = (items.lengths * max_edit_ratio).astype(int)
+        self._items, self._ratio = items, max_edit_ratio
         self._tables: dict[tuple[int, int], list[KeyTable]] = defaultdict(list)
-        widths = 2 ** np.log2(items.lengths).astype(int)
+        widths = np.minimum(2 ** np.log2(items.lengths).astype(int), MAX_WIDTH)
         for width in np.unique(widths).tolist():
             rng = np.random.default_rng([seed, width])
             self._index_class(np.flatnonzero(widths == width), width, target_recall, rng)
@@ -126,8 +131,9 @@ class EditIndex:
 
         distances, covered = {}, {}
         for text, item, start in np.unique(np.c_[text, item, start], axis=0).tolist():
-            wanted, limit = self._items[item], int(self._limits[item])
-            if start > covered.get((text, item), -math.inf):
+            if start > covered.get((text, item), -math.inf) and distances.get((text, item)) != 0:
+                wanted = self._items[item]
+                limit = int(len(wanted) * self._ratio)
                 covered[text, item] = start + limit
                 window = texts[text][max(start - limit, 0) : start + len(wanted) + 2 * limit]
                 distance = infix_distance(wanted, window)
@@ -138,11 +144,13 @@ class EditIndex:
     def _index_class(self, members: np.ndarray, width: int, recall: float, rng) -> None:
         stretch = min(STRETCH_STEPS, width * 5 // 8)
         stride, items = min(width // 2, width - stretch), self._items
-        starts = ranges(items.offsets[members], np.full(len(members), stride))
-        ends = np.repeat(items.offsets[members + 1], stride)
+        counts = items.lengths[members] // width
+        windows = np.repeat(items.offsets[members], counts) + ranges(0, counts) * width
+        starts = ranges(windows, np.full(len(windows), stride))
+        ends = np.repeat(items.offsets[members + 1], counts * stride)
 
         originals = rng.choice(members, TRIALS)
-        copies = [_edited(items[each], self._limits[each], stride, rng) for each in originals]
+        copies = [_edited(items[each][: 2 * width], self._ratio, stride, rng) for each in originals]
         trials = Texts(np.concatenate(copies), offsets_of([len(copy) for copy in copies]))
         found, tables = np.zeros(TRIALS, bool), self._tables[width, stride]
         while not tables or found.mean() < recall:
@@ -171,9 +179,9 @@ def infix_distance(pattern: np.ndarray, text: np.ndarray) -> int:
     return least
 
 
-def _edited(item: np.ndarray, limit: int, stride: int, rng: np.random.Generator) -> np.ndarray:
-    """The item after up to ``limit`` scattered edits, at a random shift against the windows."""
-    symbols = item.tolist()
+def _edited(item: np.ndarray, ratio: float, stride: int, rng: np.random.Generator) -> np.ndarray:
+    """The item with scattered edits in up to ``ratio`` of it, shifted against the windows."""
+    symbols, limit = item.tolist(), int(len(item) * ratio)
     for _ in range(rng.integers(min(limit, 1), limit + 1)):
         at = rng.integers(len(symbols))
         removed, added = ((1, 1), (1, 0), (0, 1))[rng.integers(3)]
