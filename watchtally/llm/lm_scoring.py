@@ -15,26 +15,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchtally.llm.batches import (
+    SMALL_BATCHES,
     SPACE,
     binary_array,
     flat_bytes,
     flat_items,
     list_array,
     offsets_of,
+    places_among,
     slices,
 )
 from watchtally.llm.corpus import whole_text
 from watchtally.llm.gru import END, Network
+from watchtally.session import overriding
 from watchtally.sources.scratch import materialize, run_folder
 
 SMOOTHING = 0.1
 SHARED_TOKENS = 509
 # Counts travel with the tasks for words up to this length, which bounds their size.
 MAX_LISTED_BYTES = 48
-SLICE_BYTES = 1 << 21
-SLICE_TOKENS = 1 << 22
-TOKENS_PER_REPLICA = 4_000_000
-MAX_REPLICAS = 1024
+SLICE_BYTES = 1 << 20
+SLICE_TOKENS = 1 << 21
+# There is a replica per core, as far as each gets about this many tokens in a round.
+TOKENS_PER_REPLICA = 1_000_000
 AVERAGING_TASKS = 4
 ENCODED = (
     "row LONG, doc_id LONG, held_out BOOLEAN, tokens ARRAY<SHORT>, unlisted ARRAY<BINARY>, "
@@ -73,27 +76,30 @@ def score_documents(
     of ``listed_words`` go to the tasks, and those of all rarer words are joined exactly.
 
     Returns a row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``, how many were seen in
-    training as ``n_known``, ``train_tokens``, and log10 probabilities: ``base_score`` by word counts
-    plus 0.1, and ``score`` by the network. A null or empty text is just its end, and long ones count
-    whole. Repeated rows all train, and get the same scores up to rounding. A null ``held_out`` is
-    false. Other columns are ignored, and no rows give no rows.
+    training as ``n_known``, ``train_tokens``, and log10 probabilities: ``base_score`` by word
+    counts plus 0.1, and ``score`` by the network. A null or empty text is just its end, and long
+    ones count whole. Repeated rows all train, and get the same scores up to rounding. A null
+    ``held_out`` is false. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < own_tokens <= min(listed_words, np.iinfo(np.int16).max - SHARED_TOKENS):
         raise ValueError("own_tokens must be among the listed words and fit 16-bit tokens")
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
-    counts = materialize(_word_counts(rows.where("NOT held_out")))
-    vocabulary = _vocabulary(counts, own_tokens, listed_words)
-    encoded = _encode(rows, vocabulary, rounds)
+    with overriding(docs.sparkSession, SMALL_BATCHES):
+        counts = materialize(_word_counts(rows.where("NOT held_out")))
+        vocabulary = _vocabulary(counts, own_tokens, listed_words)
+        encoded = _encode(rows, vocabulary, rounds)
 
     network = Network.from_frequencies(vocabulary.masses, hidden, seed)
-    replicas = min(vocabulary.train_tokens // (rounds * TOKENS_PER_REPLICA) + 1, MAX_REPLICAS)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    replicas = min(vocabulary.train_tokens // (rounds * TOKENS_PER_REPLICA) + 1, cores)
     for turn in range(rounds):
         share = encoded.where((F.col("turn") == turn) & ~F.col("held_out"))
         network = _train_round(network, share, replicas, rate * (1 - turn / rounds))
 
     total = vocabulary.train_tokens + SMOOTHING * (vocabulary.distinct + 1)
-    scored = _network_scores(encoded, network).join(_unlisted_counts(encoded, counts), "row", "left")
+    unlisted = _unlisted_counts(encoded, counts)
+    scored = _network_scores(encoded, network).join(unlisted, "row", "left")
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
     return scored.select(
         "doc_id",
@@ -173,19 +179,20 @@ def _encode(rows: DataFrame, vocabulary: Vocabulary, rounds: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)
+        log_masses = np.log10(vocabulary.masses)
         for batch in batches:
             words, offsets = _words(batch["text"])
             distinct, chosen = words.dictionary, words.indices.to_numpy()
-            rank = pc.index_in(distinct, vocabulary.words).fill_null(-1).to_numpy()
+            rank = places_among(distinct, vocabulary.words)
             shared = own_tokens + _shared_token(distinct).to_numpy()
             token = np.where((rank >= 0) & (rank < own_tokens), rank, shared).astype(np.int16)
             token[chosen[-1]] = END
-            unlisted = np.flatnonzero((rank < 0)[chosen])
+            rare = np.flatnonzero((rank < 0)[chosen])
             columns = {
                 "tokens": list_array(token[chosen], offsets),
-                "unlisted": list_array(distinct.take(chosen[unlisted]), unlisted.searchsorted(offsets)),
+                "unlisted": list_array(distinct.take(chosen[rare]), rare.searchsorted(offsets)),
                 "log_counts": np.add.reduceat(log_counts[rank][chosen], offsets[:-1]),
-                "log_masses": np.add.reduceat(np.log10(vocabulary.masses)[token][chosen], offsets[:-1]),
+                "log_masses": np.add.reduceat(log_masses[token][chosen], offsets[:-1]),
             }
             yield pa.record_batch({name: batch[name] for name in batch.column_names[:3]} | columns)
 
