@@ -29,13 +29,19 @@ def count_tile(batches: Iterable[pa.RecordBatch], side: int, size: int) -> Itera
     block, other_block, shares = (first[n][0].as_py() for n in ("block", "other_block", "shares"))
     pieces = (piece for batch in chain([first], batches) for piece in _pieces(batch))
     cells, counts = _tally((_cells(p["slots"], p["other_slots"], side) for p in pieces), side**2)
-    own, other = block * side + cells // side, other_block * side + cells % side
-    if block != other_block:
-        own, other, counts = np.r_[own, other], np.r_[other, own], np.r_[counts, counts]
-    kept = np.flatnonzero(own != other)
-    if shares == 1:
-        kept = kept[_greatest(own[kept], counts[kept], size)]
-    yield pa.record_batch({"place": own, "other_place": other, "together": counts}).take(kept)
+    rows, columns = np.divmod(cells.astype(np.int32), side)
+    sides = {(other_block, block): (columns, rows), (block, other_block): (rows, columns)}
+    for (own, other), (slots, other_slots) in sides.items():
+        kept = np.flatnonzero((slots != other_slots) | (own != other))
+        if shares == 1:
+            kept = kept[_greatest(slots[kept], counts[kept], size)]
+        yield pa.record_batch(
+            {
+                "place": np.int64(own * side) + slots[kept],
+                "other_place": np.int64(other * side) + other_slots[kept],
+                "together": counts[kept],
+            }
+        )
 
 
 def _tally(increments: Iterable[np.ndarray], area: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +59,9 @@ def _tally(increments: Iterable[np.ndarray], area: int) -> tuple[np.ndarray, np.
 
 def _greatest(items: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The positions of each item's ``size`` greatest counts, ties going to the earlier ones."""
-    order = np.lexsort((-counts, items))
-    return order[np.arange(len(order)) - np.searchsorted(items[order], items[order]) < size]
+    turns = items * np.int64(counts.max(initial=0) + 1) - counts
+    order = np.sort(turns * len(items) + np.arange(len(items))) % len(items)
+    return order[items[order] != np.r_[np.full(size, -1), items[order]][: len(items)]]
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:

@@ -22,7 +22,7 @@ from watchtally.operators.versions import of_accounts
 from watchtally.session import shuffle_tasks
 from watchtally.sources.scratch import keeps_only_its_result, materialize
 
-MOVIES_PER_BLOCK = 1000
+MOVIES_PER_BLOCK = 2000
 BLOCKS_PER_STRIP = 32
 # A tile is split into shares of about this many users at most.
 USERS_PER_SHARE = 5_000_000
@@ -42,7 +42,7 @@ def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     seen = materialize(seen)
     slotted = materialize(_slotted_catalogue(seen))
     small = is_small(slotted)
-    side = (slotted.agg(F.max("slot")).first()[0] or 0) + 1
+    side, is_split = slotted.selectExpr("nvl(max(slot), 0) + 1", "max(shares) > 1").first()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tiles.count_tile(batches, side, size)
@@ -56,19 +56,20 @@ def related_movies(seen: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
         _block_pairs(lists)
         .withColumn("shares", F.least("shares", "other_shares"))
         .withColumn("share", F.pmod(F.xxhash64("user_id"), "shares"))
-        .drop("user_id", "other_shares")
+        .drop("user_id", "strip", "other_shares")
         .repartition(shuffle_tasks(seen.sparkSession), *_TILE_SHARE)
         .groupBy(*_TILE_SHARE)
         .applyInArrow(count, tiles.CELL_SCHEMA)
-        .groupBy("place", "other_place")
-        .agg(F.sum("together").alias("together"))
     )
+    if is_split:
+        cells = candidates.groupBy("place", "other_place")
+        candidates = cells.agg(F.sum("together").alias("together"))
 
     movies = slotted.selectExpr(f"block * {side} + slot AS place", "movie_id", "viewers")
     related = movies.toDF("other_place", "related_id", "related_viewers")
-    named = look_up(candidates, movies, "place", "other_place", small)
-    named = look_up(named, related, "other_place", "place", small)
-    return top_per_group(named, ["movie_id"], "together", "related_id", size).selectExpr(
+    named = look_up(candidates, related, "other_place", "place", small)
+    best = top_per_group(named, ["place"], "together", "related_id", size)
+    return look_up(best, movies, "place", "rank", small).selectExpr(
         "movie_id",
         "rank",
         "related_id",
@@ -89,7 +90,7 @@ def _block_pairs(lists: DataFrame) -> DataFrame:
     )
     keys, tasks = ["user_id", "strip"], shuffle_tasks(lists.sparkSession)
     pairs = own.repartition(tasks, *keys).join(others.repartition(tasks, *keys), keys)
-    return pairs.where("block <= other_block").drop("strip")
+    return pairs.where("block < other_block OR block = other_block AND size(slots) > 1")
 
 
 def _slotted_catalogue(seen: DataFrame) -> DataFrame:
