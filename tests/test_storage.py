@@ -12,10 +12,11 @@ from tests.helpers import arrow_table, at, data_files, day, frame, records, tupl
 from watchtally.operators.documents import document_rows
 from watchtally.plans.export import export_days
 from watchtally.schemas import COHORTS, METRICS, TOP_MOVIES
+from watchtally.sources import partitioned
 from watchtally.sources.exports import ExportFolder
 from watchtally.sources.files import Folder
 from watchtally.sources.jdbc import JdbcServingStore
-from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.partitioned import CombiningTable, PartitionedTable
 from watchtally.sources.scratch import (
     SHARED_FOLDER_SETTING,
     keeps_only_its_result,
@@ -116,6 +117,20 @@ def test_files_of_a_killed_append_do_not_join_the_next_one(spark, table):
     assert tuples(table.read([FIRST])) == [(1, FIRST), (10, FIRST)]
 
 
+def test_appended_states_read_as_one_and_are_folded_once_they_pile_up(spark, tmp_path, monkeypatch):
+    def greatest(rows):
+        return rows.groupBy("day").agg(F.max("number").alias("number"))
+
+    monkeypatch.setattr(partitioned, "APPENDS_PER_FOLD", 3)
+    table, files = CombiningTable(spark, str(tmp_path), NUMBERS, "day", combine=greatest), []
+    for number in (5, 5, 2):
+        table.append(frame(spark, [(number, FIRST)], NUMBERS))
+        table.fold([FIRST, SECOND])
+        files.append(len(data_files(tmp_path)))
+        assert tuples(table.read()) == [(5, FIRST)]
+    assert files == [1, 2, 1]
+
+
 def test_a_finished_rewrite_leaves_no_copy_behind(table):
     table.rewrite(table.read([FIRST]), [FIRST])
     assert all(name.startswith("day=") for name in data_files(table.path))

@@ -6,6 +6,7 @@ values are the only thing collected, and the calendar bounds them.
 
 import json
 import logging
+import re
 import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 Partition = date | int
 
 LAST_REWRITE = "_last_rewrite.json"
+APPENDS_PER_FOLD = 32
 
 
 class PartitionedTable:
@@ -216,3 +218,27 @@ class PartitionedTable:
 
     def _path_of(self, value: Partition) -> str:
         return f"{self.path}/{self.partition}={value}"
+
+
+class CombiningTable(PartitionedTable):
+    """A table to which new states of its rows are appended, and which ``combine``s them on reading.
+
+    An update then writes only its own rows. ``combine`` must not be swayed by seeing a row twice.
+    """
+
+    def __init__(self, *layout, combine: Callable[[DataFrame], DataFrame]):
+        super().__init__(*layout)
+        self._combine = combine
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        return self._combine(super().read(partitions)).select(*self.columns)
+
+    def fold(self, partitions: Collection[Partition]) -> None:
+        """Store the combined rows of those ``partitions`` that have had many appends."""
+        stored = self.partitions() & set(partitions)
+        crowded = [value for value in stored if self._writes_to(value) >= APPENDS_PER_FOLD]
+        self.rewrite(self.read(crowded), crowded)
+
+    def _writes_to(self, value: Partition) -> int:
+        """Spark puts one id into the names of all the files that it writes together."""
+        return len(set(re.findall(r"part-\d+-([0-9a-f-]{36})", " ".join(self._files_of(value)))))

@@ -18,7 +18,7 @@ from watchtally.operators.visits import MAX_SILENCE, merge_visits, visit_pieces
 from watchtally.schemas import EVENT_KEY, PLAYBACK_KEY
 from watchtally.session import cached
 from watchtally.sources.files import Folder
-from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.partitioned import CombiningTable, PartitionedTable
 from watchtally.streaming.repeats import unseen_rows
 from watchtally.streaming.runner import start_batches
 
@@ -42,10 +42,16 @@ def visits_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{schema}, end_date DATE", "end_date", ["user_id"])
 
 
-def matches_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Starts with their finish, if any, by the day of the start."""
-    schema = f"{_PLAYBACK}, started_at TIMESTAMP, finished_at TIMESTAMP, elapsed_ms BIGINT"
-    return PartitionedTable(spark, path, f"{schema}, start_date DATE", "start_date", PLAYBACK_KEY)
+def matches_table(spark: SparkSession, path: str) -> CombiningTable:
+    """Starts with their finish, if any, by the day of the start. A finish can only get earlier."""
+
+    def earliest(matches: DataFrame) -> DataFrame:
+        starts = matches.groupBy(*PLAYBACK_KEY, "started_at", "start_date")
+        return starts.agg(*(F.min(name).alias(name) for name in ("finished_at", "elapsed_ms")))
+
+    times = "started_at TIMESTAMP, finished_at TIMESTAMP, elapsed_ms BIGINT, start_date DATE"
+    schema = f"{_PLAYBACK}, {times}"
+    return CombiningTable(spark, path, schema, "start_date", PLAYBACK_KEY, combine=earliest)
 
 
 def stream_trending(
@@ -130,28 +136,24 @@ def _merge_into_visits(events: DataFrame, table: PartitionedTable, tag: str) ->
 
 
 def stream_finish_matches(
-    events: DataFrame, table: PartitionedTable, progress: str, interval: str | None = None
+    events: DataFrame, table: CombiningTable, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every start with its playback's first finish within six hours, whichever came first.
 
     A stream-stream outer join would need a watermark. Instead, starts and finishes are logged under
-    ``progress``, and each batch matches its own playbacks again in the hours around it. A start's
-    finish can only get earlier, so of two matches the earlier one is kept.
+    ``progress``, and each batch matches its own playbacks again in the hours around it.
     """
     schema = f"{_PLAYBACK}, event_type STRING, event_time TIMESTAMP, event_date DATE"
     path = f"{progress}/starts_and_finishes"
     log = PartitionedTable(table.spark, path, schema, "event_date", ["event_time"])
 
-    def earliest(matches: DataFrame) -> DataFrame:
-        starts = matches.groupBy(*PLAYBACK_KEY, "started_at", "start_date")
-        return starts.agg(*(F.min(name).alias(name) for name in ("finished_at", "elapsed_ms")))
-
     def handle(batch: DataFrame, _: int) -> None:
         log.append(with_event_date(batch))
         around = TimeRanges.of(batch, "event_time").widened(FINISH_WINDOW, FINISH_WINDOW)
         logged = log.read(around.days()).where(around.may_hold("event_time"))
         matches = match_finishes(possibly_among(logged, batch, *PLAYBACK_KEY))
-        table.merge(matches.withColumn("start_date", utc_day("started_at")), earliest)
+        table.append(matches.withColumn("start_date", utc_day("started_at")))
+        table.fold(around.days())
 
     marks = events.where("event_type IN ('VIEW_STARTED', 'VIEW_FINISHED')")
     return start_batches(marks, handle, progress, interval)
