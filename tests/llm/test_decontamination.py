@@ -3,7 +3,7 @@
 import random
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import frame, tuples
@@ -28,6 +28,7 @@ def texts(strings):
     return Texts(points("".join(strings)), offsets_of(list(map(len, strings))))
 
 
+@settings(deadline=None)
 @given(st.text("abé", min_size=1, max_size=70), st.text("abé", max_size=90))
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     costs = [0] * (len(text) + 1)

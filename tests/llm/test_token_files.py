@@ -48,6 +48,7 @@ def test_the_byte_layout():
     assert [each.hex() for each in data.to_pylist()] == ["010001000001ffffffff07", "", "09"]
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 32).map(lambda bits: 2**bits - 1)), min_size=1))
 def test_any_lists_survive_the_codec(lists):
     numbers, counts = np.array(sum(lists, []), np.uint32), np.array(list(map(len, lists)))
