@@ -6,17 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.llm.batches import (
-    SPACE,
-    binary_array,
-    flat_bytes,
-    folded,
-    folding_table,
-    slices,
-)
+from watchtally.llm.batches import SPACE, binary_array, folded, folding_table, slices
 from watchtally.llm.corpus import uniform_draw, whole_text
 from watchtally.llm.svm import fit_svm, platt_slope, sigmoid
 
@@ -113,7 +107,7 @@ def fit_identifier(
         positive, rows = np.isin(labels, these), np.flatnonzero(among)
         unseen = rows[4::5]
         trial = fit_svm(features, np.setdiff1d(rows, unseen), positive)
-        slope = platt_slope(features[unseen] @ trial, positive[unseen])
+        slope = platt_slope(np.array([features[row] @ trial for row in unseen]), positive[unseen])
         return slope * fit_svm(features, rows, positive).astype(np.float64)
 
     def fit_family(name: str, languages: list[str]) -> Family:
@@ -147,14 +141,14 @@ def keep_identified(
 
 def _examples(
     labelled: DataFrame, max_examples: int, letters: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """The labels and profiles of a sample that depends on the rows, not on their order."""
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     sizes = rows.groupBy("lang").count().limit(max_examples + 1).collect()
     if len(sizes) > max_examples:
         raise ValueError(f"{max_examples} examples cannot cover all languages")
     if not sizes:
-        return np.empty(0, object), np.empty((0, FEATURES), np.float32)
+        return np.empty(0, object), []
     quota = max_examples // len(sizes)
     shares = F.map_from_arrays(
         F.lit([label for label, _ in sizes]), F.lit([(2 * quota + 20) / size for _, size in sizes])
@@ -168,11 +162,11 @@ def _examples(
         parts = [_profiles(texts[p], letters).astype("<f2") for p in slices(texts, SLICE_BYTES)]
         return binary_array(np.concatenate(parts), np.arange(len(texts) + 1) * FEATURES * 2)
 
-    table = sample.select("lang", "turn", F.arrow_udf(packed, "binary")("text").alias("profile"))
-    table = table.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
-    features = flat_bytes(table["profile"].combine_chunks())[0].view("<f2").reshape(-1, FEATURES)
-    lettered = features.any(axis=1)
-    return table["lang"].to_numpy()[lettered], features[lettered].astype(np.float32)
+    profile = F.arrow_udf(packed, "binary")("text").alias("profile")
+    table = sample.where(F.col("text").rlike(r"\p{L}")).select("lang", "turn", profile).toArrow()
+    order = pc.sort_indices(table, [("lang", "ascending"), ("turn", "ascending")]).to_pylist()
+    profiles = [np.frombuffer(table["profile"][row].as_buffer(), "<f2") for row in order]
+    return table["lang"].to_numpy()[order], profiles
 
 
 def _profiles(texts: pa.Array, letters: np.ndarray) -> np.ndarray:

@@ -1,25 +1,31 @@
 """Linear support vector machines, and the calibration of a classifier's margins."""
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
 def fit_svm(
-    features: np.ndarray, rows: np.ndarray, positive: np.ndarray, cost: float = 4.0, epochs: int = 8
+    features: Sequence[np.ndarray],
+    rows: np.ndarray,
+    positive: np.ndarray,
+    cost: float = 4.0,
+    epochs: int = 8,
 ) -> np.ndarray:
     """The weights that separate the ``positive`` ones among some ``rows`` of ``features``.
 
-    This minimises the hinge loss by dual coordinate descent (Hsieh et al., 2008).
+    This minimises the hinge loss by dual coordinate descent (Hsieh et al., 2008). It needs only one
+    row at a time, so the rows can stay where they are, in half precision.
     """
-    weights, duals = np.zeros(features.shape[1], np.float32), np.zeros(len(features))
-    squares = np.einsum("ij,ij->i", features, features)
+    weights, duals = np.zeros(len(features[0]), np.float32), np.zeros(len(features))
     shuffle = np.random.default_rng(0).permutation
     for _ in range(epochs):
         for row in shuffle(rows).tolist():
-            sign = 1.0 if positive[row] else -1.0
-            shortfall = 1.0 - sign * float(features[row] @ weights)
-            dual = min(max(duals[row] + shortfall / squares[row], 0.0), cost)
+            vector, sign = features[row].astype(np.float32), 1.0 if positive[row] else -1.0
+            shortfall = 1.0 - sign * float(vector @ weights)
+            dual = min(max(duals[row] + shortfall / float(vector @ vector), 0.0), cost)
             if dual != duals[row]:
-                weights += np.float32(sign * (dual - duals[row])) * features[row]
+                weights += np.float32(sign * (dual - duals[row])) * vector
                 duals[row] = dual
     return weights
 
