@@ -9,10 +9,13 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, tuples
-from tests.llm.helpers import components
+from tests.llm.helpers import components, corpus, odd_documents
 from watchtally.llm.batches import folded, folding_table, slices
 from watchtally.llm.components import find_roots, unite
+from watchtally.llm.corpus import pick_rows, row_key
 from watchtally.llm.tiling import compare_in_tiles
+from watchtally.session import overriding
+from watchtally.sources.scratch import materialize
 
 
 def test_a_long_chain_and_a_star_each_get_their_least_node(spark):
@@ -47,6 +50,14 @@ def test_each_probe_meets_each_member_once_and_no_tile_holds_a_large_cell(spark)
     assert max(row[2] for row in met) < 35
 
 
+def test_picking_rows_shuffles_each_side_once(spark, stored_plans):
+    docs = materialize(corpus(spark, odd_documents()))
+    choices = materialize(docs.select(row_key()))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert tuples(materialize(pick_rows(docs, choices))) == tuples(docs)
+    assert stored_plans[-1].count("Exchange") == 2
+
+
 def test_slices_keep_rows_whole_and_in_order():
     texts = pa.array(["a" * size for size in (3, 3, 50, 0, 3)])
     assert list(slices(texts, 8)) == [slice(0, 2), slice(2, 3), slice(3, 5)]

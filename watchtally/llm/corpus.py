@@ -21,7 +21,8 @@ def in_fold(fold: int, folds: int) -> Column:
 def row_key() -> Column:
     """A short key that only rows equal in all columns share, even if ids are null or reused."""
     content = F.xxhash64(F.struct("*").cast("string"), F.isnull("text"))
-    return F.struct("doc_id", content.alias("content")).alias("row_key")
+    # With the very type that it has once stored, a join on it needs no cast and no second shuffle.
+    return F.struct("doc_id", content).cast("STRUCT<doc_id: LONG, content: LONG>").alias("row_key")
 
 
 def pick_rows(docs: DataFrame, choices: DataFrame) -> DataFrame:
