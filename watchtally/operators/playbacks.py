@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchtally.functions.times import HOUR, MINUTE, period_number, period_start
+from watchtally.functions.times import DAY, HOUR, MINUTE, period_number, period_start
 from watchtally.operators.quantiles import exact_quantiles
 from watchtally.operators.timeline import as_of, with_previous
-from watchtally.schemas import PLAYBACK_KEY
+from watchtally.schemas import PLAYBACK_KEY, VIEW_TYPES
 from watchtally.sources.scratch import materialize
 
 FINISH_WINDOW = 6 * HOUR
@@ -78,18 +78,8 @@ def playback_funnel(events: DataFrame) -> DataFrame:
 def pause_durations(events: DataFrame) -> DataFrame:
     """Per movie and device: pauses, how many a resume came right after, and their length."""
     keys = ["movie_id", "device_type"]
-    controls = (
-        playback_events(events)
-        .where("event_type != 'LIKED'")
-        .selectExpr(
-            *PLAYBACK_KEY, "event_id", "event_type", "device_type", "unix_millis(event_time) AS at"
-        )
-    )
-    # With time running backwards, the previous event is the next one.
-    followed = with_previous(
-        controls, PLAYBACK_KEY, -F.col("at"), ["event_type", "at"], [F.desc("event_id")]
-    )
-    length = "if(previous.event_type = 'VIEW_RESUMED', previous.at - at, NULL) AS length"
+    followed = _with_next(playback_events(events).where("event_type != 'LIKED'"), "device_type")
+    length = "if(next.event_type = 'VIEW_RESUMED', next.at - at, NULL) AS length"
     pauses = materialize(followed.where("event_type = 'VIEW_PAUSED'").selectExpr(*keys, length))
     totals = pauses.groupBy(*keys).agg(
         F.count("*").alias("pauses"),
@@ -100,6 +90,43 @@ def pause_durations(events: DataFrame) -> DataFrame:
     return totals.join(medians, keys, "left")
 
 
+def watch_time(events: DataFrame) -> DataFrame:
+    """Per day and movie: the milliseconds played, and the playbacks and viewers behind them.
+
+    A movie plays from a start or a resume until its playback's next event, however late that is.
+    Nothing is guessed where no event follows. Time across midnight counts for each of its days.
+    """
+    day = f"{DAY * 1000}L"
+    controls = events.where(F.col("event_type").isin(*VIEW_TYPES) & (F.col("session_id") != ""))
+    return (
+        _with_next(controls)
+        .where("event_type IN ('VIEW_STARTED', 'VIEW_RESUMED') AND next.at > at")
+        .selectExpr("*", f"explode(sequence(floor(at / {day}), floor((next.at - 1) / {day}))) AS n")
+        .groupBy(F.expr("date_from_unix_date(int(n)) AS watch_date"), "movie_id", "user_id")
+        .agg(
+            F.expr(f"sum(least(next.at, (n + 1) * {day}) - greatest(at, n * {day})) AS watch_ms"),
+            F.count_distinct("session_id").alias("playbacks"),
+        )
+        .groupBy("watch_date", "movie_id")
+        .agg(
+            F.sum("watch_ms").alias("watch_ms"),
+            F.sum("playbacks").alias("playbacks"),
+            F.count("*").alias("viewers"),
+        )
+    )
+
+
+def _with_next(controls: DataFrame, *columns: str) -> DataFrame:
+    """Each event's type and epoch millisecond ``at``, and those of its playback's ``next`` one."""
+    timed = controls.selectExpr(
+        *PLAYBACK_KEY, "event_id", "event_type", *columns, "unix_millis(event_time) AS at"
+    )
+    # With time running backwards, the previous event is the next one.
+    return with_previous(
+        timed, PLAYBACK_KEY, -F.col("at"), ["event_type", "at"], [F.desc("event_id")]
+    ).withColumnRenamed("previous", "next")
+
+
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """Per hour in which playbacks begin: how many, the most running at once, and when.
 

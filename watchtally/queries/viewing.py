@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from watchtally.operators import coviewing, flow, households, playbacks, searches
+from watchtally.plans.viewing import store_watch_time
 from watchtally.queries.loading import events_in
 from watchtally.sources.inputs import VIEW_EVENTS
 from watchtally.sources.partitioned import PartitionedTable
 from watchtally.sources.scratch import run_folder
+from watchtally.sources.tables import watch_time_table
 from watchtally.streaming import engagement
 
 
@@ -29,6 +31,13 @@ def pause_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return playbacks.pause_durations(events_in(spark, data_dir, "device_type"))
 
 
+def watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how long each movie was played each day, pauses left out; returns the table."""
+    table = watch_time_table(spark, run_folder(spark, "watch-time"))
+    store_watch_time(VIEW_EVENTS.read(spark, data_dir), table)
+    return table.read()
+
+
 def peak_concurrent_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's greatest number of simultaneous playbacks, for capacity planning."""
     return playbacks.peak_concurrency(events_in(spark, data_dir))

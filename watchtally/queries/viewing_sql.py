@@ -44,6 +44,19 @@ PAUSE_DURATIONS = f"""
         list(millis ORDER BY millis NULLS LAST)[(count(millis) + 1) // 2] AS median_pause_ms
     FROM followed WHERE event_type = 'VIEW_PAUSED' GROUP BY movie_id, device_type"""
 
+WATCH_TIME = f"""
+    WITH followed AS (
+        SELECT *, epoch_ms(event_time) AS began,
+            lead(began) OVER (PARTITION BY {_PLAYBACK} ORDER BY event_time, event_id) AS ended
+        FROM {current_events()} WHERE starts_with(event_type, 'VIEW_') AND session_id <> ''),
+    parts AS (
+        SELECT *, unnest(range(epoch_ms(event_date), ended, 86400000)) AS midnight FROM followed
+        WHERE event_type IN ('VIEW_STARTED', 'VIEW_RESUMED') AND ended > began)
+    SELECT epoch_ms(midnight)::DATE AS watch_date, movie_id,
+        sum(least(ended, midnight + 86400000) - greatest(began, midnight))::BIGINT AS watch_ms,
+        count(DISTINCT (user_id, session_id)) AS playbacks, count(DISTINCT user_id) AS viewers
+    FROM parts GROUP BY ALL"""
+
 PEAK_CONCURRENCY = f"""
     WITH spans AS (
         SELECT epoch_ms(min(event_time)) AS began, epoch_ms(max(event_time)) AS ended

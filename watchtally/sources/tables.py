@@ -20,7 +20,7 @@ def landed_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def retired_positions_table(raw: PartitionedTable) -> PartitionedTable:
-    """The topic positions that had landed on a day of ``raw`` before rows were taken out of it.
+    """The topic positions that had landed on a day of ``raw`` before it was compacted.
 
     It lies in a subfolder that readers of the raw table skip.
     """
@@ -57,6 +57,19 @@ def dead_letters_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schema, "appended_date", MESSAGE_KEY)
 
 
+def replayed_positions_table(dead_letters: PartitionedTable) -> PartitionedTable:
+    """The topic positions that a replay took out of the dead letters, in a subfolder of theirs."""
+    path = f"{dead_letters.path}/_replayed"
+    schema = "partition_no INT, msg_offset BIGINT, appended_date DATE"
+    return PartitionedTable(dead_letters.spark, path, schema, "appended_date", MESSAGE_KEY)
+
+
+def watch_time_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """How long each movie was played, in how many playbacks and by how many viewers, by day."""
+    schema = "watch_date DATE, movie_id STRING, watch_ms BIGINT, playbacks BIGINT, viewers BIGINT"
+    return PartitionedTable(spark, path, schema, "watch_date", ["movie_id"])
+
+
 def user_sketches_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Sketches of each day's active users. They merge, so late rows only need another appended."""
     return PartitionedTable(spark, path, "metric_date DATE, users BINARY", "metric_date")
