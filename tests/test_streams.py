@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -29,6 +30,7 @@ from watchtally.queries import (
     publishing_sql,
     raw_events_sql,
     requests_sql,
+    telemetry_sql,
     viewing_sql,
 )
 from watchtally.queries import ingestion as in_one_go
@@ -44,7 +46,7 @@ from watchtally.sources.inputs import (
 )
 from watchtally.sources.serving import FolderServingStore
 from watchtally.sources.topics import FolderTopic
-from watchtally.streaming import engagement, ingestion, monitoring, refresh
+from watchtally.streaming import dashboards, engagement, ingestion, monitoring, refresh
 
 
 @pytest.fixture
@@ -163,6 +165,35 @@ def test_an_alert_resolves_in_a_silence_that_only_a_later_batch_reveals(spark, t
     assert set(tuples(spark.read.parquet(f"{tmp_path}/progress/samples"), "metric")) == {("up",)}
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_dashboards_move_on_and_take_in_late_samples(spark, awkward_dir, tmp_path, feed, order):
+    cuts = at("2025-04-14T18:44:02"), at("2025-04-14T18:55:41")
+    rows = read_rows(awkward_dir, METRIC_SAMPLES.name)
+    batches = [[r for r in rows if sum(r["ts"] >= cut for cut in cuts) == n] for n in order]
+    table = dashboards.panel_table(spark, f"{tmp_path}/table")
+    feed(METRIC_SAMPLES, batches, into(table, partial(dashboards.stream_dashboards, interval=None)))
+    assert_same(table.read().drop("day"), sql_records(awkward_dir, telemetry_sql.LIVE_DASHBOARDS))
+
+
+def test_dashboards_forget_what_has_left_their_range(spark, tmp_path, feed):
+    def brokers(instance, time, value):
+        return [("kafka_brokers", "kafka", instance, "{}", at(time), value)]
+
+    batches = [
+        brokers("silent", "2025-01-01T23:59:00", 3.0),
+        brokers("live", "2025-01-02T07:00:00", 2.0) + brokers("live", "2025-01-02T07:01:00", None),
+        brokers("live", "2025-01-02T07:00:31", None) + brokers("old", "2025-01-02T01:00:00", 1.0),
+    ]
+    table = dashboards.panel_table(spark, f"{tmp_path}/table")
+    start = partial(dashboards.stream_dashboards, interval=None, seconds=120)
+    feed(METRIC_SAMPLES, batches, into(table, start))
+    assert tuples(table.read().drop("day")) == [
+        ("infrastructure", "brokers", "kafka live {}", at("2025-01-02T07:00:30"), 2.0)
+    ]
+    state = spark.read.parquet(f"{tmp_path}/progress/samples")
+    assert set(tuples(state, "instance_name")) == {("live",)}
+
+
 def test_a_late_event_bridges_two_visits_across_midnight(spark, tmp_path, feed):
     table = engagement.visits_table(spark, f"{tmp_path}/table")
     times = ["2024-01-01T23:30", "2024-01-02T00:30", "2024-01-02T00:00"]

@@ -35,6 +35,25 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A request rate is raised to this before anything is divided by it.
 MIN_REQUEST_RATE = 0.001
 
+# Every metric that a panel reads, and the most seconds that one looks back by default.
+PANEL_METRICS = (
+    REQUESTS,
+    REQUEST_ERRORS,
+    DURATION_BUCKETS,
+    "up",
+    "kafka_brokers",
+    "kafka_consumergroup_lag",
+    "pg_stat_activity_count",
+    "pg_stat_database_xact_commit",
+    "pg_stat_database_xact_rollback",
+    "pg_stat_database_blks_hit",
+    "pg_stat_database_blks_read",
+)
+LONGEST_WINDOW = 10 * MINUTE
+# The name of the dashboard for the broker and the database. A service's is its job.
+INFRASTRUCTURE = "infrastructure"
+NUMBER_PANELS = ("availability", "brokers")
+
 _TARGET = ("job", "instance_name", "labels")
 
 
@@ -108,7 +127,7 @@ def p95_latency(
 
 
 def requests_by_endpoint_status(
-    samples: DataFrame, grid: Grid, window: int = 10 * MINUTE
+    samples: DataFrame, grid: Grid, window: int = LONGEST_WINDOW
 ) -> DataFrame:
     """The number of requests within the window, per job, endpoint and status."""
     labels = ("endpoint", "status")
@@ -205,10 +224,51 @@ def current_status(samples: DataFrame, grid: Grid) -> DataFrame:
     return latest_points(points, ["panel", "legend"])
 
 
-def _long_form(**panels: tuple[DataFrame, Sequence[str]]) -> DataFrame:
-    """Stack panels, each given with the columns that make up its legend."""
+def dashboard_charts(
+    samples: DataFrame,
+    grid: Grid,
+    jobs: Sequence[str] = SERVICES,
+    group: str = CONSUMER_GROUP,
+    database: str = DATABASE,
+) -> DataFrame:
+    """The charts of each job's ``dashboard`` and of the infrastructure's, in long form."""
+    services = of_jobs(samples, jobs)
+    traffic = _traffic(services, grid, MINUTE, ["job"]).selectExpr(
+        "job", "t", "stack(2, 'throughput', throughput, 'error_rate', error_rate) AS (panel, value)"
+    )
+    latency = latency_percentiles(services, grid).unpivot(["job", "t"], None, "quantile", "value")
+    counts = requests_by_endpoint_status(services, grid).withColumnRenamed("requests", "value")
+    infrastructure = infra_dashboard(samples, grid, group, database).where("panel != 'brokers'")
+    return (
+        _long_form(
+            "job",
+            latency=(latency, ["quantile"]),
+            requests=(counts, ["endpoint", "status"]),
+            up=(target_up(services, grid), _TARGET),
+        )
+        .unionByName(traffic.withColumn("legend", F.col("job")))
+        .unionByName(infrastructure.withColumn("job", F.lit(INFRASTRUCTURE)))
+        .withColumnRenamed("job", "dashboard")
+        .where("value IS NOT NULL")
+    )
+
+
+def dashboard_numbers(samples: DataFrame, grid: Grid, jobs: Sequence[str] = SERVICES) -> DataFrame:
+    """The ``current_status`` in the form of ``dashboard_charts``."""
+    shown = samples.where((F.col("metric") != REQUESTS) | F.col("job").isin(*jobs))
+    return current_status(shown, grid).selectExpr(
+        f"if(panel = 'brokers', '{INFRASTRUCTURE}', legend) AS dashboard",
+        "panel",
+        "if(panel = 'brokers', legend, panel) AS legend",
+        "t",
+        "value",
+    )
+
+
+def _long_form(*kept: str, **panels: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Stack panels, each given with the columns that make up its legend, after ``kept`` columns."""
     stacked = (
-        points.select(F.lit(name), F.concat_ws(" ", *legend), "t", "value")
+        points.select(*kept, F.lit(name), F.concat_ws(" ", *legend), "t", "value")
         for name, (points, legend) in panels.items()
     )
-    return reduce(DataFrame.union, stacked).toDF("panel", "legend", "t", "value")
+    return reduce(DataFrame.union, stacked).toDF(*kept, "panel", "legend", "t", "value")

@@ -18,6 +18,7 @@ from watchtally.queries.loading import samples_on_grid
 from watchtally.schemas import REQUESTS
 from watchtally.sources.inputs import METRIC_SAMPLES
 from watchtally.sources.scratch import run_folder
+from watchtally.streaming.dashboards import panel_table, stream_dashboards
 
 SUCCESSFUL_POSTS = (
     Matcher("job", "=~", "|".join(panels.SERVICES)),
@@ -166,6 +167,15 @@ def infra_dashboard(
     return monitoring.build_infra_dashboard(*samples_on_grid(spark, data_dir, start, end), output)
 
 
+def live_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the samples into the last 15 minutes of the four dashboards; returns their points."""
+    root = run_folder(spark, "live-dashboards")
+    table = panel_table(spark, f"{root}/panels")
+    samples = METRIC_SAMPLES.stream(spark, data_dir)
+    stream_dashboards(samples, table, f"{root}/progress", interval=None).awaitTermination()
+    return table.read().drop(table.partition)
+
+
 def instance_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped instance's uptime, outages, scrape gaps and restarts."""
     return series_reports.instance_health(METRIC_SAMPLES.read(spark, data_dir))

@@ -180,10 +180,32 @@ CURRENT_STATUS = f"""
     WHERE epoch_ms(t) >= {LAST_MS} - 900000
     QUALIFY t = max(t) OVER (PARTITION BY panel, legend)"""
 
+LIVE_DASHBOARDS = f"""
+    WITH services(job, panel, legend, t, value) AS (
+        SELECT job, 'throughput', job, t, value FROM ({THROUGHPUT})
+        UNION ALL SELECT job, 'error_rate', job, t, value FROM ({ERROR_RATE})
+        UNION ALL SELECT job, 'availability', 'availability', t, value FROM ({AVAILABILITY})
+        UNION ALL SELECT job, 'latency', unnest(['p50', 'p95', 'p99']), t, unnest([p50, p95, p99])
+            FROM ({LATENCY_PERCENTILES})
+        UNION ALL SELECT job, 'requests', endpoint || ' ' || status, t, requests
+            FROM ({REQUESTS_BY_ENDPOINT_STATUS})
+        UNION ALL SELECT job, 'up', {_LEGEND}, t, value FROM ({TARGET_UP}))
+    FROM (
+        SELECT 'infrastructure' AS dashboard, * FROM ({INFRA_DASHBOARD})
+        UNION ALL FROM services WHERE {SERVICES})
+    WHERE value IS NOT NULL AND epoch_ms(t) >= {LAST_MS} - 900000
+    QUALIFY panel NOT IN ('availability', 'brokers')
+        OR t = max(t) OVER (PARTITION BY dashboard, panel, legend)"""
+
 _LINKED = f"""(
     SELECT *, lag(sample_value) OVER (PARTITION BY {_SERIES} ORDER BY ms) AS earlier
     FROM {_SAMPLES} WHERE sample_value IS NOT NULL)"""
 
+SAMPLE_GROWTH = f"""(
+    SELECT *, CASE WHEN earlier IS NULL THEN 0 WHEN sample_value < earlier THEN sample_value
+        ELSE sample_value - earlier END AS added
+    FROM {_LINKED})"""
+
 INSTANCE_HEALTH = f"""
     WITH scraped AS (
         SELECT job, instance_name, ms, bool_or(sample_value = 0) AS failed
@@ -210,11 +232,9 @@ DOWNSAMPLED_SERIES = f"""
     SELECT {_SERIES}, to_timestamp(ms // 300000 * 300) AS block_start, count(*) AS samples,
         min(sample_value) AS min_value, max(sample_value) AS max_value,
         avg(sample_value) AS avg_value, arg_max(sample_value, ms) AS last_value,
-        sum(CASE WHEN earlier IS NULL THEN 0 WHEN sample_value < earlier THEN sample_value
-            ELSE sample_value - earlier END)
-            FILTER (starts_with(metric, 'http_') OR starts_with(metric, 'pg_stat_database_'))
+        sum(added) FILTER (starts_with(metric, 'http_') OR starts_with(metric, 'pg_stat_database_'))
             AS growth
-    FROM {_LINKED} GROUP BY ALL"""
+    FROM {SAMPLE_GROWTH} GROUP BY ALL"""
 
 LABEL_CARDINALITY = f"""
     WITH known AS (SELECT DISTINCT {_SERIES} FROM metric_samples),
