@@ -84,6 +84,7 @@ EXPECTED = {
     telemetry.requests_by_endpoint_status: telemetry_sql.REQUESTS_BY_ENDPOINT_STATUS,
     telemetry.service_dashboard: telemetry_sql.SERVICE_DASHBOARD,
     telemetry.infra_dashboard: telemetry_sql.INFRA_DASHBOARD,
+    telemetry.live_dashboards: telemetry_sql.LIVE_DASHBOARDS,
     telemetry.instance_health_report: telemetry_sql.INSTANCE_HEALTH,
     telemetry.downsample_series: telemetry_sql.DOWNSAMPLED_SERIES,
     telemetry.label_cardinality: telemetry_sql.LABEL_CARDINALITY,
@@ -101,6 +102,7 @@ EXPECTED = {
     alerting.alert_high_latency: alerting_sql.HIGH_LATENCY_STATES,
     alerting.alert_consumer_lag: alerting_sql.CONSUMER_LAG_STATES,
     alerting.evaluate_alerts: alerting_sql.ALERT_EPISODES,
+    alerting.alert_impact: alerting_sql.ALERT_IMPACT,
     alerting.stream_alerts: alerting_sql.ALERT_CHANGES,
     alerting.sli_gate: alerting_sql.GATE_REPORT,
     alerting.sli_history: alerting_sql.INDICATOR_HISTORY,

@@ -74,7 +74,7 @@ SERVICE_DOWN = AlertRule(
     hold=30,
     severity="critical",
     summary="{job} is unavailable",
-    description="No scrape of {job} has succeeded in the last 30 seconds.",
+    description="Prometheus cannot scrape {job} for 30 seconds.",
     metrics=("up",),
 )
 HIGH_ERROR_RATE = AlertRule(
@@ -83,7 +83,7 @@ HIGH_ERROR_RATE = AlertRule(
     hold=60,
     severity="warning",
     summary="High API error rate",
-    description="Over five minutes, the services had more than one error in twenty requests.",
+    description="More than 5% of API requests have failed during the last 5 minutes.",
     metrics=(REQUESTS, REQUEST_ERRORS),
 )
 HIGH_LATENCY = AlertRule(
@@ -92,7 +92,7 @@ HIGH_LATENCY = AlertRule(
     hold=60,
     severity="warning",
     summary="{job} p95 latency is high",
-    description="More than one in twenty requests to {job} takes over a second.",
+    description="p95 latency is above 1 second for {job}.",
     metrics=(DURATION_BUCKETS,),
 )
 CONSUMER_LAG = AlertRule(
@@ -101,7 +101,7 @@ CONSUMER_LAG = AlertRule(
     hold=60,
     severity="warning",
     summary="ClickHouse Kafka consumer is lagging",
-    description="The raw table's consumer is more than 100 messages behind the event topic.",
+    description="movie-events consumer lag is above 100 messages.",
     metrics=("kafka_consumergroup_lag",),
 )
 STANDARD_RULES = (SERVICE_DOWN, HIGH_ERROR_RATE, HIGH_LATENCY, CONSUMER_LAG)

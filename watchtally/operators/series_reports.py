@@ -1,10 +1,13 @@
 """Reports on stored series themselves: what they hold, how they end, and how they were scraped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchtally.functions.columns import shared
 from watchtally.functions.times import HOUR, MINUTE, period_number, period_start
-from watchtally.operators.series import TARGET_LABELS
+from watchtally.operators.series import TARGET_LABELS, label
 from watchtally.schemas import SERIES_KEY
 
 DOWNSAMPLE_SECONDS = 5 * MINUTE
@@ -61,6 +64,27 @@ def downsample(series: DataFrame, seconds: int = DOWNSAMPLE_SECONDS) -> DataFram
     )
 
 
+def counter_growth(counters: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Per distinct sample, its ``ts`` and its ``growth`` since the series' previous sample.
+
+    A series' first sample adds nothing, and the first after a restart adds its whole value. Only
+    the ends of each block of time are compared across blocks. ``labels`` become columns.
+    """
+    keys = (*SERIES_KEY, *labels)
+    blocks = shared(_point_blocks(counters, DOWNSAMPLE_SECONDS)).withColumns(
+        {name: label(name) for name in labels}
+    )
+    step = f"struct(p.ts AS ts, {_growth('points[i].value', 'p.value')} AS growth)"
+    inner = f"inline(transform(slice(points, 2, size(points)), (p, i) -> {step}))"
+    ends = blocks.selectExpr(
+        *keys, "block_start", "points[0] AS first", "element_at(points, -1).value AS last_value"
+    )
+    entering = _with_value_before(ends).selectExpr(
+        *keys, "first.ts", f"{_growth('value_before', 'first.value')} AS growth"
+    )
+    return blocks.selectExpr(*keys, inner).unionByName(entering)
+
+
 def label_cardinality(samples: DataFrame) -> DataFrame:
     """Per metric and label: the series that have it, its distinct values and the commonest one."""
     posted = "nvl(from_json(labels, 'MAP<STRING, STRING>'), map())"
@@ -138,11 +162,8 @@ def _block_summaries(series: DataFrame, seconds: int) -> DataFrame:
     """One row per series and block of time, with the series' last ``value_before`` the block."""
     before, after = "get(points, i - 1).value", "p.value"
     steps = f"transform(points, (p, i) -> {_growth(before, after)})"
-    in_order = Window.partitionBy(*SERIES_KEY).orderBy("block_start")
     return (
-        series.where("sample_value IS NOT NULL")
-        .groupBy(*SERIES_KEY, period_start("ts", seconds).alias("block_start"))
-        .agg(F.expr("sort_array(collect_set(struct(ts, sample_value AS value))) AS points"))
+        _point_blocks(series, seconds)
         .selectExpr(
             *SERIES_KEY,
             "block_start",
@@ -155,10 +176,24 @@ def _block_summaries(series: DataFrame, seconds: int) -> DataFrame:
             f"aggregate({steps}, 0D, (total, x) -> total + x) AS inner_growth",
             f"filter(points, (p, i) -> {after} < {before}).ts AS inner_drops",
         )
-        .withColumn("value_before", F.lag("last_value").over(in_order))
+        .transform(_with_value_before)
     )
 
 
+def _point_blocks(series: DataFrame, seconds: int) -> DataFrame:
+    """Per series and block of time, its distinct ``points`` in order, without stale markers."""
+    return (
+        series.where("sample_value IS NOT NULL")
+        .groupBy(*SERIES_KEY, period_start("ts", seconds).alias("block_start"))
+        .agg(F.expr("sort_array(collect_set(struct(ts, sample_value AS value))) AS points"))
+    )
+
+
+def _with_value_before(blocks: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("block_start")
+    return blocks.withColumn("value_before", F.lag("last_value").over(in_order))
+
+
 def _growth(before: str, after: str) -> str:
     """SQL for a counter's growth between two samples: all of the new value after a restart."""
     return f"if({after} < {before}, {after}, nvl({after} - {before}, 0))"

@@ -14,6 +14,7 @@ from watchtally.operators import panels
 from watchtally.operators.alerts import STANDARD_RULES, AlertRule, alert_episodes, with_description
 from watchtally.operators.digests import DigestPolicy, alert_digests
 from watchtally.operators.grid import DEFAULT_STEP, Grid
+from watchtally.operators.incidents import with_impact
 from watchtally.operators.objectives import STANDARD_INDICATORS, Indicator, indicator_results
 from watchtally.operators.requests import load_gate, scraped_samples
 from watchtally.operators.series_reports import DOWNSAMPLE_SECONDS, downsample
@@ -58,6 +59,19 @@ def evaluate_alerts(
     return materialize(with_description(alert_episodes(samples, grid, rules), rules), output)
 
 
+def review_incidents(
+    samples: DataFrame,
+    grid: Grid,
+    output: str,
+    rules: Sequence[AlertRule] = STANDARD_RULES,
+    pooled_jobs: Sequence[str] = panels.SERVICES,
+) -> DataFrame:
+    """Store every alert that fired, with its description and the requests of its active time."""
+    fired = alert_episodes(samples, grid, rules).where("firing_since IS NOT NULL")
+    described = with_description(fired.drop("severity", "summary"), rules)
+    return materialize(with_impact(described, samples, grid, pooled_jobs), output)
+
+
 def digest_alerts(
     samples: DataFrame,
     grid: Grid,

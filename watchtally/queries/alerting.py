@@ -45,6 +45,12 @@ def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.evaluate_alerts(*samples_on_grid(spark, data_dir), output).drop("description")
 
 
+def alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the incident review: each alert that fired, with the requests handled and failed."""
+    output = run_folder(spark, "incidents")
+    return monitoring.review_incidents(*samples_on_grid(spark, data_dir), output)
+
+
 def digest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the notifications into which the firing alerts are grouped."""
     output = run_folder(spark, "digests")

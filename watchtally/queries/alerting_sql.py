@@ -4,9 +4,11 @@ from watchtally.queries.telemetry_sql import (
     GRID,
     LAGS,
     LAST_MS,
+    SAMPLE_GROWTH,
     SERVICES,
     T,
     instants,
+    label,
     percentiles,
     request_ratios,
 )
@@ -72,6 +74,26 @@ ALERT_EPISODES = f"""
     FROM ({_DOWN} UNION ALL {_FAILING} UNION ALL {_SLOW} UNION ALL {_LAGGING})
     GROUP BY alertname, job, instance_name, active_since, severity, summary"""
 
+ALERT_IMPACT = f"""
+    WITH traffic AS (
+        SELECT job AS handler, {SERVICES} AS pooled, ts, added,
+            {label("status")} LIKE '5__' AS failed
+        FROM {SAMPLE_GROWTH} WHERE metric = 'http_requests_total')
+    SELECT alertname, job, instance_name, active_since, firing_since, resolved_at,
+        CASE alertname
+            WHEN 'ServiceDown' THEN 'Prometheus cannot scrape ' || job || ' for 30 seconds.'
+            WHEN 'HighErrorRate'
+                THEN 'More than 5% of API requests have failed during the last 5 minutes.'
+            WHEN 'HighLatency' THEN 'p95 latency is above 1 second for ' || job || '.'
+            ELSE 'movie-events consumer lag is above 100 messages.' END AS description,
+        coalesce(sum(added), 0) AS requests,
+        coalesce(sum(added) FILTER (failed), 0) AS failed_requests,
+        failed_requests / nullif(requests, 0) AS failed_share
+    FROM (FROM ({ALERT_EPISODES}) WHERE firing_since IS NOT NULL)
+    LEFT JOIN traffic ON if(job = '', pooled, job = handler)
+        AND ts >= active_since AND coalesce(ts < resolved_at, true)
+    GROUP BY alertname, job, instance_name, active_since, firing_since, resolved_at"""
+
 ALERT_CHANGES = f"""
     SELECT * FROM (
         SELECT alertname, job, instance_name,
