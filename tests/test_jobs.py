@@ -150,7 +150,8 @@ def test_erasure_reaches_the_files_and_spares_other_days(spark, raw):
         (FIRST, 4, 2, 2, 2),
         (day("2024-01-08"), 1, 1, 0, 0),
     ]
-    every_file = spark.read.parquet(*(f"{raw.path}/{name}" for name in data_files(raw.path)))
+    paths = (f"{raw.path}/{name}" for name in data_files(raw.path))
+    every_file = spark.read.parquet(*paths, mergeSchema=True)
     assert tuples(every_file.where("user_id = 'a'"), "event_time") == [(at("2024-01-09"),)]
     assert data_files(f"{raw.path}/event_date={SECOND}") == untouched
     assert erase_user_days(raw, requests).where("rows_deleted > 0").isEmpty()

@@ -127,8 +127,13 @@ def recompute(
     fresh = stamped_aggregates(totals, top, computed_at, days)
     concurrently(raw.sparkSession, [partial(tables[s].replace, fresh[s], days) for s in fresh])
     serving.publish(read_days(tables, days), replacing=days if replace_served else ())
-    elapsed_ms = round((time.monotonic() - began) * 1000)
-    log.info("recomputed days=%s elapsed_ms=%d", ",".join(map(str, days)), elapsed_ms)
+    if log.isEnabledFor(logging.INFO):
+        log.info(
+            "recomputed days=%s elapsed_ms=%d processed_rows=%d",
+            ",".join(map(str, days)),
+            round((time.monotonic() - began) * 1000),
+            totals.where(on_days("active_date", days)).agg(F.sum("events")).first()[0] or 0,
+        )
 
     names = {METRICS: "metrics_rows", TOP_MOVIES: "top_movies_rows", COHORTS: "cohort_rows"}
     stored = stored_row_counts(tables, days).groupBy("row_date").agg(

@@ -24,6 +24,7 @@ from watchtally.operators.versions import current_events, version_changes, with_
 from watchtally.plans.aggregation import serve_days, stamped_aggregates
 from watchtally.schemas import EVENT_KEY, RAW_EVENT, TOP_MOVIES
 from watchtally.session import concurrently
+from watchtally.sources.erasures import ErasureLog
 from watchtally.sources.ledger import Counts, Ledger
 from watchtally.sources.partitioned import PartitionedTable
 from watchtally.sources.scratch import materialized
@@ -57,7 +58,7 @@ class LiveAggregates:
 
     def refresh(self, batch: DataFrame, now: datetime) -> set[date]:
         """Take in a batch of event versions; returns the days that were restated."""
-        rows = with_event_date(batch).select(*self.raw.columns)
+        rows = ErasureLog(self.raw).admitted(with_event_date(batch).select(*self.raw.columns))
         times = TimeRanges.of(rows, "event_time")
         if not (touched := times.days()):
             return set()
