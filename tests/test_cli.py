@@ -77,6 +77,7 @@ def test_from_posts_to_a_document_and_back_out(spark, run, tmp_path):
         "service-dashboard --samples %metric_samples.parquet --jobs producer --step 60",
         "infra-dashboard --samples %metric_samples.parquet --group other --end 2025-04-14T18:00",
         "alerts --samples %metric_samples.parquet --start 2025-04-14T18:30",
+        "incidents --samples %metric_samples.parquet --step 30",
         "digests --samples %metric_samples.parquet --wait 0 --check-every 60",
         "stream-dedup --events @events --progress @p --interval once",
         "stream-trending --events @events --progress @p --interval once",
@@ -84,6 +85,7 @@ def test_from_posts_to_a_document_and_back_out(spark, run, tmp_path):
         "stream-matches --events @events --progress @p --interval once",
         "stream-health --requests %request_log.parquet --progress @p --interval once",
         "stream-alerts --samples %metric_samples.parquet --progress @p --interval once",
+        "stream-dashboards --samples %metric_samples.parquet --progress @p --interval once",
     ],
     ids=lambda line: line.split()[0],
 )
@@ -93,6 +95,25 @@ def test_a_command_writes_its_output(spark, run, tmp_path, line):
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
 
 
+def test_an_erasure_reaches_the_document_and_the_next_watch_time(spark, run, tmp_path):
+    noon = at("2024-01-01T12:00")
+    bodies = [
+        body_with(user_id=f'"{user}"', event_type=f'"VIEW_{kind}"', timestamp=f'"2024-01-01T{time}"')
+        for user in "ab"
+        for kind, time in (("STARTED", "10:00:00"), ("PAUSED", "10:00:01"))
+    ]
+    write_rows(f"{tmp_path}/posts", [(n, noon, body) for n, body in enumerate(bodies)], POST)
+    write_rows(f"{tmp_path}/erasures", [(1, "a", noon.date(), noon)], ERASURE_REQUEST)
+    run("end-to-end --posts @posts --schemas %writer_schemas.parquet --root @")
+    stores = "--raw @raw --aggregates @aggregates --serving @serving --exports @exports"
+    run(f"erase-everywhere --erasures @erasures {stores}")
+    run("watch-time --raw @raw --output @watched")
+
+    document = json.loads((tmp_path / "exports/daily/2024-01-01/aggregates.json").read_text())
+    assert document["top_movies"][0]["views"] == 1
+    assert tuples(spark.read.parquet(f"{tmp_path}/watched"), "watch_ms", "viewers") == [(1000, 1)]
+
+
 def test_files_are_loaded_as_they_appear(spark, run, tmp_path):
     (tmp_path / "files").mkdir()
     for user in "ab":

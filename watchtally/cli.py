@@ -56,6 +56,7 @@ OPTIONS = {
     "start": {**_TIME, "help": "first evaluation time, by default the earliest sample's"},
     "end": {**_TIME, "help": "last evaluation time, by default the latest sample's"},
     "step": {**_SECONDS, "help": "time between evaluations"},
+    "last": {**_SECONDS, "help": "time up to the latest sample that the dashboards show"},
     "wait": {**_SECONDS, "help": "time from a group's first alert to its first digest"},
     "check_every": {**_SECONDS, "help": "time between checks of a group"},
     "repeat": {**_SECONDS, "help": "time after which an unchanged digest is repeated"},

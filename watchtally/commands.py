@@ -13,10 +13,11 @@ from watchtally.operators import panels
 from watchtally.operators.audits import days_to_restate
 from watchtally.operators.digests import DigestPolicy
 from watchtally.operators.grid import DEFAULT_STEP, Grid
-from watchtally.plans import aggregation, ingestion, maintenance, monitoring
+from watchtally.plans import aggregation, erasure, ingestion, maintenance, monitoring
 from watchtally.plans.end_to_end import posts_to_exports
 from watchtally.plans.export import export_days
 from watchtally.plans.incremental import LiveAggregates
+from watchtally.plans.viewing import store_watch_time
 from watchtally.schemas import ERASURE_REQUEST, POST, REQUEST, SAMPLE, VIEW_EVENT, WRITER_SCHEMA
 from watchtally.sources import tables
 from watchtally.sources.exports import DEFAULT_PREFIX, ExportFolder
@@ -25,7 +26,7 @@ from watchtally.sources.jdbc import JdbcServingStore
 from watchtally.sources.registry import Registry, load_registry
 from watchtally.sources.serving import FolderServingStore, ServingStore
 from watchtally.sources.topics import FolderTopic, KafkaTopic, Topic
-from watchtally.streaming import engagement, refresh
+from watchtally.streaming import dashboards, engagement, refresh
 from watchtally.streaming import ingestion as live_ingestion
 from watchtally.streaming import monitoring as live_monitoring
 
@@ -65,6 +66,10 @@ def _live_aggregates(spark: SparkSession, root: str, serving: str | None) -> Liv
     return LiveAggregates(spark, root, open_serving(spark, serving) if serving else None)
 
 
+def _existing_aggregates(spark: SparkSession, root: str) -> tables.AggregateTables:
+    return {s: table.existing() for s, table in tables.aggregate_tables(spark, root).items()}
+
+
 def _registry(spark: SparkSession, path: str) -> Registry:
     return load_registry(read_checked(spark, path, WRITER_SCHEMA))
 
@@ -185,6 +190,15 @@ def end_to_end(
     return report.orderBy("event_date")
 
 
+@_command
+def watch_time(
+    spark: SparkSession, raw: str, output: str, days: Sequence[date] | None = None
+) -> None:
+    """Write how long each movie was played, replacing the given days or else all."""
+    events = tables.raw_table(spark, raw).existing().read()
+    store_watch_time(events, tables.watch_time_table(spark, output), days)
+
+
 @_command
 def compact(spark: SparkSession, raw: str, days: Sequence[date]) -> None:
     """Drop repeats and superseded versions from days of the raw table."""
@@ -199,12 +213,33 @@ def erase(spark: SparkSession, raw: str, erasures: str) -> DataFrame:
     return maintenance.erase_user_days(table, requests).orderBy("event_date")
 
 
+@_command
+def erase_everywhere(
+    spark: SparkSession,
+    erasures: str,
+    raw: str,
+    aggregates: str,
+    serving: str,
+    exports: str,
+    prefix: str = DEFAULT_PREFIX,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Erase users' days from the raw table, the aggregates, the serving tables and the exports."""
+    requests = read_checked(spark, erasures, ERASURE_REQUEST)
+    table = tables.landed_table(spark, raw).existing()
+    stores = _existing_aggregates(spark, aggregates), open_serving(spark, serving)
+    folder = ExportFolder(spark, exports, prefix)
+    before = erasure.exported_figures(folder)
+    erasure.propagate_erasures(requests, table, *stores, folder, now or utc_now())
+    return erasure.erasure_report(table, folder, before).where("changed").orderBy("export_date")
+
+
 @_command
 def purge(
     spark: SparkSession, aggregates: str, days: Sequence[date], serving: str | None = None
 ) -> DataFrame:
     """Take whole days out of the three analytical tables and, if given, the serving tables."""
-    stored = {s: t.existing() for s, t in tables.aggregate_tables(spark, aggregates).items()}
+    stored = _existing_aggregates(spark, aggregates)
     report = maintenance.purge_days(stored, days)
     if serving:
         aggregation.serve_days(stored, open_serving(spark, serving), days)
@@ -280,6 +315,19 @@ def alerts(
     monitoring.evaluate_alerts(*_on_grid(spark, samples, start, end, step), output)
 
 
+@_command
+def incidents(
+    spark: SparkSession,
+    samples: str,
+    output: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    step: int = DEFAULT_STEP,
+) -> None:
+    """Write every alert that fired, with the requests handled and failed while it was active."""
+    monitoring.review_incidents(*_on_grid(spark, samples, start, end, step), output)
+
+
 @_command
 def digests(
     spark: SparkSession,
@@ -484,3 +532,23 @@ def stream_alerts(
     stream = stream_parquet(spark, samples, SAMPLE)
     table = live_monitoring.alert_changes_table(spark, output)
     return live_monitoring.stream_alerts(stream, table, progress, interval)
+
+
+@_command
+def stream_dashboards(
+    spark: SparkSession,
+    samples: str,
+    output: str,
+    progress: str,
+    last: int = dashboards.SHOWN_SECONDS,
+    step: int = DEFAULT_STEP,
+    jobs: Sequence[str] = panels.SERVICES,
+    group: str = panels.CONSUMER_GROUP,
+    database: str = panels.DATABASE,
+    interval: str | None = dashboards.REFRESH_INTERVAL,
+) -> StreamingQuery:
+    """Keep the latest minutes of the services' and the infrastructure's dashboards."""
+    stream, table = stream_parquet(spark, samples, SAMPLE), dashboards.panel_table(spark, output)
+    return dashboards.stream_dashboards(
+        stream, table, progress, interval, last, step, jobs, group, database
+    )
