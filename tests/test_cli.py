@@ -98,9 +98,9 @@ def test_a_command_writes_its_output(spark, run, tmp_path, line):
 def test_an_erasure_reaches_the_document_and_the_next_watch_time(spark, run, tmp_path):
     noon = at("2024-01-01T12:00")
     bodies = [
-        body_with(user_id=f'"{user}"', event_type=f'"VIEW_{kind}"', timestamp=f'"2024-01-01T{time}"')
+        body_with(user_id=f'"{user}"', event_type=f'"{kind}"', timestamp=f'"2024-01-01T{time}"')
         for user in "ab"
-        for kind, time in (("STARTED", "10:00:00"), ("PAUSED", "10:00:01"))
+        for kind, time in (("VIEW_STARTED", "10:00:00"), ("VIEW_PAUSED", "10:00:01"))
     ]
     write_rows(f"{tmp_path}/posts", [(n, noon, body) for n, body in enumerate(bodies)], POST)
     write_rows(f"{tmp_path}/erasures", [(1, "a", noon.date(), noon)], ERASURE_REQUEST)
