@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from tests.helpers import records
@@ -83,6 +84,27 @@ def test_files_hold_every_row_in_order_with_frequent_ids_in_one_byte(spark, tmp_
     ]
 
 
+def test_ids_cross_the_jvm_as_bytes_and_in_small_batches(spark, tmp_path, monkeypatch):
+    setting, write = "spark.sql.parquet.columnarReaderBatchSize", DataFrameWriter.parquet
+    usual, types, batch_rows = spark.conf.get(setting), {}, []
+
+    def record(writer, *arguments, **options):
+        types.update(writer._df.dtypes)
+        batch_rows.append(int(spark.conf.get(setting)))
+        write(writer, *arguments, **options)
+
+    texts = ["", prose(1), None, "", prose(2)]
+    docs = corpus(spark, [document(*row) for row in enumerate(texts)]).coalesce(1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    write_token_files(docs, f"{tmp_path}/out", tokenizer_file(), end_id=70_000)
+    index = token_index(spark, f"{tmp_path}/out").orderBy("start").collect()
+
+    expected = [checksum([*library_ids(text)[:-1], 70_000]) for text in texts]
+    assert [row.ids_crc32 for row in index] == expected
+    assert types["ids"] == "binary" and "ids_crc32" in types
+    assert max(batch_rows) <= 128 and spark.conf.get(setting) == usual
+
+
 def test_no_documents_give_empty_files(spark, tmp_path):
     write_token_files(corpus(spark, []), f"{tmp_path}/out", tokenizer_file())
     assert token_index(spark, f"{tmp_path}/out").isEmpty()

@@ -16,13 +16,16 @@ from watchtally.llm.batches import (
     SPACE,
     binary_array,
     flat_bytes,
+    flat_items,
     list_array,
     offsets_of,
     places_among,
     ranges,
+    release_free_memory,
     slices,
 )
 
+PACKED_ID = np.dtype("<i4")
 SLICE_BYTES = 1 << 20
 WORDS_PER_CALL = 64
 # Remembered words are forgotten once they take this much, and encoded again when they return.
@@ -31,14 +34,31 @@ MEMORY_BYTES = 16 << 20
 NEVER_BLANK = set(range(SPACE + 1, 256)) - set(b"\xc2\xe1\xe2\xe3")
 
 
-def token_ids(text: Column, definition: str) -> Column:
-    """A text's ids under the tokenizer that the JSON ``definition`` describes, adding none."""
+def packed_ids(text: Column, definition: str, end_id: int) -> Column:
+    """A text's ids under the tokenizer that the JSON ``definition`` describes, then ``end_id``.
+
+    They are one binary value, for ``unpack_ids``. As an array, they would take several times their
+    size in the JVM whenever Parquet is written or read.
+    """
     encoder = Encoder(definition)
 
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from chain.from_iterable(map(encoder.encode, batches))
+        release_free_memory()
+        try:
+            for ids, offsets in map(flat_items, chain.from_iterable(map(encoder.encode, batches))):
+                ended = np.insert(ids, offsets[1:], end_id).astype(PACKED_ID, copy=False)
+                yield binary_array(ended, (offsets + np.arange(len(offsets))) * PACKED_ID.itemsize)
+        finally:
+            encoder.unload()
+            release_free_memory()
+
+    return F.arrow_udf(of_batches, "binary")(text)
 
-    return F.arrow_udf(of_batches, "array<int>")(text)
+
+def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in values of ``packed_ids`` end to end, and how many each value holds."""
+    data, offsets = flat_bytes(packed)
+    return data.view(PACKED_ID), np.diff(offsets) // PACKED_ID.itemsize
 
 
 class Encoder:
@@ -90,6 +110,11 @@ class Encoder:
             counts, words = lengths[chosen], words[first[-1] :]
             yield list_array(self._known[ranges(starts[chosen], counts)], offsets_of(counts)[first])
 
+    def unload(self) -> None:
+        """Let go of the tokenizer and the remembered words until they are needed again."""
+        vars(self).pop("_tokenizer", None)
+        self._forget()
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._known, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
