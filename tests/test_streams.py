@@ -165,6 +165,25 @@ def test_an_alert_resolves_in_a_silence_that_only_a_later_batch_reveals(spark, t
     assert set(tuples(spark.read.parquet(f"{tmp_path}/progress/samples"), "metric")) == {("up",)}
 
 
+def test_a_backlog_of_repetitive_samples_is_sorted_by_several_tasks(spark, tmp_path):
+    backlog = spark.range(900_000, numPartitions=1).selectExpr(
+        "'up' AS metric",
+        "'exporter' AS job",
+        "string(id div 120) AS instance_name",
+        "'{}' AS labels",
+        "timestamp_seconds(1800000000 + id % 120 * 5) AS ts",
+        "1D AS sample_value",
+    )
+    backlog.write.parquet(f"{tmp_path}/{METRIC_SAMPLES.name}.parquet")
+    table = monitoring.alert_changes_table(spark, f"{tmp_path}/table")
+    samples = METRIC_SAMPLES.stream(spark, str(tmp_path))
+    monitoring.stream_alerts(samples, table, f"{tmp_path}/progress").awaitTermination()
+
+    files = spark.read.parquet(f"{tmp_path}/progress/samples").groupBy("_metadata.file_name")
+    sizes = [size for _, size in files.count().collect()]
+    assert sum(sizes) == 900_000 and max(sizes) < 450_000
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_dashboards_move_on_and_take_in_late_samples(spark, awkward_dir, tmp_path, feed, order):
     cuts = at("2025-04-14T18:44:02"), at("2025-04-14T18:55:41")

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from watchtally.functions.times import DAY, MICROS, MINUTE, add_days, period_number, utc_day
 from watchtally.operators import panels
 from watchtally.operators.grid import DEFAULT_STEP, Grid, time_range
-from watchtally.schemas import SAMPLE
 from watchtally.sources.files import Folder
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.tables import sample_table
 from watchtally.streaming.runner import start_batches
 
 SHOWN_SECONDS = 15 * MINUTE
@@ -37,7 +37,7 @@ class RecentSamples:
     """
 
     def __init__(self, spark: SparkSession, path: str, seconds: int):
-        self._table = PartitionedTable(spark, path, f"{SAMPLE}, slot INT", "slot", ["metric", "ts"])
+        self._table = sample_table(spark, path, "slot INT", ["metric", "ts"])
         self._notes = Folder(spark, path)
         self._slots = seconds // PERIOD + 2
 

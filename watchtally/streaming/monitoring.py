@@ -18,9 +18,9 @@ from watchtally.operators.alerts import (
 )
 from watchtally.operators.grid import DEFAULT_STEP, Grid
 from watchtally.operators.requests import minute_health
-from watchtally.schemas import SAMPLE
 from watchtally.sources.files import Folder
 from watchtally.sources.partitioned import PartitionedTable
+from watchtally.sources.tables import sample_table
 from watchtally.streaming.repeats import unseen_rows
 from watchtally.streaming.runner import start_batches
 
@@ -89,9 +89,7 @@ def stream_alerts(
     Those are the state: the rules' metrics are kept by period under ``progress``, and each batch
     evaluates just the periods within its reach again. A late sample thus corrects the log.
     """
-    history = PartitionedTable(
-        table.spark, f"{progress}/samples", f"{SAMPLE}, period BIGINT", "period", ["metric"]
-    )
+    history = sample_table(table.spark, f"{progress}/samples", "period BIGINT", ["metric"])
     notes = Folder(table.spark, progress)
     run_up = (max(rule.hold for rule in rules) + 2 * step) * MICROS
     reach = run_up + max(rule.lookback for rule in rules) * MICROS
