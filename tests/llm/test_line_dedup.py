@@ -80,5 +80,14 @@ def test_odd_rows_have_defined_results(spark):
     assert {row[:2] for row in result if not row[3]} == {row[:2] for row in odd_documents()}
 
 
+def test_a_text_is_hashed_once_for_all_its_lines_and_a_pair_compared_once(spark, stored_plans):
+    rows = [document(1, "é x é\n\té x é\né x é\f\n\x01é x é")]
+    docs = materialize(corpus(spark, rows))
+    assert tuples(dedup_lines(docs), "removed_lines") == [([1, 2],)]
+    scans = [plan for plan in stored_plans if "posexplode" in plan]
+    assert scans and all(plan.index("posexplode") < plan.index("xxhash64(text") for plan in scans)
+    assert max(plan.count("array_intersect") for plan in stored_plans) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(corpus(spark, [])).isEmpty()
