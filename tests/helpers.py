@@ -127,7 +127,12 @@ def records_read(spark, action):
     context.listenerBus().waitUntilEmpty()
     status, jobs = context.statusStore(), range(earlier, context.dagScheduler().numTotalJobs())
     stages = {stage for job in jobs for stage in to_java.asJava(status.job(job).stageIds())}
-    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session forgets skipped stages first, however recent. They have read nothing.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    attempts = [status.lastStageAttempt(stage) for stage in known]
+    completed = sum(attempt.status().toString() == "COMPLETE" for attempt in attempts)
+    assert completed == sum(status.job(job).numCompletedStages() for job in jobs)
+    return sum(attempt.inputRecords() for attempt in attempts)
 
 
 def _close(got, wanted):
