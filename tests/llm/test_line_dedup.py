@@ -63,6 +63,47 @@ def test_chains_and_crowds_of_edited_lines_equal_brute_force(spark, stored_plans
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(stored_plans))
 
 
+def items(sequence):
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
+def pairs_compared(spark, description):
+    """How many pairs of differences the queries with this ``description`` have intersected."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store, total = spark._jsparkSession.sharedState().statusStore(), 0
+    own = [query for query in items(store.executionsList()) if query.description() == description]
+    for query in (each for each in own if "array_intersect" in each.physicalPlanDescription()):
+        pairs = items(store.executionMetrics(query.executionId()).toSeq())
+        values = {pair._1(): pair._2() for pair in pairs}
+        for node in items(store.planGraph(query.executionId()).allNodes()):
+            if "array_intersect" in node.desc():
+                rows = values.get(node.metrics().head().accumulatorId(), "0")
+                total += int(rows.replace(",", ""))
+    return total
+
+
+def test_a_crowd_of_loose_copies_is_not_compared_pair_by_pair(spark):
+    chance = random.Random(2)
+    rows = [document(n, edited(prose("crowd", 60), n % 9, chance)) for n in range(900)]
+    spark.sparkContext.setJobDescription("crowd of lines")
+    try:
+        result = dedup_lines(corpus(spark, rows), block_lines=16)
+        assert dict(tuples(result, "doc_id", "removed_lines")) == brute_force(rows)
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    assert 0 < pairs_compared(spark, "crowd of lines") < 10 * len(rows)
+
+
+def test_long_lines_of_few_distinct_shingles_find_their_copies(spark):
+    rows = [
+        document(1, "ab " * 400),
+        document(2, "\n".join(["ab " * 500, "cd " * 400, "ab " * 4])),
+        document(None, "\n".join(["cd " * 300, "ef " * 400, "ef " * 400])),
+    ]
+    result = tuples(dedup_lines(corpus(spark, rows)), "doc_id", "removed_lines")
+    assert dict(result) == {1: [], 2: [0, 2], None: [0, 2]}
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         document(1, "ok\n\n  ok\r\n \n\nOK\n\U0001f600\n\U0001f600\n"),
