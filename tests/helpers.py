@@ -118,8 +118,7 @@ def spoil(folder):
         Path(folder, name).write_bytes(b"not Parquet")
 
 
-def records_read(spark, action):
-    """How many records the tasks of an action read from files."""
+def _stages_of(spark, action):
     context = spark.sparkContext._jsc.sc()
     to_java = spark._jvm.scala.jdk.javaapi.CollectionConverters
     earlier = context.dagScheduler().numTotalJobs()
@@ -132,7 +131,18 @@ def records_read(spark, action):
     attempts = [status.lastStageAttempt(stage) for stage in known]
     completed = sum(attempt.status().toString() == "COMPLETE" for attempt in attempts)
     assert completed == sum(status.job(job).numCompletedStages() for job in jobs)
-    return sum(attempt.inputRecords() for attempt in attempts)
+    return attempts
+
+
+def records_read(spark, action):
+    """How many records the tasks of an action read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_written(spark, action):
+    """How many bytes the tasks of an action write to shuffle files and tables."""
+    stages = _stages_of(spark, action)
+    return sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
 
 
 def _close(got, wanted):

@@ -7,7 +7,7 @@ from itertools import batched, combinations
 import numpy as np
 import xxhash
 
-from tests.helpers import tuples
+from tests.helpers import bytes_written, tuples
 from tests.llm.helpers import components, corpus, document, odd_documents, prose
 from watchtally.llm.line_dedup import dedup_lines, permutation_masks
 from watchtally.sources.scratch import materialize
@@ -94,6 +94,19 @@ def test_a_crowd_of_loose_copies_is_not_compared_pair_by_pair(spark):
     assert 0 < pairs_compared(spark, "crowd of lines") < 10 * len(rows)
 
 
+def test_loosely_related_lines_take_little_more_disk_than_their_text(spark):
+    chance = random.Random(4)
+    edits = [1, 2, 50, 60, 70, 80]
+    rows = [document(n, edited(prose(n // 6, 500), edits[n % 6], chance)) for n in range(120)]
+    docs, removed = materialize(corpus(spark, rows)), {}
+
+    def run():
+        removed.update(tuples(dedup_lines(docs), "doc_id", "removed_lines"))
+
+    assert 0 < bytes_written(spark, run) < 6 * sum(len(row[1].encode()) for row in rows)
+    assert removed == brute_force(rows)
+
+
 def test_long_lines_of_few_distinct_shingles_find_their_copies(spark):
     rows = [
         document(1, "ab " * 400),

@@ -28,3 +28,12 @@ def test_crowds_lose_no_link_even_right_at_the_threshold(spark):
     roots = merge_similar(members, unlinked, 0.8, block_rows=4)
     found = dict(tuples(roots, "node", "root"))
     assert {node: found.get(node, node) for node in nodes} == expected
+
+
+def test_sketches_rule_out_no_pair_at_the_threshold(spark):
+    differences = [[], [*range(-20, 0)], [*range(-25, -5)], [*range(-31, -11)]]
+    rows = [(9, node, 25 + len(added), added) for node, added in enumerate(differences)]
+    schema = "leader BIGINT, node BIGINT, size INT, difference ARRAY<BIGINT>"
+    unlinked = spark.createDataFrame([], "node BIGINT, root BIGINT")
+    roots = merge_similar(spark.createDataFrame(rows, schema), unlinked, 0.8, block_rows=3)
+    assert tuples(roots, "node", "root") == [(2, 1)]

@@ -2,8 +2,12 @@
 
 A member of a group is a ``node`` under a ``leader``, with its set's ``size`` and its ``difference``
 from a set that the whole group refers to. Two members differ exactly where their differences do.
+The length of a difference is the member's ``distance``.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,20 @@ from watchtally.sources.scratch import materialize
 PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 # Bounds are widened by this much, so that rounding loses no pair right at the threshold.
 ROUNDING = 1e-3
+# 64-bit words in a member's sketch. More words rule out more pairs of large sets, but take disk.
+SKETCH_WORDS = 8
+
+
+class Sets(NamedTuple):
+    """How to get the sets of some members, so that they need not be stored or shuffled for all.
+
+    ``with_difference`` adds ``size`` and ``difference`` to stored members. ``with_content`` adds
+    columns from which ``items`` yields a difference, repeats allowed; the whole set will do.
+    """
+
+    with_difference: Callable[[DataFrame], DataFrame]
+    with_content: Callable[[DataFrame], DataFrame]
+    items: Column
 
 
 def symmetric_difference(one: Column | str, other: Column | str) -> Column:
@@ -27,26 +45,68 @@ def is_similar(differing: Column, sizes: Column, threshold: float) -> Column:
     return (sizes - differing) / (sizes + differing) >= threshold
 
 
+def outlines(members: DataFrame) -> DataFrame:
+    """Replace each member's ``difference`` by its ``distance`` and a ``sketch`` of fixed size.
+
+    Each item flips one bit, so two sketches differ in at most as many bits as their sets in items.
+    """
+    members = members.withColumn("distance", F.size("difference"))
+    member = members.drop("difference").columns
+    items = members.select(*member, F.explode_outer("difference").alias("item"))
+    bits = items.selectExpr(*member, f"int(pmod(item, {64 * SKETCH_WORDS})) AS bit")
+    words = (
+        F.expr(f"bit_xor(if(shiftright(bit, 6) = {word}, shiftleft(1L, bit & 63), 0))")
+        for word in range(SKETCH_WORDS)
+    )
+    return bits.groupBy(*member).agg(F.array(*words).alias("sketch"))
+
+
 def merge_similar(
-    members: DataFrame, roots: DataFrame, threshold: float, block_rows: int
+    members: DataFrame,
+    roots: DataFrame,
+    threshold: float,
+    block_rows: int,
+    sets: Sets | None = None,
 ) -> DataFrame:
     """The ``roots`` after also linking every two similar ``members`` of a group.
 
     Only members outside their group's largest component need to look for a link. Up to
     ``block_rows`` of them meet the whole group. A group with more is a crowd, and is indexed.
+    If ``sets`` is given, the members are their ``outlines``.
     """
-    members = with_roots(members, roots)
+    if sets is None:
+        sets, members = _own_sets(members), outlines(members)
+    members = materialize(with_roots(members, roots), **PLAIN)
     divided = materialize(_divided_groups(members))
     is_crowd = F.col("outsiders") > block_rows
-    pairs = _pairs_with_outsiders(members.join(divided.where(~is_crowd), "leader"), block_rows)
-    links = _links(pairs, threshold).union(roots)
+    few = members.join(divided.where(~is_crowd), "leader")
+    seats = materialize(_seats(_pairs_with_outsiders(few, threshold, block_rows)))
+    links = _links(sets.with_content(seats), sets.items, threshold)
     if divided.where(is_crowd).isEmpty():
-        return find_roots(links)
-    crowds = materialize(members.join(divided.where(is_crowd), "leader"), **PLAIN)
+        return _merged(roots, links)
+    crowds = members.select("leader", "node", "root").join(divided.where(is_crowd), "leader")
+    crowds = materialize(sets.with_difference(materialize(crowds)), **PLAIN)
     crowds = materialize(_centred(crowds, threshold), **PLAIN)
-    roots = find_roots(links.union(_links_to_hubs(crowds, threshold)))
+    roots = _merged(roots, links.union(_links_to_hubs(crowds, threshold)))
     crowds = materialize(with_roots(crowds.drop("root"), roots), **PLAIN)
-    return find_roots(_links(_overlapping_pairs(crowds, block_rows), threshold).union(roots))
+    seats = materialize(_seats(_overlapping_pairs(crowds, block_rows)))
+    links = _links(seats.join(crowds, ["leader", "node"]), F.col("difference"), threshold)
+    return _merged(roots, links)
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``roots`` after following ``links`` between some of them."""
+    above = find_roots(links)
+    moved = with_roots(roots.selectExpr("node AS member", "root AS node"), above)
+    return materialize(moved.selectExpr("member AS node", "root").unionByName(above))
+
+
+def _own_sets(members: DataFrame) -> Sets:
+    def with_difference(rows: DataFrame) -> DataFrame:
+        differences = members.select("leader", "node", "size", "difference")
+        return rows.drop("size").join(differences, ["leader", "node"])
+
+    return Sets(with_difference, with_difference, F.col("difference"))
 
 
 def _divided_groups(members: DataFrame) -> DataFrame:
@@ -64,34 +124,65 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
-def _pairs_with_outsiders(members: DataFrame, block_rows: int) -> DataFrame:
-    """Each outsider beside the members of its group's other components, block by block."""
+def _may_be_similar(threshold: float, *bounds: Column) -> Column:
+    """False if the triangle inequality, or ``bounds`` on the differing items, rule a pair out."""
+    gaps = (F.expr(f"abs(target.{name} - visitor.{name})") for name in ("size", "distance"))
+    return is_similar(F.greatest(*gaps, *bounds), F.expr("target.size + visitor.size"), threshold)
+
+
+def _pairs_with_outsiders(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Each outsider as ``visitor`` of each possible ``target`` in its group's other components."""
     members = members.withColumn("blocks", F.ceil(F.col("members") / block_rows))
-    targets = members.withColumn("block", F.pmod("node", "blocks"))
+    member = "struct(node, root, size, distance, sketch)"
+    targets = members.selectExpr(
+        "leader", "pmod(node, blocks) AS block", "largest", f"{member} AS target"
+    )
     outsiders = members.where("root != largest").selectExpr(
-        "leader",
-        "explode(sequence(0, blocks - 1)) AS block",
-        "root AS other",
-        "size AS other_size",
-        "difference AS other_difference",
+        "leader", "explode(sequence(0, blocks - 1)) AS block", f"{member} AS visitor"
     )
     keys = ["leader", "block"]
     met = _spread(targets, *keys).join(_spread(outsiders, *keys), keys)
-    return met.where("root = largest OR root < other")
+    apart = met.where("target.root = largest OR target.root < visitor.root")
+    flipped = (f"bit_count(target.sketch[{n}] ^ visitor.sketch[{n}])" for n in range(SKETCH_WORDS))
+    ends = (F.col(end).dropFields("sketch").alias(end) for end in ("target", "visitor"))
+    return apart.where(_may_be_similar(threshold, F.expr(" + ".join(flipped)))).select(*keys, *ends)
 
 
-def _links(pairs: DataFrame, threshold: float) -> DataFrame:
-    """A link between ``root`` and ``other`` for each of the ``pairs`` that is similar."""
-    common = F.size(F.array_intersect("difference", "other_difference"))
-    differing = F.size("difference") + F.size("other_difference") - 2 * common
-    # The sizes alone rule out many pairs, by the triangle inequality.
-    gaps = "size - other_size", "size(difference) - size(other_difference)"
-    fewest = F.greatest(*(F.abs(F.expr(gap)) for gap in gaps))
-    sizes = F.col("size") + F.col("other_size")
-    measures = computed_once("root", "other", differing.alias("differing"), sizes.alias("sizes"))
-    measured = pairs.where(is_similar(fewest, sizes, threshold)).select(measures)
-    linked = measured.where(is_similar(F.col("differing"), F.col("sizes"), threshold))
-    return linked.selectExpr("root AS node", "other")
+def _seats(pairs: DataFrame) -> DataFrame:
+    """Once per ``block``, each member of its ``pairs``: if it ``is_target``, whom it ``visits``."""
+    ends = "stack(2, target, NULL, visitor, target.node) AS (member, visited)"
+    seats = pairs.selectExpr("leader", "block", ends).groupBy("leader", "block", "member")
+    roles = seats.agg(
+        F.bool_or(F.isnull("visited")).alias("is_target"), F.collect_list("visited").alias("visits")
+    )
+    return roles.select("leader", "block", "member.*", "is_target", "visits")
+
+
+def _links(seats: DataFrame, items: Column, threshold: float) -> DataFrame:
+    """A link between the roots of each visitor in ``seats`` and the similar members it visits.
+
+    The ``items`` are computed and paired after the last shuffle, so neither takes disk.
+    """
+    keys = ["leader", "block"]
+
+    def side(name: str, condition: str, *columns: str) -> DataFrame:
+        own = computed_once("root", "size", *columns, items.alias("items"))
+        sets = _spread(seats.where(condition), *keys).select(*keys, own)
+        sets = sets.withColumn("items", F.array_distinct("items"))
+        return sets.withColumn("distance", F.size("items")).alias(name)
+
+    visitors = side("visitor", "size(visits) > 0", "visits")
+    met = visitors.join(side("target", "is_target", "node"), keys)
+    pairs = met.where(F.expr("array_contains(visits, node)") & _may_be_similar(threshold))
+    common = F.size(F.array_intersect("target.items", "visitor.items"))
+    measures = computed_once(
+        F.expr("target.root AS node"),
+        F.expr("visitor.root AS other"),
+        (F.expr("target.distance + visitor.distance") - 2 * common).alias("differing"),
+        F.expr("target.size + visitor.size AS sizes"),
+    )
+    linked = pairs.select(measures).where(is_similar(F.col("differing"), F.col("sizes"), threshold))
+    return linked.select("node", "other")
 
 
 def _centred(crowds: DataFrame, threshold: float) -> DataFrame:
@@ -173,12 +264,10 @@ def _overlapping_pairs(crowds: DataFrame, block_rows: int) -> DataFrame:
         "(excess < visitor.excess OR excess = visitor.excess AND node < visitor.node)"
         " AND root != visitor.root AND excess <= visitor.reach AND visitor.excess <= reach"
     )
-    pairs = materialize(met.selectExpr("leader", "node", "visitor.node AS visitor").distinct())
-    others = crowds.selectExpr(
+    pairs = met.select(
         "leader",
-        "node AS visitor",
-        "root AS other",
-        "size AS other_size",
-        "difference AS other_difference",
+        F.pmod("node", F.ceil(F.col("members") / block_rows)).alias("block"),
+        F.struct("node").alias("target"),
+        F.struct(F.col("visitor.node").alias("node")).alias("visitor"),
     )
-    return pairs.join(crowds, ["leader", "node"]).join(others, ["leader", "visitor"])
+    return pairs.distinct()
