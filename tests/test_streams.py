@@ -1,11 +1,13 @@
 """Streams give the batch answer whatever the arrival order, batch boundaries and failures."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.helpers import (
@@ -14,12 +16,14 @@ from tests.helpers import (
     day,
     event,
     read_rows,
+    second,
     spoil,
     sql_records,
     tuples,
     write_rows,
 )
 from tests.test_activity import HISTORY
+from watchtally.operators.alerts import SERVICE_DOWN
 from watchtally.operators.documents import document_headlines
 from watchtally.operators.reports import stacked_sections
 from watchtally.operators.wire import decode_messages
@@ -34,6 +38,7 @@ from watchtally.queries import (
     viewing_sql,
 )
 from watchtally.queries import ingestion as in_one_go
+from watchtally.session import overriding
 from watchtally.sources import tables
 from watchtally.sources.exports import ExportFolder
 from watchtally.sources.inputs import (
@@ -184,6 +189,47 @@ def test_a_backlog_of_repetitive_samples_is_sorted_by_several_tasks(spark, tmp_p
     assert sum(sizes) == 900_000 and max(sizes) < 450_000
 
 
+def test_rules_get_a_stored_backlog_in_small_tasks(spark, tmp_path, monkeypatch):
+    fewest_tasks, sizes = "spark.sql.files.minPartitionNum", []
+
+    def measured(samples, grid):
+        assert spark.conf.get(fewest_tasks) == "1"
+        sizes.extend(size for _, size in samples.groupBy(F.spark_partition_id()).count().collect())
+        return SERVICE_DOWN.condition(samples, grid)
+
+    monkeypatch.setattr(tables, "SAMPLES_PER_TASK", 1000)
+    backlog = [
+        ("up", "producer", str(n // 300), "{}", second(n % 300 * 5), 1.0) for n in range(9000)
+    ]
+    write_rows(f"{tmp_path}/{METRIC_SAMPLES.name}.parquet", backlog, METRIC_SAMPLES.schema)
+    table = monitoring.alert_changes_table(spark, f"{tmp_path}/table")
+    samples = METRIC_SAMPLES.stream(spark, str(tmp_path))
+    start = partial(monitoring.stream_alerts, rules=[replace(SERVICE_DOWN, condition=measured)])
+    # As on a cluster with far fewer cores than the backlog has files.
+    with overriding(spark, {fewest_tasks: "1"}):
+        start(samples, table, f"{tmp_path}/progress").awaitTermination()
+    assert sum(sizes) == 9000 and max(sizes) < 1500
+
+
+def test_alerts_pass_over_unwatched_repeated_and_nameless_samples(spark, tmp_path, feed):
+    def sample(time, value, metric="up", job="producer"):
+        return metric, job, "a", "{}", second(time), value
+
+    batches = [
+        [sample(0, 1.0, "unwatched"), sample(0, 0.0, None)],
+        [sample(10, 0.0), sample(10, 0.0), sample(5, 0.0, job=None)],
+        [],
+        [sample(60, None), sample(10, 0.0)],
+    ]
+    table = monitoring.alert_changes_table(spark, f"{tmp_path}/table")
+    feed(METRIC_SAMPLES, batches, into(table, monitoring.stream_alerts))
+    assert tuples(table.read(), "t", "state") == [
+        (second(10), "pending"),
+        (second(40), "firing"),
+        (second(60), "inactive"),
+    ]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
 def test_dashboards_move_on_and_take_in_late_samples(spark, awkward_dir, tmp_path, feed, order):
     cuts = at("2025-04-14T18:44:02"), at("2025-04-14T18:55:41")

stream_alerts_job: read stored samples in tasks sized by rows

Symptom: Evaluating the rules over a backlog of 57.6 million samples (0.15 GB) spilled 354 MB to disk.
Evidence: All of it came from gathering latency buckets by series, which sorts whatever a scan task reads. Spark packed the well-compressed history files into tasks of up to 1,613,478 samples.
Fix: Count the stored rows per scan task and, if one is overfull, split the scan finer in the stream's own session. The batch is now counted in the pass that finds its periods, so there are no more scans than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 802 -> 737 s, shuffle 1.23 -> 1.18 GB, spill 0.53 -> 0.00 GB, read 0.84 -> 0.69 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 3200 -> 2858 s, shuffle 7.20 -> 6.95 GB, spill 7.09 -> 3.08 GB, read 4.74 -> 3.84 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 805 -> 766 s, shuffle 1.24 -> 1.18 GB, spill 0.50 -> 0.00 GB, read 0.84 -> 0.69 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -8,7 +8,8 @@ import json
 import logging
 import re
 import secrets
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from watchtally.functions.times import on_days
 from watchtally.schemas import fields_of
-from watchtally.session import cached, concurrently
+from watchtally.session import cached, concurrently, overriding
 from watchtally.sources.files import Folder
 from watchtally.sources.inputs import no_rows, read_parquet
 
@@ -96,6 +97,27 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.columns)
 
+    @contextmanager
+    def read_in_small_tasks(self, partitions: Iterable[Partition]) -> Iterator[DataFrame]:
+        """``read`` for a block in which a scan gives no task much more than ``rows_per_task``.
+
+        Spark packs files into tasks by compressed size, which undoes the ranges that were written.
+        If that overfills a task, the table's session asks for as many times more until the block
+        ends. The rows are counted without decoding a column.
+        """
+        rows = self.read(partitions)
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        splits = self._tasks_for(max(sizes, default=0))
+        if splits == 1:
+            yield rows
+            return
+        # Spark would round a task's share of the files up, so round it down beforehand.
+        tasks, files = len(sizes) * splits, len(rows.inputFiles())
+        if tasks < files:
+            tasks = -(-files // (files // tasks))
+        with overriding(self.spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            yield rows
+
     def prepare(self) -> None:
         """Create the table if it is absent, and finish a rewrite that a stop cut short."""
         self._folder.create()
@@ -105,11 +127,12 @@ class PartitionedTable:
             as_begun._finish_rewrite(record)
             log.warning("finished a rewrite; its copy %s/%s remains", self.path, record["staged"])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, count: int | None = None) -> None:
+        """Add ``rows``. Giving their ``count`` spares a table with ``rows_per_task`` a scan."""
         self.prepare()
         # Under its usual attempt number 0, Hadoop would also commit what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        self._writer(rows, count).options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows that are ``missing``, so that a replay adds nothing twice."""
@@ -211,10 +234,10 @@ class PartitionedTable:
         paths = map(self._path_of, partitions)
         concurrently(self.spark, (partial(nothing.write.parquet, p, "overwrite") for p in paths))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, count: int | None = None) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if self._rows_per_task:
-            tasks = max(-(-rows.count() // self._rows_per_task), 1)
+            tasks = self._tasks_for(rows.count() if count is None else count)
             keys = dict.fromkeys([self.partition, *self.order, *self.columns])
             rows = rows.repartitionByRange(tasks, *keys)
         elif self._rebalance:
@@ -222,6 +245,9 @@ class PartitionedTable:
         clustered = rows.sortWithinPartitions(self.partition, *self.order)
         return clustered.write.partitionBy(self.partition)
 
+    def _tasks_for(self, count: int) -> int:
+        return max(-(-count // self._rows_per_task), 1) if self._rows_per_task else 1
+
     def _files_of(self, value: Partition) -> list[str]:
         return self._folder.names(f"{self.partition}={value}")
 

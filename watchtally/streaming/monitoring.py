@@ -89,18 +89,22 @@ def stream_alerts(
     Those are the state: the rules' metrics are kept by period under ``progress``, and each batch
     evaluates just the periods within its reach again. A late sample thus corrects the log.
     """
-    history = sample_table(table.spark, f"{progress}/samples", "period BIGINT", ["metric"])
     notes = Folder(table.spark, progress)
     run_up = (max(rule.hold for rule in rules) + 2 * step) * MICROS
     reach = run_up + max(rule.lookback for rule in rules) * MICROS
 
     def handle(batch: DataFrame, _: int) -> None:
+        # The batch's session is the stream's own, so sizing its scans affects no other query.
+        history = sample_table(
+            batch.sparkSession, f"{progress}/samples", "period BIGINT", ["metric"]
+        )
         rows = batch.withColumn("period", period_number("ts", PERIOD))
         bounds = F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))
-        arrived = [(low, high) for _, low, high in rows.groupBy("period").agg(*bounds).collect()]
+        by_period = rows.groupBy("period").agg(*bounds, F.count_if(watched_by(rules))).collect()
+        arrived = [(low, high) for _, low, high, _ in by_period]
         if not arrived:
             return
-        history.append(rows.where(watched_by(rules)))
+        history.append(rows.where(watched_by(rules)), sum(count for *_, count in by_period))
 
         seen = json.loads(notes.read_text(_SEEN_RANGE) or "[]")
         times = [*seen, *(time for span in arrived for time in span)]
@@ -112,9 +116,10 @@ def stream_alerts(
         for stretch in _stretches(periods):
             start, end = stretch[0] * _PERIOD_MICROS, (stretch[-1] + 1) * _PERIOD_MICROS - 1
             grid = Grid.within(max(start - run_up, first), min(end, last), step)
-            episodes = alert_episodes(history.read(_periods(start - reach, end)), grid, rules)
-            changes = state_changes(episodes).withColumn("period", period_number("t", PERIOD))
-            table.replace(changes, stretch)
+            # A rule sorts all the samples that a task reads, to gather them by series.
+            with history.read_in_small_tasks(_periods(start - reach, end)) as stored:
+                changes = state_changes(alert_episodes(stored, grid, rules))
+                table.replace(changes.withColumn("period", period_number("t", PERIOD)), stretch)
         notes.write_text(_SEEN_RANGE, json.dumps([first, last]))
 
     return start_batches(samples, handle, progress, interval)
