@@ -13,9 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.helpers import (
     assert_same,
     at,
+    data_files,
     day,
     event,
     read_rows,
+    records_read,
     second,
     spoil,
     sql_records,
@@ -275,6 +277,53 @@ def test_a_late_event_joins_a_visit_that_ends_days_later(spark, tmp_path, feed):
     assert tuples(table.read().drop("end_date")) == [("guest", times[0], times[-1], 201)]
 
 
+def test_visits_read_unseen_events_back_only_once(spark, tmp_path):
+    def deliver(hour):
+        rows = [event(f"2024-01-01T{hour}:{n % 60:02}", f"user-{n % 3}") for n in range(1000)]
+        write_rows(f"{tmp_path}/inbox/{hour}.parquet", rows)
+        events = stream_parquet(spark, f"{tmp_path}/inbox", VIEW_EVENTS.schema)
+        engagement.stream_visits(events, table, f"{tmp_path}/progress").awaitTermination()
+
+    table = engagement.visits_table(spark, f"{tmp_path}/table")
+    assert records_read(spark, partial(deliver, 10)) < 2100
+    # A later batch is also scanned for the times and the keys to look up.
+    assert records_read(spark, partial(deliver, 11)) < 4100
+    assert tuples(table.read(), "events") == [(666,), (666,), (668,)]
+
+
+def test_visits_take_null_ids_and_batches_with_nothing_new(spark, tmp_path, feed):
+    start, end = "2024-01-01T10:00", "2024-01-01T10:30"
+    named, nameless = event(start, "a"), event(start, None)
+    odd = [named, named, event(end, "a", session_id=None), nameless, nameless, event(end, None)]
+    table = engagement.visits_table(spark, f"{tmp_path}/table")
+    feed(VIEW_EVENTS, [[], odd, [named]], into(table, engagement.stream_visits))
+    assert tuples(table.read().drop("end_date")) == [
+        (user, at(start), at(end), 2) for user in (None, "a")
+    ]
+
+
+def test_an_event_without_a_time_stops_the_visits_and_stores_nothing(spark, tmp_path, feed):
+    rows = [event("2024-01-01", "a"), event("2024-01-01", "a", event_time=None)]
+    table = engagement.visits_table(spark, f"{tmp_path}/table")
+    with pytest.raises(StreamingQueryException):
+        feed(VIEW_EVENTS, [rows], into(table, engagement.stream_visits))
+    assert not data_files(table.path) and not data_files(f"{tmp_path}/progress")
+
+
+def test_visits_count_events_once_that_were_kept_just_before_a_stop(spark, tmp_path, monkeypatch):
+    def drain():
+        events = stream_parquet(spark, f"{tmp_path}/inbox", VIEW_EVENTS.schema)
+        engagement.stream_visits(events, table, f"{tmp_path}/progress").awaitTermination()
+
+    write_rows(f"{tmp_path}/inbox/0.parquet", [event("2024-01-01T10:00", "a")])
+    table = engagement.visits_table(spark, f"{tmp_path}/table")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
+        patch.setattr(table, "rewrite", lambda *_: 1 / 0)
+        drain()
+    drain()
+    assert tuples(table.read(), "user_id", "events") == [("a", 1)]
+
+
 @pytest.mark.parametrize(
     ("start", "table_at"),
     [

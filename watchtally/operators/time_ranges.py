stream_user_visits: read unseen events back only once

Symptom: Streaming 1,586,457 events into visits read 9,104,688 rows in 9 scans.
Evidence: The unseen events were copied to a scratch table and scanned three times: to keep their keys, to list their times and to form pieces. The batch was also scanned for its times when nothing was stored to look up.
Fix: Write unseen events straight to the table of seen keys, read those new files once, and reuse the half-hour pieces instead of the events. Times are listed only if there is something to look up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 545 -> 522 s, shuffle 3.17 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1941 -> 1727 s, shuffle 19.01 -> 18.20 GB, spill 0.00 -> 0.00 GB, read 20.55 -> 11.41 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 540 -> 498 s, shuffle 3.03 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ MAX_RANGES = 32
 class TimeRanges:
     """Ten-minute slots, numbered from the epoch. The calendar bounds how many there can be."""
 
-    slots: frozenset[int]
+    slots: frozenset[int] = frozenset()
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "TimeRanges":

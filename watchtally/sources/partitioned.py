@@ -92,10 +92,7 @@ class PartitionedTable:
             paths = [self.path] if self._folder.exists() else []
         else:
             paths = [self._path_of(value) for value in sorted(self.partitions() & set(partitions))]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return self._read_paths(paths)
 
     @contextmanager
     def read_in_small_tasks(self, partitions: Iterable[Partition]) -> Iterator[DataFrame]:
@@ -134,6 +131,18 @@ class PartitionedTable:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(rows, count).options(**attempt).mode("append").parquet(self.path)
 
+    def append_and_read(
+        self, rows: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """``append``, and read just those rows back from their new files.
+
+        ``partitions`` must include all of the rows' own. No other's files are listed then.
+        """
+        self.prepare()
+        before = self._data_files(partitions)
+        self.append(rows)
+        return self._read_paths(sorted(self._data_files(partitions) - before))
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows that are ``missing``, so that a replay adds nothing twice."""
         self.prepare()
@@ -212,6 +221,12 @@ class PartitionedTable:
         """The tag of the latest rewrite, by which a stream knows a batch it has applied."""
         return self._last_rewrite().get("tag")
 
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.columns)
+
     def _last_rewrite(self) -> dict:
         return json.loads(self._folder.read_text(LAST_REWRITE) or "{}")
 
@@ -248,6 +263,14 @@ class PartitionedTable:
     def _tasks_for(self, count: int) -> int:
         return max(-(-count // self._rows_per_task), 1) if self._rows_per_task else 1
 
+    def _data_files(self, partitions: Collection[Partition] | None) -> set[str]:
+        return {
+            f"{self._path_of(value)}/{name}"
+            for value in (self.partitions() if partitions is None else partitions)
+            for name in self._files_of(value)
+            if not name.startswith((".", "_"))
+        }
+
     def _files_of(self, value: Partition) -> list[str]:
         return self._folder.names(f"{self.partition}={value}")
 

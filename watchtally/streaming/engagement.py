@@ -101,17 +101,22 @@ def stream_visits(
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.prepare()
         if table.last_tag() != (tag := f"batch {batch_id}"):
-            with unseen_rows(batch, batch_id, EVENT_KEY, "event_time", progress) as unseen:
-                _merge_into_visits(unseen, table, tag)
+            with unseen_rows(
+                batch, batch_id, EVENT_KEY, "event_time", progress, summarize=visit_pieces
+            ) as pieces:
+                _merge_into_visits(pieces, table, tag)
 
     return start_batches(events.select(*EVENT_KEY), handle, progress, interval)
 
 
-def _merge_into_visits(events: DataFrame, table: PartitionedTable, tag: str) -> None:
-    """Read only the days that hold a visit within reach of the events, and rewrite what changes."""
+def _merge_into_visits(pieces: DataFrame, table: PartitionedTable, tag: str) -> None:
+    """Read only the days that hold a visit within reach of the pieces, and rewrite what changes."""
     notes = Folder(table.spark, table.path)
     earliest = json.loads(notes.read_text(_EARLIEST_STARTS) or "{}")
-    reach = TimeRanges.of(events, "event_time").widened(MAX_SILENCE, MAX_SILENCE)
+    # A piece is shorter than a silence, so its two ends reach all that its events do.
+    ends = pieces.selectExpr("stack(2, visit_start, visit_end) AS event_time")
+    times = TimeRanges.of(ends, "event_time") if earliest else TimeRanges()
+    reach = times.widened(MAX_SILENCE, MAX_SILENCE)
     near = sorted(map(str, reach.days()))
     stored = table.read(
         date.fromisoformat(last)
@@ -119,8 +124,8 @@ def _merge_into_visits(events: DataFrame, table: PartitionedTable, tag: str) ->
         if last in near or bisect_left(near, first) < bisect_left(near, last)
     )
 
-    pieces = visit_pieces(events).withColumn("end_date", utc_day("visit_end"))
-    users = events.select("user_id").distinct()
+    pieces = pieces.withColumn("end_date", utc_day("visit_end"))
+    users = pieces.select("user_id").distinct()
     theirs = possibly_among(stored, users, "user_id").join(users, "user_id", "left_semi")
     parts = theirs.unionByName(pieces.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     origins = F.bool_or("is_new").alias("changed"), F.collect_set("end_date").alias("from_days")

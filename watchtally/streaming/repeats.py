@@ -1,6 +1,6 @@
 """Telling a stream's new rows from repeats, however long ago the first copy came."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -15,19 +15,37 @@ from watchtally.sources.scratch import materialized
 
 @contextmanager
 def unseen_rows(
-    batch: DataFrame, batch_id: int, keys: Sequence[str], time: str, progress: str
+    batch: DataFrame,
+    batch_id: int,
+    keys: Sequence[str],
+    time: str,
+    progress: str,
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
     """The distinct rows of a batch whose ``keys``, which include ``time``, no earlier batch had.
 
     Copies share their time, so keys are kept under ``progress`` by day and time, and only those
     near the batch's own are read. A batch that is handled again gets the same rows again.
+
+    With ``summarize``, the block gets what that makes of the rows' keys. They are read once, from
+    where they are kept anyway, and only the summary is copied for the block to reuse.
     """
     columns = ", ".join(f"{name} {kind}" for name, kind in batch.select(*keys).dtypes)
     schema = f"{columns}, batch_id INT, day DATE"
     seen = PartitionedTable(batch.sparkSession, f"{progress}/seen", schema, "day", [time])
-    times = TimeRanges.of(batch, time)
+    # The batch's times take a scan, and are of no use while there is nothing to look up.
+    is_first = not seen.partitions()
+    times = TimeRanges() if is_first else TimeRanges.of(batch, time)
     earlier = seen.read(times.days()).where(times.may_hold(time) & (F.col("batch_id") < batch_id))
     unseen = batch.distinct().join(possibly_among(earlier, batch, *keys), list(keys), "left_anti")
-    with materialized(unseen) as unseen:
-        seen.append(unseen.withColumns({"batch_id": F.lit(batch_id), "day": utc_day(time)}))
-        yield unseen
+    day = F.coalesce(utc_day(time), F.raise_error(f"a row has no {time}"))
+    filed_under = {"batch_id": F.lit(batch_id), "day": day}
+    if summarize:
+        days = None if is_first else times.days()
+        kept = seen.append_and_read(unseen.withColumns(filed_under), days)
+        with materialized(summarize(kept.select(*keys))) as summary:
+            yield summary
+    else:
+        with materialized(unseen) as unseen:
+            seen.append(unseen.withColumns(filed_under))
+            yield unseen
