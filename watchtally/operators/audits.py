ingest_quality_report: compare only events that may be repeated

Symptom: Reporting on 0.07 GB of events wrote 319 MB of shuffle and read 493 MB.
Evidence: Every row was shuffled whole to find repeats (168 MB, read twice) and again with its ids to find versions (133 MB), although most events are stored once.
Fix: Shuffle a hash of the event key first, and send only rows whose hash recurs through the exact comparison, picked by a bitmap of bounded size. Their outcome corrects the counts and delay quantiles of the stored rows.
Effect: at 1 GB of input CPU 437 -> 332 s, shuffle 3.23 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.78 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 1386 -> 803 s, shuffle 18.87 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 10.65 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 638 -> 575 MB; with hot keys, at 1 GB of input CPU 414 -> 321 s, shuffle 3.18 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -9,7 +9,7 @@ from watchtally.functions.columns import shared
 from watchtally.functions.numbers import ratio_or_zero
 from watchtally.functions.times import instant, utc_day
 from watchtally.operators.activity import RETENTION_HORIZON
-from watchtally.operators.hot_keys import look_up, possibly_among
+from watchtally.operators.hot_keys import look_up, possibly_among, possibly_repeated
 from watchtally.operators.quantiles import exact_quantiles
 from watchtally.operators.versions import current_events, types_then_and_now
 from watchtally.schemas import EVENT_KEY
@@ -99,27 +99,37 @@ def closing_against_settled(raw: DataFrame) -> DataFrame:
 
 
 def ingest_quality(raw: DataFrame) -> DataFrame:
-    """Per arrival day and device: repeats, later versions, late and early rows, and delays."""
+    """Per arrival day and device: repeats, later versions, late and early rows, and delays.
+
+    Most events are stored once, and their ids need no shuffle. So every row is counted as it is,
+    and only those that may share their event with another are compared, to correct the counts.
+    """
     keys = ["ingest_date", "device_type"]
+    arrival = (
+        utc_day("ingested_at").alias("ingest_date"),
+        "device_type",
+        (utc_day("event_time") < utc_day("ingested_at")).alias("is_late"),
+        F.expr("unix_millis(ingested_at) - unix_millis(event_time) AS delay"),
+    )
     # Spark applies a limit on rank before the shuffle too, so a much-replayed event stays small.
     turn = F.rank().over(Window.partitionBy(*reversed(EVENT_KEY)).orderBy("ingested_at"))
-    rows = shared(raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
-    rows = rows.withColumn("ingest_date", utc_day("ingested_at"))
-    firsts = rows.withColumn("turn", turn).where("turn = 1").groupBy(*keys)
-    arrivals = materialize(
-        rows.select(
-            *keys,
-            "copies",
-            (utc_day("event_time") < F.col("ingest_date")).alias("is_late"),
-            F.expr("unix_millis(ingested_at) - unix_millis(event_time) AS delay"),
-        ).unionByName(firsts.agg(F.count("*").alias("first_versions")), allowMissingColumns=True)
+    compared = possibly_repeated(raw, *EVENT_KEY)
+    rows = shared(compared.groupBy(*raw.columns).agg(F.count("*").alias("copies")))
+    firsts = rows.withColumn("turn", turn).where("turn = 1").select(*arrival).groupBy(*keys)
+    corrections = materialize(
+        rows.select(*arrival, F.expr("1 - copies AS weight"), F.expr("1 AS versions")).unionByName(
+            firsts.agg(F.count("*").alias("first_versions")), allowMissingColumns=True
+        )
     )
+    # The weights of a row's copies and of its correction add up to one.
+    stored = raw.select(*arrival, F.expr("1 AS weight"), F.expr("1 AS stored"))
+    arrivals = stored.unionByName(corrections, allowMissingColumns=True)
     counts = arrivals.groupBy(*keys).agg(
-        F.expr("sum(copies) AS stored_rows"),
-        F.expr("sum(copies - 1) AS exact_repeats"),
-        F.expr("count(copies) - nvl(sum(first_versions), 0) AS later_versions"),
-        F.expr("count_if(is_late) AS late_rows"),
-        F.expr("count_if(delay < 0) AS future_rows"),
+        F.expr("count(stored) AS stored_rows"),
+        F.expr("count(stored) - sum(weight) AS exact_repeats"),
+        F.expr("count(versions) - nvl(sum(first_versions), 0) AS later_versions"),
+        F.expr("sum(if(is_late, weight, 0)) AS late_rows"),
+        F.expr("sum(if(delay < 0, weight, 0)) AS future_rows"),
     )
     quantiles = {"median_delay_ms": 0.5, "p99_delay_ms": 0.99}
-    return counts.join(exact_quantiles(arrivals, keys, "delay", quantiles), keys)
+    return counts.join(exact_quantiles(arrivals, keys, "delay", quantiles, weight="weight"), keys)

@@ -80,3 +80,13 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     bitmap = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
     is_set = (word == F.col("word")) & F.expr(f"(bits & {bit}) != 0")
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def possibly_repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """Drop most ``rows`` whose keys occur only once; keep all that share theirs with another.
+
+    Only a hash of the keys is shuffled. A collision merely lets more rows through.
+    """
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1")
+    return possibly_among(hashed, repeated, "key_hash").drop("key_hash")

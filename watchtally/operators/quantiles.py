@@ -21,23 +21,27 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     interpolate: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """One column per named quantile, for each group with a non-null ``value``.
 
     A quantile is the smallest value that at least its share of the rows don't exceed or, with
     ``interpolate``, the linear interpolation at zero-based position ``share * (n - 1)``.
+    A row counts as often as its ``weight`` column says, if one is named. A negative weight takes
+    back other rows of the same group and value, and must leave at least one of them.
 
     Spark's ``percentile`` holds all of a group's values in one task. Here a histogram tells which
     narrow bin holds each wanted rank, and a second pass shuffles and sorts only those bins.
     """
     shares = {name: Fraction(str(share)) for name, share in quantiles.items()}
     ranks = {name: _ranks(share, interpolate) for name, share in shares.items()}
-    binned = rows.where(F.col(value).isNotNull()).select(*keys, value, _bin(value).alias("bin"))
+    count, columns = (F.sum(weight), [value, weight]) if weight else (F.count("*"), [value])
+    binned = rows.where(F.col(value).isNotNull()).select(*keys, *columns, _bin(value).alias("bin"))
     group = Window.partitionBy(*keys)
     holds_rank = (f"({low} <= below + held AND {high} > below)" for low, high in ranks.values())
     wanted_bins = shared(
         binned.groupBy(*keys, "bin")
-        .agg(F.count("*").alias("held"))
+        .agg(count.alias("held"))
         .withColumn("n", F.sum("held").over(group))
         .withColumn("below", F.sum("held").over(group.orderBy("bin")) - F.col("held"))
         .where(" OR ".join(holds_rank))
@@ -46,7 +50,7 @@ def exact_quantiles(
     placed = (
         possibly_among(binned, wanted_bins, *keys, "bin")
         .groupBy(*keys, "bin", value)
-        .agg(F.count("*").alias("copies"))
+        .agg(count.alias("copies"))
         .join(wanted_bins, [*keys, "bin"])
         .withColumn("reached", F.col("below") + F.sum("copies").over(in_bin))
     )
